@@ -31,7 +31,7 @@ LETTER_INPUTS = (
             header IS NULL, 'The envelope is not a JSON object', 'The commit time is out of range')
         WHEN 'no_key' THEN coalesce('The image lacks ' || key_column, 'No table ' || source_table)
         WHEN 'null_key' THEN key_column || ' is null'
-        WHEN 'bad_value' THEN 'Unfit value in ' || array_join(unfit_fields, ', ')
+        WHEN 'bad_value' THEN 'Unfit value in ' || array_join(sort_array(unfit_fields), ', ')
     END AS error_detail""",
 )
 
