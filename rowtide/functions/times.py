@@ -81,15 +81,15 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(period_number(time, DAY).cast("int"))
 
 
-def utc_text(time: Column | str, pattern: str = "yyyy-MM-dd HH:mm:ss.SSS") -> Column:
-    """A timestamp as a UTC wall clock shows it."""
-    into_day = F.pmod(F.unix_micros(time), F.lit(micros(DAY)))
-    wall_clock = F.timestamp_add("MICROSECOND", into_day, utc_date(time).cast("timestamp_ntz"))
-    return F.date_format(wall_clock, pattern)
+def utc_text(time: Column | str) -> Column:
+    """A timestamp like '2025-01-31 08:05:09.120'. `date_format` would apply the session's zone."""
+    ms = F.pmod(F.unix_millis(time), F.lit(millis(DAY)))
+    clock = [floor_div(ms, millis(HOUR)), floor_div(ms, 60_000) % 60, floor_div(ms, 1000) % 60]
+    return F.format_string("%s %02d:%02d:%02d.%03d", utc_date(time).cast("string"), *clock, ms % 1000)
 
 
 def utc_month(time: Column | str) -> Column:
-    return utc_text(time, "yyyyMM")
+    return F.date_format(utc_date(time), "yyyyMM")
 
 
 def in_month(time: str, month: str) -> Column:

@@ -20,7 +20,7 @@ from rowtide.ingest.envelope import (
 )
 from rowtide.operators.ordered import OrderedRows, highest, summed
 from rowtide.schema import CHANGE_ORDER, POSITION, STOCK_MOVEMENTS, TABLES
-from rowtide.sources.warehouse import ROW_KEY
+from rowtide.sources.warehouse import BY_ROW, ROW_KEY
 
 
 def _with_both_images(parsed: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def chain_breaks(messages: DataFrame) -> DataFrame:
         .distinct()
     )
     return (
-        OrderedRows.of(links, ROW_KEY, CHANGE_ORDER)
+        OrderedRows.of(links, BY_ROW, CHANGE_ORDER)
         .over_earlier(previous=highest(f"struct({', '.join(CHANGE_ORDER)}, is_deleted, left_behind)"))
         .rows.where("found IS NOT NULL")
         .selectExpr(

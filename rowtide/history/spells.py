@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.times import HOUR, floor_div, millis, source_ms, source_time
+from rowtide.operators.joins import matching
 from rowtide.operators.ordered import OrderedRows, highest, lowest, summed
 from rowtide.plans.marts import IS_LOW_STOCK
 from rowtide.schema import (
@@ -26,7 +27,7 @@ from rowtide.schema import (
     TABLES,
     SourceTable,
 )
-from rowtide.sources.warehouse import ROW_KEY, Warehouse, last_written
+from rowtide.sources.warehouse import BY_ROW, ROW_KEY, Warehouse, last_written
 
 STATUS_COLUMNS = {
     ORDERS: "order_status",
@@ -134,13 +135,13 @@ def blind_spots(warehouse: Warehouse, refresh_every: timedelta = HOUR) -> DataFr
         status = f"struct({STATUS_COLUMNS[table]} AS status)"
         return [*ROW_ORDER, f"if(is_deleted = 0, {status}, NULL) AS state"]
 
-    history = last_written(warehouse.stacked(STATUS_COLUMNS, columns), ROW_KEY)
+    history = last_written(warehouse.stacked(STATUS_COLUMNS, columns), BY_ROW)
     refresh_before_start, refresh_before_end = (
         floor_div(source_ms(version) - 1, millis(refresh_every))
         for version in ("version", "next.version")
     )
     return (
-        spells(history, ROW_KEY)
+        spells(history, BY_ROW)
         .where("state IS NOT NULL")
         .groupBy("source_table", "state.status")
         .agg(
@@ -191,9 +192,10 @@ def deletions(warehouse: Warehouse) -> DataFrame:
     def columns(table: SourceTable) -> list[str]:
         return [*ROW_ORDER, "is_deleted", f"{table.gone} AS gone"]
 
-    history = last_written(warehouse.stacked(TABLES, columns), ROW_KEY)
+    versions = warehouse.stacked(TABLES, columns)
+    history = last_written(matching(versions, versions.where("gone").select(*BY_ROW)), BY_ROW)
     return (
-        OrderedRows.of(history, ROW_KEY, ["version"])
+        OrderedRows.of(history, BY_ROW, ["version"])
         .over_earlier(previous=highest("struct(version, gone)"))
         .rows.where("gone OR previous.gone")
         .groupBy(*ROW_KEY)

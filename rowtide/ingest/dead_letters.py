@@ -16,7 +16,7 @@ from rowtide.schema import POSITION, ROW_ORDER, TABLES
 from rowtide.sinks.logs import DEAD_LETTERS, RECOVERED_LETTERS, new_load_id
 from rowtide.sinks.scratch import materialized
 from rowtide.sources.messages import MESSAGE_COLUMNS
-from rowtide.sources.warehouse import ROW_KEY, Warehouse
+from rowtide.sources.warehouse import BY_ROW, ROW_KEY, Warehouse
 
 # What `quarantine` needs of a decoded message. Only failed messages keep their payload.
 LETTER_INPUTS = (
@@ -74,7 +74,7 @@ def redrive_report(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     or recovered but 'superseded' by a newer change."""
     recovered = RECOVERED_LETTERS.read(spark, warehouse_dir).drop("arrived_at")
     versions = Warehouse.open(spark, warehouse_dir).stacked(TABLES, lambda _: ROW_ORDER)
-    winners = newest(matching(versions, recovered.select(*ROW_KEY)), ROW_KEY, ROW_ORDER, POSITION)
+    winners = newest(matching(versions, recovered.select(*BY_ROW)), BY_ROW, ROW_ORDER, POSITION)
     return (
         DEAD_LETTERS.read(spark, warehouse_dir)
         .join(recovered, list(POSITION), "left")
@@ -107,7 +107,7 @@ def stale_keys(messages: DataFrame) -> DataFrame:
     )
     applied = attempts.where("failure IS NULL").selectExpr(*ROW_KEY, "version AS applied_version")
     return (
-        lookup(attempts.where("failure IS NOT NULL"), applied, *ROW_KEY)
+        lookup(attempts.where("failure IS NOT NULL"), applied, *BY_ROW)
         .where("applied_version IS NULL OR applied_version < version")
         .groupBy(*ROW_KEY)
         .agg(

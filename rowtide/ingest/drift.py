@@ -18,7 +18,7 @@ from rowtide.sinks import folders
 from rowtide.sinks.logs import LOAD
 from rowtide.sinks.scratch import cached
 from rowtide.sinks.version_tables import append_versions
-from rowtide.sources.warehouse import ROW_KEY, table_path, tables_folder
+from rowtide.sources.warehouse import BY_ROW, ROW_KEY, table_path, tables_folder
 
 # A table gains at most this many columns. Further fields, and those whose name Spark could not
 # tell from a column's, are kept in the map column `other_fields`, so no value is dropped.
@@ -119,7 +119,7 @@ def current_new_values(spark: SparkSession, warehouse_dir: str) -> DataFrame:
             fields.alias("fields"),
         )
 
-    current = newest(stack(map(fields_of, TABLES)), ROW_KEY, ROW_ORDER)
+    current = newest(stack(map(fields_of, TABLES)), BY_ROW, ROW_ORDER)
     return current.selectExpr(*ROW_KEY, "inline(fields)", "version").where("field_value IS NOT NULL")
 
 

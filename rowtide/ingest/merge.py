@@ -16,7 +16,7 @@ from rowtide.operators.latest import newest
 from rowtide.schema import ROW_ORDER, TABLES, VERSION_COLUMNS, SourceTable
 from rowtide.sinks.scratch import checkpointed
 from rowtide.sinks.version_tables import replace_versions
-from rowtide.sources.warehouse import ROW_KEY, Warehouse
+from rowtide.sources.warehouse import BY_ROW, ROW_KEY, Warehouse
 
 
 def compact(spark: SparkSession, warehouse: Warehouse, output_dir: str) -> DataFrame:
@@ -25,8 +25,8 @@ def compact(spark: SparkSession, warehouse: Warehouse, output_dir: str) -> DataF
         spark, lambda table: warehouse.current(table, *table.stored_columns), output_dir
     )
     kept = Warehouse.open(spark, output_dir).stacked(TABLES, lambda _: VERSION_COLUMNS)
-    given = warehouse.stacked(TABLES, lambda _: []).groupBy(*ROW_KEY).count()
-    return kept.join(given, list(ROW_KEY)).selectExpr(
+    given = warehouse.stacked(TABLES, lambda _: []).groupBy(*BY_ROW).count()
+    return kept.join(given, list(BY_ROW)).selectExpr(
         *ROW_KEY, "version", "is_deleted", "ingested_at", "count - 1 AS rows_dropped"
     )
 
@@ -44,7 +44,7 @@ def merge(messages: DataFrame, warehouse: Warehouse, output_dir: str) -> DataFra
         replace_versions(spark, merged_rows, output_dir)
         incoming = checkpointed(
             decoded.where(IS_PROCESSED)
-            .groupBy(*ROW_KEY)
+            .groupBy(*BY_ROW)
             .agg(F.max("version").alias("incoming_version"))
         )
     return _actions(warehouse, incoming, Warehouse.open(spark, output_dir))
@@ -56,11 +56,11 @@ def _actions(before: Warehouse, incoming: DataFrame, after: Warehouse) -> DataFr
 
     stored = before.stacked(TABLES, lambda _: [*ROW_ORDER, "is_deleted = 0 AS was_live"])
     touched = incoming.join(
-        newest(stored, ROW_KEY, ROW_ORDER, [*ROW_KEY, "was_live"]), list(ROW_KEY), "left"
+        newest(stored, BY_ROW, ROW_ORDER, [*ROW_KEY, "was_live"]), list(BY_ROW), "left"
     )
     return (
         after.stacked(TABLES, reported)
-        .join(touched, list(ROW_KEY), "left")
+        .join(touched, list(BY_ROW), "left")
         .selectExpr(
             *ROW_KEY,
             """CASE

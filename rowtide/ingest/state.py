@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rowtide.ingest.envelope import changes
 from rowtide.operators.latest import newest
 from rowtide.schema import CHANGE_ORDER, POSITION
-from rowtide.sources.warehouse import ROW_KEY
+from rowtide.sources.warehouse import BY_ROW, ROW_KEY
 
 # Unlike the version, which keeps only five digits of the offset, this order never wraps.
 COMMIT_ORDER = ("source_ts_ms", "kafka_offset", "kafka_partition", "kafka_topic")
@@ -20,13 +20,13 @@ def latest_state(messages: DataFrame, order: Sequence[str] = CHANGE_ORDER) -> Da
     """Each key's last change in `order`, a delete too, and its number of distinct changes."""
     columns = [*ROW_KEY, "op", "is_deleted", "version", "kafka_partition", "kafka_offset"]
     once = changes(messages).selectExpr(*dict.fromkeys([*columns, *POSITION, *order])).distinct()
-    return newest(once, ROW_KEY, order, columns, change_count=F.count("*"))
+    return newest(once, BY_ROW, order, columns, change_count=F.count("*"))
 
 
 def wrap_conflicts(messages: DataFrame) -> DataFrame:
     """Keys whose served change was followed, in the same millisecond and partition, by one that
     got a lower version because its offset had passed a multiple of 100000."""
-    instant = [*ROW_KEY, "source_ts_ms", "kafka_topic", "kafka_partition"]
+    instant = [*BY_ROW, "source_ts_ms", "kafka_topic", "kafka_partition"]
     per_instant = newest(
         changes(messages),
         instant,
@@ -35,7 +35,7 @@ def wrap_conflicts(messages: DataFrame) -> DataFrame:
         last=F.max(F.struct("kafka_offset", "op")),
     )
     return (
-        newest(per_instant, ROW_KEY, CHANGE_ORDER)
+        newest(per_instant, BY_ROW, CHANGE_ORDER)
         .where("last.kafka_offset != kafka_offset")
         .selectExpr(
             *ROW_KEY,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.times import millis_between, source_ms, utc_date
 from rowtide.operators.ordered import OrderedRows, lowest
 from rowtide.schema import TABLES
-from rowtide.sources.warehouse import ROW_KEY, Warehouse
+from rowtide.sources.warehouse import BY_ROW, ROW_KEY, Warehouse
 
 # Ranks are off by at most 1 / accuracy; distinct counts by about 0.8% (one standard error).
 _QUANTILE_ACCURACY = 2_000
@@ -27,7 +27,7 @@ def late_arrivals(warehouse: Warehouse) -> DataFrame:
         .agg(F.min("ingested_at").alias("first_ingested_at"))
     )
     return (
-        OrderedRows.of(arrivals, ROW_KEY, ["version"])
+        OrderedRows.of(arrivals, BY_ROW, ["version"])
         .over_later(overtaken_at=lowest("first_ingested_at"))
         .rows.where("overtaken_at < first_ingested_at")
         .withColumn("late_by_ms", millis_between("overtaken_at", "first_ingested_at"))

@@ -19,6 +19,8 @@ from rowtide.sinks.scratch import checkpointed
 
 _SLICE = "_slice"
 
+Direction = Callable[[Column], Column]
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -28,6 +30,9 @@ class Fold:
     aggregate: Callable[[Column | str], Column]
     merge: Callable[[Column, Column], Column]
 
+    def of_rows(self) -> Column:
+        return self.aggregate(F.expr(self.expression))
+
 
 def highest(expression: str) -> Fold:
     """The maximum. Over earlier rows, that of `struct(<order>, x)` is the previous row's x."""
@@ -50,7 +55,8 @@ class OrderedRows:
     _rows: DataFrame
     _keys: Sequence[str]
     _order: Sequence[str]
-    _slice_ends: DataFrame | None
+    _slices: DataFrame
+    _is_clustered: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedRows:
@@ -61,12 +67,8 @@ class OrderedRows:
         """
         ranges = rows.repartitionByRange(*keys, *map(F.expr, order))
         # Range bounds come from a sample. The checkpoint fixes them for all readers and retries.
-        sliced = checkpointed(ranges.withColumn(_SLICE, F.spark_partition_id()))
-        slice_count = sliced.rdd.getNumPartitions()
-        if slice_count <= 1:
-            return cls(sliced, keys, order, None)
-        one_per_task = sliced.repartitionById(slice_count, _SLICE)
-        return cls(one_per_task, keys, order, _slice_ends(sliced, keys))
+        slices = checkpointed(ranges.withColumn(_SLICE, F.spark_partition_id()))
+        return cls(slices, keys, order, slices)
 
     @property
     def rows(self) -> DataFrame:
@@ -86,47 +88,36 @@ class OrderedRows:
         """Add a column per fold, over the rows of the same key that come strictly later."""
         return self._scan(folds, F.desc)
 
-    def _scan(self, folds: dict[str, Fold], direction: Callable[[Column], Column]) -> OrderedRows:
-        group = [*self._keys, _SLICE]
-        values = {name: fold.aggregate(F.expr(fold.expression)) for name, fold in folds.items()}
-        in_slice = _rows_before(group, self._order, direction)
-        local = self._rows.withColumns({name: values[name].over(in_slice) for name in folds})
-        if self._slice_ends is None:
-            return replace(self, _rows=local)
-
-        other_slices = _rows_before(self._keys, [_SLICE], direction)
-        carried = (
-            lookup(self._rows, F.broadcast(self._slice_ends), *group, how="left_semi")
-            .groupBy(*group)
-            .agg(*(value.alias(name) for name, value in values.items()))
-            .select(
-                *group,
-                *(
-                    fold.aggregate(name).over(other_slices).alias(f"_carried_{name}")
-                    for name, fold in folds.items()
-                ),
-            )
-        )
-        merged = lookup(local, F.broadcast(carried), *group).withColumns(
-            {name: fold.merge(F.col(name), F.col(f"_carried_{name}")) for name, fold in folds.items()}
-        )
-        return replace(self, _rows=merged.select(*local.columns))
-
-
-def _rows_before(
-    group: Sequence[str], order: Sequence[str], direction: Callable[[Column], Column]
-) -> WindowSpec:
+    def _scan(self, folds: dict[str, Fold], direction: Direction) -> OrderedRows:
+        slice_count = max(self._slices.rdd.getNumPartitions(), 1)
+        # One task per slice; hashing would put several slices into some tasks and none into others.
+        rows = self._rows if self._is_clustered else self._rows.repartitionById(slice_count, _SLICE)
+        in_slice = _rows_before([*self._keys, _SLICE], self._order, direction)
+        rows = rows.withColumns({name: folds[name].of_rows().over(in_slice) for name in folds})
+        if slice_count > 1:
+            merged = {name: folds[name].merge(F.col(name), F.col(f"_{name}")) for name in folds}
+            carried = F.broadcast(self._carried(folds, direction))
+            joined = lookup(rows, carried, *self._keys, _SLICE)
+            rows = joined.withColumns(merged).select(*rows.columns)
+        return replace(self, _rows=rows, _is_clustered=True)
+
+    def _carried(self, folds: dict[str, Fold], direction: Direction) -> DataFrame:
+        """For the first and last key of each slice, every fold over the slices that precede it."""
+        group, rows = [*self._keys, _SLICE], self._rows
+        if self._keys:
+            key = F.struct(*self._keys)
+            ends = self._slices.groupBy(_SLICE).agg(F.array(F.min(key), F.max(key)).alias("ends"))
+            end_keys = F.broadcast(ends.select(_SLICE, F.inline("ends")))
+            rows = lookup(rows, end_keys, *group, how="left_semi")
+        partial = rows.groupBy(*group).agg(*(folds[name].of_rows().alias(name) for name in folds))
+        preceding = _rows_before(self._keys, [_SLICE], direction)
+        carried = (folds[name].aggregate(name).over(preceding).alias(f"_{name}") for name in folds)
+        return partial.select(*group, *carried)
+
+
+def _rows_before(group: Sequence[str], order: Sequence[str], direction: Direction) -> WindowSpec:
     return (
         Window.partitionBy(*group)
         .orderBy(*(direction(F.expr(expression)) for expression in order))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-
-
-def _slice_ends(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The first and the last key of every slice."""
-    if not keys:
-        return sliced.select(_SLICE).distinct()
-    key = F.struct(*keys)
-    ends = sliced.groupBy(_SLICE).agg(F.array(F.min(key), F.max(key)).alias("ends"))
-    return ends.select(_SLICE, F.inline("ends"))

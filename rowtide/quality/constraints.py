@@ -12,7 +12,7 @@ from rowtide.operators.frames import literal_rows, stack
 from rowtide.operators.joins import lookup
 from rowtide.operators.latest import newest
 from rowtide.schema import CUSTOMERS, INVENTORY, PRODUCTS, ROW_ORDER, TABLES, TEXT, SourceTable
-from rowtide.sources.warehouse import ROW_KEY, Warehouse
+from rowtide.sources.warehouse import BY_ROW, Warehouse
 
 # The values that the source allows in each enumerated column.
 ALLOWED_VALUES = {
@@ -89,7 +89,7 @@ def domain_violations(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
         return [*ROW_ORDER, "is_deleted", f"{' + '.join(bits)} AS broken_bits"]
 
     tallies = (
-        newest(warehouse.stacked(TABLES, verdicts), ROW_KEY, ROW_ORDER)
+        newest(warehouse.stacked(TABLES, verdicts), BY_ROW, ROW_ORDER)
         .where("is_deleted = 0")
         .groupBy("source_table", "broken_bits")
         .count()

@@ -12,12 +12,12 @@ from rowtide.operators.frames import stack
 from rowtide.operators.joins import lookup
 from rowtide.operators.latest import newest, oldest
 from rowtide.schema import CUSTOMERS, ROW_ORDER, TABLES, SourceTable
-from rowtide.sources.warehouse import ROW_KEY, Warehouse
+from rowtide.sources.warehouse import BY_ROW, ROW_KEY, Warehouse
 
 _CHILDREN = [table for table in TABLES if table.parents]
 _PARENTS = [table for table in TABLES if any(table in child.parents for child in _CHILDREN)]
-_PARENT_KEY = ("parent_table", "parent_key")
-_AS_PARENT = dict(zip(ROW_KEY, _PARENT_KEY))
+_PARENT_KEY = ("parent_key", "parent_table")
+_AS_PARENT = dict(zip(BY_ROW, _PARENT_KEY))
 
 
 def _references(warehouse: Warehouse) -> DataFrame:
@@ -29,7 +29,7 @@ def _references(warehouse: Warehouse) -> DataFrame:
 
     targets = ", ".join(f"'{table.name}', '{table.key}', {table.key}" for table in _PARENTS)
     return (
-        newest(warehouse.stacked(_CHILDREN, columns), ROW_KEY, ROW_ORDER)
+        newest(warehouse.stacked(_CHILDREN, columns), BY_ROW, ROW_ORDER)
         .selectExpr(
             *ROW_KEY,
             "is_deleted",
@@ -46,7 +46,7 @@ def _parents(warehouse: Warehouse) -> DataFrame:
     def columns(table: SourceTable) -> list[str]:
         return [*ROW_ORDER, "is_deleted != 0 AS parent_deleted", f"{table.gone} AS parent_gone"]
 
-    current = newest(warehouse.stacked(_PARENTS, columns), ROW_KEY, ROW_ORDER)
+    current = newest(warehouse.stacked(_PARENTS, columns), BY_ROW, ROW_ORDER)
     return current.drop(*ROW_ORDER).withColumnsRenamed(_AS_PARENT)
 
 
@@ -82,9 +82,9 @@ def delete_closure(warehouse: Warehouse) -> DataFrame:
         reached = lookup(edges, frontier, *_PARENT_KEY, how="inner").selectExpr(
             *ROW_KEY, f"{depth} AS depth", "root_table", "root_key"
         )
-        levels.append(oldest(reached, ROW_KEY, nearest_first))
+        levels.append(oldest(reached, BY_ROW, nearest_first))
         frontier = levels[-1].drop("depth").withColumnsRenamed(_AS_PARENT)
-    return oldest(stack(levels), ROW_KEY, nearest_first)
+    return oldest(stack(levels), BY_ROW, nearest_first)
 
 
 def _longest_chain(table: SourceTable) -> int:

@@ -21,6 +21,12 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default, INT96, has no min/max statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A long-running stream would otherwise keep the checkpoints of all its batches.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One load compiles more classes than the default cache holds, and every batch needs them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # A class loader per session makes compiling slower, and each stream has its own session.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Capturing a Python call site for every column expression dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

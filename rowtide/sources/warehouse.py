@@ -22,6 +22,8 @@ from rowtide.sinks.scratch import materialized
 
 # What names a row among the rows of several tables.
 ROW_KEY = ("source_table", "primary_key")
+# The same for grouping and joining. Sorts are fast only if the first column tells rows apart.
+BY_ROW = ("primary_key", "source_table")
 
 # Compacting or merging replaces the version tables and leaves the logs beside them as they are.
 COMPACTIONS = "compactions"

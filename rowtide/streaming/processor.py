@@ -19,7 +19,7 @@ from rowtide.sinks import folders
 from rowtide.sinks.generations import current_generation, new_generation
 from rowtide.sinks.logs import RAW_CHANGE_LOG
 from rowtide.sinks.version_tables import create_versions
-from rowtide.sources.warehouse import ROW_KEY, Warehouse
+from rowtide.sources.warehouse import BY_ROW, Warehouse
 from rowtide.streaming.views import launch
 
 _STREAMED_MARK = "_STREAMED"
@@ -96,7 +96,7 @@ def _table_figures(spark: SparkSession, folder: str, results: DataFrame) -> Data
     contributions = [
         literal_rows(spark, [(table.name,) for table in TABLES], {"source_table": TEXT}),
         RAW_CHANGE_LOG.read(spark, folder).selectExpr("source_table", "1 AS raw_rows"),
-        newest(versions, ROW_KEY, ROW_ORDER, version_rows=F.count("*"), id_count=F.lit(1)),
+        newest(versions, BY_ROW, ROW_ORDER, version_rows=F.count("*"), id_count=F.lit(1)),
         results.join(subjects, "check_name").select("source_table", "failed_count"),
     ]
     figures = ("raw_rows", "version_rows", "id_count", "live_count", "failed_count")

@@ -42,7 +42,7 @@ from rowtide.schema import (
 from rowtide.sinks import folders
 from rowtide.sinks.scratch import cached
 from rowtide.sinks.upserts import UpsertTable
-from rowtide.sources.warehouse import ROW_KEY, Warehouse
+from rowtide.sources.warehouse import BY_ROW, ROW_KEY, Warehouse
 from rowtide.streaming.views import ORDER_COLUMNS
 
 _VERSIONED = {"is_deleted": INTEGER, **ORDER_COLUMNS, "ingested_at": TIME}
@@ -70,7 +70,7 @@ class SellerMart:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.record = f"{folder}/applied"
-        self.transfers = UpsertTable(spark, f"{folder}/transfers", _TRANSFER_COLUMNS, ROW_KEY)
+        self.transfers = UpsertTable(spark, f"{folder}/transfers", _TRANSFER_COLUMNS, BY_ROW)
         self.orders = UpsertTable(spark, f"{folder}/orders", _ORDER_COLUMNS, ["order_id"])
         self.sellers = UpsertTable(spark, f"{folder}/sellers", _SELLER_COLUMNS, ["seller_id"])
 
