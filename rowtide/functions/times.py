@@ -64,10 +64,6 @@ def period_number(time: Column | str, period: timedelta) -> Column:
     return floor_div(F.unix_micros(time), micros(period))
 
 
-def period_start(time: Column | str, period: timedelta) -> Column:
-    return F.timestamp_micros(period_number(time, period) * micros(period))
-
-
 def period_end(time: Column | str, period: timedelta) -> Column:
     return F.timestamp_micros((period_number(time, period) + 1) * micros(period))
 

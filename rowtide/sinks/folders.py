@@ -2,42 +2,44 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _COMPLETE = "_COMPLETE"
 
 
-def _open(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    store, location = _open(spark, path)
+    store, location = locate(spark, path)
     return store.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    store, location = _open(spark, path)
+    store, location = locate(spark, path)
     return store.isFile(location)
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    store, location = _open(spark, folder)
+    store, location = locate(spark, folder)
     if not store.exists(location):
         return []
     return sorted(status.getPath().getName() for status in store.listStatus(location))
 
 
 def create(spark: SparkSession, folder: str) -> None:
-    store, location = _open(spark, folder)
+    store, location = locate(spark, folder)
     store.mkdirs(location)
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it is there already."""
-    store, location = _open(spark, path)
+    store, location = locate(spark, path)
     store.createNewFile(location)
 
 

@@ -9,6 +9,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowtide.sinks import folders
+from rowtide.sinks.generations import store
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`."""
@@ -43,10 +46,19 @@ def materialized(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, this lets each reader prune columns, and tells the planner the true size,
     so that it broadcasts the table only if it is small.
     """
+    return store(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialized`, for a block. The table made here is removed when the block ends."""
     spark = rows.sparkSession
-    path = scratch_folder(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    path = scratch_folder(spark, "stage")
+    try:
+        yield store(rows, path)
+    finally:
+        file_system, location = folders.locate(spark, path)
+        file_system.delete(location, True)
 
 
 @contextmanager

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.operators.frames import empty, stack
@@ -18,7 +18,6 @@ from rowtide.operators.joins import matching
 from rowtide.operators.latest import newest
 from rowtide.schema import LONG, ddl
 from rowtide.sinks import folders
-from rowtide.sinks.scratch import cached
 
 
 @dataclass(frozen=True)
@@ -46,18 +45,23 @@ class UpsertTable:
         """
         if step < 0:
             return empty(self.spark, self.columns)
+        base = max(step - 1, 0) // self.steps_per_snapshot * self.steps_per_snapshot
+        snapshot_path = self._snapshot_path(base)
+        step_paths = [self._step_path(later) for later in range(base + 1, step + 1)]
 
         def only_wanted(rows: DataFrame) -> DataFrame:
-            rows = rows.selectExpr(*self.columns)
             return rows if wanted is None else matching(rows, wanted)
 
-        base = max(step - 1, 0) // self.steps_per_snapshot * self.steps_per_snapshot
-        snapshot = only_wanted(self._load(self._snapshot_path(base)))
-        if step == base:
-            return snapshot
-        since = self._load(*(self._step_path(later) for later in range(base + 1, step + 1)))
-        changed = newest(since.drop("_previous"), self.keys, ["_step"]).where("NOT _removed")
-        return snapshot.join(since, list(self.keys), "left_anti").unionByName(only_wanted(changed))
+        if not step_paths:
+            rows = only_wanted(self._load(snapshot_path))
+        elif wanted is not None and set(wanted.columns) <= set(self.keys):
+            rows = self._resolved(only_wanted(self._load(snapshot_path, *step_paths)))
+        else:
+            # A later step may have changed the very values that are wanted.
+            since = self._load(*step_paths)
+            unchanged = only_wanted(self._load(snapshot_path)).join(since, [*self.keys], "anti")
+            rows = stack([unchanged, only_wanted(self._resolved(since))])
+        return rows.selectExpr(*self.columns)
 
     def write(self, step: int, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Upsert rows. Of the stored rows given as `replacing`, remove those not among them."""
@@ -86,22 +90,15 @@ class UpsertTable:
 
         Columns named in `add` are summed instead. Returns the turnover: for each key that
         changed, its new row with `sign` 1 and its old row, if it had one, with `sign` -1.
+        `changes` is read twice, so it should be cached or stored.
         """
         picked = [name for name in self.columns if name not in add]
         sums = {name: F.expr(f"coalesce(sum({name}), 0)") for name in add}
-
-        def reduce(rows: DataFrame, **extras: Column) -> DataFrame:
-            return pick(rows, self.keys, order, picked, **sums, **extras)
-
-        if step == 0:
-            self.write(step, reduce(changes))
-        else:
-            with cached(reduce(changes)) as incoming:
-                stored = self.after(step - 1, incoming.select(*self.keys))
-                both = stack([stored.selectExpr("*", f"{self._values} AS _previous"), incoming])
-                merged = reduce(both, _previous=F.max("_previous"))
-                changed = merged.where(f"{self._values} IS DISTINCT FROM _previous")
-                self._store(step, changed.selectExpr(*self._typed, "false AS _removed", "_previous"))
+        stored = self.after(step - 1, changes.select(*self.keys))
+        both = stack([stored.selectExpr("*", f"{self._values} AS _previous"), changes])
+        merged = pick(both, self.keys, order, picked, _previous=F.max("_previous"), **sums)
+        changed = merged.where(f"{self._values} IS DISTINCT FROM _previous")
+        self._store(step, changed.selectExpr(*self._typed, "false AS _removed", "_previous"))
         return (
             self._load(self._step_path(step))
             .selectExpr(*self.keys, f"stack(2, 1, {self._values}, -1, _previous) AS (sign, row)")
@@ -137,6 +134,10 @@ class UpsertTable:
         bookkeeping = {"_step": LONG, "_removed": "boolean", "_previous": self._values_type}
         return self.spark.read.schema(ddl({**self.columns, **bookkeeping})).parquet(*paths)
 
+    def _resolved(self, rows: DataFrame) -> DataFrame:
+        last = newest(rows, self.keys, ["_step"], [*self.columns, "_removed"])
+        return last.where("_removed IS NOT TRUE")
+
     def _store(self, step: int, changed: DataFrame) -> None:
         numbered = changed.selectExpr("*", f"CAST({step} AS {LONG}) AS _step")
         numbered.write.parquet(self._step_path(step), mode="overwrite")

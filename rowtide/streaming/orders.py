@@ -16,7 +16,6 @@ from rowtide.operators.joins import lookup
 from rowtide.operators.latest import newest, oldest
 from rowtide.plans.marts import IS_SUCCESSFUL
 from rowtide.schema import CHANGE_ORDER, INTEGER, LONG, MONEY, ORDERS, PAYMENTS, TEXT, TIME
-from rowtide.sinks.scratch import cached
 from rowtide.streaming.views import ORDER_COLUMNS, LiveView, RetractingView
 
 
@@ -66,13 +65,15 @@ class OrderRates(RetractingView):
             "window_start",
         )
 
-    def update(self, messages: DataFrame, batch: int) -> None:
-        inserts = (
+    def select(self, messages: DataFrame) -> DataFrame:
+        return (
             changes(messages, ORDERS)
             .where("op = 'c' AND source_ts_ms > 0")
             .selectExpr(*values("order_id", "order_total"), "source_ts_ms", *CHANGE_ORDER)
         )
-        turnover = self.placements.merge(batch, inserts, CHANGE_ORDER, oldest)
+
+    def apply(self, selected: DataFrame, batch: int) -> None:
+        turnover = self.placements.merge(batch, selected, CHANGE_ORDER, oldest)
         period = F.window(F.timestamp_millis("source_ts_ms"), self.length, self.slide)
         moves = turnover.select(period, "sign", "order_total").selectExpr(
             "window.start AS window_start",
@@ -108,26 +109,27 @@ class PaymentMatches(RetractingView):
             "order_id",
         )
 
-    def update(self, messages: DataFrame, batch: int) -> None:
-        dated = (
+    def select(self, messages: DataFrame) -> DataFrame:
+        return (
             changes(messages, ORDERS, PAYMENTS)
             .where("source_ts_ms > 0")
             .selectExpr("source_table", "op", "source_ts_ms", *values("order_id", "payment_status"))
         )
-        with cached(dated) as events:
-            self.clock.merge(batch, events, ["source_ts_ms"])
-            now = self.clock.after(batch).agg(F.max("source_ts_ms")).first()[0] or 0
-            placements = events.where("source_table = 'orders' AND op = 'c'").selectExpr(
-                "order_id", "source_ts_ms AS placed_ms"
-            )
-            successes = (
-                events.where(f"source_table = 'payments' AND op != 'd' AND {IS_SUCCESSFUL}")
-                .selectExpr("order_id", "source_ts_ms AS paid_ms")
-                .dropna()
-            )
-            self.successes.write(batch, successes.distinct())
-            touched = stack([placements, successes]).select("order_id")
-            self.outcomes.write(batch, self._judge(batch, placements, touched, now))
+
+    def apply(self, selected: DataFrame, batch: int) -> None:
+        placements = selected.where("source_table = 'orders' AND op = 'c'").selectExpr(
+            "order_id", "source_ts_ms AS placed_ms"
+        )
+        successes = (
+            selected.where(f"source_table = 'payments' AND op != 'd' AND {IS_SUCCESSFUL}")
+            .selectExpr("order_id", "source_ts_ms AS paid_ms")
+            .dropna()
+        )
+        self.successes.write(batch, successes.distinct())
+        self.clock.merge(batch, selected, ["source_ts_ms"])
+        now = self.clock.after(batch).agg(F.max("source_ts_ms")).first()[0] or 0
+        touched = stack([placements, successes]).select("order_id")
+        self.outcomes.write(batch, self._judge(batch, placements, touched, now))
 
     def _judge(self, batch: int, placements: DataFrame, touched: DataFrame, now: int) -> DataFrame:
         """New outcomes for the touched orders, and for waiting ones whose time has run out."""

@@ -30,13 +30,13 @@ class PaymentTotals(RetractingView):
         figures = {"payment_count": LONG, "payment_amount": MONEY_TOTAL, "latest_status_update": TIME}
         self.totals = self.table("totals", {"payment_status": TEXT, **figures}, "payment_status")
 
-    def update(self, messages: DataFrame, batch: int) -> None:
-        typed = changes(messages, PAYMENTS).selectExpr(
-            *values("payment_id", "payment_status", "amount", "updated_at"),
-            "is_deleted",
-            *CHANGE_ORDER,
-        )
-        turnover = self.payments.merge(batch, typed.fillna("", "payment_status"), CHANGE_ORDER)
+    def select(self, messages: DataFrame) -> DataFrame:
+        payment = values("payment_id", "payment_status", "amount", "updated_at")
+        typed = changes(messages, PAYMENTS).selectExpr(*payment, "is_deleted", *CHANGE_ORDER)
+        return typed.fillna("", "payment_status")
+
+    def apply(self, selected: DataFrame, batch: int) -> None:
+        turnover = self.payments.merge(batch, selected, CHANGE_ORDER)
         moves = turnover.where("is_deleted = 0").selectExpr(
             "payment_status",
             "sign AS payment_count",

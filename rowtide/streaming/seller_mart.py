@@ -40,7 +40,7 @@ from rowtide.schema import (
     SourceTable,
 )
 from rowtide.sinks import folders
-from rowtide.sinks.scratch import cached
+from rowtide.sinks.scratch import staged
 from rowtide.sinks.upserts import UpsertTable
 from rowtide.sources.warehouse import BY_ROW, ROW_KEY, Warehouse
 from rowtide.streaming.views import ORDER_COLUMNS
@@ -89,7 +89,7 @@ class SellerMart:
         if name in self.applied():
             return
         relevant = changes(messages, SELLERS, ORDERS, PAYMENTS, REFUNDS)
-        with cached(relevant.selectExpr(*VERSION_INPUTS)) as decoded:
+        with staged(relevant.selectExpr(*VERSION_INPUTS)) as decoded:
             self._advance(name, lambda table: version_rows(decoded, table))
 
     def apply_weekly(self, messages: DataFrame) -> None:

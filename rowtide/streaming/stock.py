@@ -32,7 +32,7 @@ from rowtide.schema import (
     SourceTable,
 )
 from rowtide.session import concurrently
-from rowtide.sinks.scratch import cached
+from rowtide.sinks.scratch import staged
 from rowtide.sources.warehouse import Warehouse
 from rowtide.streaming.views import ORDER_COLUMNS, RetractingView
 
@@ -72,31 +72,33 @@ class InventoryMart(RetractingView):
         stored = dict(zip(self.inputs, concurrently(self.spark, store, self.inputs)))
         self.mart.write(0, marts.realtime_inventory(Warehouse.of_current_rows(stored)))
 
-    def update(self, messages: DataFrame, batch: int) -> None:
+    def select(self, messages: DataFrame) -> DataFrame:
+        return changes(messages, *self.inputs).selectExpr(*VERSION_INPUTS)
+
+    def apply(self, selected: DataFrame, batch: int) -> None:
         step = batch + 1
-        inventory, products, sellers = self.inputs.values()
-        with cached(changes(messages, *self.inputs).selectExpr(*VERSION_INPUTS)) as decoded:
 
-            def merge(table: SourceTable) -> DataFrame:
-                turnover = self.inputs[table].merge(step, version_rows(decoded, table), ROW_ORDER)
-                return turnover.select(table.key)
+        def merge(table: SourceTable) -> DataFrame:
+            turnover = self.inputs[table].merge(step, version_rows(selected, table), ROW_ORDER)
+            return turnover.where("sign > 0").drop("sign")
 
-            stock_ids, product_ids, seller_ids = concurrently(self.spark, merge, self.inputs)
+        new_stock, new_products, new_sellers = concurrently(self.spark, merge, self.inputs)
+        inventory, products, sellers = self.inputs.values()
+        of_new_sellers = products.after(step, new_sellers.select("seller_id"))
 
-        # Each link of the chain is cached, so that its size is known when the next is planned.
+        # Each link of the chain is staged, so that its size is known when the next is planned.
         with (
-            cached(stack([product_ids, products.after(step, seller_ids).select("product_id")])) as reach,
-            cached(stack([stock_ids, inventory.after(step, reach).select("inventory_id")])) as affected,
-            cached(inventory.after(step, affected)) as stock,
-            cached(products.after(step, stock.select("product_id"))) as their_products,
+            staged(stack([new_products, of_new_sellers]).select("product_id")) as reached,
+            staged(stack([new_stock, inventory.after(step, reached)]).distinct()) as stock,
+            staged(products.after(step, stock.select("product_id"))) as their_products,
         ):
-            rows = {
-                INVENTORY: stock,
-                PRODUCTS: their_products,
-                SELLERS: sellers.after(step, their_products.select("seller_id")),
-            }
-            fresh = marts.realtime_inventory(Warehouse.of_current_rows(rows))
-            self.mart.write(step, fresh, replacing=self.mart.after(step - 1, affected))
+            their_sellers = sellers.after(step, their_products.select("seller_id"))
+            affected = {INVENTORY: stock, PRODUCTS: their_products, SELLERS: their_sellers}
+            self.mart.write(
+                step,
+                marts.realtime_inventory(Warehouse.of_current_rows(affected)),
+                replacing=self.mart.after(step - 1, stock.select("inventory_id")),
+            )
 
     def read(self) -> DataFrame:
         return self.mart.read()
@@ -120,27 +122,24 @@ class LowStockAlerts(RetractingView):
             "quantity_on_hand": INTEGER,
             "low_stock_threshold": INTEGER,
         }
-        self.levels = self.table("levels", columns, *POSITION)
-        self.alerts = self.table("alerts", columns, *POSITION)
+        self.levels = self.table("levels", columns, "inventory_id", *POSITION)
+        self.alerts = self.table("alerts", columns, "inventory_id", *POSITION)
 
-    def update(self, messages: DataFrame, batch: int) -> None:
+    def select(self, messages: DataFrame) -> DataFrame:
         level = f"""CASE WHEN is_deleted != 0 THEN 'ok' WHEN {marts.IS_OUT_OF_STOCK} THEN 'out'
             WHEN {marts.IS_LOW_STOCK} THEN 'low' ELSE 'ok' END"""
         stock = values("inventory_id", "product_id", "quantity_on_hand", "low_stock_threshold")
-        levels = (
+        return (
             changes(messages, INVENTORY)
             .selectExpr(*stock, "is_deleted", *CHANGE_ORDER)
             .withColumn("stock_level", F.expr(level))
             .selectExpr(*self.levels.columns)
-            .distinct()
         )
-        with cached(levels) as incoming:
-            self.levels.write(batch, incoming)
-            self._judge(batch, incoming)
 
-    def _judge(self, batch: int, incoming: DataFrame) -> None:
-        keys = incoming.select("inventory_id")
-        horizons = incoming.groupBy("inventory_id").agg(F.expr(f"min({_PLACE}) AS horizon"))
+    def apply(self, selected: DataFrame, batch: int) -> None:
+        self.levels.write(batch, selected.distinct())
+        keys = selected.select("inventory_id")
+        horizons = selected.groupBy("inventory_id").agg(F.expr(f"min({_PLACE}) AS horizon"))
 
         def with_horizon(rows: DataFrame) -> DataFrame:
             return lookup(rows, horizons, "inventory_id", how="inner").selectExpr(
@@ -181,15 +180,17 @@ class SaleBursts(RetractingView):
         figures = dict.fromkeys(["started_ms", "ended_ms", "sale_count", "units_sold"], LONG)
         self.runs = self.table("runs", {"product_id": TEXT, **figures}, "product_id", "started_ms")
 
-    def update(self, messages: DataFrame, batch: int) -> None:
+    def select(self, messages: DataFrame) -> DataFrame:
         movement = values("movement_id", "product_id", "movement_type", "quantity_delta")
-        inserts = (
+        return (
             changes(messages, STOCK_MOVEMENTS)
             .where("op = 'c' AND source_ts_ms > 0")
             .selectExpr(*movement, "source_ts_ms", *CHANGE_ORDER)
         )
+
+    def apply(self, selected: DataFrame, batch: int) -> None:
         is_sale = "movement_type = 'SALE' AND product_id IS NOT NULL"
-        turnover = self.inserts.merge(batch, inserts, CHANGE_ORDER, oldest).where(is_sale)
+        turnover = self.inserts.merge(batch, selected, CHANGE_ORDER, oldest).where(is_sale)
         lost_a_sale = turnover.where("sign < 0").select("product_id").distinct()
 
         stored = self.runs.after(batch - 1, turnover.select("product_id"))

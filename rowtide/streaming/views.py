@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rowtide.schema import LONG, POSITION_COLUMNS
+from rowtide.sinks.scratch import cached
 from rowtide.sinks.upserts import UpsertTable
 
 # The columns that put a key's changes in order.
@@ -79,8 +80,16 @@ class RetractingView(LiveView):
     """
 
     @abstractmethod
-    def update(self, messages: DataFrame, batch: int) -> None:
-        """Apply one micro-batch. Applying it again has no further effect."""
+    def select(self, messages: DataFrame) -> DataFrame:
+        """The typed changes that the view needs of the messages."""
+
+    @abstractmethod
+    def apply(self, selected: DataFrame, batch: int) -> None:
+        """Apply the changes of one micro-batch. Applying them again has no further effect."""
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        return messages.writeStream.foreachBatch(self.update)
+        def update(selected: DataFrame, batch: int) -> None:
+            with cached(selected):
+                self.apply(selected, batch)
+
+        return self.select(messages).writeStream.foreachBatch(update)

@@ -7,6 +7,7 @@ import pytest
 
 from rowtide.cli import JOBS
 from rowtide.schema import INVENTORY, ORDERS, PAYMENTS, PRODUCTS, SELLERS, STOCK_MOVEMENTS
+from rowtide.sinks.scratch import checkpointed
 from rowtide.sources.messages import read_messages
 from rowtide.sources.warehouse import Warehouse
 from rowtide.streaming.orders import PaymentMatches
@@ -52,7 +53,8 @@ def feed(spark, tmp_path):
 
     def apply(view, columns, *messages):
         batch = next(batches)
-        view.update(read_messages(spark, deliver(tmp_path / f"batch{batch}", messages)), batch)
+        delivered = read_messages(spark, deliver(tmp_path / f"batch{batch}", messages))
+        view.apply(checkpointed(view.select(delivered)), batch)
         return tuples(view.read(), *columns)
 
     return apply
