@@ -79,9 +79,9 @@ def utc_date(time: Column | str) -> Column:
 
 def utc_text(time: Column | str) -> Column:
     """A timestamp like '2025-01-31 08:05:09.120'. `date_format` would apply the session's zone."""
-    ms = F.pmod(F.unix_millis(time), F.lit(millis(DAY)))
+    date, ms = utc_date(time).cast("string"), F.pmod(F.unix_millis(time), F.lit(millis(DAY)))
     clock = [floor_div(ms, millis(HOUR)), floor_div(ms, 60_000) % 60, floor_div(ms, 1000) % 60]
-    return F.format_string("%s %02d:%02d:%02d.%03d", utc_date(time).cast("string"), *clock, ms % 1000)
+    return F.concat(date, F.format_string(" %02d:%02d:%02d.%03d", *clock, ms % 1000))
 
 
 def utc_month(time: Column | str) -> Column:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -88,8 +86,3 @@ def _plain_numbers(json_text: Column) -> Column:
 
     tokens = F.regexp_extract_all(json_text, F.lit(_JSON_TOKEN), 0)
     return F.array_join(F.transform(tokens, respell), "")
-
-
-def constant(value: object, data_type: str) -> Column:
-    """A nested literal, such as a small lookup map."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -73,7 +73,8 @@ def executive_overview_by_day(warehouse: Warehouse) -> DataFrame:
     """The headline figures at the end of each UTC day on which a change was committed."""
 
     def changes(table: SourceTable, *columns: str, **figures: str) -> DataFrame:
-        versions = warehouse.versions(table).withColumn("as_of_date", utc_date(source_time("version")))
+        commit_date = utc_date(source_time("version"))
+        versions = warehouse.versions(table).withColumn("as_of_date", commit_date)
         shares = {name: f"if(is_deleted = 0, {share}, NULL)" for name, share in figures.items()}
         return daily_changes(versions, table.key, "as_of_date", ROW_ORDER, shares, columns)
 
@@ -144,8 +145,9 @@ def running_stock(warehouse: Warehouse) -> DataFrame:
     """
     columns = ("movement_id", "product_id", "created_at", "quantity_delta")
     movements = warehouse.live(STOCK_MOVEMENTS, *columns)
+    undated_last = ["created_at IS NULL", "created_at", "movement_id"]
     return (
-        OrderedRows.of(movements, ["product_id"], ["created_at IS NULL", "created_at", "movement_id"])
+        OrderedRows.of(movements, ["product_id"], undated_last)
         .over_earlier(opening=summed("quantity_delta"))
         .with_column("ledger_balance", "coalesce(opening, 0) + coalesce(quantity_delta, 0)")
         .over_earlier(trough=lowest("ledger_balance"))

@@ -28,6 +28,12 @@ def _with_both_images(parsed: DataFrame) -> DataFrame:
     return computed_once(parsed, **images)
 
 
+def _digest(side: str) -> Column:
+    """A digest of an image's source columns, by which to compare images without shuffling them."""
+    in_column_order = f"transform({SOURCE_COLUMNS}, name -> {side}[name])"
+    return F.expr(f"unhex(sha2(to_json({in_column_order}), 256))")
+
+
 def changed_fields(messages: DataFrame) -> DataFrame:
     """One row per update and field whose JSON value differs between the two images."""
     updates = _with_both_images(parse(messages).where(f"{IS_EVENT} AND op = 'u'"))
@@ -51,12 +57,6 @@ def changed_fields(messages: DataFrame) -> DataFrame:
 
 def chain_breaks(messages: DataFrame) -> DataFrame:
     """Updates and deletes whose before image is not what the key's previous change left behind."""
-
-    # Images are compared by digest, so that they need not be shuffled.
-    def digest(side: str) -> Column:
-        in_column_order = f"transform({SOURCE_COLUMNS}, name -> {side}[name])"
-        return F.expr(f"unhex(sha2(to_json({in_column_order}), 256))")
-
     continues = F.expr("op IN ('u', 'd') AND cardinality(before) > 0")
     links = (
         _with_both_images(changes(messages))
@@ -65,14 +65,15 @@ def chain_breaks(messages: DataFrame) -> DataFrame:
             *ROW_KEY,
             "version",
             "is_deleted",
-            F.when(continues, digest("before")).alias("found"),
-            digest("after").alias("left_behind"),
+            F.when(continues, _digest("before")).alias("found"),
+            _digest("after").alias("left_behind"),
         )
         .distinct()
     )
+    place = ", ".join(CHANGE_ORDER)
     return (
         OrderedRows.of(links, BY_ROW, CHANGE_ORDER)
-        .over_earlier(previous=highest(f"struct({', '.join(CHANGE_ORDER)}, is_deleted, left_behind)"))
+        .over_earlier(previous=highest(f"struct({place}, is_deleted, left_behind)"))
         .rows.where("found IS NOT NULL")
         .selectExpr(
             *POSITION,
@@ -89,6 +90,25 @@ def chain_breaks(messages: DataFrame) -> DataFrame:
     )
 
 
+def republished(messages: DataFrame) -> DataFrame:
+    """Changes that were published at several positions, with the same commit time and images."""
+    change = [*BY_ROW, "op", "source_ts_ms", "found", "left_behind"]
+    return (
+        _with_both_images(changes(messages))
+        .withColumns({"found": _digest("before"), "left_behind": _digest("after")})
+        .groupBy(*change)
+        .agg(
+            F.count_distinct(*POSITION).alias("publications"),
+            F.min("arrived_at").alias("first_arrived_at"),
+            F.max("arrived_at").alias("last_arrived_at"),
+        )
+        .where("publications > 1")
+        .select(
+            *ROW_KEY, "op", "source_ts_ms", "publications", "first_arrived_at", "last_arrived_at"
+        )
+    )
+
+
 def order_trace(messages: DataFrame) -> DataFrame:
     """The changes of an order and of all rows that refer to it, numbered in commit order."""
     tables = [table for table in TABLES if "order_id" in table.columns]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rowtide.history import as_of, audit, spells
 from rowtide.schema import SHIPMENTS, VERSION_COLUMNS
 from rowtide.sinks.generations import publish_one
-from rowtide.sinks.scratch import or_scratch
+from rowtide.sinks.scratch import output_folder
 from rowtide.sources.messages import read_messages
 from rowtide.sources.warehouse import Warehouse
 
@@ -41,7 +41,7 @@ def product_history_intervals(
 ) -> DataFrame:
     """Publish the product dimension with a validity period for each state of a product."""
     intervals = spells.product_intervals(Warehouse.open(spark, data_dir))
-    return publish_one(intervals, or_scratch(spark, output_dir), "dim_product_history")
+    return publish_one(intervals, output_folder(spark, output_dir, "dim_product_history"))
 
 
 def low_stock_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def hourly_batch_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_as_of(
     spark: SparkSession, data_dir: str, moment: datetime = FEBRUARY_FLASH_SALE
 ) -> DataFrame:
-    """Show the orders as they were at a moment, and whether the warehouse was up to date on them."""
+    """Show the orders as they were at a moment, and whether the warehouse then knew as much."""
     return as_of.orders_at(Warehouse.open(spark, data_dir), moment)
 
 
@@ -86,6 +86,11 @@ def image_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.chain_breaks(read_messages(spark, data_dir))
 
 
+def republished_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List changes sent again under a new offset, which deduplicating by position cannot catch."""
+    return audit.republished(read_messages(spark, data_dir))
+
+
 def order_event_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all that happened to each order, across tables and in sequence."""
     return audit.order_trace(read_messages(spark, data_dir))

@@ -36,8 +36,6 @@ STATUS_COLUMNS = {
     REFUNDS: "refund_status",
 }
 
-_PRODUCT_ATTRIBUTES = "struct(seller_id, sku, product_name, category, price, status)"
-
 
 def spell_starts(history: DataFrame, keys: Sequence[str]) -> OrderedRows:
     """The rows that are their key's first or differ in `state` from the `previous` row."""
@@ -95,7 +93,7 @@ def order_status_durations(warehouse: Warehouse) -> DataFrame:
         .over_earlier(faster=summed("count"))
         .over_later(slower=summed("count"))
         .rows.selectExpr(
-            *move, "ms", "count", "coalesce(faster, 0) + count AS within", "coalesce(slower, 0) AS beyond"
+            "*", "coalesce(faster, 0) + count AS within", "coalesce(slower, 0) AS beyond"
         )
     )
 
@@ -113,7 +111,8 @@ def order_status_durations(warehouse: Warehouse) -> DataFrame:
 
 def product_intervals(warehouse: Warehouse) -> DataFrame:
     """The product dimension with history: one row per period of unchanged attributes."""
-    history = warehouse.history(PRODUCTS, f"if({PRODUCTS.gone}, NULL, {_PRODUCT_ATTRIBUTES}) AS state")
+    attributes = "struct(seller_id, sku, product_name, category, price, status)"
+    history = warehouse.history(PRODUCTS, f"if({PRODUCTS.gone}, NULL, {attributes}) AS state")
     return (
         spells(history, ["product_id"])
         .where("state IS NOT NULL")
@@ -187,7 +186,7 @@ def low_stock_episodes(warehouse: Warehouse) -> DataFrame:
 
 
 def deletions(warehouse: Warehouse) -> DataFrame:
-    """Every id that was ever deleted: how it stands now, when it first went, how often it returned."""
+    """Every id ever deleted: how it stands now, when it first went and how often it returned."""
 
     def columns(table: SourceTable) -> list[str]:
         return [*ROW_ORDER, "is_deleted", f"{table.gone} AS gone"]

@@ -1,11 +1,3 @@
-WITH images AS (
-    SELECT message_id, side, list((field_name, is_string, text) ORDER BY field_name) AS fields
-    FROM envelopes
-    JOIN image_fields USING (message_id)
-    JOIN source_columns USING (source_table)
-    WHERE field_name = column_name AND text IS NOT NULL
-    GROUP BY ALL
-)
 SELECT kafka_topic, kafka_partition, kafka_offset, source_table, primary_key, version,
     lag(version) OVER in_order AS previous_version,
     CASE
@@ -14,8 +6,9 @@ SELECT kafka_topic, kafka_partition, kafka_offset, source_table, primary_key, ve
         WHEN lag(later.fields) OVER in_order IS DISTINCT FROM earlier.fields THEN 'image_mismatch'
     END AS problem
 FROM classified_messages c
-LEFT JOIN images earlier ON earlier.message_id = c.message_id AND earlier.side = 'before'
-LEFT JOIN images later ON later.message_id = c.message_id AND later.side = 'after'
+LEFT JOIN comparable_images earlier
+    ON earlier.message_id = c.message_id AND earlier.side = 'before'
+LEFT JOIN comparable_images later ON later.message_id = c.message_id AND later.side = 'after'
 WHERE outcome = 'processed'
 WINDOW in_order AS (
     PARTITION BY source_table, primary_key

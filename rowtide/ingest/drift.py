@@ -2,31 +2,38 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.wire import json_fields
 from rowtide.ingest.envelope import IS_EVENT, SOURCE_COLUMNS, changes, decode, envelope_sql
 from rowtide.ingest.records import VERSION_INPUTS, version_rows
-from rowtide.operators.frames import literal_rows, stack
+from rowtide.operators.frames import stack
 from rowtide.operators.latest import newest
-from rowtide.schema import POSITION, ROW_ORDER, TABLES, TEXT, SourceTable, ddl, quoted
-from rowtide.sinks import folders
+from rowtide.schema import POSITION, ROW_ORDER, TABLES, SourceTable, quoted
 from rowtide.sinks.logs import LOAD
 from rowtide.sinks.scratch import cached
 from rowtide.sinks.version_tables import append_versions
-from rowtide.sources.warehouse import BY_ROW, ROW_KEY, table_path, tables_folder
-
-# A table gains at most this many columns. Further fields, and those whose name Spark could not
-# tell from a column's, are kept in the map column `other_fields`, so no value is dropped.
+from rowtide.sources.warehouse import (
+    BY_ROW,
+    ROW_KEY,
+    Warehouse,
+    added_columns,
+    record_added_column,
+    table_path,
+    tables_folder,
+)
+
+# A table gains at most this many columns, with names of at most this many bytes. Other fields,
+# and those whose name Spark could not tell from a column's, are kept as a JSON object in the
+# column `other_fields`, so no value is dropped.
 MAX_ADDED_COLUMNS = 200
+MAX_NAME_BYTES = 64
 OTHER_FIELDS = "other_fields"
 
 _FIELD = "struct<field_name:string, field_value:string>"
-_REGISTER_COLUMNS = {"source_table": TEXT, "field_name": TEXT}
 
 
 def drift_report(messages: DataFrame) -> DataFrame:
@@ -59,104 +66,79 @@ def append_widening(
 ) -> None:
     """Append changes to the version tables, adding a text column for each field they lack."""
     spark = messages.sparkSession
-    image = F.expr(f"if(op = 'd', {envelope_sql('.before')}, {envelope_sql('.after')})")
-    new_names = F.expr(f"array_except(map_keys(image), {SOURCE_COLUMNS})")
-    new_values = F.map_filter(json_fields(image), lambda name, _: F.array_contains("new_names", name))
-    new_fields = F.when(
-        F.size("new_names") > 0, F.transform_values(new_values, lambda _, value: value["text"])
-    )
-    batch = (
-        changes(messages)
-        .withColumn("new_names", new_names)
-        .withColumn(OTHER_FIELDS, new_fields)
-        .selectExpr(*VERSION_INPUTS, OTHER_FIELDS)
-    )
+    folder = tables_folder(spark, warehouse_dir)
+    batch = changes(messages).select(*VERSION_INPUTS, _new_fields().alias(OTHER_FIELDS))
     with cached(batch) as decoded:
-        added = _register_new_fields(decoded, warehouse_dir, max_added)
+        candidates = _most_frequent_names(decoded, max_added)
 
         def widened_rows(table: SourceTable) -> DataFrame:
-            return _promoted(version_rows(decoded, table, OTHER_FIELDS), added[table.name])
+            wanted = [name for source_table, name in candidates if source_table == table.name]
+            names = _widen(spark, table, table_path(folder, table), wanted, max_added)
+            return _promoted(version_rows(decoded, table, OTHER_FIELDS), names)
 
         append_versions(spark, widened_rows, warehouse_dir, load_id)
 
 
-def added_columns(spark: SparkSession, warehouse_dir: str) -> dict[str, list[str]]:
-    """The columns that each table has gained. Keeping a register spares reading every footer."""
-    added = defaultdict(list)
-    path = _register_path(spark, warehouse_dir)
-    if folders.exists(spark, path):
-        for row in sorted(spark.read.schema(ddl(_REGISTER_COLUMNS)).parquet(path).collect()):
-            added[row.source_table].append(row.field_name)
-    return added
-
-
-def read_widened(
-    spark: SparkSession, warehouse_dir: str, table: SourceTable, added: Sequence[str]
-) -> DataFrame:
-    """A version table with its added columns, which are null in rows written before them."""
-    columns = {
-        **table.stored_columns,
-        **dict.fromkeys(added, TEXT),
-        OTHER_FIELDS: "map<string,string>",
-    }
-    path = table_path(tables_folder(spark, warehouse_dir), table)
-    return spark.read.schema(ddl(columns)).parquet(path).drop(LOAD)
-
-
-def current_new_values(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def current_new_values(warehouse: Warehouse) -> DataFrame:
     """The non-null values that each id's current row has in fields beyond its table's schema."""
-    added = added_columns(spark, warehouse_dir)
 
     def fields_of(table: SourceTable) -> DataFrame:
-        names = added[table.name]
+        rows = warehouse.versions(table)
+        names = sorted(set(rows.columns) - {*table.stored_columns, OTHER_FIELDS})
         in_columns = F.array(*(F.struct(F.lit(name), quoted(name)).cast(_FIELD) for name in names))
-        in_map = F.map_entries(OTHER_FIELDS).cast(f"array<{_FIELD}>")
-        fields = F.concat(in_columns, F.coalesce(in_map, F.array()))
-        return read_widened(spark, warehouse_dir, table, names).select(
+        others = F.from_json(F.coalesce(OTHER_FIELDS, F.lit("{}")), "map<string,string>")
+        return rows.select(
             F.lit(table.name).alias("source_table"),
             F.col(table.key).alias("primary_key"),
             *ROW_ORDER,
-            fields.alias("fields"),
+            F.concat(in_columns, F.map_entries(others).cast(f"array<{_FIELD}>")).alias("fields"),
         )
 
-    current = newest(stack(map(fields_of, TABLES)), BY_ROW, ROW_ORDER)
-    return current.selectExpr(*ROW_KEY, "inline(fields)", "version").where("field_value IS NOT NULL")
+    return (
+        newest(stack(map(fields_of, TABLES)), BY_ROW, ROW_ORDER)
+        .selectExpr(*ROW_KEY, "inline(fields)", "version")
+        .where("field_value IS NOT NULL")
+    )
 
 
-def _register_path(spark: SparkSession, warehouse_dir: str) -> str:
-    return f"{tables_folder(spark, warehouse_dir)}/added_columns"
+def _new_fields() -> Column:
+    """A map from name to text of the image's fields that its table lacks; null if it has none."""
+    known = F.expr(SOURCE_COLUMNS)
+    image = F.expr(f"if(op = 'd', {envelope_sql('.before')}, {envelope_sql('.after')})")
+    fields = F.map_filter(json_fields(image), lambda name, _: ~F.array_contains(known, name))
+    has_any = F.size(F.array_except(F.map_keys("image"), known)) > 0
+    return F.when(has_any, F.transform_values(fields, lambda _, value: value["text"]))
 
 
-def _register_new_fields(
-    decoded: DataFrame, warehouse_dir: str, max_added: int
-) -> dict[str, list[str]]:
-    """Give columns to the batch's new fields, the most frequent first."""
-    spark = decoded.sparkSession
-    by_frequency = Window.partitionBy("source_table").orderBy(F.desc("count"), "field_name")
-    candidates = (
-        decoded.selectExpr("source_table", f"explode(map_keys({OTHER_FIELDS})) AS field_name")
-        .groupBy("source_table", "field_name")
+def _most_frequent_names(decoded: DataFrame, per_table: int) -> list[tuple[str, str]]:
+    by_frequency = Window.partitionBy("source_table").orderBy(F.desc("count"), "name")
+    ranked = (
+        decoded.selectExpr("source_table", f"explode(map_keys({OTHER_FIELDS})) AS name")
+        .where(f"octet_length(name) BETWEEN 1 AND {MAX_NAME_BYTES}")
+        .groupBy("source_table", "name")
         .count()
-        .select("source_table", F.row_number().over(by_frequency).alias("rank"), "field_name")
-        .where(f"rank <= {max_added}")
-        .collect()
+        .select(F.row_number().over(by_frequency).alias("rank"), "source_table", "name")
+        .where(f"rank <= {per_table}")
     )
-    added = added_columns(spark, warehouse_dir)
-    fixed = {table.name: [*table.stored_columns, LOAD, OTHER_FIELDS, ""] for table in TABLES}
-    registered = []
-    for table_name, _, name in sorted(candidates):
-        taken = {column.casefold() for column in fixed[table_name] + added[table_name]}
-        if name.casefold() not in taken and len(added[table_name]) < max_added:
-            added[table_name].append(name)
-            registered.append((table_name, name))
-    if registered:
-        entries = literal_rows(spark, registered, _REGISTER_COLUMNS)
-        entries.write.parquet(_register_path(spark, warehouse_dir), mode="append")
-    return added
+    return [(source_table, name) for _, source_table, name in sorted(ranked.collect())]
+
+
+def _widen(
+    spark: SparkSession, table: SourceTable, path: str, wanted: Sequence[str], max_added: int
+) -> list[str]:
+    """Add columns for as many wanted fields as can have one, and return all fields that do."""
+    names = [name for name in added_columns(spark, path) if name != OTHER_FIELDS]
+    record_added_column(spark, path, OTHER_FIELDS)
+    for name in wanted:
+        taken = [*table.stored_columns, LOAD, OTHER_FIELDS, *names]
+        if len(names) < max_added and name.casefold() not in map(str.casefold, taken):
+            record_added_column(spark, path, name)
+            names.append(name)
+    return names
 
 
 def _promoted(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Move the named fields out of the map into columns of their own."""
     others = F.map_filter(OTHER_FIELDS, lambda name, _: ~name.isin(list(names)))
     columns = {name: F.col(OTHER_FIELDS)[name] for name in names}
-    return rows.withColumns({**columns, OTHER_FIELDS: others})
+    return rows.withColumns({**columns, OTHER_FIELDS: F.to_json(others)})

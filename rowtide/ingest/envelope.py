@@ -31,33 +31,35 @@ IS_FAILED = "outcome IN ('failed_parse', 'failed_apply')"
 # Messages that name a table and a key, whether or not their values can be applied.
 IS_EVENT = "parse_fault IS NULL"
 
-_HEADER = "struct<op:string, ts_ms:bigint, source:struct<table:string, ts_ms:bigint, snapshot:string>>"
+_HEADER = (
+    "struct<op:string, ts_ms:bigint, source:struct<table:string, ts_ms:bigint, snapshot:string>>"
+)
 
 
-def parse(messages: DataFrame) -> DataFrame:
-    """The messages with the fields of their envelopes and any `parse_fault`.
+def parse(messages: DataFrame, *tables: SourceTable) -> DataFrame:
+    """The messages, or those of some tables, with their envelopes' fields and any `parse_fault`.
 
     `image` maps field names to their text; `envelope_sql` reads any other part of the envelope.
     """
-    return _with_image(_with_header(messages))
-
-
-def decode(messages: DataFrame) -> DataFrame:
-    """The parsed messages with their `outcome`, `reason` and `unfit_fields`."""
-    return _validated(parse(messages))
-
-
-def changes(messages: DataFrame, *tables: SourceTable) -> DataFrame:
-    """The decoded messages that are processed: all of them, or those of some tables."""
     if not tables:
-        return decode(messages).where(IS_PROCESSED)
+        return _with_image(_with_header(messages))
     names = ", ".join(repr(table.name) for table in tables)
     # A message belongs to its topic's table or to one that it names, maybe with escapes.
     # The others are not worth parsing.
     mentions = [f"""contains(message_value, '"{table.name}"')""" for table in tables]
     may_belong = [f"{TOPIC_TABLE} IN ({names})", *mentions, r"contains(message_value, r'\u00')"]
-    candidates = messages.where(" OR ".join(may_belong))
-    return decode(candidates).where(f"{IS_PROCESSED} AND source_table IN ({names})")
+    candidates = _with_header(messages.where(" OR ".join(may_belong)))
+    return _with_image(candidates.where(f"source_table IN ({names})"))
+
+
+def decode(messages: DataFrame, *tables: SourceTable) -> DataFrame:
+    """The parsed messages with their `outcome`, `reason` and `unfit_fields`."""
+    return _validated(parse(messages, *tables))
+
+
+def changes(messages: DataFrame, *tables: SourceTable) -> DataFrame:
+    """The decoded messages that are processed."""
+    return decode(messages, *tables).where(IS_PROCESSED)
 
 
 def envelope_sql(path: str, data_type: str = "variant") -> str:

@@ -17,7 +17,7 @@ from rowtide.operators.frames import stack
 from rowtide.plans.marts import EXECUTIVE_INPUTS, executive_overview
 from rowtide.schema import COLUMN_TYPES, ORDERS, POSITION, TABLES, VERSION_COLUMNS
 from rowtide.sinks.logs import PROCESSOR_LOG, RAW_CHANGE_LOG, folder_load_id
-from rowtide.sinks.scratch import or_scratch
+from rowtide.sinks.scratch import output_folder
 from rowtide.sources.extracts import read_extract
 from rowtide.sources.messages import read_messages
 from rowtide.sources.warehouse import ROW_KEY, Warehouse
@@ -33,7 +33,7 @@ def classify_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_change_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the messages to the audit log, with key, version and JSON images; return the rows."""
-    output_dir, load_id = or_scratch(spark, output_dir), folder_load_id(data_dir)
+    output_dir, load_id = output_folder(spark, output_dir), folder_load_id(data_dir)
     rows = records.raw_log_rows(parse(read_messages(spark, data_dir)))
     RAW_CHANGE_LOG.append(rows, output_dir, load_id)
     return RAW_CHANGE_LOG.read(spark, output_dir, load_id)
@@ -41,7 +41,7 @@ def raw_change_log(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def processor_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append a log entry for each applied or rejected message, and return the entries."""
-    output_dir, load_id = or_scratch(spark, output_dir), folder_load_id(data_dir)
+    output_dir, load_id = output_folder(spark, output_dir), folder_load_id(data_dir)
     rows = records.processor_log_rows(decode(read_messages(spark, data_dir)))
     PROCESSOR_LOG.append(rows, output_dir, load_id)
     return PROCESSOR_LOG.read(spark, output_dir, load_id)
@@ -51,7 +51,7 @@ def typed_row_versions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Append each valid change to its version table, and return all ten tables as one."""
-    output_dir = or_scratch(spark, output_dir)
+    output_dir = output_folder(spark, output_dir)
     with load.decoded_once(read_messages(spark, data_dir), *records.VERSION_INPUTS) as decoded:
         load.append_changes(decoded, output_dir, folder_load_id(data_dir))
     stored = Warehouse.open(spark, output_dir).stacked(TABLES, lambda table: table.stored_columns)
@@ -69,7 +69,7 @@ def latest_state_in_commit_order(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def version_wrap_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the keys for which the greatest version is not the last change, as its offset wrapped."""
+    """List the keys whose greatest version is not their last change, as the offset wrapped."""
     return state.wrap_conflicts(read_messages(spark, data_dir))
 
 
@@ -77,7 +77,7 @@ def dead_letter_messages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Put the rejected messages in quarantine, unchanged, and return all that it holds."""
-    output_dir = or_scratch(spark, output_dir)
+    output_dir = output_folder(spark, output_dir)
     decoded = decode(read_messages(spark, data_dir)).selectExpr(*dead_letters.LETTER_INPUTS)
     dead_letters.quarantine(decoded, output_dir)
     return dead_letters.quarantined(spark, output_dir)
@@ -98,7 +98,7 @@ def dead_letter_redrive(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the valid messages, quarantine the others, and then recover what can be repaired."""
-    output_dir = or_scratch(spark, output_dir)
+    output_dir = output_folder(spark, output_dir)
     columns = (*records.VERSION_INPUTS, *dead_letters.LETTER_INPUTS)
     with load.decoded_once(read_messages(spark, data_dir), *columns) as decoded:
         load.append_changes(decoded, output_dir, folder_load_id(data_dir))
@@ -131,19 +131,19 @@ def evolve_tables_with_new_fields(
     second_load_from: datetime = SOURCE_WIDENED_AT,
 ) -> DataFrame:
     """Load messages in two parts, adding columns for new fields; return their current values."""
-    output_dir, load_id = or_scratch(spark, output_dir), folder_load_id(data_dir)
+    output_dir, load_id = output_folder(spark, output_dir), folder_load_id(data_dir)
     messages = read_messages(spark, data_dir)
     is_early = F.col("arrived_at") < instant(second_load_from)
     drift.append_widening(messages.where(is_early), output_dir, f"{load_id}-1")
     drift.append_widening(messages.where(~is_early), output_dir, f"{load_id}-2")
-    return drift.current_new_values(spark, output_dir)
+    return drift.current_new_values(Warehouse.open(spark, output_dir))
 
 
 def compact_version_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the version tables with one row per id. `output_dir` may be `data_dir` itself."""
-    return merge.compact(spark, Warehouse.open(spark, data_dir), or_scratch(spark, output_dir))
+    return merge.compact(spark, Warehouse.open(spark, data_dir), output_folder(spark, output_dir))
 
 
 def merge_changes_into_warehouse(
@@ -151,7 +151,7 @@ def merge_changes_into_warehouse(
 ) -> DataFrame:
     """Upsert the messages into the version tables, and say what happened to each id."""
     warehouse = Warehouse.open(spark, data_dir)
-    return merge.merge(read_messages(spark, data_dir), warehouse, or_scratch(spark, output_dir))
+    return merge.merge(read_messages(spark, data_dir), warehouse, output_folder(spark, output_dir))
 
 
 def initial_snapshot_load(
@@ -162,7 +162,7 @@ def initial_snapshot_load(
 ) -> DataFrame:
     """Build the orders table from an extract of the source and the changes made after it."""
     extract, messages = read_extract(spark, data_dir, ORDERS), read_messages(spark, data_dir)
-    return snapshot.bootstrap(extract, messages, ORDERS, taken_at, or_scratch(spark, output_dir))
+    return snapshot.bootstrap(extract, messages, ORDERS, taken_at, output_folder(spark, output_dir))
 
 
 def messages_to_executive_overview(
@@ -171,7 +171,7 @@ def messages_to_executive_overview(
     """Catch a copy of the warehouse up with the messages; show the headline figures of both."""
     before = Warehouse.open(spark, data_dir)
     after = load.caught_up_copy(
-        read_messages(spark, data_dir), before, EXECUTIVE_INPUTS, or_scratch(spark, output_dir)
+        read_messages(spark, data_dir), before, EXECUTIVE_INPUTS, output_folder(spark, output_dir)
     )
     return stack(
         executive_overview(warehouse).select(F.lit(stage).alias("stage"), "*")

@@ -70,7 +70,7 @@ def caught_up_copy(
     ):
 
         def all_versions(table: SourceTable) -> DataFrame:
-            return warehouse.versions(table).unionByName(version_rows(decoded, table))
+            return stack([warehouse.versions(table), version_rows(decoded, table)])
 
         RAW_CHANGE_LOG.append(raw_log_rows(decoded), folder, "catch-up")
         append_versions(spark, all_versions, folder, "catch-up", tables)

@@ -12,6 +12,7 @@ from rowtide.ingest.dead_letters import LETTER_INPUTS, quarantine
 from rowtide.ingest.envelope import IS_PROCESSED
 from rowtide.ingest.load import decoded_once
 from rowtide.ingest.records import VERSION_INPUTS, version_rows
+from rowtide.operators.frames import stack
 from rowtide.operators.latest import newest
 from rowtide.schema import ROW_ORDER, TABLES, VERSION_COLUMNS, SourceTable
 from rowtide.sinks.scratch import checkpointed
@@ -22,7 +23,7 @@ from rowtide.sources.warehouse import BY_ROW, ROW_KEY, Warehouse
 def compact(spark: SparkSession, warehouse: Warehouse, output_dir: str) -> DataFrame:
     """Write every table's current rows, and report how many rows each one stands for."""
     replace_versions(
-        spark, lambda table: warehouse.current(table, *table.stored_columns), output_dir
+        spark, lambda table: newest(warehouse.versions(table), [table.key], ROW_ORDER), output_dir
     )
     kept = Warehouse.open(spark, output_dir).stacked(TABLES, lambda _: VERSION_COLUMNS)
     given = warehouse.stacked(TABLES, lambda _: []).groupBy(*BY_ROW).count()
@@ -37,7 +38,7 @@ def merge(messages: DataFrame, warehouse: Warehouse, output_dir: str) -> DataFra
     with decoded_once(messages, "primary_key", *VERSION_INPUTS, *LETTER_INPUTS) as decoded:
 
         def merged_rows(table: SourceTable) -> DataFrame:
-            candidates = warehouse.versions(table).unionByName(version_rows(decoded, table))
+            candidates = stack([warehouse.versions(table), version_rows(decoded, table)])
             return newest(candidates, [table.key], ROW_ORDER)
 
         quarantine(decoded, output_dir)

@@ -1,4 +1,4 @@
-"""The rows that a decoded message leaves in the raw log, its version table and the processor log."""
+"""What a decoded message leaves in the raw log, its version table and the processor log."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ RAW_INPUTS = (
 
 
 def raw_log_rows(parsed: DataFrame) -> DataFrame:
-    """The audit trail: every delivery that names a table and a key, even if it cannot be applied."""
+    """The audit trail: every delivery that names a table and a key, applied or not."""
     images = [
         f"coalesce(nullif(to_json({envelope_sql('.' + side)}), 'null'), '') AS {side}_json"
         for side in ("before", "after")

@@ -82,10 +82,10 @@ def _value_patch() -> Column:
             candidates.append(F.when(name.isin(names), mended))
         return F.coalesce(*candidates)
 
-    changed = F.map_filter(
-        F.transform_values("image", respell),
-        lambda name, text: F.array_contains("source_columns", name) & (text != F.col("image")[name]),
-    )
+    def is_changed(name: Column, text: Column) -> Column:
+        return F.array_contains("source_columns", name) & (text != F.col("image")[name])
+
+    changed = F.map_filter(F.transform_values("image", respell), is_changed)
     return F.transform_values(changed, lambda _, text: text.cast("variant"))
 
 

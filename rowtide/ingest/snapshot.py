@@ -101,4 +101,5 @@ def bootstrap(
 
     path = table_path(tables_folder(spark, warehouse_dir), table)
     stored = spark.read.schema(ddl({**columns, LOAD: TEXT})).parquet(path)
-    return stored.where(F.col(LOAD) == load_id).select(*table.columns, "op", "is_deleted", "version")
+    loaded = stored.where(F.col(LOAD) == load_id)
+    return loaded.select(*table.columns, "op", "is_deleted", "version")

@@ -52,8 +52,9 @@ def weekly_sales(warehouse: Warehouse, cutoff: datetime) -> DataFrame:
         -count_total(f"if(weeks_back = {week}, quantity_delta, 0)")
         for week in range(_TRAINING_WEEKS + _LOOKBACK_WEEKS + 1)
     ]
+    columns = ("product_id", "movement_type", "quantity_delta", "created_at")
     return (
-        warehouse.live(STOCK_MOVEMENTS, "product_id", "movement_type", "quantity_delta", "created_at")
+        warehouse.live(STOCK_MOVEMENTS, *columns)
         .where("movement_type = 'SALE' AND quantity_delta < 0")
         .withColumn("weeks_back", weeks_back)
         .groupBy("product_id")

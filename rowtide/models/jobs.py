@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.models import cancellation, demand, volume
-from rowtide.sinks.scratch import or_scratch
+from rowtide.sinks.scratch import output_folder
 from rowtide.sources.warehouse import Warehouse
 
 CANCELLATION_CUTOFF = datetime(2025, 2, 24, tzinfo=timezone.utc)
@@ -21,8 +21,8 @@ def order_cancellation_model(
     cutoff: datetime = CANCELLATION_CUTOFF,
 ) -> DataFrame:
     """Train on the orders before a cut-off, and give each later one its chance of cancellation."""
-    warehouse = Warehouse.open(spark, data_dir)
-    return cancellation.train_and_score(spark, warehouse, cutoff, or_scratch(spark, output_dir))
+    model_dir = output_folder(spark, output_dir, "cancellation_model")
+    return cancellation.train_and_score(spark, Warehouse.open(spark, data_dir), cutoff, model_dir)
 
 
 def product_demand_forecast(
@@ -32,8 +32,8 @@ def product_demand_forecast(
     cutoff: datetime = DEMAND_CUTOFF,
 ) -> DataFrame:
     """Forecast the units that each product sells in the week after a cut-off."""
-    warehouse = Warehouse.open(spark, data_dir)
-    return demand.forecast(spark, warehouse, cutoff, or_scratch(spark, output_dir))
+    model_dir = output_folder(spark, output_dir, "demand_model")
+    return demand.forecast(spark, Warehouse.open(spark, data_dir), cutoff, model_dir)
 
 
 def change_volume_anomalies(

@@ -37,7 +37,7 @@ def hourly_volume(warehouse: Warehouse) -> DataFrame:
 
 
 def anomalies(volume: DataFrame, threshold: float = 4.0) -> DataFrame:
-    """Every hour with its expected count, its score and, beyond the threshold, 'flood' or 'stall'."""
+    """Every hour with its expected count, score and, beyond the threshold, 'flood' or 'stall'."""
     comparable_hours = Window.partitionBy(
         "source_table",
         F.pmod(period_number("hour_start", HOUR), F.lit(24)),

@@ -34,7 +34,7 @@ def event_counts(raw_log: DataFrame) -> DataFrame:
 
 
 def topic_freshness(raw_log: DataFrame) -> DataFrame:
-    """Each topic's latest event, measured against its commit time and against the freshest topic."""
+    """Each topic's latest event, measured against its commit time and the freshest topic."""
     per_topic = raw_log.groupBy("kafka_topic").agg(
         F.count("*").alias("event_count"),
         F.max("ingested_at").alias("latest_ingested_at"),

@@ -10,7 +10,7 @@ from rowtide.ingest.records import LOG_INPUTS, RAW_INPUTS, processor_log_rows, r
 from rowtide.monitoring import health, topics, writes
 from rowtide.quality import checks
 from rowtide.sinks.logs import OFFSET_SNAPSHOTS, PROCESSOR_LOG, RAW_CHANGE_LOG, folder_load_id
-from rowtide.sinks.scratch import or_scratch
+from rowtide.sinks.scratch import output_folder
 from rowtide.sources.messages import read_messages
 from rowtide.sources.warehouse import Warehouse
 
@@ -22,12 +22,12 @@ def health_check(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 def health_page_refresh(spark: SparkSession, warehouse_dir: str, output_dir: str) -> DataFrame:
     """Store the panels of the dashboard's health page from a warehouse's logs; return the tiles."""
-    return health.publish_page(spark, warehouse_dir, output_dir)
+    return health.publish_page(spark, warehouse_dir, f"{output_dir}/health_page")
 
 
 def health_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Log a folder's messages and check its version tables, then report on their health."""
-    output_dir, load_id = or_scratch(spark, output_dir), folder_load_id(data_dir)
+    output_dir, load_id = output_folder(spark, output_dir), folder_load_id(data_dir)
     with decoded_once(read_messages(spark, data_dir), *RAW_INPUTS, *LOG_INPUTS) as decoded:
         RAW_CHANGE_LOG.append(raw_log_rows(decoded), output_dir, load_id)
         PROCESSOR_LOG.append(processor_log_rows(decoded), output_dir, load_id)
@@ -57,7 +57,7 @@ def consumer_lag_snapshots(
     consumer_group: str = "warehouse-writer",
 ) -> DataFrame:
     """Record the backlog per partition that a consumer running once an hour would find."""
-    output_dir = or_scratch(spark, output_dir)
+    output_dir = output_folder(spark, output_dir)
     load_id = f"{consumer_group}-{folder_load_id(data_dir)}"
     snapshots = topics.lag_snapshots(read_messages(spark, data_dir), consumer_group)
     OFFSET_SNAPSHOTS.append(snapshots, output_dir, load_id)
@@ -74,6 +74,11 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.hot_keys(read_messages(spark, data_dir))
 
 
+def keys_across_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the keys that strayed from their usual partition, and so may arrive out of order."""
+    return topics.partition_strays(read_messages(spark, data_dir))
+
+
 def late_version_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the versions that a newer one overtook on the way to the warehouse."""
     return writes.late_arrivals(Warehouse.open(spark, data_dir))

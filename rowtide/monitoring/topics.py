@@ -56,7 +56,7 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
 
 
 def hot_keys(messages: DataFrame) -> DataFrame:
-    """The keys with a large share of their topic. Only one sketch per task and topic is shuffled."""
+    """The keys with a large share of their topic. One sketch per task and topic is shuffled."""
     most_possible = int(1 / _HOT_SHARE) + 1
     return (
         messages.where("message_key IS NOT NULL")
@@ -65,6 +65,23 @@ def hot_keys(messages: DataFrame) -> DataFrame:
             F.expr(f"approx_top_k(message_key, {most_possible}, {_KEYS_TRACKED}) AS frequent"),
             F.count("*").alias("topic_rows"),
         )
-        .selectExpr("kafka_topic", "inline(frequent) AS (message_key, estimated_rows)", "topic_rows")
+        .selectExpr(
+            "kafka_topic", "inline(frequent) AS (message_key, estimated_rows)", "topic_rows"
+        )
         .where(f"estimated_rows >= {_HOT_SHARE} * topic_rows")
     )
+
+
+def partition_strays(messages: DataFrame) -> DataFrame:
+    """The keys that came through several partitions, between which offsets give no order."""
+    per_partition = messages.where("message_key IS NOT NULL").groupBy("message_key", *_PARTITION)
+    return (
+        per_partition.count()
+        .groupBy("kafka_topic", "message_key")
+        .agg(
+            F.count("*").alias("partition_count"),
+            F.sum("count").alias("deliveries"),
+            (F.sum("count") - F.max("count")).alias("stray_deliveries"),
+        )
+        .where("partition_count > 1")
+    )

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.functions.wire import constant
 from rowtide.schema import ddl, quoted
 
 
@@ -33,5 +33,6 @@ def literal_rows(
     spark: SparkSession, rows: Iterable[Sequence[object]], columns: Mapping[str, str]
 ) -> DataFrame:
     """A few rows of configuration, such as rule names, built without a Python worker."""
-    records = [dict(zip(columns, row)) for row in rows]
-    return spark.sql("SELECT 1").select(F.inline(constant(records, f"array<struct<{ddl(columns)}>>")))
+    records = json.dumps([dict(zip(columns, row)) for row in rows])
+    literal = F.from_json(F.lit(records), f"array<struct<{ddl(columns)}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(literal))

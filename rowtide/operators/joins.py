@@ -26,7 +26,8 @@ def lookup(
     joined = rows.join(parents.withColumnsRenamed(parent_keys), F.expr(condition), how)
     if blank:
         unmatched = f"{parent_keys[keys[0]]} IS NULL"
-        joined = joined.withColumns({name: F.expr(f"if({unmatched}, '', {name})") for name in blank})
+        filled = {name: F.expr(f"if({unmatched}, '', {name})") for name in blank}
+        joined = joined.withColumns(filled)
     return joined.drop(*parent_keys.values())
 
 

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.schema import quoted
+
 
 def newest(
     rows: DataFrame,
@@ -40,7 +42,7 @@ def oldest(
 def ranked_row_sql(columns: Sequence[str], keys: Sequence[str], order: Sequence[str]) -> str:
     """SQL for a struct of the non-key columns that compares the way `order` does."""
     others = [name for name in columns if name not in keys and name not in order]
-    return f"struct({', '.join([*order, *others])})"
+    return f"struct({', '.join(map(quoted, [*order, *others]))})"
 
 
 def _pick(
@@ -55,5 +57,5 @@ def _pick(
         F.expr(f"{extreme}({ranked_row_sql(columns, keys, order)}) AS _picked"),
         *(aggregate.alias(name) for name, aggregate in extras.items()),
     )
-    unpacked = [name if name in keys else f"_picked.{name}" for name in columns]
+    unpacked = [name if name in keys else f"_picked.{quoted(name)}" for name in columns]
     return picked.selectExpr(*unpacked, *extras)

@@ -6,10 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.plans import dashboard, feeds, marts, panels, serving, views
 from rowtide.sinks.generations import publish_one
-from rowtide.sinks.scratch import or_scratch
+from rowtide.sinks.scratch import output_folder
 from rowtide.sources.warehouse import Warehouse
 
 
+def sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
+    """Run Spark SQL over a warehouse's tables, logs, dimensions, facts and marts."""
+    serving.register_views(spark, data_dir)
+    return spark.sql(statement)
+
+
 def dim_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current row of every seller that is not deleted, physically or softly."""
     return views.dim_sellers(Warehouse.open(spark, data_dir))
@@ -105,7 +111,7 @@ def product_availability_feed(
 ) -> DataFrame:
     """Publish for search and storefront whether each product can be sold, and if not, why."""
     feed = feeds.product_availability(Warehouse.open(spark, data_dir))
-    return publish_one(feed, or_scratch(spark, output_dir), "product_availability")
+    return publish_one(feed, output_folder(spark, output_dir, "product_availability"))
 
 
 def publish_serving_tables(
@@ -113,7 +119,7 @@ def publish_serving_tables(
 ) -> DataFrame:
     """Publish the dimensions, facts and marts together; return their counts and control totals."""
     warehouse = Warehouse.open(spark, data_dir)
-    stored = serving.publish_tables(spark, warehouse, or_scratch(spark, output_dir))
+    stored = serving.publish_tables(spark, warehouse, output_folder(spark, output_dir, "serving"))
     return serving.control_totals(stored)
 
 
@@ -121,4 +127,5 @@ def dashboard_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the panels of the executive, inventory, seller and payment pages; return the tiles."""
-    return dashboard.refresh(spark, Warehouse.open(spark, data_dir), or_scratch(spark, output_dir))
+    warehouse = Warehouse.open(spark, data_dir)
+    return dashboard.refresh(spark, warehouse, output_folder(spark, output_dir, "dashboard"))

@@ -75,6 +75,6 @@ def top_products(warehouse: Warehouse, limit: int = 20) -> DataFrame:
         lookup(named, warehouse.visible(SELLERS, "seller_name"), "seller_id")
         .fillna("", labels)
         .groupBy(*labels)
-        .agg(count_total("units").alias("units_sold"), money_total("amount").alias("ordered_amount"))
+        .agg(F.sum("units").alias("units_sold"), F.sum("amount").alias("ordered_amount"))
     )
     return top(entries, limit, F.desc("units_sold"), *labels)

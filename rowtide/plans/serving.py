@@ -11,8 +11,18 @@ from pyspark.sql import functions as F
 from rowtide.functions.totals import MONEY_TOTAL, money_total
 from rowtide.operators.frames import stack
 from rowtide.plans import marts, views
-from rowtide.schema import INVENTORY, ORDERS, PAYMENTS, PRODUCTS, REFUNDS, SELLERS, STOCK_MOVEMENTS
+from rowtide.schema import (
+    INVENTORY,
+    ORDERS,
+    PAYMENTS,
+    PRODUCTS,
+    REFUNDS,
+    SELLERS,
+    STOCK_MOVEMENTS,
+    TABLES,
+)
 from rowtide.sinks.generations import publish
+from rowtide.sinks.logs import LOGS
 from rowtide.sources.warehouse import Warehouse
 
 
@@ -39,10 +49,21 @@ SERVING_TABLES = (
 _INPUTS = (SELLERS, PRODUCTS, INVENTORY, ORDERS, STOCK_MOVEMENTS, PAYMENTS, REFUNDS)
 
 
-def register_views(warehouse: Warehouse) -> None:
-    """Make the serving layer queryable by name in `spark.sql` without storing it."""
+def register_views(spark: SparkSession, warehouse_dir: str) -> None:
+    """Make a warehouse queryable by name in `spark.sql`, without storing anything.
+
+    Besides the serving tables and the logs, each source table has `cur_<table>` with all its
+    versions and `current_<table>` with the newest of each id, deletes included.
+    """
+    warehouse = Warehouse.open(spark, warehouse_dir)
+    for source in TABLES:
+        warehouse.versions(source).createOrReplaceTempView(f"cur_{source.name}")
+        current = warehouse.current(source, *source.stored_columns)
+        current.createOrReplaceTempView(f"current_{source.name}")
     for table in SERVING_TABLES:
         table.build(warehouse).createOrReplaceTempView(table.name)
+    for log in LOGS:
+        log.read(spark, warehouse_dir).createOrReplaceTempView(log.name)
 
 
 def publish_tables(
@@ -50,7 +71,8 @@ def publish_tables(
 ) -> dict[str, DataFrame]:
     """Store the serving layer from one state of the warehouse and make it queryable by name."""
     state = warehouse.resolved(_INPUTS)
-    stored = publish(spark, {table.name: table.build(state) for table in SERVING_TABLES}, output_dir)
+    tables = {table.name: table.build(state) for table in SERVING_TABLES}
+    stored = publish(spark, tables, output_dir)
     for name, rows in stored.items():
         rows.createOrReplaceTempView(name)
     return stored

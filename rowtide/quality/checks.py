@@ -171,9 +171,9 @@ def run(spark: SparkSession, warehouse: Warehouse, output_dir: str) -> DataFrame
     dated = results(warehouse).withColumn("checked_at", instant(datetime.now(timezone.utc)))
     QUALITY_RESULTS.append(dated, output_dir, load_id)
     recorded = QUALITY_RESULTS.read(spark, output_dir, load_id).drop("checked_at")
-    for result in recorded.collect():
-        level = logging.INFO if result.status == "PASS" else logging.WARNING
-        log.log(level, "%s: %s, %d violations", result.check_name, result.status, result.failed_count)
+    for name, status, count in recorded.select("check_name", "status", "failed_count").collect():
+        level = logging.INFO if status == "PASS" else logging.WARNING
+        log.log(level, "%s: %s, %d violations", name, status, count)
     return recorded
 
 

@@ -8,8 +8,9 @@ from rowtide.quality import checks, constraints, reconcile, relations
 from rowtide.schema import ORDERS
 from rowtide.sinks.generations import publish_one
 from rowtide.sinks.logs import QUALITY_RESULTS
-from rowtide.sinks.scratch import or_scratch
+from rowtide.sinks.scratch import output_folder
 from rowtide.sources.extracts import read_extract
+from rowtide.sources.messages import read_messages
 from rowtide.sources.warehouse import Warehouse
 
 
@@ -17,7 +18,7 @@ def quality_check_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Run the five critical checks and record the results. A failed check is not an error."""
-    return checks.run(spark, Warehouse.open(spark, data_dir), or_scratch(spark, output_dir))
+    return checks.run(spark, Warehouse.open(spark, data_dir), output_folder(spark, output_dir))
 
 
 def quality_violating_rows(
@@ -25,7 +26,7 @@ def quality_violating_rows(
 ) -> DataFrame:
     """Publish the rows that break a critical check, for someone to put right."""
     rows = checks.violations(Warehouse.open(spark, data_dir))
-    return publish_one(rows, or_scratch(spark, output_dir), "quality_review")
+    return publish_one(rows, output_folder(spark, output_dir, "quality_review"))
 
 
 def quality_history_backfill(
@@ -33,7 +34,7 @@ def quality_history_backfill(
 ) -> DataFrame:
     """Record what the critical checks would have found at the end of every past day."""
     warehouse = Warehouse.open(spark, data_dir)
-    return checks.backfill(spark, warehouse, or_scratch(spark, output_dir)).drop("details")
+    return checks.backfill(spark, warehouse, output_folder(spark, output_dir)).drop("details")
 
 
 def quality_status_summary(
@@ -52,7 +53,7 @@ def recent_quality_results(
 
 def _recorded_results(spark: SparkSession, data_dir: str, results_dir: str | None) -> DataFrame:
     if results_dir is None:
-        return checks.backfill(spark, Warehouse.open(spark, data_dir), or_scratch(spark, None))
+        return checks.backfill(spark, Warehouse.open(spark, data_dir), output_folder(spark, None))
     return QUALITY_RESULTS.read(spark, results_dir)
 
 
@@ -93,6 +94,11 @@ def source_order_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.order_differences(extract, Warehouse.open(spark, data_dir))
 
 
+def missed_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List live rows that a new snapshot no longer has: they were deleted while capture was off."""
+    return reconcile.missed_deletes(read_messages(spark, data_dir), Warehouse.open(spark, data_dir))
+
+
 def order_money_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag orders whose lines, payments or refunds do not add up to what they should."""
     return reconcile.order_money(Warehouse.open(spark, data_dir))

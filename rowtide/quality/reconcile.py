@@ -2,14 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.functions.times import source_time
 from rowtide.functions.totals import count_total, money_total
+from rowtide.ingest.envelope import IS_EVENT, parse
 from rowtide.operators.frames import stack
+from rowtide.operators.latest import newest
 from rowtide.plans.marts import REFUNDED_AMOUNT
-from rowtide.schema import INVENTORY, ORDER_ITEMS, ORDERS, PAYMENTS, REFUNDS, STOCK_MOVEMENTS
-from rowtide.sources.warehouse import Warehouse
+from rowtide.schema import (
+    CUSTOMERS,
+    INVENTORY,
+    ORDER_ITEMS,
+    ORDERS,
+    PAYMENTS,
+    PRODUCTS,
+    REFUNDS,
+    ROW_ORDER,
+    SELLERS,
+    STOCK_MOVEMENTS,
+    SourceTable,
+)
+from rowtide.sinks.scratch import materialized
+from rowtide.sources.warehouse import BY_ROW, ROW_KEY, Warehouse
+
+# The tables whose snapshots hold every row; those of orders hold only the ones under way.
+SNAPSHOT_IN_FULL = (CUSTOMERS, SELLERS, PRODUCTS, INVENTORY)
 
 _SCOPES = {"all": "true", "not_soft_deleted": "deleted_at IS NULL"}
 
@@ -50,7 +71,9 @@ def order_differences(extract: DataFrame, warehouse: Warehouse) -> DataFrame:
     compared = sorted(name for name in ORDERS.columns if name != ORDERS.key)
     source = extract.select("order_id", F.struct(*compared).alias("source"))
     stored = warehouse.live(ORDERS).select("order_id", F.struct(*compared).alias("stored"))
-    differing = ", ".join(f"if(source.{name} <=> stored.{name}, NULL, '{name}')" for name in compared)
+    differing = ", ".join(
+        f"if(source.{name} <=> stored.{name}, NULL, '{name}')" for name in compared
+    )
     return (
         source.join(stored, "order_id", "full")
         .where("source IS DISTINCT FROM stored")
@@ -66,6 +89,35 @@ def order_differences(extract: DataFrame, warehouse: Warehouse) -> DataFrame:
     )
 
 
+def missed_deletes(
+    messages: DataFrame, warehouse: Warehouse, tables: Sequence[SourceTable] = SNAPSHOT_IN_FULL
+) -> DataFrame:
+    """Live rows that predate a new snapshot of their table, yet which no message mentions.
+
+    A snapshot only upserts, so a row that was deleted while capture was down lives on for ever.
+    `tables` must be ones that are snapshot in full. A message counts as a mention even if its
+    values could not be applied.
+    """
+    mentions = materialized(
+        parse(messages, *tables)
+        .where(IS_EVENT)
+        .groupBy(*BY_ROW)
+        .agg(F.expr("min(source_ts_ms) FILTER (WHERE op = 'r' AND source_ts_ms > 0) AS read_ms"))
+    )
+    snapshots = mentions.groupBy("source_table").agg(
+        F.timestamp_millis(F.min("read_ms")).alias("snapshot_at")
+    )
+    versions = warehouse.stacked(tables, lambda _: [*ROW_ORDER, "is_deleted"])
+    unmentioned = (
+        newest(versions, BY_ROW, ROW_ORDER)
+        .where("is_deleted = 0")
+        .join(mentions, list(BY_ROW), "left_anti")
+        .select(*ROW_KEY, "version", source_time("version").alias("last_changed_at"))
+    )
+    one_per_table = F.broadcast(snapshots)
+    return unmentioned.join(one_per_table, "source_table").where("last_changed_at < snapshot_at")
+
+
 def order_money(warehouse: Warehouse) -> DataFrame:
     """Each visible order's total beside its lines, what was collected and what was refunded."""
     amounts = {
@@ -107,6 +159,8 @@ def stock_ledger(warehouse: Warehouse) -> DataFrame:
             count_total("quantity_delta").alias("ledger_quantity"),
         )
         .selectExpr(
-            "*", "on_hand - ledger_quantity AS difference", "on_hand = ledger_quantity AS in_balance"
+            "*",
+            "on_hand - ledger_quantity AS difference",
+            "on_hand = ledger_quantity AS in_balance",
         )
     )

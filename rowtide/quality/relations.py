@@ -95,7 +95,7 @@ def linked_accounts(warehouse: Warehouse) -> DataFrame:
     """Every customer's group: all accounts joined to it by email addresses that they ever had."""
     address = F.translate(F.trim("email"), string.ascii_uppercase, string.ascii_lowercase)
     versions = warehouse.versions(CUSTOMERS)
-    uses = versions.select("customer_id", address.alias("address")).where("address != ''").distinct()
+    uses = versions.where(address != "").select("customer_id", address.alias("address")).distinct()
     # Linking each user of an address to its first user connects them all without forming pairs.
     first_users = (
         uses.groupBy("address")

@@ -49,13 +49,12 @@ def publish(
     return dict(zip(tables, stored))
 
 
-def publish_one(rows: DataFrame, root: str, name: str) -> DataFrame:
-    """Replace the table `<root>/<name>`, which has generations of its own, and return it."""
-    with new_generation(rows.sparkSession, f"{root}/{name}") as folder:
+def publish_one(rows: DataFrame, root: str) -> DataFrame:
+    """Store a single table as the next generation of `root` and return it as stored."""
+    with new_generation(rows.sparkSession, root) as folder:
         return store(rows, folder)
 
 
-def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The current state of a table that `publish` or `publish_one` wrote."""
-    table = f"{current_generation(spark, root)}/{name}"
-    return spark.read.parquet(current_generation(spark, table))
+def read_published(spark: SparkSession, root: str, name: str = "") -> DataFrame:
+    """The current generation's table of that name, or its single table."""
+    return spark.read.parquet(f"{current_generation(spark, root)}/{name}")

@@ -66,7 +66,9 @@ class MonthlyLog:
     def exists(self, spark: SparkSession, warehouse_dir: str) -> bool:
         return folders.exists(spark, self.path(spark, warehouse_dir))
 
-    def read(self, spark: SparkSession, warehouse_dir: str, load_id: str | None = None) -> DataFrame:
+    def read(
+        self, spark: SparkSession, warehouse_dir: str, load_id: str | None = None
+    ) -> DataFrame:
         """The stored rows, or those of one load. A log that was never written has none."""
         path = self.path(spark, warehouse_dir)
         if not folders.exists(spark, path):
@@ -201,3 +203,12 @@ RECOVERED_LETTERS = MonthlyLog(
     month_column="arrival_month",
     sort_by=POSITION,
 )
+
+LOGS = (
+    RAW_CHANGE_LOG,
+    PROCESSOR_LOG,
+    QUALITY_RESULTS,
+    OFFSET_SNAPSHOTS,
+    DEAD_LETTERS,
+    RECOVERED_LETTERS,
+)

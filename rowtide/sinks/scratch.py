@@ -29,9 +29,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def or_scratch(spark: SparkSession, folder: str | None) -> str:
-    """The folder that a job was given for its output or, for a trial run, a new scratch folder."""
-    return folder or scratch_folder(spark, "output")
+def output_folder(spark: SparkSession, output_dir: str | None, *below: str) -> str:
+    """A job's `output_dir` or a folder below it. A trial run without one gets a scratch folder."""
+    return "/".join([output_dir or scratch_folder(spark, "output"), *below])
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

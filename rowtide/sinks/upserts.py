@@ -75,8 +75,9 @@ class UpsertTable:
             .groupBy(*self.keys)
             .agg(F.max("fresh").alias("fresh"), F.max("stored").alias("stored"))
             .where("fresh IS DISTINCT FROM stored")
+            .selectExpr(*self.keys, "fresh.*", "fresh IS NULL AS _removed")
         )
-        self._store(step, differences.selectExpr(*self.keys, "fresh.*", "fresh IS NULL AS _removed"))
+        self._store(step, differences)
 
     def merge(
         self,

@@ -11,7 +11,7 @@ from rowtide.session import concurrently
 from rowtide.sinks import folders
 from rowtide.sinks.generations import current_generation, new_generation
 from rowtide.sinks.logs import append_load
-from rowtide.sources.warehouse import COMPACTIONS, table_path, tables_folder
+from rowtide.sources.warehouse import COMPACTIONS, record_added_column, table_path, tables_folder
 
 RowsOf = Callable[[SourceTable], DataFrame]
 
@@ -31,7 +31,8 @@ def append_versions(
     tables: Sequence[SourceTable] = TABLES,
 ) -> None:
     """Append one load to each table, in files sorted by id and version."""
-    _write(spark, rows_of, tables_folder(spark, warehouse_dir), load_id, tables)
+    folder = tables_folder(spark, warehouse_dir)
+    concurrently(spark, lambda table: _write(rows_of(table), table, folder, load_id), tables)
 
 
 def replace_versions(spark: SparkSession, rows_of: RowsOf, warehouse_dir: str) -> None:
@@ -40,13 +41,15 @@ def replace_versions(spark: SparkSession, rows_of: RowsOf, warehouse_dir: str) -
     Nothing else may write to these tables meanwhile.
     """
     with new_generation(spark, current_generation(spark, warehouse_dir), COMPACTIONS) as folder:
-        _write(spark, rows_of, folder, "compacted", TABLES)
 
+        def replace(table: SourceTable) -> None:
+            rows = rows_of(table)
+            _write(rows, table, folder, "compacted")
+            for name in set(rows.columns) - set(table.stored_columns):
+                record_added_column(spark, table_path(folder, table), name)
+
+        concurrently(spark, replace, TABLES)
 
-def _write(
-    spark: SparkSession, rows_of: RowsOf, folder: str, load_id: str, tables: Sequence[SourceTable]
-) -> None:
-    def write(table: SourceTable) -> None:
-        append_load(rows_of(table), table_path(folder, table), load_id, [table.key, "version"])
 
-    concurrently(spark, write, tables)
+def _write(rows: DataFrame, table: SourceTable, folder: str, load_id: str) -> None:
+    append_load(rows, table_path(folder, table), load_id, sort_by=[table.key, "version"])

@@ -22,12 +22,13 @@ MAX_BATCH_MESSAGES = 500_000_000
 
 
 def messages_path(data_dir: str) -> str:
-    """Where a data folder keeps its messages: a Parquet file, or a folder of them."""
+    """Where a data folder keeps its messages: a Parquet file, or a folder tree of them."""
     return f"{data_dir}/change_messages.parquet"
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.schema(ddl(MESSAGE_COLUMNS)).parquet(messages_path(data_dir))
+    reader = spark.read.schema(ddl(MESSAGE_COLUMNS))
+    return reader.parquet(messages_path(data_dir), recursiveFileLookup=True)
 
 
 def stream_messages(
@@ -43,7 +44,7 @@ def stream_messages(
         .option("maxBytesPerTrigger", max_batch_bytes)
         # By default, a file that is a week older than the newest one seen is ignored.
         .option("maxFileAge", "36500d")
-        .parquet(path)
+        .parquet(path, recursiveFileLookup=True)
     )
 
 

@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import cache
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.operators.frames import empty, stack
 from rowtide.operators.latest import newest
-from rowtide.schema import ROW_ORDER, SourceTable, ddl
+from rowtide.schema import ROW_ORDER, TEXT, SourceTable, ddl
 from rowtide.session import concurrently
+from rowtide.sinks import folders
 from rowtide.sinks.generations import current_generation
 from rowtide.sinks.scratch import materialized
 
@@ -28,6 +30,8 @@ BY_ROW = ("primary_key", "source_table")
 # Compacting or merging replaces the version tables and leaves the logs beside them as they are.
 COMPACTIONS = "compactions"
 
+_ADDED_COLUMNS = "_added_columns"
+
 
 def tables_folder(spark: SparkSession, warehouse_dir: str) -> str:
     """The folder that now holds a warehouse's version tables."""
@@ -38,6 +42,19 @@ def table_path(folder: str, table: SourceTable) -> str:
     return f"{folder}/cur_{table.name}.parquet"
 
 
+def added_columns(spark: SparkSession, path: str) -> list[str]:
+    """The text columns that a stored table has gained since its schema was declared.
+
+    They are on record as marker files, which spares reading the footer of every data file.
+    """
+    marks = folders.children(spark, f"{path}/{_ADDED_COLUMNS}")
+    return [unquote(mark.removeprefix("column-")) for mark in marks]
+
+
+def record_added_column(spark: SparkSession, path: str, name: str) -> None:
+    folders.touch(spark, f"{path}/{_ADDED_COLUMNS}/column-{quote(name, safe='')}")
+
+
 class Warehouse:
     """A set of version tables. Each is listed once, so all uses of it see the same files.
 
@@ -54,8 +71,9 @@ class Warehouse:
         folder = tables_folder(spark, warehouse_dir)
 
         def load(table: SourceTable) -> DataFrame:
-            reader = spark.read.schema(ddl(table.stored_columns))
-            return reader.parquet(table_path(folder, table)).selectExpr(*table.stored_columns)
+            path = table_path(folder, table)
+            columns = {**table.stored_columns, **dict.fromkeys(added_columns(spark, path), TEXT)}
+            return spark.read.schema(ddl(columns)).parquet(path, recursiveFileLookup=True)
 
         return cls(load)
 

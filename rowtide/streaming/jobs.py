@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.ingest.load import sink_summary
-from rowtide.sinks.scratch import or_scratch
+from rowtide.sinks.scratch import output_folder
 from rowtide.sources.messages import read_messages, stream_messages, stream_topics
 from rowtide.sources.warehouse import Warehouse
 from rowtide.streaming import processor
@@ -28,7 +28,7 @@ def ingest_change_stream(
     interval: str | None = None,
 ) -> DataFrame:
     """Feed a warehouse from message files, and return what its tables and logs then hold."""
-    output_dir = or_scratch(spark, output_dir)
+    output_dir = output_folder(spark, output_dir)
     messages = stream_messages(spark, data_dir)
     processor.start(messages, output_dir, progress_dir, interval).awaitTermination()
     return sink_summary(spark, output_dir)
@@ -71,7 +71,7 @@ def stream_dedupe_messages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Land every message once, however often and however late it is delivered again."""
-    view = LandingTable(spark, or_scratch(spark, output_dir))
+    view = LandingTable(spark, output_folder(spark, output_dir, "landing"))
     return view.follow(stream_messages(spark, data_dir), interval)
 
 
@@ -79,7 +79,7 @@ def stream_current_orders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Maintain a table with the newest state of every order."""
-    view = CurrentOrders(spark, or_scratch(spark, output_dir))
+    view = CurrentOrders(spark, output_folder(spark, output_dir, "current_orders"))
     return view.follow(stream_messages(spark, data_dir), interval)
 
 
@@ -87,7 +87,7 @@ def stream_order_rate_windows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Maintain the number and value of new orders per 15 minutes, sliding by 5, to spot spikes."""
-    view = OrderRates(spark, or_scratch(spark, output_dir))
+    view = OrderRates(spark, output_folder(spark, output_dir, "order_rates"))
     return view.follow(stream_messages(spark, data_dir), interval)
 
 
@@ -95,7 +95,7 @@ def stream_order_payment_match(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Maintain for every new order whether a payment succeeded within half an hour."""
-    view = PaymentMatches(spark, or_scratch(spark, output_dir))
+    view = PaymentMatches(spark, output_folder(spark, output_dir, "payment_matches"))
     return view.follow(stream_messages(spark, data_dir), interval)
 
 
@@ -103,7 +103,7 @@ def stream_payment_monitoring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Maintain the count, amount and latest update of the payments in each status."""
-    view = PaymentTotals(spark, or_scratch(spark, output_dir))
+    view = PaymentTotals(spark, output_folder(spark, output_dir, "payment_totals"))
     return view.follow(stream_messages(spark, data_dir), interval)
 
 
@@ -111,7 +111,8 @@ def stream_inventory_mart(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Start from the warehouse's inventory mart and follow stock, product and seller changes."""
-    view = InventoryMart(spark, or_scratch(spark, output_dir), Warehouse.open(spark, data_dir))
+    folder = output_folder(spark, output_dir, "inventory_mart")
+    view = InventoryMart(spark, folder, Warehouse.open(spark, data_dir))
     return view.follow(stream_messages(spark, data_dir), interval)
 
 
@@ -119,7 +120,7 @@ def stream_low_stock_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Maintain an alert for each moment at which stock became low or ran out."""
-    view = LowStockAlerts(spark, or_scratch(spark, output_dir))
+    view = LowStockAlerts(spark, output_folder(spark, output_dir, "low_stock_alerts"))
     return view.follow(stream_messages(spark, data_dir), interval)
 
 
@@ -127,15 +128,15 @@ def stream_sale_bursts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Maintain each product's runs of sales less than ten minutes apart, to spot flash sales."""
-    view = SaleBursts(spark, or_scratch(spark, output_dir))
+    view = SaleBursts(spark, output_folder(spark, output_dir, "sale_bursts"))
     return view.follow(stream_messages(spark, data_dir), interval)
 
 
 def incremental_seller_mart(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the corrected seller mart, apply the messages week by week, and show what they moved."""
-    mart = SellerMart(spark, or_scratch(spark, output_dir))
+    """Store the corrected seller mart, apply the messages by week, and show what they moved."""
+    mart = SellerMart(spark, output_folder(spark, output_dir, "seller_mart"))
     mart.start(Warehouse.open(spark, data_dir))
     mart.apply_weekly(read_messages(spark, data_dir))
     return mart.with_change_since_start()

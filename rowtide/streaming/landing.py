@@ -3,22 +3,49 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 
-from rowtide.schema import POSITION
-from rowtide.sources.messages import messages_path, read_messages
-from rowtide.streaming.views import LiveView
+from rowtide.functions.times import utc_date
+from rowtide.schema import POSITION, ddl
+from rowtide.sinks import folders
+from rowtide.sinks.logs import append_load, new_load_id
+from rowtide.sources.messages import MESSAGE_COLUMNS, messages_path, read_messages
+from rowtide.streaming.views import TableBackedView
 
+_SELECTIVE_FIRST = list(reversed(POSITION))
 
-class LandingTable(LiveView):
+
+class LandingTable(TableBackedView):
     """Appends each position's first delivery. The folder can serve as input to any other job.
 
-    The state holds positions only, never payloads.
+    A repeat may come at any time, so a state store would have to hold every position for ever.
+    The table is its own memory instead: a repeat has the `arrived_at` of its original, so only
+    the days and times that a batch spans are searched. That also makes a retried batch harmless.
     """
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        first_deliveries = messages.dropDuplicates(list(POSITION))
-        return first_deliveries.writeStream.format("parquet").option("path", messages_path(self.folder))
+    def prepare(self) -> None:
+        folders.create(self.spark, messages_path(self.folder))
+
+    def select(self, messages: DataFrame) -> DataFrame:
+        return messages.withColumn("arrival_date", utc_date("arrived_at"))
+
+    def apply(self, selected: DataFrame, batch: int) -> None:
+        path = messages_path(self.folder)
+        arrival = F.unix_micros("arrived_at")
+        days, first, last = selected.agg(
+            F.collect_set("arrival_date"), F.min(arrival), F.max(arrival)
+        ).first()
+        day_paths = [f"{path}/arrival_date={day}" for day in days]
+        searched = [day_path for day_path in day_paths if folders.exists(self.spark, day_path)]
+
+        unseen = selected.distinct()
+        if searched:
+            reader = self.spark.read.schema(ddl(MESSAGE_COLUMNS))
+            landed = reader.parquet(*searched, recursiveFileLookup=True).where(
+                f"arrived_at BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
+            )
+            unseen = unseen.join(landed, _SELECTIVE_FIRST, "left_anti")
+        append_load(unseen, path, new_load_id(f"batch-{batch}"), POSITION, ["arrival_date"])
 
     def read(self) -> DataFrame:
         return read_messages(self.spark, self.folder)

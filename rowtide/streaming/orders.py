@@ -16,7 +16,7 @@ from rowtide.operators.joins import lookup
 from rowtide.operators.latest import newest, oldest
 from rowtide.plans.marts import IS_SUCCESSFUL
 from rowtide.schema import CHANGE_ORDER, INTEGER, LONG, MONEY, ORDERS, PAYMENTS, TEXT, TIME
-from rowtide.streaming.views import ORDER_COLUMNS, LiveView, RetractingView
+from rowtide.streaming.views import RANK_COLUMNS, LiveView, TableBackedView
 
 
 class CurrentOrders(LiveView):
@@ -43,7 +43,7 @@ class CurrentOrders(LiveView):
         return self.orders.read()
 
 
-class OrderRates(RetractingView):
+class OrderRates(TableBackedView):
     """Number and value of the orders placed in sliding periods of commit time.
 
     An order is placed by its first insert. If an earlier one turns up, the order moves there.
@@ -56,12 +56,17 @@ class OrderRates(RetractingView):
         self.length, self.slide = length, slide
         self.placements = self.table(
             "placements",
-            {"order_id": TEXT, "source_ts_ms": LONG, "order_total": MONEY, **ORDER_COLUMNS},
+            {"order_id": TEXT, "source_ts_ms": LONG, "order_total": MONEY, **RANK_COLUMNS},
             "order_id",
         )
         self.periods = self.table(
             "periods",
-            {"window_start": TIME, "window_end": TIME, "order_count": LONG, "order_amount": MONEY_TOTAL},
+            {
+                "window_start": TIME,
+                "window_end": TIME,
+                "order_count": LONG,
+                "order_amount": MONEY_TOTAL,
+            },
             "window_start",
         )
 
@@ -87,7 +92,7 @@ class OrderRates(RetractingView):
         return self.periods.read().where("order_count > 0")
 
 
-class PaymentMatches(RetractingView):
+class PaymentMatches(TableBackedView):
     """Whether each order was 'paid' in time, has 'timed_out' or is still 'waiting'.
 
     Time is the latest commit seen on orders or payments, never the wall clock, so a replay gives
@@ -99,7 +104,9 @@ class PaymentMatches(RetractingView):
     ):
         super().__init__(spark, folder)
         self.deadline = f"placed_ms + {millis(patience)}"
-        self.clock = self.table("clock", {"source_table": TEXT, "source_ts_ms": LONG}, "source_table")
+        self.clock = self.table(
+            "clock", {"source_table": TEXT, "source_ts_ms": LONG}, "source_table"
+        )
         self.successes = self.table(
             "successes", {"order_id": TEXT, "paid_ms": LONG}, "order_id", "paid_ms"
         )

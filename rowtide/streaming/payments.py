@@ -10,10 +10,25 @@ from rowtide.ingest.envelope import changes, values
 from rowtide.operators.frames import stack
 from rowtide.schema import CHANGE_ORDER, INTEGER, LONG, MONEY, PAYMENTS, TEXT, TIME
 from rowtide.sinks.scratch import cached
-from rowtide.streaming.views import ORDER_COLUMNS, RetractingView
+from rowtide.streaming.views import RANK_COLUMNS, TableBackedView
 
+_PAYMENT_COLUMNS = {
+    "payment_id": TEXT,
+    "payment_status": TEXT,
+    "amount": MONEY,
+    "updated_at": TIME,
+    "is_deleted": INTEGER,
+    **RANK_COLUMNS,
+}
+_TOTAL_COLUMNS = {
+    "payment_status": TEXT,
+    "payment_count": LONG,
+    "payment_amount": MONEY_TOTAL,
+    "latest_status_update": TIME,
+}
 
-class PaymentTotals(RetractingView):
+
+class PaymentTotals(TableBackedView):
     """Count, amount and latest update per status. A changed payment leaves its old status.
 
     Counts and amounts are adjusted by the batch alone. A maximum cannot be, so a status is looked
@@ -23,12 +38,8 @@ class PaymentTotals(RetractingView):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        payment = {"payment_id": TEXT, "payment_status": TEXT, "amount": MONEY, "updated_at": TIME}
-        self.payments = self.table(
-            "payments", {**payment, "is_deleted": INTEGER, **ORDER_COLUMNS}, "payment_id"
-        )
-        figures = {"payment_count": LONG, "payment_amount": MONEY_TOTAL, "latest_status_update": TIME}
-        self.totals = self.table("totals", {"payment_status": TEXT, **figures}, "payment_status")
+        self.payments = self.table("payments", _PAYMENT_COLUMNS, "payment_id")
+        self.totals = self.table("totals", _TOTAL_COLUMNS, "payment_status")
 
     def select(self, messages: DataFrame) -> DataFrame:
         payment = values("payment_id", "payment_status", "amount", "updated_at")

@@ -44,10 +44,14 @@ def start(
     generation = posixpath.basename(folder.rstrip("/"))
     progress = posixpath.join(progress_dir or f"{warehouse_dir}/progress", generation)
     mark = f"{folder}/{_STREAMED_MARK}"
-    if folders.exists(spark, mark) and not folders.exists(spark, progress):
+    if folders.exists(spark, mark):
+        belongs = folders.exists(spark, progress)
+    else:
+        belongs = not folders.children(spark, f"{progress}/commits")
+    if not belongs:
         raise ValueError(
-            f"{folder} was fed with other progress than {progress}, and starting from batch 0 "
-            "would overwrite its loads. Give the original progress folder, or rebuild."
+            f"{folder} goes with other progress than {progress}; using it would overwrite loads "
+            "or skip messages. Give the warehouse's own progress folder, or rebuild it."
         )
     create_versions(spark, folder)
 

@@ -43,9 +43,9 @@ from rowtide.sinks import folders
 from rowtide.sinks.scratch import staged
 from rowtide.sinks.upserts import UpsertTable
 from rowtide.sources.warehouse import BY_ROW, ROW_KEY, Warehouse
-from rowtide.streaming.views import ORDER_COLUMNS
+from rowtide.streaming.views import RANK_COLUMNS
 
-_VERSIONED = {"is_deleted": INTEGER, **ORDER_COLUMNS, "ingested_at": TIME}
+_VERSIONED = {"is_deleted": INTEGER, **RANK_COLUMNS, "ingested_at": TIME}
 _TRANSFER_COLUMNS = {
     **dict.fromkeys([*ROW_KEY, "order_id"], TEXT),
     **dict.fromkeys(["paid", "refunded"], MONEY),
@@ -139,7 +139,8 @@ class SellerMart:
         sellers = stack([versions(SELLERS), to_sellers])
         self.sellers.merge(step, sellers, ROW_ORDER, add=SELLER_FIGURES)
         # Recorded last: until then, the next increment takes this step's place.
-        folders.touch(self.spark, f"{folders.numbered_path(self.record, step)}-{quote(name, safe='')}")
+        mark = f"{folders.numbered_path(self.record, step)}-{quote(name, safe='')}"
+        folders.touch(self.spark, mark)
 
 
 def _served(sellers: DataFrame) -> DataFrame:

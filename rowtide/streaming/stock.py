@@ -6,7 +6,6 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from rowtide.functions.times import floor_div, millis
 from rowtide.functions.totals import count_total
@@ -34,12 +33,12 @@ from rowtide.schema import (
 from rowtide.session import concurrently
 from rowtide.sinks.scratch import staged
 from rowtide.sources.warehouse import Warehouse
-from rowtide.streaming.views import ORDER_COLUMNS, RetractingView
+from rowtide.streaming.views import RANK_COLUMNS, TableBackedView
 
 _PLACE = f"struct({', '.join(CHANGE_ORDER)})"
 
 
-class InventoryMart(RetractingView):
+class InventoryMart(TableBackedView):
     """The inventory mart, recomputed for just the stock rows that a batch can affect.
 
     Step 0 of its tables is the starting state, so batch `n` is step `n + 1`.
@@ -56,11 +55,7 @@ class InventoryMart(RetractingView):
         del columns["ingested_at"]
         self.mart = self.table("mart", columns, "inventory_id")
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        self.seed()
-        return super().writer(messages)
-
-    def seed(self) -> None:
+    def prepare(self) -> None:
         """Store the starting state, unless an earlier run has."""
         if self.mart.last_step() is not None:
             return
@@ -104,7 +99,7 @@ class InventoryMart(RetractingView):
         return self.mart.read()
 
 
-class LowStockAlerts(RetractingView):
+class LowStockAlerts(TableBackedView):
     """An alert for each change that makes a stock row 'low' or 'out' when it was not before.
 
     A batch re-judges, per stock row, only the changes from its earliest new one on. So a change
@@ -148,10 +143,12 @@ class LowStockAlerts(RetractingView):
 
         history = with_horizon(self.levels.after(batch, keys))
         last_settled = newest(history.where("NOT reopened"), ["inventory_id"], CHANGE_ORDER)
+        replayed = stack([last_settled, history.where("reopened")])
         raised = (
-            OrderedRows.of(stack([last_settled, history.where("reopened")]), ["inventory_id"], CHANGE_ORDER)
+            OrderedRows.of(replayed, ["inventory_id"], CHANGE_ORDER)
             .over_earlier(previous=highest(f"struct({_PLACE}, stock_level)"))
-            .rows.where("reopened AND stock_level NOT IN ('ok', coalesce(previous.stock_level, 'ok'))")
+            .rows.where("reopened AND stock_level != 'ok'")
+            .where("stock_level IS DISTINCT FROM previous.stock_level")
         )
         standing = with_horizon(self.alerts.after(batch - 1, keys)).where("reopened")
         self.alerts.write(batch, raised, replacing=standing)
@@ -160,7 +157,7 @@ class LowStockAlerts(RetractingView):
         return self.alerts.read()
 
 
-class SaleBursts(RetractingView):
+class SaleBursts(TableBackedView):
     """Runs of at least two sales of a product, each less than `gap` after the one before.
 
     Runs of one sale are stored too, since a later sale can extend or join them. New sales are
@@ -174,7 +171,7 @@ class SaleBursts(RetractingView):
         movement = {"movement_id": TEXT, "product_id": TEXT, "movement_type": TEXT}
         self.inserts = self.table(
             "inserts",
-            {**movement, "quantity_delta": INTEGER, "source_ts_ms": LONG, **ORDER_COLUMNS},
+            {**movement, "quantity_delta": INTEGER, "source_ts_ms": LONG, **RANK_COLUMNS},
             "movement_id",
         )
         figures = dict.fromkeys(["started_ms", "ended_ms", "sale_count", "units_sold"], LONG)

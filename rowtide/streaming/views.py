@@ -17,7 +17,7 @@ from rowtide.sinks.scratch import cached
 from rowtide.sinks.upserts import UpsertTable
 
 # The columns that put a key's changes in order.
-ORDER_COLUMNS = {"version": LONG, **POSITION_COLUMNS}
+RANK_COLUMNS = {"version": LONG, **POSITION_COLUMNS}
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK_STATE = {
@@ -35,13 +35,13 @@ def launch(
     its own, the query gets RocksDB.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    defaults = {name: value for name, value in _ON_DISK_STATE.items() if not spark.conf.get(name, None)}
-    for name, value in defaults.items():
-        spark.conf.set(name, value)
+    unset = [name for name in _ON_DISK_STATE if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _ON_DISK_STATE[name])
     try:
         return writer.option("checkpointLocation", progress_dir).trigger(**trigger).start()
     finally:
-        for name in defaults:
+        for name in unset:
             spark.conf.unset(name)
 
 
@@ -72,13 +72,16 @@ class LiveView(ABC):
         return UpsertTable(self.spark, f"{self.folder}/{name}", columns, keys)
 
 
-class RetractingView(LiveView):
-    """A result from which a late change can take something back.
+class TableBackedView(LiveView):
+    """A view that keeps its state in tables and applies a batch with plain joins and aggregates.
 
-    Spark's streaming operators cannot pass retractions on, so these views keep their state in
-    tables and apply each micro-batch with ordinary joins and aggregates.
+    This is for what Spark's stateful operators cannot do, above all taking back a result that a
+    late change overturns.
     """
 
+    def prepare(self) -> None:
+        """Set up whatever must be there before the first batch. Called at every start."""
+
     @abstractmethod
     def select(self, messages: DataFrame) -> DataFrame:
         """The typed changes that the view needs of the messages."""
@@ -92,4 +95,5 @@ class RetractingView(LiveView):
             with cached(selected):
                 self.apply(selected, batch)
 
+        self.prepare()
         return self.select(messages).writeStream.foreachBatch(update)

@@ -92,7 +92,8 @@ def _versions(rng: random.Random, table: SourceTable) -> list[dict]:
         committed = _time(rng, _STORED_AROUND)
         version = epoch_ms(committed) * 100_000 + rng.choice([0, 0, 1, 99_999])
         written = committed + timedelta(microseconds=rng.choice([0, 0, 1500, 3e8, 2e11, -500]))
-        stored = {"is_deleted": int(rng.random() < 0.15), "version": version, "ingested_at": written}
+        is_deleted = int(rng.random() < 0.15)
+        stored = {"is_deleted": is_deleted, "version": version, "ingested_at": written}
         rows[row[table.key], version, written] = {**row, **stored}
     return _with_repeats(rng, list(rows.values()))
 
@@ -148,6 +149,7 @@ def _messages(rng: random.Random) -> list[dict]:
         topic = table.name if rng.random() < 0.95 else rng.choice(TABLES).name
         partition = (f"shop.public.{topic}", rng.randrange(2))
         offsets[partition] = offsets.get(partition, 99_960) + rng.choice([1, 1, 1, 3])
+        arrived_at = _time(rng, _SENT_AROUND) + timedelta(microseconds=rng.choice([0, 750]))
         messages.append(
             {
                 "kafka_topic": partition[0],
@@ -155,7 +157,7 @@ def _messages(rng: random.Random) -> list[dict]:
                 "kafka_offset": offsets[partition],
                 "message_key": rng.choice([None, json.dumps({table.key: _id(rng)})]),
                 "message_value": rng.choice(broken) if rng.random() < 0.05 else text,
-                "arrived_at": _time(rng, _SENT_AROUND) + timedelta(microseconds=rng.choice([0, 750])),
+                "arrived_at": arrived_at,
             }
         )
     return _with_repeats(rng, messages)

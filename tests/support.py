@@ -134,12 +134,16 @@ def data_files(folder: str | Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in files}
 
 
+def register_tables(connection: duckdb.DuckDBPyConnection, data_dir: str | Path) -> None:
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
+
+
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run a statement, which may build on the definitions, over a data folder."""
     with duckdb.connect() as connection:
-        for path in Path(data_dir).glob("*.parquet"):
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
+        register_tables(connection, data_dir)
         return connection.sql(definitions.standalone(sql)).to_arrow_table()
 
 

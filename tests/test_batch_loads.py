@@ -16,6 +16,7 @@ from rowtide.sinks.logs import RAW_CHANGE_LOG
 from rowtide.sources.messages import read_messages
 from rowtide.sources.warehouse import Warehouse
 from tests.support import (
+    assert_same,
     at,
     change,
     data_files,
@@ -71,18 +72,19 @@ def test_an_interrupted_rewrite_leaves_the_previous_tables(spark, hostile_dir, o
     previous = Warehouse.open(spark, output)
 
     def failing(table):
-        rows = previous.versions(table)
-        return rows.where(F.raise_error("made-up failure").isNull() if table is REFUNDS else "false")
+        failure = F.raise_error("made-up failure").isNull()
+        return previous.versions(table).where(failure if table is REFUNDS else "false")
 
     with pytest.raises(PySparkException, match="made-up failure"):
         merge.compact(spark, Warehouse(failing), output)
-    assert tuples(Warehouse.open(spark, output).versions(ORDERS)) == tuples(previous.versions(ORDERS))
+    assert_same(Warehouse.open(spark, output).versions(ORDERS), previous.versions(ORDERS))
     again = jobs.compact_version_tables(spark, output, output)
     assert set(tuples(again, "rows_dropped")) == {(0,)}
 
 
 def test_a_snapshot_is_on_record_and_replays_to_the_same_table(spark, tmp_path, output):
-    extract = [stored_row(ORDERS, key, order_total=Decimal("1.50"), created_at=at(1e-7)) for key in "ab"]
+    fields = {"order_total": Decimal("1.50"), "created_at": at(0).replace(microsecond=6)}
+    extract = [stored_row(ORDERS, key, **fields) for key in "ab"]
     write_rows(tmp_path / "source_orders.parquet", ORDERS.columns, extract)
     deliver(tmp_path, [change(ORDERS, "d", "a", 0, 0), change(ORDERS, "c", "long gone", 1, -1)])
     loaded = jobs.initial_snapshot_load(spark, str(tmp_path), output, taken_at=at(0))
@@ -92,19 +94,22 @@ def test_a_snapshot_is_on_record_and_replays_to_the_same_table(spark, tmp_path,
     assert tuples(Warehouse.open(spark, output).current(ORDERS)) == tuples(loaded, *ORDERS.columns)
 
 
-def test_new_fields_become_columns_or_are_kept_beside_them(spark, tmp_path, output):
+def test_new_fields_are_all_kept_and_outlast_a_merge(spark, tmp_path, output):
     wide = {"channel": "web", "gift.wrap": True, "Version": 2, "x": 1, "y": None}
     loads = [[change(ORDERS, "c", "old", 0)], [change(ORDERS, "c", "new", 1, **wide)]]
     for number, messages in enumerate(loads):
         batch = read_messages(spark, deliver(tmp_path / str(number), messages))
         drift.append_widening(batch, output, f"load-{number}", max_added=3)
 
-    added = drift.added_columns(spark, output)["orders"]
-    assert added == ["channel", "gift.wrap"]
-    table = drift.read_widened(spark, output, ORDERS, added)
+    unrelated = deliver(tmp_path / "later", [change(REFUNDS, "c", "r", 0)])
+    merge.merge(read_messages(spark, unrelated), Warehouse.open(spark, output), output)
+
+    warehouse = Warehouse.open(spark, output)
+    table = warehouse.versions(ORDERS)
+    added = dict.fromkeys(["channel", "gift.wrap", "other_fields"], "string")
+    assert dict(table.dtypes) == ORDERS.stored_columns | added
     assert tuples(table, "order_id", "channel") == [("new", "web"), ("old", None)]
-    assert dict(table.dtypes)["order_total"] == "decimal(12,2)"
-    kept = dict(tuples(drift.current_new_values(spark, output), "field_name", "field_value"))
+    kept = dict(tuples(drift.current_new_values(warehouse), "field_name", "field_value"))
     assert kept == {"channel": "web", "gift.wrap": "true", "Version": "2", "x": "1"}
 
 
@@ -132,8 +137,8 @@ def test_a_redrive_recovers_what_has_one_reading(spark, tmp_path, output):
         (4, "applied", "key"),
         *((offset, "quarantined", None) for offset in range(5, 9)),
     ]
-    orders = Warehouse.open(spark, output).current(ORDERS, "order_total", "created_at", "is_deleted")
-    assert tuples(orders) == [
+    warehouse = Warehouse.open(spark, output)
+    assert tuples(warehouse.current(ORDERS, "order_total", "created_at", "is_deleted")) == [
         ("case", None, None, 0),
         ("comma", Decimal("5.60"), at(30), 0),
         ("from key", None, None, 1),

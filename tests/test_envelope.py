@@ -58,7 +58,10 @@ FITS = {
         *((unfit, None) for unfit in ["9999999999.995", "", "12,50", "NaN", "١٢", True, {}]),
         ("1e-999999999", None),
     ],
-    (INVENTORY, "quantity_on_hand"): [(-(2**31), -(2**31)), (2**31, None), (True, None), ("x", None)],
+    (INVENTORY, "quantity_on_hand"): [
+        (-(2**31), -(2**31)),
+        *((unfit, None) for unfit in [2**31, True, "many"]),
+    ],
     (ORDERS, "created_at"): [
         ("2025-03-01T12:00:00Z", NOON),
         ("2025-03-01T17:30:00.000000+05:30", NOON),
@@ -123,7 +126,8 @@ def test_a_wrapped_offset_revives_a_deleted_row_unless_commit_order_is_used(sent
 
 def test_fields_are_compared_as_json_values(sent):
     before = '{"order_id":"o","same":1e3,"absent":null,"kind":"5","tiny":1,"nested":1}'
-    after = '{"order_id":"o","same":1000.00,"kind":5,"tiny":1.5e-7,"nested":{"b":[2e1,"1.0E3"],"a":0}}'
+    nested = '{"b":[2e1,"1.0E3"],"a":0}'
+    after = f'{{"order_id":"o","same":1000.00,"kind":5,"tiny":1.5e-7,"nested":{nested}}}'
     audit = changed_fields(sent([message(f'{{"op":"u","before":{before},"after":{after}}}', 0)]))
     assert tuples(audit, "field_name", "old_value", "new_value") == [
         ("kind", "5", "5"),

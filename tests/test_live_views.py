@@ -113,7 +113,7 @@ def test_product_and_seller_changes_reach_stock_rows_without_a_message(spark, tm
         sellers=[stored_row(SELLERS, "s", seller_name="Old")],
     )
     view = InventoryMart(spark, str(tmp_path), Warehouse.open(spark, start))
-    view.seed()
+    view.prepare()
     shown = ("sku", "seller_name")
     assert tuples(view.read(), *shown) == [("", "")]
     assert feed(view, shown, change(PRODUCTS, "c", "p", 0, 1, seller_id="s")) == [(None, "Old")]
@@ -134,8 +134,9 @@ def test_an_increment_rewrites_only_the_sellers_it_affects(spark, tmp_path):
     mart.start(Warehouse.open(spark, start))
     mart.apply("first/move", increment)
 
-    moves = tuples(mart.with_change_since_start(), "seller_id", "total_orders", "net_revenue_change")
-    assert moves == [("a", 0, -40), ("b", 1, 40), ("c", 0, 0)]
+    moves = tuples(mart.with_change_since_start(), "seller_id", "net_revenue_change")
+    assert moves == [("a", -40), ("b", 40), ("c", 0)]
+    assert tuples(mart.read().where("total_orders = 1"), "seller_id") == [("b",)]
     written = read_rows(tmp_path / "mart/sellers/steps/00000001")
     assert sorted(row["seller_id"] for row in written) == ["a", "b"]
 

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ from tests.support import assert_same, at, records, run_sql, stored_row, tuples,
 
 LABELS_SQL = """
 SELECT order_id,
-    coalesce(first(payment_method ORDER BY p.created_at NULLS LAST, payment_id), '') AS first_method,
+    coalesce(first(payment_method ORDER BY p.created_at NULLS LAST, payment_id), '')
+        AS first_method,
     order_status = 'CANCELLED' AS cancelled
 FROM fact_orders o LEFT JOIN fact_payments p USING (order_id)
 WHERE o.created_at >= TIMESTAMPTZ '2025-02-24 00:00:00+00'
@@ -36,15 +38,16 @@ GROUP BY product_id HAVING min(week) < 0
 
 def altered_after(warehouse, cutoff, table, column, value) -> Warehouse:
     """The warehouse with one column overwritten in a table's rows from the cut-off on."""
-    later = F.col("created_at") >= instant(cutoff)
-    rows = warehouse.versions(table).withColumn(column, F.when(later, value).otherwise(F.col(column)))
+    altered = F.when(F.col("created_at") >= instant(cutoff), value).otherwise(F.col(column))
+    rows = warehouse.versions(table).withColumn(column, altered)
     return Warehouse(lambda wanted: rows if wanted is table else warehouse.versions(wanted))
 
 
 @pytest.fixture(scope="module")
 def trained(spark, large_sample_dir, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("model"))
-    return jobs.order_cancellation_model(spark, large_sample_dir, folder), folder
+    scores = jobs.order_cancellation_model(spark, large_sample_dir, folder)
+    return scores, f"{folder}/cancellation_model"
 
 
 def test_cancellation_scores_beat_the_payment_method_alone(spark, trained):
@@ -74,9 +77,9 @@ def test_later_labels_do_not_move_cancellation_scores(spark, large_sample_dir, t
     assert dict(tuples(scores, *columns)) == pytest.approx(dict(tuples(trained[0], *columns)))
 
 
-def test_demand_forecasts_beat_both_baselines_without_later_sales(spark, large_sample_dir, tmp_path):
+def test_forecasts_beat_both_baselines_without_later_sales(spark, large_sample_dir, tmp_path):
     forecasts = jobs.product_demand_forecast(spark, large_sample_dir, str(tmp_path))
-    [errors] = records(read_published(spark, str(tmp_path), "quality"))
+    [errors] = records(read_published(spark, f"{tmp_path}/demand_model", "quality"))
     pairs = tuples(forecasts, "forecast_units", "actual_units")
     squares = [(math.log1p(guess) - math.log1p(actual)) ** 2 for guess, actual in pairs]
     assert errors["model"] == pytest.approx(sum(squares) / len(squares))
@@ -107,7 +110,7 @@ def test_a_flood_and_two_stalls_stand_out_from_the_daily_rhythm(spark, tmp_path)
     rng, hours = random.Random(0), 21 * 24
     planted = {200: 400, 300: 0, hours - 1: 0}
     counts = {hour: (60 if hour % 24 > 8 else 3) + rng.randint(-3, 3) for hour in range(hours)}
-    rows = [stored_row(ORDERS, "o", 60 * h) for h, n in (counts | planted).items() for _ in range(n)]
+    rows = [stored_row(ORDERS, "o", 60 * hour) for hour in Counter(counts | planted).elements()]
     last_write = stored_row(PAYMENTS, "p", 60 * (hours - 1))
     folder = write_warehouse(tmp_path, orders=rows, payments=[last_write])
 

@@ -12,7 +12,8 @@ from tests.support import configured, executed_plan
 
 
 @pytest.mark.parametrize(
-    "name", ["classify_messages", "latest_state_from_log", "changed_columns_audit", "topic_freshness"]
+    "name",
+    ["classify_messages", "latest_state_from_log", "changed_columns_audit", "topic_freshness"],
 )
 def test_a_message_is_parsed_once_and_in_the_jvm(spark, sample_dir, name):
     plan = executed_plan(JOBS[name](spark, sample_dir))

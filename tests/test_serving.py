@@ -11,7 +11,6 @@ from rowtide.quality import jobs as quality
 from rowtide.schema import INVENTORY, ORDERS, PAYMENTS, PRODUCTS, REFUNDS, SELLERS
 from rowtide.sinks.generations import read_published
 from rowtide.sinks.logs import QUALITY_RESULTS
-from rowtide.sources.warehouse import Warehouse
 from tests.support import assert_as_defined, at, stored_row, tuples, write_warehouse
 
 
@@ -65,7 +64,8 @@ def test_seller_figures_with_and_without_multiple_counting(spark, shop):
 
 
 def test_the_serving_layer_can_be_queried_by_name_without_storing_it(spark, shop):
-    serving.register_views(Warehouse.open(spark, shop))
+    deleted = jobs.sql(spark, shop, "SELECT order_id FROM current_orders WHERE is_deleted = 1")
+    assert tuples(deleted) == [("erased",)]
     assert tuples(spark.sql("SELECT * FROM mart_executive_overview")) == [(2, 1, 3, 30, 104, 2)]
     stock = "SELECT product_id, seller_name, is_out_of_stock FROM mart_realtime_inventory"
     assert tuples(spark.sql(f"{stock} WHERE is_low_stock")) == [
@@ -79,7 +79,8 @@ def test_a_publication_replaces_the_one_before(spark, shop, sample_dir, tmp_path
     jobs.publish_serving_tables(spark, sample_dir, str(tmp_path))
     for table in serving.SERVING_TABLES:
         assert_as_defined(spark.table(table.name), table.name, sample_dir)
-    assert_as_defined(read_published(spark, str(tmp_path), "fact_orders"), "fact_orders", sample_dir)
+    stored = read_published(spark, f"{tmp_path}/serving", "fact_orders")
+    assert_as_defined(stored, "fact_orders", sample_dir)
 
 
 def test_a_broken_table_empties_only_the_panels_that_need_it(spark, hostile_dir, tmp_path, caplog):
@@ -90,7 +91,7 @@ def test_a_broken_table_empties_only_the_panels_that_need_it(spark, hostile_dir,
     tiles = jobs.dashboard_refresh(spark, str(data), output)
     assert_as_defined(tiles, "dashboard_refresh", hostile_dir)
     for path in dashboard.PANELS:
-        panel, name = read_published(spark, output, path), path.split("/")[1]
+        panel, name = read_published(spark, f"{output}/dashboard", path), path.split("/")[1]
         if name in ("top_products", "stock_movement_audit"):
             assert panel.isEmpty() and "list_position" in panel.columns
             assert f"{path} could not be loaded" in caplog.text
@@ -113,11 +114,11 @@ def test_missing_logs_give_warnings_and_default_health_figures(spark, tmp_path,
 
 
 def test_the_health_page_is_served_from_the_stored_logs(spark, hostile_dir, tmp_path, caplog):
-    logs, page = str(tmp_path / "logs"), str(tmp_path / "page")
+    logs, page = str(tmp_path), f"{tmp_path}/health_page"
     with caplog.at_level(logging.INFO, "rowtide"):
         health_report(spark, hostile_dir, logs)
     assert caplog.text.count("raw events") == 10
 
-    assert_as_defined(health_page_refresh(spark, logs, page), "health_report", hostile_dir)
+    assert_as_defined(health_page_refresh(spark, logs, logs), "health_report", hostile_dir)
     for name in ("topic_freshness", "recent_processor_log"):
         assert_as_defined(read_published(spark, page, name), name, hostile_dir)

@@ -8,7 +8,7 @@ import pytest
 
 from rowtide.monitoring import jobs
 from rowtide.schema import TABLES
-from tests.support import deliver, epoch_ms, message, read_rows, records
+from tests.support import deliver, epoch_ms, message, read_rows, records, tuples
 
 
 @pytest.fixture(params=["hostile_dir", "large_sample_dir"])
@@ -70,5 +70,5 @@ def test_hot_keys_are_found_among_far_more_keys_than_the_sketch_holds(spark, tmp
 def test_in_small_topics_every_key_is_hot_and_counted_exactly(spark, hostile_dir):
     rows = read_rows(f"{hostile_dir}/change_messages.parquet")
     exact = Counter((row["kafka_topic"], row["message_key"]) for row in rows if row["message_key"])
-    found = records(jobs.approx_hot_keys(spark, hostile_dir))
-    assert {(row["kafka_topic"], row["message_key"]): row["estimated_rows"] for row in found} == exact
+    found = tuples(jobs.approx_hot_keys(spark, hostile_dir))
+    assert {(topic, key): estimate for topic, key, estimate, _ in found} == exact
