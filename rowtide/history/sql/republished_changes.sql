@@ -7,3 +7,4 @@ LEFT JOIN (SELECT * FROM comparable_images WHERE side = 'before') earlier USING
 LEFT JOIN (SELECT * FROM comparable_images WHERE side = 'after') later USING (message_id)
 WHERE outcome = 'processed'
 GROUP BY source_table, primary_key, op, source_ts_ms, earlier.fields, later.fields
+HAVING publications > 1

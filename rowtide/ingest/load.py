@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +35,7 @@ def decoded_once(messages: DataFrame, *expressions: str) -> AbstractContextManag
 
 def append_changes(decoded: DataFrame, warehouse_dir: str, load_id: str) -> None:
     """Route each processed message to its version table."""
-    spark = decoded.sparkSession
-    append_versions(spark, lambda table: version_rows(decoded, table), warehouse_dir, load_id)
+    append_versions(decoded.sparkSession, partial(version_rows, decoded), warehouse_dir, load_id)
 
 
 def load_messages(
@@ -102,7 +102,7 @@ def restore_versions(spark: SparkSession, warehouse_dir: str) -> None:
         *POSITION, "raw_json AS message_value", "ingested_at AS arrived_at"
     )
     with decoded_once(messages, *VERSION_INPUTS) as decoded:
-        replace_versions(spark, lambda table: version_rows(decoded, table), warehouse_dir)
+        replace_versions(spark, partial(version_rows, decoded), warehouse_dir, "restored")
 
 
 def sink_summary(spark: SparkSession, warehouse_dir: str) -> DataFrame:

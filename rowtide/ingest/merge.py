@@ -17,14 +17,16 @@ from rowtide.operators.latest import newest
 from rowtide.schema import ROW_ORDER, TABLES, VERSION_COLUMNS, SourceTable
 from rowtide.sinks.scratch import checkpointed
 from rowtide.sinks.version_tables import replace_versions
-from rowtide.sources.warehouse import BY_ROW, ROW_KEY, Warehouse
+from rowtide.sources.warehouse import BY_ROW, COMPACTED, ROW_KEY, Warehouse
 
 
 def compact(spark: SparkSession, warehouse: Warehouse, output_dir: str) -> DataFrame:
     """Write every table's current rows, and report how many rows each one stands for."""
-    replace_versions(
-        spark, lambda table: newest(warehouse.versions(table), [table.key], ROW_ORDER), output_dir
-    )
+
+    def current_rows(table: SourceTable) -> DataFrame:
+        return newest(warehouse.versions(table), [table.key], ROW_ORDER)
+
+    replace_versions(spark, current_rows, output_dir, COMPACTED)
     kept = Warehouse.open(spark, output_dir).stacked(TABLES, lambda _: VERSION_COLUMNS)
     given = warehouse.stacked(TABLES, lambda _: []).groupBy(*BY_ROW).count()
     return kept.join(given, list(BY_ROW)).selectExpr(
@@ -42,7 +44,7 @@ def merge(messages: DataFrame, warehouse: Warehouse, output_dir: str) -> DataFra
             return newest(candidates, [table.key], ROW_ORDER)
 
         quarantine(decoded, output_dir)
-        replace_versions(spark, merged_rows, output_dir)
+        replace_versions(spark, merged_rows, output_dir, COMPACTED)
         incoming = checkpointed(
             decoded.where(IS_PROCESSED)
             .groupBy(*BY_ROW)

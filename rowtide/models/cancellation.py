@@ -64,7 +64,8 @@ class CancellationModel:
     def score(self, orders: DataFrame) -> DataFrame:
         """The orders with their `cancel_probability`."""
         scored = self.regression.transform(_with_features(orders, self.track_records, "overall"))
-        probability = vector_to_array(F.col("probability"))[1]
+        # Rounded, so that the order in which tasks added up the fit does not show.
+        probability = F.round(vector_to_array(F.col("probability"))[1], 6)
         return scored.select(*orders.columns, probability.alias("cancel_probability"))
 
 

@@ -91,7 +91,7 @@ def forecast(
             "product_id",
             "weeks[1] AS last_week_units",
             "weeks[0] AS actual_units",
-            "expm1(greatest(prediction, 0)) AS forecast_units",
+            "round(expm1(greatest(prediction, 0)), 4) AS forecast_units",
         )
         forecasts = store(rows, f"{folder}/forecasts")
         quality = store(errors(forecasts), f"{folder}/quality")

@@ -10,9 +10,10 @@ from rowtide.operators.ordered import OrderedRows, lowest
 from rowtide.schema import TABLES
 from rowtide.sources.warehouse import BY_ROW, ROW_KEY, Warehouse
 
-# Ranks are off by at most 1 / accuracy; distinct counts by about 0.8% (one standard error).
+# Ranks are off by at most 1 / accuracy.
 _QUANTILE_ACCURACY = 2_000
-_LOG2_REGISTERS = 14
+# Distinct counts are exact up to 8192, and have a standard error of 1.1% beyond.
+_LOG2_HASHES_KEPT = 13
 
 
 def all_writes(warehouse: Warehouse) -> DataFrame:
@@ -60,7 +61,8 @@ def delay_percentiles(warehouse: Warehouse) -> DataFrame:
 def changed_keys(warehouse: Warehouse) -> DataFrame:
     """Per table and day, the estimated distinct ids written that day and in the week up to it.
 
-    The rows are read once; a week is the union of seven daily sketches.
+    The rows are read once; a week is the union of seven daily sketches. A theta sketch keeps the
+    smallest hashes, so its estimate does not depend on how the rows are ordered or split.
     """
     days = (
         all_writes(warehouse)
@@ -68,16 +70,17 @@ def changed_keys(warehouse: Warehouse) -> DataFrame:
         .agg(
             F.count("*").alias("day_rows"),
             # Hashed first because the sketch ignores empty strings.
-            F.hll_sketch_agg(F.xxhash64("primary_key"), _LOG2_REGISTERS).alias("sketch"),
+            F.theta_sketch_agg(F.xxhash64("primary_key"), _LOG2_HASHES_KEPT).alias("sketch"),
         )
     )
+    week = F.theta_union_agg("sketch", _LOG2_HASHES_KEPT)
     return (
         days.selectExpr("*", "explode(sequence(0, 6)) AS age")
         .groupBy("source_table", F.date_add("day", "age").alias("ingest_date"))
         .agg(
             F.expr("max(if(age = 0, day_rows, NULL)) AS row_count"),
-            F.expr("max(if(age = 0, hll_sketch_estimate(sketch), NULL)) AS keys_day"),
-            F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS keys_week"),
+            F.expr("max(if(age = 0, theta_sketch_estimate(sketch), NULL)) AS keys_day"),
+            F.theta_sketch_estimate(week).alias("keys_week"),
         )
         .where("row_count IS NOT NULL")
     )

@@ -18,7 +18,7 @@ from rowtide.schema import CUSTOMERS, INVENTORY, ORDERS, SHIPMENTS, TABLES, Sour
 from rowtide.session import concurrently
 from rowtide.sinks.generations import new_generation, store
 from rowtide.sinks.scratch import materialized
-from rowtide.sources.warehouse import Warehouse
+from rowtide.sources.warehouse import ResolvedWarehouse, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -89,7 +89,7 @@ def _resolved_where_possible(spark: SparkSession, warehouse: Warehouse) -> Wareh
             raise result
         return result
 
-    return Warehouse(load, one_row_per_id=True)
+    return ResolvedWarehouse(load)
 
 
 def _store_or_blank(

@@ -35,7 +35,9 @@ def append_versions(
     concurrently(spark, lambda table: _write(rows_of(table), table, folder, load_id), tables)
 
 
-def replace_versions(spark: SparkSession, rows_of: RowsOf, warehouse_dir: str) -> None:
+def replace_versions(
+    spark: SparkSession, rows_of: RowsOf, warehouse_dir: str, load_id: str
+) -> None:
     """Replace all ten tables in one step. Until then, readers get the previous ones.
 
     Nothing else may write to these tables meanwhile.
@@ -44,7 +46,7 @@ def replace_versions(spark: SparkSession, rows_of: RowsOf, warehouse_dir: str) -
 
         def replace(table: SourceTable) -> None:
             rows = rows_of(table)
-            _write(rows, table, folder, "compacted")
+            _write(rows, table, folder, load_id)
             for name in set(rows.columns) - set(table.stored_columns):
                 record_added_column(spark, table_path(folder, table), name)
 

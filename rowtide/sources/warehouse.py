@@ -20,6 +20,7 @@ from rowtide.schema import ROW_ORDER, TEXT, SourceTable, ddl
 from rowtide.session import concurrently
 from rowtide.sinks import folders
 from rowtide.sinks.generations import current_generation
+from rowtide.sinks.logs import LOAD
 from rowtide.sinks.scratch import materialized
 
 # What names a row among the rows of several tables.
@@ -29,6 +30,8 @@ BY_ROW = ("primary_key", "source_table")
 
 # Compacting or merging replaces the version tables and leaves the logs beside them as they are.
 COMPACTIONS = "compactions"
+# The load that they write, which has one row per id.
+COMPACTED = "compacted"
 
 _ADDED_COLUMNS = "_added_columns"
 
@@ -62,45 +65,34 @@ class Warehouse:
     all source columns.
     """
 
-    def __init__(self, load: Callable[[SourceTable], DataFrame], one_row_per_id: bool = False):
+    def __init__(self, load: Callable[[SourceTable], DataFrame]):
         self.versions = cache(load)
-        self._one_row_per_id = one_row_per_id
 
-    @classmethod
-    def open(cls, spark: SparkSession, warehouse_dir: str) -> Warehouse:
-        folder = tables_folder(spark, warehouse_dir)
+    @staticmethod
+    def open(spark: SparkSession, warehouse_dir: str) -> Warehouse:
+        return StoredWarehouse(spark, tables_folder(spark, warehouse_dir))
 
-        def load(table: SourceTable) -> DataFrame:
-            path = table_path(folder, table)
-            columns = {**table.stored_columns, **dict.fromkeys(added_columns(spark, path), TEXT)}
-            return spark.read.schema(ddl(columns)).parquet(path, recursiveFileLookup=True)
+    @staticmethod
+    def of_current_rows(rows: Mapping[SourceTable, DataFrame]) -> Warehouse:
+        return ResolvedWarehouse(rows.__getitem__)
 
-        return cls(load)
-
-    @classmethod
-    def of_current_rows(cls, rows: Mapping[SourceTable, DataFrame]) -> Warehouse:
-        return cls(rows.__getitem__, one_row_per_id=True)
-
-    @classmethod
-    def without_rows(cls, spark: SparkSession) -> Warehouse:
-        return cls(lambda table: empty(spark, table.stored_columns), one_row_per_id=True)
+    @staticmethod
+    def without_rows(spark: SparkSession) -> Warehouse:
+        return ResolvedWarehouse(lambda table: empty(spark, table.stored_columns))
 
     def current(self, table: SourceTable, *columns: str) -> DataFrame:
         """Every id's newest row, deletes included."""
-        wanted = _unique(table.key, *(columns or table.columns))
-        if self._one_row_per_id:
-            return self.versions(table).selectExpr(*wanted)
-        return newest(self.versions(table), [table.key], ROW_ORDER, wanted)
+        return newest(self.versions(table), [table.key], ROW_ORDER, _with_id(table, columns))
 
     def live(self, table: SourceTable, *columns: str) -> DataFrame:
         """The current rows that are not physically deleted."""
-        wanted = _unique(table.key, *(columns or table.columns))
+        wanted = _with_id(table, columns)
         rows = self.current(table, *wanted, "is_deleted")
         return rows.where("is_deleted = 0").selectExpr(*wanted)
 
     def visible(self, table: SourceTable, *columns: str) -> DataFrame:
         """The current rows that are neither physically nor soft deleted."""
-        wanted = _unique(table.key, *(columns or table.columns))
+        wanted = _with_id(table, columns)
         if not table.soft_deletes:
             return self.live(table, *wanted)
         rows = self.live(table, *wanted, "deleted_at")
@@ -134,11 +126,55 @@ class Warehouse:
         return Warehouse.of_current_rows(dict(zip(tables, stored)))
 
 
+class ResolvedWarehouse(Warehouse):
+    """Tables that are known to have one row per id."""
+
+    def current(self, table: SourceTable, *columns: str) -> DataFrame:
+        return self.versions(table).selectExpr(*_with_id(table, columns))
+
+
+class StoredWarehouse(Warehouse):
+    """Tables in a folder."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(lambda table: self._read(table, table_path(folder, table)))
+        self._spark, self._folder = spark, folder
+        self._split = cache(self._split_at_compaction)
+
+    def current(self, table: SourceTable, *columns: str) -> DataFrame:
+        """In a compacted table, only the ids with a row in a later load have to be resolved."""
+        compacted, later = self._split(table)
+        wanted = _with_id(table, columns)
+        if compacted is None:
+            return super().current(table, *wanted)
+        if later is None:
+            return compacted.selectExpr(*wanted)
+        touched = later.select(table.key).distinct()
+        contested = compacted.join(touched, table.key, "left_semi").unionByName(later)
+        untouched = compacted.join(touched, table.key, "left_anti").selectExpr(*wanted)
+        return untouched.unionByName(newest(contested, [table.key], ROW_ORDER, wanted))
+
+    def _split_at_compaction(self, table: SourceTable) -> tuple[DataFrame | None, DataFrame | None]:
+        """A table's compacted rows and the rows appended since, where it has any."""
+        path, compacted = table_path(self._folder, table), f"{LOAD}={COMPACTED}"
+        if not folders.exists(self._spark, f"{path}/{compacted}"):
+            return None, None
+        loads = [name for name in folders.children(self._spark, path) if name.startswith(LOAD)]
+        later_paths = [f"{path}/{name}" for name in loads if name != compacted]
+        later = self._read(table, *later_paths) if later_paths else None
+        return self._read(table, f"{path}/{compacted}"), later
+
+    def _read(self, table: SourceTable, *paths: str) -> DataFrame:
+        added = added_columns(self._spark, table_path(self._folder, table))
+        schema = ddl({**table.stored_columns, **dict.fromkeys(added, TEXT)})
+        return self._spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+
 def last_written(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key and version. The columns that only break ties are dropped."""
     tie_breakers = ROW_ORDER[1:]
     return newest(versions, [*keys, "version"], tie_breakers).drop(*tie_breakers)
 
 
-def _unique(*names: str) -> list[str]:
-    return list(dict.fromkeys(names))
+def _with_id(table: SourceTable, columns: Sequence[str]) -> list[str]:
+    return list(dict.fromkeys([table.key, *(columns or table.columns)]))

@@ -160,7 +160,11 @@ def _messages(rng: random.Random) -> list[dict]:
                 "arrived_at": arrived_at,
             }
         )
-    return _with_repeats(rng, messages)
+    republished = [
+        {**sent, "kafka_offset": sent["kafka_offset"] + rng.choice([100_000, 2**32])}
+        for sent in rng.sample(messages, 40)
+    ]
+    return _with_repeats(rng, messages + republished)
 
 
 def _with_repeats(rng: random.Random, rows: list[dict]) -> list[dict]:

@@ -21,8 +21,10 @@ from tests.support import (
     change,
     data_files,
     deliver,
+    executed_plan,
     message,
     records,
+    run_sql,
     stored_row,
     tuples,
     write_rows,
@@ -82,6 +84,17 @@ def test_an_interrupted_rewrite_leaves_the_previous_tables(spark, hostile_dir, o
     assert set(tuples(again, "rows_dropped")) == {(0,)}
 
 
+def test_a_compacted_table_is_resolved_only_where_later_loads_touch_it(spark, hostile_dir, output):
+    jobs.compact_version_tables(spark, hostile_dir, output)
+    assert "Exchange" not in executed_plan(Warehouse.open(spark, output).current(ORDERS))
+
+    jobs.typed_row_versions(spark, hostile_dir, output)
+    columns = [*ORDERS.columns, "is_deleted", "version"]
+    merged = f"SELECT {', '.join(columns)} FROM merged_rows WHERE source_table = 'orders'"
+    current = Warehouse.open(spark, output).current(ORDERS, *columns)
+    assert_same(current, run_sql(merged, hostile_dir))
+
+
 def test_a_snapshot_is_on_record_and_replays_to_the_same_table(spark, tmp_path, output):
     fields = {"order_total": Decimal("1.50"), "created_at": at(0).replace(microsecond=6)}
     extract = [stored_row(ORDERS, key, **fields) for key in "ab"]

@@ -41,7 +41,7 @@ def test_the_result_does_not_depend_on_batches_or_restarts(spark, hostile_dir, t
     shuffled = read_rows(f"{hostile_dir}/change_messages.parquet")
     for number, delivery in enumerate([shuffled[:700], shuffled[650:-120], shuffled[-130:]]):
         if number == 2:
-            lose_last_commit(output / "progress")
+            lose_last_commit(*output.glob("*/progress"))
         result = JOBS[name](spark, deliver(inbox, delivery), str(output))
         assert_as_defined(result, name, inbox)
 

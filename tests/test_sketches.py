@@ -7,7 +7,9 @@ from datetime import timedelta
 import pytest
 
 from rowtide.monitoring import jobs
-from rowtide.schema import TABLES
+from rowtide.monitoring.writes import changed_keys
+from rowtide.schema import ORDERS, TABLES
+from rowtide.sources.warehouse import Warehouse
 from tests.support import deliver, epoch_ms, message, read_rows, records, tuples
 
 
@@ -53,6 +55,22 @@ def test_distinct_keys_are_within_five_percent(cluster_like, data_dir):
             assert abs(row[column] - exact) <= 0.05 * exact
 
 
+def test_many_keys_are_estimated_alike_however_their_rows_are_repeated(spark):
+    def estimate(copies):
+        rows = spark.range(100_000 * copies, numPartitions=copies).selectExpr(
+            "CAST(id % 100000 AS string) AS order_id",
+            "id AS version",
+            "timestamp_millis(0) AS ingested_at",
+        )
+        none = Warehouse.without_rows(spark)
+        warehouse = Warehouse(lambda table: rows if table is ORDERS else none.versions(table))
+        return tuples(changed_keys(warehouse), "keys_day", "keys_week")
+
+    [(day, week)] = estimate(1)
+    assert day == week == pytest.approx(100_000, rel=0.05)
+    assert estimate(3) == [(day, week)]
+
+
 def test_hot_keys_are_found_among_far_more_keys_than_the_sketch_holds(spark, tmp_path):
     sizes = Counter({"flood": 33_000, "hot": 200, "warm": 99})
     keys = [*sizes.elements(), *map(str, range(100_000 - sizes.total())), *[None] * 5_000]
