@@ -12,12 +12,12 @@ from rowtide.ingest.envelope import (
     SOURCE_COLUMNS,
     by_table_sql,
     changes,
-    computed_once,
     envelope_sql,
     parse,
     value_sql,
     values,
 )
+from rowtide.operators.frames import computed_once
 from rowtide.operators.ordered import OrderedRows, highest, summed
 from rowtide.schema import CHANGE_ORDER, POSITION, STOCK_MOVEMENTS, TABLES
 from rowtide.sources.warehouse import BY_ROW, ROW_KEY

@@ -17,11 +17,12 @@ Any other message is `processed`. No content can make decoding raise.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.times import make_version
 from rowtide.functions.wire import is_complete, parse_document, typed_sql
+from rowtide.operators.frames import computed_once, spread
 from rowtide.schema import COLUMN_TYPES, INTEGER, MONEY, TABLES, TIME, SourceTable
 
 TOPIC_TABLE = "substring_index(kafka_topic, '.', -1)"
@@ -96,28 +97,9 @@ KEY_COLUMN = by_table_sql({table: repr(table.key) for table in TABLES})
 SOURCE_COLUMNS = by_table_sql({table: names_sql(list(table.columns)) for table in TABLES})
 
 
-def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns in a way that later filters cannot undo.
-
-    Catalyst pushes a filter below a projection by copying the projection's expressions into it,
-    which would parse a message again for every mention. It does not do so for a generator.
-    """
-    fields = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline(F.array(fields)))
-
-
-def _use_all_cores(messages: DataFrame) -> DataFrame:
-    """Parsing is bound by CPU, so input that comes in very few files is spread out first."""
-    if messages.isStreaming:
-        return messages
-    cores = messages.sparkSession.sparkContext.defaultParallelism
-    is_narrow = 2 * messages.rdd.getNumPartitions() <= cores
-    return messages.hint("rebalance") if is_narrow else messages
-
-
 def _with_header(messages: DataFrame) -> DataFrame:
     documents = computed_once(
-        _use_all_cores(messages), document=parse_document(F.try_validate_utf8("message_value"))
+        spread(messages), document=parse_document(F.try_validate_utf8("message_value"))
     )
     flagged = computed_once(
         documents, is_wrapped=F.expr("try_variant_get(document, '$[0].payload') IS NOT NULL")

@@ -170,9 +170,8 @@ def messages_to_executive_overview(
 ) -> DataFrame:
     """Catch a copy of the warehouse up with the messages; show the headline figures of both."""
     before = Warehouse.open(spark, data_dir)
-    after = load.caught_up_copy(
-        read_messages(spark, data_dir), before, EXECUTIVE_INPUTS, output_folder(spark, output_dir)
-    )
+    copy_dir = output_folder(spark, output_dir, "caught_up")
+    after = load.caught_up_copy(read_messages(spark, data_dir), before, EXECUTIVE_INPUTS, copy_dir)
     return stack(
         executive_overview(warehouse).select(F.lit(stage).alias("stage"), "*")
         for stage, warehouse in (("before", before), ("after", after))

@@ -97,7 +97,12 @@ def backfill_month(messages: DataFrame, warehouse_dir: str, month: str) -> DataF
 
 
 def restore_versions(spark: SparkSession, warehouse_dir: str) -> None:
-    """Rebuild the version tables from the raw log, which outlives the topics' retention."""
+    """Rebuild the version tables from the raw log, which outlives the topics' retention.
+
+    Rows that never passed through the raw log are not part of the result.
+    """
+    if not RAW_CHANGE_LOG.exists(spark, warehouse_dir):
+        raise ValueError(f"{warehouse_dir} has no raw log to restore from.")
     messages = RAW_CHANGE_LOG.read(spark, warehouse_dir).selectExpr(
         *POSITION, "raw_json AS message_value", "ingested_at AS arrived_at"
     )

@@ -12,21 +12,17 @@ from rowtide.ingest.dead_letters import LETTER_INPUTS, quarantine
 from rowtide.ingest.envelope import IS_PROCESSED
 from rowtide.ingest.load import decoded_once
 from rowtide.ingest.records import VERSION_INPUTS, version_rows
-from rowtide.operators.frames import stack
+from rowtide.operators.joins import matching
 from rowtide.operators.latest import newest
 from rowtide.schema import ROW_ORDER, TABLES, VERSION_COLUMNS, SourceTable
-from rowtide.sinks.scratch import checkpointed
+from rowtide.sinks.scratch import materialized
 from rowtide.sinks.version_tables import replace_versions
 from rowtide.sources.warehouse import BY_ROW, COMPACTED, ROW_KEY, Warehouse
 
 
 def compact(spark: SparkSession, warehouse: Warehouse, output_dir: str) -> DataFrame:
     """Write every table's current rows, and report how many rows each one stands for."""
-
-    def current_rows(table: SourceTable) -> DataFrame:
-        return newest(warehouse.versions(table), [table.key], ROW_ORDER)
-
-    replace_versions(spark, current_rows, output_dir, COMPACTED)
+    replace_versions(spark, warehouse.merged, output_dir, COMPACTED)
     kept = Warehouse.open(spark, output_dir).stacked(TABLES, lambda _: VERSION_COLUMNS)
     given = warehouse.stacked(TABLES, lambda _: []).groupBy(*BY_ROW).count()
     return kept.join(given, list(BY_ROW)).selectExpr(
@@ -40,12 +36,11 @@ def merge(messages: DataFrame, warehouse: Warehouse, output_dir: str) -> DataFra
     with decoded_once(messages, "primary_key", *VERSION_INPUTS, *LETTER_INPUTS) as decoded:
 
         def merged_rows(table: SourceTable) -> DataFrame:
-            candidates = stack([warehouse.versions(table), version_rows(decoded, table)])
-            return newest(candidates, [table.key], ROW_ORDER)
+            return warehouse.merged(table, version_rows(decoded, table))
 
         quarantine(decoded, output_dir)
         replace_versions(spark, merged_rows, output_dir, COMPACTED)
-        incoming = checkpointed(
+        incoming = materialized(
             decoded.where(IS_PROCESSED)
             .groupBy(*BY_ROW)
             .agg(F.max("version").alias("incoming_version"))
@@ -58,8 +53,9 @@ def _actions(before: Warehouse, incoming: DataFrame, after: Warehouse) -> DataFr
         return ["version", "is_deleted", *({"updated_at"} & set(table.columns))]
 
     stored = before.stacked(TABLES, lambda _: [*ROW_ORDER, "is_deleted = 0 AS was_live"])
+    replaced = matching(stored, incoming.select(*BY_ROW))
     touched = incoming.join(
-        newest(stored, BY_ROW, ROW_ORDER, [*ROW_KEY, "was_live"]), list(BY_ROW), "left"
+        newest(replaced, BY_ROW, ROW_ORDER, [*ROW_KEY, "was_live"]), list(BY_ROW), "left"
     )
     return (
         after.stacked(TABLES, reported)

@@ -6,7 +6,7 @@ import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.schema import ddl, quoted
@@ -36,3 +36,25 @@ def literal_rows(
     records = json.dumps([dict(zip(columns, row)) for row in rows])
     literal = F.from_json(F.lit(records), f"array<struct<{ddl(columns)}>>")
     return spark.range(1, numPartitions=1).select(F.inline(literal))
+
+
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns in a way that later filters cannot undo.
+
+    Catalyst pushes a filter below a projection by copying the projection's expressions into it,
+    which computes them again for every mention. It does not do so for a generator.
+    """
+    fields = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select("*", F.inline(F.array(fields)))
+
+
+def spread(rows: DataFrame, bytes_per_task: int = 512 * 2**10) -> DataFrame:
+    """Before work that is bound by CPU: spread a scan that would leave most cores idle.
+
+    Input that is already in enough partitions, or too small to be worth it, is not shuffled.
+    """
+    if rows.isStreaming:
+        return rows
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // bytes_per_task)
+    return rows.repartition(tasks) if tasks > 2 * rows.rdd.getNumPartitions() else rows

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.operators.frames import stack
 from rowtide.schema import quoted
 
 
@@ -39,6 +40,19 @@ def oldest(
     return _pick("min", rows, keys, order, columns or rows.columns, extras)
 
 
+def upserted(
+    unique: DataFrame, changes: DataFrame, key: str, order: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """`newest` of both frames together, where the first already has one row per key.
+
+    If the changed keys are few enough to broadcast, the other rows pass without a shuffle.
+    """
+    touched = changes.select(key).distinct()
+    contested = stack([unique.join(touched, key, "left_semi"), changes])
+    untouched = unique.join(touched, key, "left_anti").selectExpr(*map(quoted, columns))
+    return untouched.unionByName(newest(contested, [key], order, columns))
+
+
 def ranked_row_sql(columns: Sequence[str], keys: Sequence[str], order: Sequence[str]) -> str:
     """SQL for a struct of the non-key columns that compares the way `order` does."""
     others = [name for name in columns if name not in keys and name not in order]

@@ -81,7 +81,7 @@ CHECKS = (NEGATIVE_TOTAL, NEGATIVE_STOCK, UNDATED_PAYMENT, EMPTY_MOVEMENT, PAID_
 
 # What the checks read of each table. The first column is the value shown for review.
 _CHECKED_COLUMNS = {
-    ORDERS: ("order_total",),
+    ORDERS: ("order_total", "order_status"),
     INVENTORY: ("quantity_on_hand",),
     PAYMENTS: ("amount", "order_id", "payment_status", "paid_at"),
     STOCK_MOVEMENTS: ("quantity_delta", "order_id"),
@@ -93,12 +93,15 @@ def violations(warehouse: Warehouse) -> DataFrame:
     return stack(_violations_in(warehouse, table) for table in _CHECKED_COLUMNS)
 
 
+def _checked_rows(warehouse: Warehouse, table: SourceTable) -> DataFrame:
+    return warehouse.current(table, *_CHECKED_COLUMNS[table], "version", "is_deleted")
+
+
 def _violations_in(warehouse: Warehouse, table: SourceTable) -> DataFrame:
-    columns = _CHECKED_COLUMNS[table]
-    rows = warehouse.current(table, *columns, "version", "is_deleted")
+    rows = _checked_rows(warehouse, table)
     if table is PAYMENTS:
-        cancelled = warehouse.current(ORDERS, "order_status").where(IS_CANCELLED)
-        rows = lookup(rows.where(IS_SUCCESSFUL), cancelled, "order_id")
+        orders = _checked_rows(warehouse, ORDERS).select("order_id", "order_status")
+        rows = lookup(rows.where(IS_SUCCESSFUL), orders.where(IS_CANCELLED), "order_id")
     checks = [check for check in CHECKS if check.table is table]
     verdicts = ", ".join(f"'{check.name}', {check.violation}" for check in checks)
     return (
@@ -110,7 +113,7 @@ def _violations_in(warehouse: Warehouse, table: SourceTable) -> DataFrame:
             f"{table.key} AS primary_key",
             "version",
             "is_deleted",
-            f"CAST({columns[0]} AS {MONEY}) AS checked_value",
+            f"CAST({_CHECKED_COLUMNS[table][0]} AS {MONEY}) AS checked_value",
             "order_id" if "order_id" in table.columns else "CAST(NULL AS string) AS order_id",
         )
     )

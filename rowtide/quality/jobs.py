@@ -94,9 +94,10 @@ def source_order_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.order_differences(extract, Warehouse.open(spark, data_dir))
 
 
-def missed_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List live rows that a new snapshot no longer has: they were deleted while capture was off."""
-    return reconcile.missed_deletes(read_messages(spark, data_dir), Warehouse.open(spark, data_dir))
+def rows_absent_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List live rows that a new snapshot lacks: their delete or their snapshot read was lost."""
+    messages = read_messages(spark, data_dir)
+    return reconcile.absent_from_snapshot(messages, Warehouse.open(spark, data_dir))
 
 
 def order_money_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

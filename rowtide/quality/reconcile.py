@@ -89,20 +89,23 @@ def order_differences(extract: DataFrame, warehouse: Warehouse) -> DataFrame:
     )
 
 
-def missed_deletes(
+def absent_from_snapshot(
     messages: DataFrame, warehouse: Warehouse, tables: Sequence[SourceTable] = SNAPSHOT_IN_FULL
 ) -> DataFrame:
     """Live rows that predate a new snapshot of their table, yet which no message mentions.
 
     A snapshot only upserts, so a row that was deleted while capture was down lives on for ever.
-    `tables` must be ones that are snapshot in full. A message counts as a mention even if its
-    values could not be applied.
+    A row listed here is such a row, or else its snapshot message was lost. `tables` must be ones
+    that are snapshot in full. A broken message counts as a mention if its key can be read.
     """
+    id_in_key = "get_json_object(message_key, '$.' || key_column)"
+    is_read = f"{IS_EVENT} AND op = 'r' AND source_ts_ms > 0"
     mentions = materialized(
         parse(messages, *tables)
-        .where(IS_EVENT)
+        .where("message_value IS NOT NULL")
+        .withColumn("primary_key", F.expr(f"coalesce(image[key_column], {id_in_key})"))
         .groupBy(*BY_ROW)
-        .agg(F.expr("min(source_ts_ms) FILTER (WHERE op = 'r' AND source_ts_ms > 0) AS read_ms"))
+        .agg(F.expr(f"min(source_ts_ms) FILTER (WHERE {is_read}) AS read_ms"))
     )
     snapshots = mentions.groupBy("source_table").agg(
         F.timestamp_millis(F.min("read_ms")).alias("snapshot_at")

@@ -14,47 +14,42 @@ from rowtide.operators.latest import newest, oldest
 from rowtide.schema import CUSTOMERS, ROW_ORDER, TABLES, SourceTable
 from rowtide.sources.warehouse import BY_ROW, ROW_KEY, Warehouse
 
-_CHILDREN = [table for table in TABLES if table.parents]
-_PARENTS = [table for table in TABLES if any(table in child.parents for child in _CHILDREN)]
+_PARENTS = [table for table in TABLES if any(table in child.parents for child in TABLES)]
 _PARENT_KEY = ("parent_key", "parent_table")
 _AS_PARENT = dict(zip(BY_ROW, _PARENT_KEY))
 
 
-def _references(warehouse: Warehouse) -> DataFrame:
-    """One row per current row and non-null reference of it."""
+def _current_rows(warehouse: Warehouse) -> DataFrame:
+    """The current rows of all tables with their references. Children and parents both come from
+    this one plan, so Spark shuffles it once."""
 
     def columns(table: SourceTable) -> list[str]:
-        keys = [parent.key for parent in table.parents]
-        return [*ROW_ORDER, "is_deleted", f"{table.gone} AS gone", *keys]
+        flags = [f"{table.gone} AS gone", f"{table in _PARENTS} AS is_parent"]
+        return [*ROW_ORDER, "is_deleted", *flags, *(parent.key for parent in table.parents)]
 
-    targets = ", ".join(f"'{table.name}', '{table.key}', {table.key}" for table in _PARENTS)
-    return (
-        newest(warehouse.stacked(_CHILDREN, columns), BY_ROW, ROW_ORDER)
-        .selectExpr(
-            *ROW_KEY,
-            "is_deleted",
-            "gone",
-            f"stack({len(_PARENTS)}, {targets}) AS (parent_table, column_name, parent_key)",
-        )
-        .where("parent_key IS NOT NULL")
-    )
+    return newest(warehouse.stacked(TABLES, columns), BY_ROW, ROW_ORDER)
 
 
-def _parents(warehouse: Warehouse) -> DataFrame:
-    """The current rows that others can refer to."""
+def _references(current: DataFrame) -> DataFrame:
+    """One row per row and non-null reference of it."""
+    targets = ", ".join(f"'{table.name}', '{table.key}', {table.key}" for table in _PARENTS)
+    return current.selectExpr(
+        *ROW_KEY, f"stack({len(_PARENTS)}, {targets}) AS (parent_table, column_name, parent_key)"
+    ).where("parent_key IS NOT NULL")
 
-    def columns(table: SourceTable) -> list[str]:
-        return [*ROW_ORDER, "is_deleted != 0 AS parent_deleted", f"{table.gone} AS parent_gone"]
 
-    current = newest(warehouse.stacked(_PARENTS, columns), BY_ROW, ROW_ORDER)
-    return current.drop(*ROW_ORDER).withColumnsRenamed(_AS_PARENT)
+def _parents(current: DataFrame, *expressions: str) -> DataFrame:
+    """The rows that others can refer to."""
+    renamed = current.where("is_parent").withColumnsRenamed(_AS_PARENT)
+    return renamed.selectExpr(*_PARENT_KEY, *expressions)
 
 
 def orphans(warehouse: Warehouse) -> DataFrame:
     """References of live rows whose parent is 'missing' or physically 'deleted'."""
-    live = _references(warehouse).where("is_deleted = 0")
+    current = _current_rows(warehouse)
+    parents = _parents(current, "is_deleted != 0 AS parent_deleted")
     return (
-        lookup(live, _parents(warehouse), *_PARENT_KEY)
+        lookup(_references(current.where("is_deleted = 0")), parents, *_PARENT_KEY)
         .where("parent_deleted IS NOT FALSE")
         .selectExpr(
             *ROW_KEY,
@@ -70,13 +65,12 @@ def delete_closure(warehouse: Warehouse) -> DataFrame:
 
     The references between tables have no cycle, so following the longest chain finds them all.
     """
-    edges = _references(warehouse).where("NOT gone").select(*ROW_KEY, *_PARENT_KEY)
-    nearest_first = ("depth", "root_table", "root_key")
-    frontier = (
-        _parents(warehouse)
-        .where("parent_gone")
-        .selectExpr(*_PARENT_KEY, "parent_table AS root_table", "parent_key AS root_key")
+    current = _current_rows(warehouse)
+    edges = _references(current.where("NOT gone")).drop("column_name")
+    frontier = _parents(
+        current.where("gone"), "parent_table AS root_table", "parent_key AS root_key"
     )
+    nearest_first = ("depth", "root_table", "root_key")
     levels = []
     for depth in range(1, max(map(_longest_chain, TABLES)) + 1):
         reached = lookup(edges, frontier, *_PARENT_KEY, how="inner").selectExpr(

@@ -6,6 +6,7 @@ same name again replaces that load and nothing else, which makes a retry harmles
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ from rowtide.sinks import folders
 from rowtide.sinks.generations import current_generation
 from rowtide.sinks.scratch import materialized
 
+log = logging.getLogger(__name__)
+
 LOAD = "load_id"
 
 
@@ -91,6 +94,9 @@ class MonthlyLog:
         of_month = rows.selectExpr(*self.columns).where(in_month(self.time_column, month))
         # Computed in full first, so that unreadable input cannot cost the stored month.
         replacement = materialized(of_month.drop(self.month_column))
+        if replacement.isEmpty():
+            log.warning("No rows for %s were given; %s keeps what it has.", month, self.name)
+            return
         folder = f"{self.path(rows.sparkSession, warehouse_dir)}/{self.month_column}={month}"
         (
             replacement.withColumn(LOAD, F.lit(load_id))

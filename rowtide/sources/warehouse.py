@@ -15,7 +15,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.operators.frames import empty, stack
-from rowtide.operators.latest import newest
+from rowtide.operators.latest import newest, upserted
 from rowtide.schema import ROW_ORDER, TEXT, SourceTable, ddl
 from rowtide.session import concurrently
 from rowtide.sinks import folders
@@ -82,7 +82,11 @@ class Warehouse:
 
     def current(self, table: SourceTable, *columns: str) -> DataFrame:
         """Every id's newest row, deletes included."""
-        return newest(self.versions(table), [table.key], ROW_ORDER, _with_id(table, columns))
+        return self._newest(table, _with_id(table, columns), [])
+
+    def merged(self, table: SourceTable, *incoming: DataFrame) -> DataFrame:
+        """Every id's newest row among the stored and any incoming ones, with all columns."""
+        return self._newest(table, self.versions(table).columns, incoming)
 
     def live(self, table: SourceTable, *columns: str) -> DataFrame:
         """The current rows that are not physically deleted."""
@@ -125,6 +129,11 @@ class Warehouse:
         stored = concurrently(current[0].sparkSession, materialized, current)
         return Warehouse.of_current_rows(dict(zip(tables, stored)))
 
+    def _newest(
+        self, table: SourceTable, columns: Sequence[str], incoming: Sequence[DataFrame]
+    ) -> DataFrame:
+        return newest(stack([self.versions(table), *incoming]), [table.key], ROW_ORDER, columns)
+
 
 class ResolvedWarehouse(Warehouse):
     """Tables that are known to have one row per id."""
@@ -141,28 +150,24 @@ class StoredWarehouse(Warehouse):
         self._spark, self._folder = spark, folder
         self._split = cache(self._split_at_compaction)
 
-    def current(self, table: SourceTable, *columns: str) -> DataFrame:
-        """In a compacted table, only the ids with a row in a later load have to be resolved."""
+    def _newest(
+        self, table: SourceTable, columns: Sequence[str], incoming: Sequence[DataFrame]
+    ) -> DataFrame:
+        """In a compacted table, only the ids with a later row have to be resolved."""
         compacted, later = self._split(table)
-        wanted = _with_id(table, columns)
         if compacted is None:
-            return super().current(table, *wanted)
-        if later is None:
-            return compacted.selectExpr(*wanted)
-        touched = later.select(table.key).distinct()
-        contested = compacted.join(touched, table.key, "left_semi").unionByName(later)
-        untouched = compacted.join(touched, table.key, "left_anti").selectExpr(*wanted)
-        return untouched.unionByName(newest(contested, [table.key], ROW_ORDER, wanted))
-
-    def _split_at_compaction(self, table: SourceTable) -> tuple[DataFrame | None, DataFrame | None]:
-        """A table's compacted rows and the rows appended since, where it has any."""
-        path, compacted = table_path(self._folder, table), f"{LOAD}={COMPACTED}"
-        if not folders.exists(self._spark, f"{path}/{compacted}"):
-            return None, None
+            return super()._newest(table, columns, incoming)
+        return upserted(compacted, stack([later, *incoming]), table.key, ROW_ORDER, columns)
+
+    def _split_at_compaction(self, table: SourceTable) -> tuple[DataFrame | None, DataFrame]:
+        """A table's compacted rows, if it has any, and all its other rows."""
+        path, load = table_path(self._folder, table), f"{LOAD}={COMPACTED}"
+        if not folders.exists(self._spark, f"{path}/{load}"):
+            return None, self.versions(table)
+        compacted = self._read(table, f"{path}/{load}")
         loads = [name for name in folders.children(self._spark, path) if name.startswith(LOAD)]
-        later_paths = [f"{path}/{name}" for name in loads if name != compacted]
-        later = self._read(table, *later_paths) if later_paths else None
-        return self._read(table, f"{path}/{compacted}"), later
+        later = [f"{path}/{name}" for name in loads if name != load]
+        return compacted, (self._read(table, *later) if later else compacted.limit(0))
 
     def _read(self, table: SourceTable, *paths: str) -> DataFrame:
         added = added_columns(self._spark, table_path(self._folder, table))

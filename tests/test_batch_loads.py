@@ -52,6 +52,7 @@ def test_a_backfill_replaces_one_month_and_touches_no_other(spark, tmp_path, out
             ("202503", march_rows_before, 2),
             ("202504", 1, 1),
         ]
+    jobs.backfill_raw_log(spark, deliver(tmp_path / "without april", march), output, "202504")
     assert data_files(f"{output}/raw_change_log/ingest_month=202504") == april_files
     with pytest.raises(ValueError, match="written like"):
         jobs.backfill_raw_log(spark, complete, output, "202503/..")
@@ -107,6 +108,11 @@ def test_a_snapshot_is_on_record_and_replays_to_the_same_table(spark, tmp_path,
     assert tuples(Warehouse.open(spark, output).current(ORDERS)) == tuples(loaded, *ORDERS.columns)
 
 
+def test_tables_are_not_restored_from_a_raw_log_that_is_missing(spark, tmp_path):
+    with pytest.raises(ValueError, match="no raw log"):
+        jobs.restore_version_tables(spark, write_warehouse(tmp_path))
+
+
 def test_new_fields_are_all_kept_and_outlast_a_merge(spark, tmp_path, output):
     wide = {"channel": "web", "gift.wrap": True, "Version": 2, "x": 1, "y": None}
     loads = [[change(ORDERS, "c", "old", 0)], [change(ORDERS, "c", "new", 1, **wide)]]

@@ -27,6 +27,11 @@ def test_the_overview_reads_each_table_once_and_only_what_it_needs(cluster_like,
     assert not re.search("created_at|seller_name|Broadcast|Cartesian", plan)
 
 
+@pytest.mark.parametrize("name", ["orphan_references", "delete_cascade_closure"])
+def test_references_are_followed_over_one_read_of_the_tables(cluster_like, sample_dir, name):
+    assert executed_plan(JOBS[name](cluster_like, sample_dir)).count("FileScan") == 10
+
+
 def test_versions_are_reduced_before_their_only_shuffle(spark, sample_dir):
     plan = executed_plan(JOBS["fact_orders"](spark, sample_dir))
     assert plan.count("Exchange") == 1
