@@ -50,7 +50,8 @@ def merge(messages: DataFrame, warehouse: Warehouse, output_dir: str) -> DataFra
 
 def _actions(before: Warehouse, incoming: DataFrame, after: Warehouse) -> DataFrame:
     def reported(table: SourceTable) -> list[str]:
-        return ["version", "is_deleted", *({"updated_at"} & set(table.columns))]
+        wanted = ("version", "is_deleted", "updated_at")
+        return [name for name in wanted if name in table.stored_columns]
 
     stored = before.stacked(TABLES, lambda _: [*ROW_ORDER, "is_deleted = 0 AS was_live"])
     replaced = matching(stored, incoming.select(*BY_ROW))

@@ -13,8 +13,17 @@ from rowtide.sinks.logs import RAW_CHANGE_LOG
 VERSION_INPUTS = ("source_table", "reason", "image", *VERSION_COLUMNS, *POSITION)
 LOG_INPUTS = ("arrived_at", "outcome", "reason", "source_table", "primary_key", "op", *POSITION)
 RAW_INPUTS = (
-    *("parse_fault", "document", "is_wrapped", "source_table", "primary_key", "op"),
-    *("event_ts_ms", "source_ts_ms", "snapshot", *VERSION_COLUMNS, *POSITION),
+    "parse_fault",
+    "document",
+    "is_wrapped",
+    "source_table",
+    "primary_key",
+    "op",
+    "event_ts_ms",
+    "source_ts_ms",
+    "snapshot",
+    *VERSION_COLUMNS,
+    *POSITION,
 )
 
 

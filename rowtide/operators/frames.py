@@ -57,4 +57,5 @@ def spread(rows: DataFrame, bytes_per_task: int = 512 * 2**10) -> DataFrame:
         return rows
     size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // bytes_per_task)
-    return rows.repartition(tasks) if tasks > 2 * rows.rdd.getNumPartitions() else rows
+    is_narrow = tasks > 2 and tasks > 2 * rows.rdd.getNumPartitions()
+    return rows.repartition(tasks) if is_narrow else rows

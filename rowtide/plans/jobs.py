@@ -115,11 +115,11 @@ def product_availability_feed(
 
 
 def publish_serving_tables(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Publish the dimensions, facts and marts together; return their counts and control totals."""
-    warehouse = Warehouse.open(spark, data_dir)
-    stored = serving.publish_tables(spark, warehouse, output_folder(spark, output_dir, "serving"))
+    folder = output_folder(spark, output_dir, "serving")
+    stored = serving.publish_tables(spark, Warehouse.open(spark, data_dir), folder, database)
     return serving.control_totals(stored)
 
 

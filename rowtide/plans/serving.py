@@ -20,8 +20,10 @@ from rowtide.schema import (
     SELLERS,
     STOCK_MOVEMENTS,
     TABLES,
+    quoted,
 )
-from rowtide.sinks.generations import publish
+from rowtide.sinks import folders
+from rowtide.sinks.generations import current_generation, publish
 from rowtide.sinks.logs import LOGS
 from rowtide.sources.warehouse import Warehouse
 
@@ -67,14 +69,22 @@ def register_views(spark: SparkSession, warehouse_dir: str) -> None:
 
 
 def publish_tables(
-    spark: SparkSession, warehouse: Warehouse, output_dir: str
+    spark: SparkSession, warehouse: Warehouse, output_dir: str, database: str | None = None
 ) -> dict[str, DataFrame]:
-    """Store the serving layer from one state of the warehouse and make it queryable by name."""
+    """Store the serving layer from one state of the warehouse and make it queryable by name.
+
+    The names hold in this session and, as views in a `database` of the catalog, for everyone.
+    """
     state = warehouse.resolved(_INPUTS)
     tables = {table.name: table.build(state) for table in SERVING_TABLES}
     stored = publish(spark, tables, output_dir)
     for name, rows in stored.items():
         rows.createOrReplaceTempView(name)
+    if database:
+        folder = folders.qualified(spark, current_generation(spark, output_dir))
+        for name in stored:
+            files = f"parquet.{quoted(f'{folder}/{name}')}"
+            spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{name} AS SELECT * FROM {files}")
     return stored
 
 

@@ -51,6 +51,7 @@ class Check:
         return self.about or self.table
 
 
+# The checks, under the names and levels by which their results are recorded.
 NEGATIVE_TOTAL = Check(
     "orders_non_negative_total", ORDERS, "order_total < 0", "No order has a total below zero."
 )

@@ -70,6 +70,7 @@ class SourceTable:
         return [name for name, declared in self.columns.items() if declared == data_type]
 
 
+# The captured tables, with their columns in the order of the source database.
 CUSTOMERS = SourceTable(
     "customers",
     {

@@ -14,33 +14,39 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in the form that means the same to any process."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    store, location = locate(spark, path)
-    return store.exists(location)
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    store, location = locate(spark, path)
-    return store.isFile(location)
+    file_system, location = locate(spark, path)
+    return file_system.isFile(location)
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    store, location = locate(spark, folder)
-    if not store.exists(location):
+    file_system, location = locate(spark, folder)
+    if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in store.listStatus(location))
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
 def create(spark: SparkSession, folder: str) -> None:
-    store, location = locate(spark, folder)
-    store.mkdirs(location)
+    file_system, location = locate(spark, folder)
+    file_system.mkdirs(location)
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it is there already."""
-    store, location = locate(spark, path)
-    store.createNewFile(location)
+    file_system, location = locate(spark, path)
+    file_system.createNewFile(location)
 
 
 def numbered_path(folder: str, number: int) -> str:

@@ -45,16 +45,14 @@ class UpsertTable:
         """
         if step < 0:
             return empty(self.spark, self.columns)
-        base = max(step - 1, 0) // self.steps_per_snapshot * self.steps_per_snapshot
-        snapshot_path = self._snapshot_path(base)
-        step_paths = [self._step_path(later) for later in range(base + 1, step + 1)]
+        snapshot_path, *step_paths = self._paths_until(step)
 
         def only_wanted(rows: DataFrame) -> DataFrame:
             return rows if wanted is None else matching(rows, wanted)
 
         if not step_paths:
             rows = only_wanted(self._load(snapshot_path))
-        elif wanted is not None and set(wanted.columns) <= set(self.keys):
+        elif wanted is not None and set(wanted.columns) == set(self.keys):
             rows = self._resolved(only_wanted(self._load(snapshot_path, *step_paths)))
         else:
             # A later step may have changed the very values that are wanted.
@@ -63,6 +61,10 @@ class UpsertTable:
             rows = stack([unchanged, only_wanted(self._resolved(since))])
         return rows.selectExpr(*self.columns)
 
+    def written_until(self, step: int) -> DataFrame:
+        """For a table whose rows never change: a plain scan of them, in which some may repeat."""
+        return self._load(*self._paths_until(step)).selectExpr(*self.columns)
+
     def write(self, step: int, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Upsert rows. Of the stored rows given as `replacing`, remove those not among them."""
         if replacing is None:
@@ -131,6 +133,11 @@ class UpsertTable:
             return self._step_path(0)
         return folders.numbered_path(f"{self.path}/snapshots", step)
 
+    def _paths_until(self, step: int) -> list[str]:
+        """The last snapshot that was complete before a step, and the steps since."""
+        base = max(step - 1, 0) // self.steps_per_snapshot * self.steps_per_snapshot
+        return [self._snapshot_path(base), *map(self._step_path, range(base + 1, step + 1))]
+
     def _load(self, *paths: str) -> DataFrame:
         bookkeeping = {"_step": LONG, "_removed": "boolean", "_previous": self._values_type}
         return self.spark.read.schema(ddl({**self.columns, **bookkeeping})).parquet(*paths)

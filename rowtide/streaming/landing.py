@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.times import utc_date
+from rowtide.operators.joins import matching
 from rowtide.schema import POSITION, ddl
 from rowtide.sinks import folders
 from rowtide.sinks.logs import append_load, new_load_id
@@ -44,7 +45,8 @@ class LandingTable(TableBackedView):
             landed = reader.parquet(*searched, recursiveFileLookup=True).where(
                 f"arrived_at BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
             )
-            unseen = unseen.join(landed, _SELECTIVE_FIRST, "left_anti")
+            repeats = matching(landed, selected.select(*_SELECTIVE_FIRST))
+            unseen = unseen.join(repeats, _SELECTIVE_FIRST, "left_anti")
         append_load(unseen, path, new_load_id(f"batch-{batch}"), POSITION, ["arrival_date"])
 
     def read(self) -> DataFrame:

@@ -12,7 +12,7 @@ from rowtide.functions.times import millis
 from rowtide.functions.totals import MONEY_TOTAL
 from rowtide.ingest.envelope import changes, values
 from rowtide.operators.frames import stack
-from rowtide.operators.joins import lookup
+from rowtide.operators.joins import lookup, matching
 from rowtide.operators.latest import newest, oldest
 from rowtide.plans.marts import IS_SUCCESSFUL
 from rowtide.schema import CHANGE_ORDER, INTEGER, LONG, MONEY, ORDERS, PAYMENTS, TEXT, TIME
@@ -147,8 +147,9 @@ class PaymentMatches(TableBackedView):
             .groupBy("order_id")
             .agg(F.min("placed_ms").alias("placed_ms"))
         )
+        successes = matching(self.successes.written_until(batch), touched)
         paid = (
-            lookup(self.successes.after(batch, touched), orders, "order_id", how="inner")
+            lookup(successes, orders, "order_id", how="inner")
             .where(f"paid_ms BETWEEN placed_ms AND {self.deadline}")
             .groupBy("order_id")
             .agg(F.min("paid_ms").alias("paid_ms"))

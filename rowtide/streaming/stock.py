@@ -133,7 +133,7 @@ class LowStockAlerts(TableBackedView):
 
     def apply(self, selected: DataFrame, batch: int) -> None:
         self.levels.write(batch, selected.distinct())
-        keys = selected.select("inventory_id")
+        touched = selected.select("inventory_id")
         horizons = selected.groupBy("inventory_id").agg(F.expr(f"min({_PLACE}) AS horizon"))
 
         def with_horizon(rows: DataFrame) -> DataFrame:
@@ -141,16 +141,16 @@ class LowStockAlerts(TableBackedView):
                 *self.levels.columns, f"{_PLACE} >= horizon AS reopened"
             )
 
-        history = with_horizon(self.levels.after(batch, keys))
+        history = with_horizon(self.levels.written_until(batch))
         last_settled = newest(history.where("NOT reopened"), ["inventory_id"], CHANGE_ORDER)
-        replayed = stack([last_settled, history.where("reopened")])
+        replayed = stack([last_settled, history.where("reopened").distinct()])
         raised = (
             OrderedRows.of(replayed, ["inventory_id"], CHANGE_ORDER)
             .over_earlier(previous=highest(f"struct({_PLACE}, stock_level)"))
             .rows.where("reopened AND stock_level != 'ok'")
             .where("stock_level IS DISTINCT FROM previous.stock_level")
         )
-        standing = with_horizon(self.alerts.after(batch - 1, keys)).where("reopened")
+        standing = with_horizon(self.alerts.after(batch - 1, touched)).where("reopened")
         self.alerts.write(batch, raised, replacing=standing)
 
     def read(self) -> DataFrame:

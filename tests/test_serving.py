@@ -75,8 +75,9 @@ def test_the_serving_layer_can_be_queried_by_name_without_storing_it(spark, shop
 
 
 def test_a_publication_replaces_the_one_before(spark, shop, sample_dir, tmp_path):
-    jobs.publish_serving_tables(spark, shop, str(tmp_path))
-    jobs.publish_serving_tables(spark, sample_dir, str(tmp_path))
+    for data_dir in (shop, sample_dir):
+        jobs.publish_serving_tables(spark, data_dir, str(tmp_path), database="default")
+    assert_as_defined(spark.newSession().table("dim_sellers"), "dim_sellers", sample_dir)
     for table in serving.SERVING_TABLES:
         assert_as_defined(spark.table(table.name), table.name, sample_dir)
     stored = read_published(spark, f"{tmp_path}/serving", "fact_orders")
