@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.history import as_of, audit, spells
-from rowtide.schema import SHIPMENTS, VERSION_COLUMNS
+from rowtide.schema import CUSTOMERS, ORDER_ITEMS, SHIPMENTS, VERSION_COLUMNS, SourceTable
 from rowtide.sinks.generations import publish_one
 from rowtide.sinks.scratch import output_folder
 from rowtide.sources.messages import read_messages
@@ -16,9 +16,23 @@ from rowtide.sources.warehouse import Warehouse
 FEBRUARY_FLASH_SALE = datetime(2025, 2, 14, 19, 30, tzinfo=timezone.utc)
 
 
+def current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last version of every customer. Deleted ones stay, flagged, with their last values."""
+    return _with_deletes(Warehouse.open(spark, data_dir), CUSTOMERS)
+
+
+def current_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last version of every order line. Deleted ones stay, flagged, with their last values."""
+    return _with_deletes(Warehouse.open(spark, data_dir), ORDER_ITEMS)
+
+
 def current_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last version of every shipment. Deleted ones stay, flagged, with their last values."""
-    return Warehouse.open(spark, data_dir).current(SHIPMENTS, *SHIPMENTS.columns, *VERSION_COLUMNS)
+    return _with_deletes(Warehouse.open(spark, data_dir), SHIPMENTS)
+
+
+def _with_deletes(warehouse: Warehouse, table: SourceTable) -> DataFrame:
+    return warehouse.current(table, *table.columns, *VERSION_COLUMNS)
 
 
 def delete_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,9 +89,10 @@ class OrderedRows:
         return self._scan(folds, F.desc)
 
     def _scan(self, folds: dict[str, Fold], direction: Direction) -> OrderedRows:
-        slice_count = max(self._slices.rdd.getNumPartitions(), 1)
-        # One task per slice; hashing would put several slices into some tasks and none into others.
-        rows = self._rows if self._is_clustered else self._rows.repartitionById(slice_count, _SLICE)
+        rows, slice_count = self._rows, self._slices.rdd.getNumPartitions()
+        if slice_count > 1 and not self._is_clustered:
+            # One task per slice; hashing would give some tasks several slices and others none.
+            rows = rows.repartitionById(slice_count, _SLICE)
         in_slice = _rows_before([*self._keys, _SLICE], self._order, direction)
         rows = rows.withColumns({name: folds[name].of_rows().over(in_slice) for name in folds})
         if slice_count > 1:

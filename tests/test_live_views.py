@@ -46,6 +46,12 @@ def test_the_result_does_not_depend_on_batches_or_restarts(spark, hostile_dir, t
         assert_as_defined(result, name, inbox)
 
 
+def test_the_landing_table_can_feed_another_stream(spark, tmp_path):
+    inbox = deliver(tmp_path, [change(ORDERS, "c", "o", 0)] * 3)
+    assert JOBS["stream_dedupe_messages"](spark, inbox, inbox).count() == 1
+    assert tuples(JOBS["stream_current_orders"](spark, f"{inbox}/landing"), "order_id") == [("o",)]
+
+
 @pytest.fixture
 def feed(spark, tmp_path):
     """Applies messages to a view as its next batch, and returns some columns of the result."""

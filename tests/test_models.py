@@ -92,6 +92,50 @@ def test_forecasts_beat_both_baselines_without_later_sales(spark, large_sample_d
     assert dict(tuples(again, *columns)) == pytest.approx(dict(tuples(forecasts, *columns)))
 
 
+def test_a_seller_with_a_habit_of_cancelling_is_learnt(spark, tmp_path):
+    rng = random.Random(0)
+
+    def order(number):
+        seller = rng.choice(["flaky", "steady", "sound"])
+        cancelled = rng.random() < (0.7 if seller == "flaky" else 0.05)
+        return stored_row(
+            ORDERS,
+            str(number),
+            seller_id=seller,
+            customer_id=str(number),
+            order_status="CANCELLED" if cancelled else rng.choice(["PAID", "cancelled"]),
+            order_total=rng.choice([-5, 0, 30]),
+            created_at=None if number % 50 == 0 else at(number - 400),
+        )
+
+    folder = write_warehouse(tmp_path, orders=[order(number) for number in range(600)] * 2)
+    assert jobs.order_cancellation_model(spark, folder, folder, cutoff=at(0)).count() == 196
+    quality = dict(tuples(read_published(spark, f"{folder}/cancellation_model", "quality")))
+    assert quality["method_rate"] == 0.5 and quality["model"] > 0.75
+
+
+def test_a_freak_week_does_not_carry_over_into_the_forecast(spark, tmp_path):
+    rng, week = random.Random(0), 7 * 24 * 60
+    usual = {str(product): rng.randint(1, 40) for product in range(40)}
+
+    def sale(product, weeks_back, units, **fields):
+        sold = {"movement_type": "SALE", "created_at": at(-weeks_back * week), **fields}
+        key = f"{product}/{weeks_back}/{units}"
+        return stored_row(STOCK_MOVEMENTS, key, product_id=product, quantity_delta=-units, **sold)
+
+    sales = [
+        sale(product, weeks_back, units * (20 if rng.random() < 0.05 else 1))
+        for product, units in usual.items()
+        for weeks_back in range(1, 11)
+    ]
+    ignored = [sale("0", 1, 9999, created_at=None), sale("0", 1, -9999), sale("new", 0, 1)]
+    folder = write_warehouse(tmp_path, stock_movements=[*sales, sale("1", 1, 500), *ignored])
+    forecasts = jobs.product_demand_forecast(spark, folder, cutoff=at(0))
+    predicted = dict(tuples(forecasts, "product_id", "forecast_units"))
+    assert predicted.keys() == usual.keys()
+    assert all(units / 3 < predicted[product] < units * 3 for product, units in usual.items())
+
+
 def test_the_models_cope_with_hostile_rows(cluster_like, hostile_dir):
     scores = jobs.order_cancellation_model(cluster_like, hostile_dir)
     assert_same(scores.drop("cancel_probability"), run_sql(LABELS_SQL, hostile_dir))
