@@ -13,7 +13,7 @@ from rowtide.ingest.repairs import repair
 from rowtide.operators.joins import lookup, matching
 from rowtide.operators.latest import newest
 from rowtide.schema import POSITION, ROW_ORDER, TABLES
-from rowtide.sinks.logs import DEAD_LETTERS, RECOVERED_LETTERS, new_load_id
+from rowtide.sinks.logs import DEAD_LETTERS, RECOVERED_LETTERS, load_id_of, new_load_id
 from rowtide.sinks.scratch import materialized
 from rowtide.sources.messages import MESSAGE_COLUMNS
 from rowtide.sources.warehouse import BY_ROW, ROW_KEY, Warehouse
@@ -62,11 +62,12 @@ def redrive(
     letters = quarantined(spark, warehouse_dir).selectExpr(*MESSAGE_COLUMNS)
     mended = materialized(mend(letters))
     passed = materialized(changes(mended).selectExpr(*MESSAGE_COLUMNS | RECOVERED_LETTERS.columns))
-    # Named after its content: if the release below is not reached, a rerun replaces this load.
-    digest = passed.select(F.hex(F.bit_xor(F.xxhash64(*POSITION)))).first()[0]
-    if digest is not None:
-        load_messages(passed.selectExpr(*MESSAGE_COLUMNS), warehouse_dir, f"redrive-{digest}")
-        RECOVERED_LETTERS.append(passed, warehouse_dir, f"redrive-{digest}")
+    if passed.isEmpty():
+        return
+    # If the release below is not reached, a rerun finds the same letters and replaces this load.
+    load_id = load_id_of(passed, "redrive")
+    load_messages(passed.selectExpr(*MESSAGE_COLUMNS), warehouse_dir, load_id)
+    RECOVERED_LETTERS.append(passed, warehouse_dir, load_id)
 
 
 def redrive_report(spark: SparkSession, warehouse_dir: str) -> DataFrame:

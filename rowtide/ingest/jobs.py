@@ -1,6 +1,7 @@
 """Entry points for batch ingestion. `data_dir` holds the messages and any existing tables.
 
-`output_dir` is the warehouse that a job writes to. Every job is safe to run twice.
+`output_dir` is the warehouse that a job writes to. Running a job twice on the same messages
+changes nothing. For a folder that keeps growing, use the stream processor.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from rowtide.ingest.envelope import decode, parse
 from rowtide.operators.frames import stack
 from rowtide.plans.marts import EXECUTIVE_INPUTS, executive_overview
 from rowtide.schema import COLUMN_TYPES, ORDERS, POSITION, TABLES, VERSION_COLUMNS
-from rowtide.sinks.logs import PROCESSOR_LOG, RAW_CHANGE_LOG, folder_load_id
+from rowtide.sinks.logs import PROCESSOR_LOG, RAW_CHANGE_LOG, load_id_of
 from rowtide.sinks.scratch import output_folder
 from rowtide.sources.extracts import read_extract
 from rowtide.sources.messages import read_messages
@@ -33,17 +34,17 @@ def classify_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_change_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the messages to the audit log, with key, version and JSON images; return the rows."""
-    output_dir, load_id = output_folder(spark, output_dir), folder_load_id(data_dir)
-    rows = records.raw_log_rows(parse(read_messages(spark, data_dir)))
-    RAW_CHANGE_LOG.append(rows, output_dir, load_id)
+    messages, output_dir = read_messages(spark, data_dir), output_folder(spark, output_dir)
+    load_id = load_id_of(messages)
+    RAW_CHANGE_LOG.append(records.raw_log_rows(parse(messages)), output_dir, load_id)
     return RAW_CHANGE_LOG.read(spark, output_dir, load_id)
 
 
 def processor_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append a log entry for each applied or rejected message, and return the entries."""
-    output_dir, load_id = output_folder(spark, output_dir), folder_load_id(data_dir)
-    rows = records.processor_log_rows(decode(read_messages(spark, data_dir)))
-    PROCESSOR_LOG.append(rows, output_dir, load_id)
+    messages, output_dir = read_messages(spark, data_dir), output_folder(spark, output_dir)
+    load_id = load_id_of(messages)
+    PROCESSOR_LOG.append(records.processor_log_rows(decode(messages)), output_dir, load_id)
     return PROCESSOR_LOG.read(spark, output_dir, load_id)
 
 
@@ -51,9 +52,9 @@ def typed_row_versions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Append each valid change to its version table, and return all ten tables as one."""
-    output_dir = output_folder(spark, output_dir)
-    with load.decoded_once(read_messages(spark, data_dir), *records.VERSION_INPUTS) as decoded:
-        load.append_changes(decoded, output_dir, folder_load_id(data_dir))
+    messages, output_dir = read_messages(spark, data_dir), output_folder(spark, output_dir)
+    with load.decoded_once(messages, *records.VERSION_INPUTS) as decoded:
+        load.append_changes(decoded, output_dir, load_id_of(messages))
     stored = Warehouse.open(spark, output_dir).stacked(TABLES, lambda table: table.stored_columns)
     return stored.selectExpr(*ROW_KEY, *COLUMN_TYPES, *VERSION_COLUMNS)
 
@@ -98,10 +99,10 @@ def dead_letter_redrive(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the valid messages, quarantine the others, and then recover what can be repaired."""
-    output_dir = output_folder(spark, output_dir)
+    messages, output_dir = read_messages(spark, data_dir), output_folder(spark, output_dir)
     columns = (*records.VERSION_INPUTS, *dead_letters.LETTER_INPUTS)
-    with load.decoded_once(read_messages(spark, data_dir), *columns) as decoded:
-        load.append_changes(decoded, output_dir, folder_load_id(data_dir))
+    with load.decoded_once(messages, *columns) as decoded:
+        load.append_changes(decoded, output_dir, load_id_of(messages))
         dead_letters.quarantine(decoded, output_dir)
     return redrive_quarantine(spark, output_dir)
 
@@ -131,11 +132,10 @@ def evolve_tables_with_new_fields(
     second_load_from: datetime = SOURCE_WIDENED_AT,
 ) -> DataFrame:
     """Load messages in two parts, adding columns for new fields; return their current values."""
-    output_dir, load_id = output_folder(spark, output_dir), folder_load_id(data_dir)
-    messages = read_messages(spark, data_dir)
+    messages, output_dir = read_messages(spark, data_dir), output_folder(spark, output_dir)
     is_early = F.col("arrived_at") < instant(second_load_from)
-    drift.append_widening(messages.where(is_early), output_dir, f"{load_id}-1")
-    drift.append_widening(messages.where(~is_early), output_dir, f"{load_id}-2")
+    for part in (messages.where(is_early), messages.where(~is_early)):
+        drift.append_widening(part, output_dir, load_id_of(part))
     return drift.current_new_values(Warehouse.open(spark, output_dir))
 
 

@@ -130,7 +130,7 @@ def sink_summary(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     )
     logged = (
         PROCESSOR_LOG.read(spark, warehouse_dir)
-        .groupBy(F.expr("'log_' || lower(level) AS sink"), "source_table")
+        .groupBy(F.expr("if(level = 'INFO', 'log_info', 'log_error') AS sink"), "source_table")
         .agg(F.count("*").alias("row_count"))
     )
     return stack([keyed, logged])

@@ -9,7 +9,7 @@ from rowtide.ingest.load import decoded_once
 from rowtide.ingest.records import LOG_INPUTS, RAW_INPUTS, processor_log_rows, raw_log_rows
 from rowtide.monitoring import health, topics, writes
 from rowtide.quality import checks
-from rowtide.sinks.logs import OFFSET_SNAPSHOTS, PROCESSOR_LOG, RAW_CHANGE_LOG, folder_load_id
+from rowtide.sinks.logs import OFFSET_SNAPSHOTS, PROCESSOR_LOG, RAW_CHANGE_LOG, load_id_of
 from rowtide.sinks.scratch import output_folder
 from rowtide.sources.messages import read_messages
 from rowtide.sources.warehouse import Warehouse
@@ -27,8 +27,9 @@ def health_page_refresh(spark: SparkSession, warehouse_dir: str, output_dir: str
 
 def health_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Log a folder's messages and check its version tables, then report on their health."""
-    output_dir, load_id = output_folder(spark, output_dir), folder_load_id(data_dir)
-    with decoded_once(read_messages(spark, data_dir), *RAW_INPUTS, *LOG_INPUTS) as decoded:
+    messages, output_dir = read_messages(spark, data_dir), output_folder(spark, output_dir)
+    load_id = load_id_of(messages)
+    with decoded_once(messages, *RAW_INPUTS, *LOG_INPUTS) as decoded:
         RAW_CHANGE_LOG.append(raw_log_rows(decoded), output_dir, load_id)
         PROCESSOR_LOG.append(processor_log_rows(decoded), output_dir, load_id)
     checks.run(spark, Warehouse.open(spark, data_dir), output_dir)
@@ -57,10 +58,9 @@ def consumer_lag_snapshots(
     consumer_group: str = "warehouse-writer",
 ) -> DataFrame:
     """Record the backlog per partition that a consumer running once an hour would find."""
-    output_dir = output_folder(spark, output_dir)
-    load_id = f"{consumer_group}-{folder_load_id(data_dir)}"
-    snapshots = topics.lag_snapshots(read_messages(spark, data_dir), consumer_group)
-    OFFSET_SNAPSHOTS.append(snapshots, output_dir, load_id)
+    messages, output_dir = read_messages(spark, data_dir), output_folder(spark, output_dir)
+    load_id = load_id_of(messages, consumer_group)
+    OFFSET_SNAPSHOTS.append(topics.lag_snapshots(messages, consumer_group), output_dir, load_id)
     return OFFSET_SNAPSHOTS.read(spark, output_dir, load_id)
 
 

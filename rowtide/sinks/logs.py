@@ -32,9 +32,11 @@ def new_load_id(kind: str) -> str:
     return f"{kind}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
-def folder_load_id(data_dir: str) -> str:
-    """The name for a load of a whole folder, so that loading the folder again replaces it."""
-    return f"folder-{uuid.uuid5(uuid.NAMESPACE_URL, data_dir.rstrip('/')).hex[:16]}"
+def load_id_of(messages: DataFrame, kind: str = "batch") -> str:
+    """A load's name from its messages' positions, so that only the same messages replace it."""
+    hashes = F.xxhash64(*POSITION).cast("decimal(38,0)")
+    total = messages.agg(F.sum(hashes)).first()[0] or 0
+    return f"{kind}-{int(total) % 2**64:016x}"
 
 
 def append_load(

@@ -32,7 +32,7 @@ def start(
     interval: str | None = None,
     on_written: Callable[[str], None] = lambda sink: None,
 ) -> StreamingQuery:
-    """Write every message exactly once, continuing from the saved progress.
+    """Write every delivery exactly once, continuing from the saved progress.
 
     Spark saves progress only when a batch has reached all sinks, and repeats a failed batch with
     the same messages and number. The number names the load, so the repeat replaces what the

@@ -4,6 +4,7 @@ The broken messages here are made up for the tests.
 """
 
 import json
+import shutil
 from decimal import Decimal
 
 import pytest
@@ -39,6 +40,16 @@ def output(tmp_path) -> str:
     return str(tmp_path / "output")
 
 
+def test_a_load_replaces_only_a_load_of_the_same_messages(spark, tmp_path, output):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for run, (offset, key) in enumerate([(0, "monday"), (0, "monday"), (1, "tuesday")]):
+        [delivery] = data_files(deliver(tmp_path / str(run), [change(ORDERS, "c", key, offset)]))
+        shutil.copy(delivery, inbox / "change_messages.parquet")
+        jobs.raw_change_log(spark, str(inbox), output)
+    assert tuples(RAW_CHANGE_LOG.read(spark, output), "primary_key") == [("monday",), ("tuesday",)]
+
+
 def test_a_backfill_replaces_one_month_and_touches_no_other(spark, tmp_path, output):
     march = [change(ORDERS, "c", "a", 0), change(ORDERS, "c", "b", 1)]
     april = [change(ORDERS, "c", "c", 2, IN_APRIL), change(ORDERS, "c", "d", 3, IN_APRIL)]
