@@ -38,18 +38,24 @@ def build_parser() -> argparse.ArgumentParser:
         types = get_type_hints(job)
         _spark, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
-            required = parameter.default is parameter.empty
-            command.add_argument(
-                "--" + parameter.name.replace("_", "-"),
-                type=_READERS.get(types[parameter.name], str),
-                required=required,
-                default=parameter.default,
-                help=None if required or parameter.default is None else "default: %(default)s",
-            )
+            _add_option(command, parameter, types[parameter.name])
         command.add_argument("--save", metavar="PATH", help="write the result to a new folder")
     return parser
 
 
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter, kind: type) -> None:
+    flag = "--" + parameter.name.replace("_", "-")
+    if kind is bool:
+        command.add_argument(flag, action="store_true")
+    elif parameter.default is parameter.empty:
+        command.add_argument(flag, type=_READERS.get(kind, str), required=True)
+    else:
+        shown = None if parameter.default is None else "default: %(default)s"
+        command.add_argument(
+            flag, type=_READERS.get(kind, str), default=parameter.default, help=shown
+        )
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     name, save_to = options.pop("job"), options.pop("save")

@@ -4,17 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.wire import json_fields
-from rowtide.ingest.envelope import IS_EVENT, SOURCE_COLUMNS, changes, decode, envelope_sql
-from rowtide.ingest.records import VERSION_INPUTS, version_rows
+from rowtide.ingest.envelope import IS_EVENT, IS_PROCESSED, SOURCE_COLUMNS, decode, envelope_sql
+from rowtide.ingest.records import version_rows
 from rowtide.operators.frames import stack
 from rowtide.operators.latest import newest
 from rowtide.schema import POSITION, ROW_ORDER, TABLES, SourceTable, quoted
 from rowtide.sinks.logs import LOAD
-from rowtide.sinks.scratch import cached
 from rowtide.sinks.version_tables import append_versions
 from rowtide.sources.warehouse import (
     BY_ROW,
@@ -61,22 +60,30 @@ def drift_report(messages: DataFrame) -> DataFrame:
     )
 
 
+def with_new_fields(decoded: DataFrame) -> DataFrame:
+    """Add `other_fields`: a map from name to text of the image's fields that its table lacks."""
+    known = F.expr(SOURCE_COLUMNS)
+    image = F.expr(f"if(op = 'd', {envelope_sql('.before')}, {envelope_sql('.after')})")
+    fields = F.map_filter(json_fields(image), lambda name, _: ~F.array_contains(known, name))
+    texts = F.transform_values(fields, lambda _, value: value["text"])
+    has_any = F.size(F.array_except(F.map_keys("image"), known)) > 0
+    return decoded.withColumn(OTHER_FIELDS, F.when(F.expr(IS_PROCESSED) & has_any, texts))
+
+
 def append_widening(
-    messages: DataFrame, warehouse_dir: str, load_id: str, max_added: int = MAX_ADDED_COLUMNS
+    decoded: DataFrame, warehouse_dir: str, load_id: str, max_added: int = MAX_ADDED_COLUMNS
 ) -> None:
-    """Append changes to the version tables, adding a text column for each field they lack."""
-    spark = messages.sparkSession
+    """Append changes that come `with_new_fields`, giving each such field a text column."""
+    spark = decoded.sparkSession
     folder = tables_folder(spark, warehouse_dir)
-    batch = changes(messages).select(*VERSION_INPUTS, _new_fields().alias(OTHER_FIELDS))
-    with cached(batch) as decoded:
-        candidates = _most_frequent_names(decoded, max_added)
+    candidates = _most_frequent_names(decoded, max_added)
 
-        def widened_rows(table: SourceTable) -> DataFrame:
-            wanted = [name for source_table, name in candidates if source_table == table.name]
-            names = _widen(spark, table, table_path(folder, table), wanted, max_added)
-            return _promoted(version_rows(decoded, table, OTHER_FIELDS), names)
+    def widened_rows(table: SourceTable) -> DataFrame:
+        wanted = [name for source_table, name in candidates if source_table == table.name]
+        names = _widen(spark, table, table_path(folder, table), wanted, max_added)
+        return _promoted(version_rows(decoded, table, OTHER_FIELDS), names)
 
-        append_versions(spark, widened_rows, warehouse_dir, load_id)
+    append_versions(spark, widened_rows, warehouse_dir, load_id)
 
 
 def current_new_values(warehouse: Warehouse) -> DataFrame:
@@ -101,15 +108,6 @@ def current_new_values(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _new_fields() -> Column:
-    """A map from name to text of the image's fields that its table lacks; null if it has none."""
-    known = F.expr(SOURCE_COLUMNS)
-    image = F.expr(f"if(op = 'd', {envelope_sql('.before')}, {envelope_sql('.after')})")
-    fields = F.map_filter(json_fields(image), lambda name, _: ~F.array_contains(known, name))
-    has_any = F.size(F.array_except(F.map_keys("image"), known)) > 0
-    return F.when(has_any, F.transform_values(fields, lambda _, value: value["text"]))
-
-
 def _most_frequent_names(decoded: DataFrame, per_table: int) -> list[tuple[str, str]]:
     by_frequency = Window.partitionBy("source_table").orderBy(F.desc("count"), "name")
     ranked = (

@@ -135,7 +135,8 @@ def evolve_tables_with_new_fields(
     messages, output_dir = read_messages(spark, data_dir), output_folder(spark, output_dir)
     is_early = F.col("arrived_at") < instant(second_load_from)
     for part in (messages.where(is_early), messages.where(~is_early)):
-        drift.append_widening(part, output_dir, load_id_of(part))
+        with load.decoded_once(part, *records.VERSION_INPUTS, widen=True) as decoded:
+            drift.append_widening(decoded, output_dir, load_id_of(part))
     return drift.current_new_values(Warehouse.open(spark, output_dir))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.times import in_month
+from rowtide.ingest.drift import OTHER_FIELDS, append_widening, with_new_fields
 from rowtide.ingest.envelope import decode, parse
 from rowtide.ingest.records import (
     LOG_INPUTS,
@@ -28,29 +29,42 @@ from rowtide.sinks.version_tables import append_versions, replace_versions
 from rowtide.sources.warehouse import ROW_KEY, Warehouse
 
 
-def decoded_once(messages: DataFrame, *expressions: str) -> AbstractContextManager[DataFrame]:
-    """Decode messages once for several writes, keeping only the given columns."""
-    return cached(decode(messages).selectExpr(*dict.fromkeys(expressions)))
+def decoded_once(
+    messages: DataFrame, *expressions: str, widen: bool = False
+) -> AbstractContextManager[DataFrame]:
+    """Decode messages once for several writes, keeping only the given columns.
+
+    With `widen`, fields that their table lacks are kept as well.
+    """
+    decoded, kept = decode(messages), dict.fromkeys(expressions)
+    if widen:
+        return cached(with_new_fields(decoded).selectExpr(*kept, OTHER_FIELDS))
+    return cached(decoded.selectExpr(*kept))
 
 
 def append_changes(decoded: DataFrame, warehouse_dir: str, load_id: str) -> None:
-    """Route each processed message to its version table."""
-    append_versions(decoded.sparkSession, partial(version_rows, decoded), warehouse_dir, load_id)
+    """Route each processed message to its version table, with its new fields if they were kept."""
+    if OTHER_FIELDS in decoded.columns:
+        append_widening(decoded, warehouse_dir, load_id)
+    else:
+        rows_of = partial(version_rows, decoded)
+        append_versions(decoded.sparkSession, rows_of, warehouse_dir, load_id)
 
 
 def load_messages(
     messages: DataFrame,
     warehouse_dir: str,
     load_id: str,
+    widen: bool = False,
     on_written: Callable[[str], None] = lambda sink: None,
 ) -> None:
     """Append messages to the raw log, then the version tables, then the processor log.
 
     In that order, nothing is applied before it is on record or logged before it is applied.
     `on_written` hears 'raw', 'versions' and 'log' in turn. After a failure, call this again with
-    the same `load_id`; nothing is doubled.
+    the same `load_id`; nothing is doubled. With `widen`, new fields become new columns.
     """
-    with decoded_once(messages, *RAW_INPUTS, *VERSION_INPUTS, *LOG_INPUTS) as decoded:
+    with decoded_once(messages, *RAW_INPUTS, *VERSION_INPUTS, *LOG_INPUTS, widen=widen) as decoded:
         RAW_CHANGE_LOG.append(raw_log_rows(decoded), warehouse_dir, load_id)
         on_written("raw")
         append_changes(decoded, warehouse_dir, load_id)

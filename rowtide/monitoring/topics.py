@@ -11,6 +11,7 @@ from rowtide.functions.times import HOUR, period_end
 from rowtide.operators.ordered import OrderedRows, highest
 
 _PARTITION = ("kafka_topic", "kafka_partition")
+_LOG2_BLOCK_OFFSETS = 10
 
 # A sketch of this size miscounts by less than 0.04% of a topic. With the threshold in the middle,
 # every key with 0.2% is reported and none with less than 0.1%.
@@ -39,12 +40,27 @@ def lag_snapshots(
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
-    """Each run of offsets that is absent between two messages of a partition."""
-    present = messages.select(*_PARTITION, "kafka_offset", "arrived_at").distinct()
+    """Each run of offsets that is absent between two messages of a partition.
+
+    Offsets are gathered in blocks of bounded size, and only those at the edge of a run of
+    consecutive ones go on to be put in order.
+    """
+    block = F.shiftright("kafka_offset", _LOG2_BLOCK_OFFSETS)
+    with_neighbours = """transform(present, (message, i) -> struct(
+        message.kafka_offset,
+        message.arrived_at,
+        get(present, i - 1).kafka_offset + 1 IS DISTINCT FROM message.kafka_offset AS starts_run,
+        get(present, i + 1).kafka_offset - 1 IS DISTINCT FROM message.kafka_offset AS ends_run))"""
+    edges = (
+        messages.groupBy(block, *_PARTITION)
+        .agg(F.sort_array(F.collect_set(F.struct("kafka_offset", "arrived_at"))).alias("present"))
+        .selectExpr(*_PARTITION, f"inline({with_neighbours})")
+        .where("starts_run OR ends_run")
+    )
     return (
-        OrderedRows.of(present, _PARTITION, ["kafka_offset"])
+        OrderedRows.of(edges, _PARTITION, ["kafka_offset"])
         .over_earlier(previous=highest("kafka_offset"))
-        .rows.where("kafka_offset - 1 > previous")
+        .rows.where("starts_run AND kafka_offset > previous + 1")
         .selectExpr(
             *_PARTITION,
             "previous + 1 AS first_missing",

@@ -60,8 +60,7 @@ def register_views(spark: SparkSession, warehouse_dir: str) -> None:
     warehouse = Warehouse.open(spark, warehouse_dir)
     for source in TABLES:
         warehouse.versions(source).createOrReplaceTempView(f"cur_{source.name}")
-        current = warehouse.current(source, *source.stored_columns)
-        current.createOrReplaceTempView(f"current_{source.name}")
+        warehouse.merged(source).createOrReplaceTempView(f"current_{source.name}")
     for table in SERVING_TABLES:
         table.build(warehouse).createOrReplaceTempView(table.name)
     for log in LOGS:

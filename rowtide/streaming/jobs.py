@@ -1,7 +1,8 @@
 """Entry points for streaming. `data_dir` holds the messages and any starting state.
 
 Without an `interval` such as '10 seconds', a job stops once it has caught up. Run again with the
-same folders, it continues where it stopped.
+same folders, it continues where it stopped. With `widen`, the processor adds a column for each new
+field, which otherwise survives in the raw log only.
 """
 
 from __future__ import annotations
@@ -26,11 +27,12 @@ def ingest_change_stream(
     output_dir: str | None = None,
     progress_dir: str | None = None,
     interval: str | None = None,
+    widen: bool = False,
 ) -> DataFrame:
     """Feed a warehouse from message files, and return what its tables and logs then hold."""
     output_dir = output_folder(spark, output_dir)
     messages = stream_messages(spark, data_dir)
-    processor.start(messages, output_dir, progress_dir, interval).awaitTermination()
+    processor.start(messages, output_dir, progress_dir, interval, widen).awaitTermination()
     return sink_summary(spark, output_dir)
 
 
@@ -41,18 +43,23 @@ def ingest_topics(
     output_dir: str,
     progress_dir: str | None = None,
     interval: str | None = None,
+    widen: bool = False,
 ) -> DataFrame:
     """Feed a warehouse from the ten Kafka topics, and return what its tables and logs then hold."""
     messages = stream_topics(spark, brokers, topic_prefix)
-    processor.start(messages, output_dir, progress_dir, interval).awaitTermination()
+    processor.start(messages, output_dir, progress_dir, interval, widen).awaitTermination()
     return sink_summary(spark, output_dir)
 
 
 def rebuild_warehouse(
-    spark: SparkSession, data_dir: str, warehouse_dir: str, progress_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str,
+    progress_dir: str | None = None,
+    widen: bool = False,
 ) -> DataFrame:
     """Replace all contents of a warehouse by a replay of message files, and check the result."""
-    return processor.rebuild(stream_messages(spark, data_dir), warehouse_dir, progress_dir)
+    return processor.rebuild(stream_messages(spark, data_dir), warehouse_dir, progress_dir, widen)
 
 
 def rebuild_from_topics(
@@ -61,10 +68,11 @@ def rebuild_from_topics(
     topic_prefix: str,
     warehouse_dir: str,
     progress_dir: str | None = None,
+    widen: bool = False,
 ) -> DataFrame:
     """Replace all contents of a warehouse by a replay of the Kafka topics, and check the result."""
     messages = stream_topics(spark, brokers, topic_prefix)
-    return processor.rebuild(messages, warehouse_dir, progress_dir)
+    return processor.rebuild(messages, warehouse_dir, progress_dir, widen)
 
 
 def stream_dedupe_messages(

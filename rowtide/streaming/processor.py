@@ -30,6 +30,7 @@ def start(
     warehouse_dir: str,
     progress_dir: str | None = None,
     interval: str | None = None,
+    widen: bool = False,
     on_written: Callable[[str], None] = lambda sink: None,
 ) -> StreamingQuery:
     """Write every delivery exactly once, continuing from the saved progress.
@@ -57,7 +58,7 @@ def start(
 
     def write_batch(batch: DataFrame, number: int) -> None:
         folders.touch(spark, mark)
-        load_messages(batch, folder, f"stream-{number:08d}", on_written)
+        load_messages(batch, folder, f"stream-{number:08d}", widen, on_written)
 
     writer = messages.writeStream.queryName(_query_name(warehouse_dir)).foreachBatch(write_batch)
     return launch(spark, writer, progress, interval)
@@ -70,16 +71,19 @@ def stop(spark: SparkSession, warehouse_dir: str) -> None:
             query.stop()
 
 
-def rebuild(messages: DataFrame, warehouse_dir: str, progress_dir: str | None = None) -> DataFrame:
+def rebuild(
+    messages: DataFrame, warehouse_dir: str, progress_dir: str | None = None, widen: bool = False
+) -> DataFrame:
     """Replay all messages into empty tables, check them, and return figures per source table.
 
     The empty tables are a new generation, so readers keep the old contents until the new ones
     are complete. A processor started afterwards continues where the replay ended.
     """
     spark = messages.sparkSession
+    progress_dir = progress_dir or f"{warehouse_dir}/progress"
     stop(spark, warehouse_dir)
     with new_generation(spark, warehouse_dir) as folder:
-        start(messages, folder, progress_dir or f"{warehouse_dir}/progress").awaitTermination()
+        start(messages, folder, progress_dir, widen=widen).awaitTermination()
         results = checks.run(spark, Warehouse.open(spark, folder), folder)
     return _table_figures(spark, folder, results)
 

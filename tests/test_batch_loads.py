@@ -12,8 +12,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rowtide.ingest import dead_letters, drift, jobs, merge
+from rowtide.ingest.envelope import decode
 from rowtide.schema import ORDERS, REFUNDS
 from rowtide.sinks.logs import RAW_CHANGE_LOG
+from rowtide.sinks.scratch import checkpointed
 from rowtide.sources.messages import read_messages
 from rowtide.sources.warehouse import Warehouse
 from tests.support import (
@@ -129,7 +131,8 @@ def test_new_fields_are_all_kept_and_outlast_a_merge(spark, tmp_path, output):
     loads = [[change(ORDERS, "c", "old", 0)], [change(ORDERS, "c", "new", 1, **wide)]]
     for number, messages in enumerate(loads):
         batch = read_messages(spark, deliver(tmp_path / str(number), messages))
-        drift.append_widening(batch, output, f"load-{number}", max_added=3)
+        decoded = drift.with_new_fields(decode(batch))
+        drift.append_widening(checkpointed(decoded), output, f"load-{number}", max_added=3)
 
     unrelated = deliver(tmp_path / "later", [change(REFUNDS, "c", "r", 0)])
     merge.merge(read_messages(spark, unrelated), Warehouse.open(spark, output), output)

@@ -7,7 +7,7 @@ import pytest
 from rowtide import cli
 from rowtide.schema import ORDERS
 from rowtide.sinks.scratch import scratch_folder, shared_folder
-from tests.support import at, read_rows, stored_row, write_warehouse
+from tests.support import at, change, deliver, read_rows, stored_row, tuples, write_warehouse
 
 
 def test_a_job_runs_with_typed_options(spark, tmp_path):
@@ -17,6 +17,15 @@ def test_a_job_runs_with_typed_options(spark, tmp_path):
     assert [row["order_status"] for row in read_rows(saved)] == ["0"]
 
 
+def test_the_processor_can_be_told_to_follow_new_columns(spark, tmp_path):
+    folder = str(tmp_path)
+    for offset, flags in enumerate([[], ["--widen"]]):
+        deliver(tmp_path, [change(ORDERS, "c", str(offset), offset, channel="web")])
+        cli.main(["ingest_change_stream", "--data-dir", folder, "--output-dir", folder, *flags])
+    orders = cli.JOBS["sql"](spark, folder, "SELECT order_id, channel FROM current_orders")
+    assert tuples(orders) == [("0", None), ("1", "web")]
+
+
 def test_every_job_is_listed_and_says_what_it_does():
     listing = cli.build_parser().format_help()
     assert all(job.__doc__ and name in listing for name, job in cli.JOBS.items())
