@@ -48,6 +48,12 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(fields)))
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that a frame reads, as the planner knows it. Unknown counts as huge."""
+    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(scans.apply(n).stats().sizeInBytes())) for n in range(scans.size()))
+
+
 def spread(rows: DataFrame, bytes_per_task: int = 512 * 2**10) -> DataFrame:
     """Before work that is bound by CPU: spread a scan that would leave most cores idle.
 
@@ -55,7 +61,7 @@ def spread(rows: DataFrame, bytes_per_task: int = 512 * 2**10) -> DataFrame:
     """
     if rows.isStreaming:
         return rows
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // bytes_per_task)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, input_bytes(rows) // bytes_per_task)
     is_narrow = tasks > 2 and tasks > 2 * rows.rdd.getNumPartitions()
     return rows.repartition(tasks) if is_narrow else rows

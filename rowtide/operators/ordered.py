@@ -14,11 +14,16 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rowtide.operators.frames import input_bytes
 from rowtide.operators.joins import lookup
 from rowtide.sinks.scratch import checkpointed
 
 _SLICE = "_slice"
 
+# Input gets a slice per core once each has the first size, and more when they outgrow the second.
+_SMALL_SLICE_BYTES = 2**20
+_LARGE_SLICE_BYTES = 32 * 2**20
+
 Direction = Callable[[Column], Column]
 
 
@@ -52,10 +57,13 @@ def summed(expression: str) -> Fold:
 class OrderedRows:
     """Rows in a total order within each key. Folds over no rows are null."""
 
-    _rows: DataFrame
     _keys: Sequence[str]
     _order: Sequence[str]
-    _slices: DataFrame
+    _slice_count: int
+    _rows: DataFrame
+    # The rows of each slice's first and last key. They go through the same steps on their own, so
+    # that finding what to carry into a later scan does not repeat an earlier one on all rows.
+    _border: DataFrame | None
     _is_clustered: bool = False
 
     @classmethod
@@ -65,20 +73,22 @@ class OrderedRows:
         Without `keys`, all rows are one sequence. `order` holds SQL expressions, ascending with
         nulls first, that tell all rows of a key apart.
         """
-        ranges = rows.repartitionByRange(*keys, *map(F.expr, order))
+        ranges = rows.repartitionByRange(_slices_wanted(rows), *keys, *map(F.expr, order))
         # Range bounds come from a sample. The checkpoint fixes them for all readers and retries.
         slices = checkpointed(ranges.withColumn(_SLICE, F.spark_partition_id()))
-        return cls(slices, keys, order, slices)
+        slice_count = slices.rdd.getNumPartitions()
+        border = _border(slices, keys) if slice_count > 1 else None
+        return cls(keys, order, slice_count, slices, border)
 
     @property
     def rows(self) -> DataFrame:
         return self._rows.drop(_SLICE)
 
     def where(self, condition: str) -> OrderedRows:
-        return replace(self, _rows=self._rows.where(condition))
+        return self._then(lambda rows: rows.where(condition))
 
     def with_column(self, name: str, expression: str) -> OrderedRows:
-        return replace(self, _rows=self._rows.withColumn(name, F.expr(expression)))
+        return self._then(lambda rows: rows.withColumn(name, F.expr(expression)))
 
     def over_earlier(self, **folds: Fold) -> OrderedRows:
         """Add a column per fold, over the rows of the same key that come strictly earlier."""
@@ -88,32 +98,61 @@ class OrderedRows:
         """Add a column per fold, over the rows of the same key that come strictly later."""
         return self._scan(folds, F.desc)
 
+    def _then(self, step: Callable[[DataFrame], DataFrame]) -> OrderedRows:
+        border = None if self._border is None else step(self._border)
+        return replace(self, _rows=step(self._rows), _border=border)
+
+    def _clustered(self) -> OrderedRows:
+        """One task per slice; hashing would give some tasks several slices and others none."""
+        if self._is_clustered or self._border is None:
+            return self
+        clustered = self._then(lambda rows: rows.repartitionById(self._slice_count, _SLICE))
+        return replace(clustered, _is_clustered=True)
+
     def _scan(self, folds: dict[str, Fold], direction: Direction) -> OrderedRows:
-        rows, slice_count = self._rows, self._slices.rdd.getNumPartitions()
-        if slice_count > 1 and not self._is_clustered:
-            # One task per slice; hashing would give some tasks several slices and others none.
-            rows = rows.repartitionById(slice_count, _SLICE)
-        in_slice = _rows_before([*self._keys, _SLICE], self._order, direction)
-        rows = rows.withColumns({name: folds[name].of_rows().over(in_slice) for name in folds})
-        if slice_count > 1:
-            merged = {name: folds[name].merge(F.col(name), F.col(f"_{name}")) for name in folds}
-            carried = F.broadcast(self._carried(folds, direction))
-            joined = lookup(rows, carried, *self._keys, _SLICE)
-            rows = joined.withColumns(merged).select(*rows.columns)
-        return replace(self, _rows=rows, _is_clustered=True)
-
-    def _carried(self, folds: dict[str, Fold], direction: Direction) -> DataFrame:
-        """For the first and last key of each slice, every fold over the slices that precede it."""
-        group, rows = [*self._keys, _SLICE], self._rows
-        if self._keys:
-            key = F.struct(*self._keys)
-            ends = self._slices.groupBy(_SLICE).agg(F.array(F.min(key), F.max(key)).alias("ends"))
-            end_keys = F.broadcast(ends.select(_SLICE, F.inline("ends")))
-            rows = lookup(rows, end_keys, *group, how="left_semi")
-        partial = rows.groupBy(*group).agg(*(folds[name].of_rows().alias(name) for name in folds))
-        preceding = _rows_before(self._keys, [_SLICE], direction)
-        carried = (folds[name].aggregate(name).over(preceding).alias(f"_{name}") for name in folds)
-        return partial.select(*group, *carried)
+        group = [*self._keys, _SLICE]
+        in_slice = _rows_before(group, self._order, direction)
+        local = {name: fold.of_rows().over(in_slice) for name, fold in folds.items()}
+        scanned = self._clustered()._then(lambda rows: rows.withColumns(local))
+        if self._border is None:
+            return scanned
+
+        preceding_slices = _rows_before(self._keys, [_SLICE], direction)
+        partials = (fold.of_rows().alias(name) for name, fold in folds.items())
+        carries = (
+            fold.aggregate(name).over(preceding_slices).alias(f"_{name}")
+            for name, fold in folds.items()
+        )
+        carried = F.broadcast(self._border.groupBy(*group).agg(*partials).select(*group, *carries))
+        merged = {name: fold.merge(F.col(name), F.col(f"_{name}")) for name, fold in folds.items()}
+        return scanned._then(
+            lambda rows: lookup(rows, carried, *group).withColumns(merged).select(*rows.columns)
+        )
+
+
+def _slices_wanted(rows: DataFrame) -> int:
+    """At most `spark.sql.shuffle.partitions`, which bounds what is broadcast.
+
+    Small input gets fewer, if the session lets small partitions be merged. Adaptive execution is
+    not left to do that: it goes by compressed size, and a hot key's rows compress so well that it
+    would put them back together.
+    """
+    spark = rows.sparkSession
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "false":
+        return most
+    size = input_bytes(rows)
+    to_fill_cores = min(spark.sparkContext.defaultParallelism, size // _SMALL_SLICE_BYTES)
+    return min(most, max(1, to_fill_cores, size // _LARGE_SLICE_BYTES))
+
+
+def _border(slices: DataFrame, keys: Sequence[str]) -> DataFrame:
+    if not keys:
+        return slices
+    key = F.struct(*keys)
+    ends = slices.groupBy(_SLICE).agg(F.array(F.min(key), F.max(key)).alias("ends"))
+    end_keys = F.broadcast(ends.select(_SLICE, F.inline("ends")))
+    return lookup(slices, end_keys, *keys, _SLICE, how="left_semi")
 
 
 def _rows_before(group: Sequence[str], order: Sequence[str], direction: Direction) -> WindowSpec:

@@ -27,21 +27,29 @@ def daily_changes(
 
     `shares` gives, per figure, SQL for what a row adds to it while it is current. The row that is
     current at the day's end is added, and the one that was current before is taken off. Both come
-    with their own values of the `kept` columns.
+    with their own values of the `kept` columns; if they cancel out, with nulls, so that the next
+    aggregate merges all such rows of a day.
     """
     rows = versions.selectExpr(
         *dict.fromkeys([key, day, *order, *kept]),
         *(f"{share} AS {name}" for name, share in shares.items()),
     )
     earlier_days = Window.partitionBy(key).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    compared = [name for name in (*kept, *shares) if name != key]
+    cancels = " AND ".join(f"incoming.{name} <=> outgoing.{name}" for name in compared)
     return (
         rows.groupBy(key, day)
         .agg(F.expr(f"max({ranked_row_sql(rows.columns, [key, day], order)}) AS best"))
         .withColumn("outgoing", F.max("best").over(earlier_days))
-        .selectExpr(key, day, "stack(2, 1, greatest(best, outgoing), -1, outgoing) AS (sign, row)")
+        .withColumn("incoming", F.greatest("best", "outgoing"))
+        .selectExpr("*", "stack(2, 1, incoming, -1, outgoing) AS (sign, row)")
         .where("row IS NOT NULL")
-        .select(key, day, "sign", "row.*")
-        .selectExpr(day, *kept, *(f"sign * {name} AS {name}" for name in shares))
+        .selectExpr(key, day, "sign", "row.*", f"{cancels} AS cancels")
+        .selectExpr(
+            day,
+            *(f"if(cancels, NULL, {name}) AS {name}" for name in kept),
+            *(f"sign * {name} AS {name}" for name in shares),
+        )
     )
 
 

@@ -52,6 +52,14 @@ def test_one_key_is_spread_over_all_tasks(cluster_like):
     assert all(rows < 3_000 and right for rows, right in tuples(per_task, "rows", "right"))
 
 
+def test_a_hot_key_is_not_put_back_together_for_compressing_well(spark):
+    key = "if(id % 4 = 0, md5(CAST(id AS string)), 'hot') AS key"
+    rows = spark.range(20_000_000).where("id < 200000").selectExpr(key, "id")
+    scanned = OrderedRows.of(rows, ["key"], ["id"]).over_earlier(ahead=summed("1")).rows
+    per_task = scanned.groupBy(F.spark_partition_id()).agg(F.count("ahead").alias("hot_rows"))
+    assert max(tuples(per_task, "hot_rows")) < (75_000,)
+
+
 def test_numbering_has_no_gaps_and_accepts_no_rows(cluster_like):
     ranked = numbered(cluster_like.range(300), ["id % 2", "-id"])
     expected = enumerate(sorted(range(300), key=lambda n: (n % 2, -n)), start=1)
