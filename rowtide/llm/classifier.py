@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.llm.tasks import portions, reach_workers, text_portions
+from rowtide.llm.tasks import portions, prepare_workers, text_portions
 from rowtide.llm.words import Words, window_hashes
 from rowtide.operators.frames import literal_rows
 
@@ -103,7 +103,7 @@ class SubwordClassifier:
         """
         if label not in self.classes:
             return F.lit(0.0 if self.classes else 0.5)
-        reach_workers(spark)
+        prepare_workers(spark)
         # Averaging commutes with the output layer, so tasks need only one number per row and class.
         table = spark.sparkContext.broadcast(np.ascontiguousarray((self.embeddings @ self.output).T))
         bias, wanted = self.bias, self.classes.index(label)

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from rowtide.llm.arrays import ranges, runs, sorted_set
 from rowtide.llm.corpus import Corpus
-from rowtide.llm.tasks import reach_workers, text_portions
+from rowtide.llm.tasks import prepare_workers, text_portions
 from rowtide.llm.tiling import Tile, greedy_tiles
 from rowtide.llm.words import LETTERS_AND_DIGITS, Words, window_hashes
 from rowtide.operators.frames import stack
@@ -57,7 +57,7 @@ def benchmark_matches(
     are ignored. If either table is empty, there are no rows.
     """
     spark = documents.sparkSession
-    reach_workers(spark)
+    prepare_workers(spark)
     texts, items = Corpus.of_texts(documents).spread(), Corpus.of_texts(benchmark, "item_id")
     parts = max(math.ceil(items.bytes / broadcast_bytes), 1)
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rowtide.llm.decision_tree import DecisionTree
 from rowtide.llm.html_blocks import Block, Zone, text_blocks
-from rowtide.llm.tasks import reach_workers, text_portions
+from rowtide.llm.tasks import prepare_workers, text_portions
 
 # A zone with less of the page's prose than this is a teaser, not the place of the main text.
 _LEAST_ZONE_SHARE = 0.2
@@ -86,7 +86,7 @@ def main_text(spark: SparkSession, html: Column | str, tree: DecisionTree | None
     Null or empty html, and a page without main text, give an empty string. Broken markup is read
     as far as it goes. Each row stands alone, so repeated rows and other columns do not matter.
     """
-    reach_workers(spark)
+    prepare_workers(spark)
     tree = tree or train(bundled_examples())
 
     @F.arrow_udf("string")

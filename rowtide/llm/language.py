@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowtide.llm.suffix_automaton import PADDING, CrossParser
-from rowtide.llm.tasks import reach_workers, text_portions
+from rowtide.llm.tasks import prepare_workers, text_portions
 from rowtide.operators.frames import literal_rows
 
 UNDETERMINED = "und"
@@ -70,7 +70,7 @@ class LanguageModel:
         """
         if not self.languages:
             return F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"))
-        reach_workers(spark)
+        prepare_workers(spark)
 
         @F.arrow_udf("struct<language: string, score: double>")
         def best_language(texts: pa.Array) -> pa.Array:

@@ -23,7 +23,7 @@ from rowtide.llm import shingles
 from rowtide.llm.arrays import least_linked, runs
 from rowtide.llm.chosen_path import Forest
 from rowtide.llm.corpus import Corpus
-from rowtide.llm.tasks import Stage, reach_workers, text_portions, workspace
+from rowtide.llm.tasks import Stage, prepare_workers, text_portions, workspace
 from rowtide.operators.components import component_roots
 from rowtide.operators.joins import lookup
 from rowtide.sinks.scratch import materialized
@@ -55,7 +55,7 @@ def near_duplicate_groups(
     if not 0 < similarity <= 1:
         raise ValueError("The similarity must be above 0 and at most 1.")
     spark = documents.sparkSession
-    reach_workers(spark)
+    prepare_workers(spark)
     forest = Forest.for_recall(similarity, recall, leaf_size)
     measure = _Measure(shingle_words, Fraction(similarity).limit_denominator(10**6))
     corpus = Corpus.of_texts(documents)

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from rowtide.llm.arrays import mix, ranges, runs
 from rowtide.llm.corpus import Corpus
 from rowtide.llm.hnsw import NO_NODE, Graph
-from rowtide.llm.tasks import reach_workers
+from rowtide.llm.tasks import prepare_workers
 from rowtide.sinks.scratch import materialized
 
 _QUERIES_AT_ONCE = 256
@@ -52,7 +52,7 @@ def build_index(
     """
     if degree < 2:
         raise ValueError("The degree must be at least 2.")
-    reach_workers(embeddings.sparkSession)
+    prepare_workers(embeddings.sparkSession)
     corpus = _usable(embeddings)
     shards = max(math.ceil(corpus.count / shard_rows), 1)
 
@@ -85,7 +85,7 @@ def nearest(index: DataFrame, queries: DataFrame, k: int = 20, beam: int = 96) -
     `beam` finds more of the true neighbours. Odd query rows are treated as in `build_index`, and
     an empty index or no queries give no rows.
     """
-    reach_workers(index.sparkSession)
+    prepare_workers(index.sparkSession)
     queries = _usable(queries)
     shards, shard_rows = index.agg(F.max("shard") + 1, F.max(F.size("vec_ids"))).first()
     # Blocks as large as shards move the fewest bytes: each side is copied once per part of the other.

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm.corpus import Corpus
-from rowtide.llm.tasks import reach_workers, text_portions
+from rowtide.llm.tasks import prepare_workers, text_portions
 from rowtide.llm.tokens import TOKEN_ID, shared_encoder
 from rowtide.sinks.scratch import materialized
 
@@ -35,7 +35,7 @@ def token_pieces(
     count as the one with the greatest text, and other columns are ignored.
     """
     spark = documents.sparkSession
-    reach_workers(spark)
+    prepare_workers(spark)
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     end, width = np.array(end_id, TOKEN_ID).tobytes(), TOKEN_ID.itemsize
 
@@ -72,7 +72,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, pieces_per_pool: int = 2**17)
     in the order of `doc_id` and `piece`, so the result does not depend on the order of rows. No
     pieces give no rows.
     """
-    reach_workers(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     pieces = materialized(pieces.drop("sequence_id", "offset"))
     pools = max(math.ceil(pieces.count() / pieces_per_pool), 1)
 

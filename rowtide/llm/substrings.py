@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from rowtide.llm import de_bruijn
 from rowtide.llm.arrays import runs
 from rowtide.llm.corpus import Corpus
-from rowtide.llm.tasks import reach_workers, text_portions, workspace
+from rowtide.llm.tasks import prepare_workers, text_portions, workspace
 from rowtide.llm.words import Words
 from rowtide.sinks.scratch import materialized
 
@@ -58,7 +58,7 @@ def remove_repeats(documents: DataFrame, window: int = 13) -> DataFrame:
     if window < 1:
         raise ValueError("A window has at least one word.")
     spark = documents.sparkSession
-    reach_workers(spark)
+    prepare_workers(spark)
     corpus = Corpus.of_texts(documents)
     with workspace(spark) as stage:
         walks = de_bruijn.repeated_walks(corpus, window, stage)

@@ -17,14 +17,22 @@ from rowtide.sinks.scratch import staged
 Stage = Callable[[DataFrame], DataFrame]
 
 _EAGER_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+# Left to themselves, both allocators hold on to memory that a worker has long since freed.
+_WORKER_ENVIRONMENT = {"ARROW_DEFAULT_MEMORY_POOL": "system", "NUMPY_MADVISE_HUGEPAGE": "0"}
 
-def reach_workers(spark: SparkSession) -> None:
-    """Let Python workers import this package from where the application found it.
 
-    That covers a checkout on one machine or a shared mount. Other clusters take `--py-files`.
+def prepare_workers(spark: SparkSession) -> None:
+    """Keep Python workers small, and let them import this package. The user's settings prevail.
+
+    Workers look for the package where the application found it, which covers a checkout on one
+    machine or a shared mount. Other clusters take `--py-files`.
     """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
     environment = spark.sparkContext.environment
+    environment.update(_WORKER_ENVIRONMENT | environment)
     known = [entry for entry in environment.get("PYTHONPATH", "").split(os.pathsep) if entry]
     root = str(Path(__file__).resolve().parents[2])
     if root not in known:

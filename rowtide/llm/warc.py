@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from rowtide.llm import warc_format
 from rowtide.llm.corpus import Corpus
-from rowtide.llm.tasks import reach_workers, text_portions, workspace
+from rowtide.llm.tasks import prepare_workers, text_portions, workspace
 from rowtide.operators.joins import lookup
 from rowtide.sinks import folders
 
@@ -73,7 +73,7 @@ def write_archives(
     ignored. No pages give an empty folder.
     """
     spark = pages.sparkSession
-    reach_workers(spark)
+    prepare_workers(spark)
     if folders.children(spark, folder):
         raise FileExistsError(f"{folder} is not empty.")
     folders.create(spark, folder)
@@ -110,7 +110,7 @@ def read_archives(spark: SparkSession, path: str, max_record_bytes: int = 2**28)
     member beyond `max_record_bytes`. A record has none, but `record_type`, `record_id`, `date`,
     `url`, `refers_to`, `stated_digest` and `payload`. An empty file or folder gives no rows.
     """
-    reach_workers(spark)
+    prepare_workers(spark)
     files = (
         spark.read.format("binaryFile")
         .options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup="true")
