@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm.arrays import least_linked, ranges
@@ -74,15 +74,36 @@ class Forest:
             crowded = placed.where(F.col("members") > self.leaf_size)
             if level == len(_BRANCHES_BY_LEVEL) or crowded.isEmpty():
                 break
-            ended.append(placed.where(F.col("members") <= self.leaf_size))
-            frontier = crowded.join(sets, "doc_id")
+            masses, frontier = self._take_out_masses(crowded, sets, stage)
+            ended += [placed.where(F.col("members") <= self.leaf_size), masses]
         return stack([*ended, placed])
 
+    def _take_out_masses(
+        self, crowded: DataFrame, sets: DataFrame, stage: Stage
+    ) -> tuple[DataFrame, DataFrame]:
+        """Split large nodes into the mass around their first set, and the sets that branch on.
+
+        No branching would part the first set's near copies, so they stop here. Whatever could pass
+        as similar to one of them is, by the triangle inequality, fairly near the first set too. It
+        is counted in with the mass, and branches on as well.
+        """
+        near = math.ceil(self.similarity * SIGNATURE_TOKENS)
+        fairly_near = near - (SIGNATURE_TOKENS - self.least_agreement)
+        firsts = sets.selectExpr("doc_id AS least_id", "signature AS first")
+        measured = stage(
+            crowded.join(sets, "doc_id")
+            .join(firsts, "least_id")
+            .select(*crowded.columns, "signature", _agreement("signature", "first").alias("same"))
+            .withColumn("signature", F.when(F.col("same") < near, F.col("signature")))
+        )
+        masses = measured.where(F.col("same") >= fairly_near).select(*crowded.columns)
+        return masses, measured.where(F.col("same") < near)
+
     def candidate_links(self, nodes: DataFrame, sets: DataFrame) -> DataFrame:
         """Links that connect all sets that may be similar: at most one per member of a node.
 
-        A node that is still large on the last level holds sets that are much alike, which no
-        branching would part. They are all candidates.
+        The sets of a mass, and of a node that is still large on the last level, are so much alike
+        that they are all candidates.
         """
         is_leaf = F.col("members") <= self.leaf_size
         member = F.struct("doc_id", "n_shingles", "signature")
@@ -117,13 +138,22 @@ class Forest:
         return pa.record_batch({"doc_id": doc_ids[linked], "least_id": doc_ids[least[linked]]})
 
 
+def _token(signature: str, place: Column) -> Column:
+    return F.substring(signature, place * TOKEN.itemsize + 1, TOKEN.itemsize)
+
+
+def _agreement(one: str, other: str) -> Column:
+    places = F.sequence(F.lit(0), F.lit(SIGNATURE_TOKENS - 1))
+    return F.size(F.filter(places, lambda place: _token(one, place) == _token(other, place)))
+
+
 def _branch(frontier: DataFrame, branches: int) -> DataFrame:
     """Send each set to the children of its node. A child is named by the hash of its path."""
     places = (
         F.pmod(F.xxhash64("node", "branch", F.lit(draw)), F.lit(SIGNATURE_TOKENS)).cast("int")
         for draw in range(_TOKENS_PER_STEP)
     )
-    tokens = (F.substring("signature", at * TOKEN.itemsize + 1, TOKEN.itemsize) for at in places)
+    tokens = (_token("signature", place) for place in places)
     return frontier.withColumn("branch", F.explode(F.sequence(F.lit(1), F.lit(branches)))).select(
         F.xxhash64("node", "branch", *tokens).alias("node"), "doc_id"
     )
