@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from rowtide.llm import shingles
 from rowtide.llm.arrays import least_linked, runs
 from rowtide.llm.chosen_path import Forest
+from rowtide.llm.components import roots_of
 from rowtide.llm.corpus import Corpus
 from rowtide.llm.tasks import Stage, prepare_workers, text_portions, workspace
-from rowtide.operators.components import component_roots
 from rowtide.operators.joins import lookup
 from rowtide.sinks.scratch import materialized
 
@@ -68,7 +68,7 @@ def near_duplicate_groups(
             .select("set_digest", "first.*")
         )
         nodes = forest.grow(sets, stage)
-        roots = component_roots(forest.candidate_links(nodes, sets))
+        roots = roots_of(forest.candidate_links(nodes, sets), stage)
         members = stage(_in_blocks(stage(_clusters(roots, nodes, sets)), corpus.rows, block_size))
         groups = _confirmed_groups(members, measure, block_size, stage)
         by_set = sets.join(groups, "doc_id", "left").select(
@@ -156,7 +156,7 @@ def _confirmed_groups(
         plans = strays.groupBy("cluster").agg(_blocks_needed(block_size).alias("stray_blocks"))
         unsettled = members.where("blocks > 1").select("doc_id", "blocks", "text")
         unsettled = lookup(labels, plans, "cluster", how="inner").join(unsettled, "doc_id")
-        merged = component_roots(_link_strays(unsettled, measure)).toDF("label", "root")
+        merged = roots_of(_link_strays(unsettled, measure), stage).toDF("label", "root")
         labels = lookup(labels, merged, "label").withColumn("label", F.coalesce("root", "label"))
     least = labels.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     return lookup(labels, least, "label").select("doc_id", "component_id")
