@@ -47,8 +47,8 @@ def token_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, texts in text_portions(batch["text"], 2**22):
-                encoded = shared_encoder(definition.value).encode(texts)
+            for rows, texts in text_portions(batch["text"]):
+                encoded = map(shared_encoder(definition.value).encode, texts)
                 pieces = [
                     piece
                     for doc_id, ids in zip(batch["doc_id"][rows].to_pylist(), encoded)

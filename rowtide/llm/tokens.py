@@ -1,102 +1,95 @@
-"""Token ids of many texts, by a tokenizer file of the `tokenizers` library."""
+"""Token ids of texts, by a tokenizer file of the `tokenizers` library."""
 
 from __future__ import annotations
 
-import os
-from collections.abc import Sequence
+import json
+import re
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+import tiktoken
+from tokenizers import Tokenizer
 
 TOKEN_ID = np.dtype("<u4")
 
-_MEMO_BYTES = 2**27
-_MEMO_BYTES_PER_WORD = 120
-_WORDS_PER_CALL = 2**12
+# How every byte-level tokenizer splits text. Its rule that a blank's last character goes with the
+# next word is applied beforehand, so that the pattern needs no look ahead and no backtracking.
+_SPLIT_PATTERN = r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
+_SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_END_OF_BLANK = re.compile(f"[{_SPACES}][{_SPACES}][^{_SPACES}]")
+
+# The bytes that a byte-level vocabulary spells as they are.
+_PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+
+_LONGEST_FAST_RUN = 2**12
+_IS_SPACE = bytes(bytes([byte]).isspace() for byte in range(256))
 
 
 class Encoder:
-    """Gives the same ids as the tokenizer, but asks it only about words that it has not yet met.
+    """Gives the tokenizer's ids, with no special tokens added.
 
-    A byte-level tokenizer never joins a word with the white space that follows it, so a text can
-    be cut there and its parts encoded on their own. Any other tokenizer gets whole texts.
+    A plain byte-level vocabulary is also loaded into `tiktoken`, which makes the same merges
+    several times faster. The tokenizer itself takes the texts that hold one of its added tokens,
+    and those with an enormous word or blank, which `tiktoken` handles badly.
     """
 
     def __init__(self, definition: str) -> None:
-        # A task owns one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_words = _keeps_words_apart(self._tokenizer)
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
-
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
-        """The ids of each text, packed as `TOKEN_ID`s, with no special tokens added."""
-        if not self._by_words:
-            return self._ask(texts)
-        words, bounds = _cut_behind_words(texts)
-        numbered = words.dictionary_encode()
-        ids = pa.array(self._recall(numbered.dictionary.to_pylist()), pa.large_binary())
-        _, offsets, packed = ids.take(numbered.indices).buffers()
-        offsets = np.frombuffer(offsets, np.int64)[bounds].tolist()
-        return [packed[start:end].to_pybytes() for start, end in pairwise(offsets)]
-
-    def _recall(self, words: list[bytes]) -> list[bytes]:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        known = list(map(self._memo.get, words))
-        new = [place for place, ids in enumerate(known) if ids is None]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            places = new[first : first + _WORDS_PER_CALL]
-            for place, ids in zip(places, self._ask([words[place] for place in places])):
-                known[place] = self._memo[words[place]] = ids
-                self._memo_bytes += _MEMO_BYTES_PER_WORD + len(words[place]) + len(ids)
-        return known
-
-    def _ask(self, texts: Sequence[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        ids = [one.ids for one in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
-        packed = np.fromiter(chain.from_iterable(ids), TOKEN_ID).tobytes()
-        offsets = np.cumsum([0, *map(len, ids)]) * TOKEN_ID.itemsize
-        return [packed[start:end] for start, end in pairwise(offsets.tolist())]
+        parts = json.loads(self._tokenizer.to_str())
+        self._added = [token["content"] for token in parts["added_tokens"]]
+        self._fast = _as_ranks(parts) if _merges_by_rank(parts) else None
+
+    def encode(self, text: bytes) -> bytes:
+        """The ids of a UTF-8 text, packed as `TOKEN_ID`s."""
+        decoded = text.decode(errors="replace")
+        if self._fast is None or _has_long_run(text) or any(one in decoded for one in self._added):
+            ids = self._tokenizer.encode(decoded, add_special_tokens=False).ids
+        else:
+            cuts = [0, *(blank.start() + 1 for blank in _END_OF_BLANK.finditer(decoded)), None]
+            parts = (decoded[start:end] for start, end in pairwise(cuts))
+            ids = np.concatenate([self._fast.encode_to_numpy(part) for part in parts])
+        return np.asarray(ids, TOKEN_ID).tobytes()
 
 
 @lru_cache(maxsize=1)
 def shared_encoder(definition: str) -> Encoder:
-    """One encoder per worker, so that what it has learned outlasts a task."""
+    """One encoder per worker, as loading a vocabulary takes longer than many a task."""
     return Encoder(definition)
 
 
-def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    return (
-        tokenizer.normalizer is None
-        and isinstance(splitter, pre_tokenizers.ByteLevel)
-        and splitter.use_regex
-        and not splitter.add_prefix_space
-        and not any(token.rstrip or any(map(str.isspace, token.content)) for token in added)
+def _merges_by_rank(parts: dict) -> bool:
+    """Whether this is byte-level BPE on unchanged text, with ids in the order of the merges."""
+    model, splitter = parts["model"], parts["pre_tokenizer"] or {}
+    is_plain = (
+        parts["normalizer"] is None
+        and (model["type"], splitter.get("type")) == ("BPE", "ByteLevel")
+        and splitter["use_regex"]
+        and not splitter["add_prefix_space"]
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
     )
-
-
-def _cut_behind_words(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
-    """All texts in parts, and the number of each text's first part.
-
-    A cut lies before ASCII white space that follows a character that is surely none: printable
-    ASCII, or a two-byte character from U+00C0 on.
-    """
-    data = b"".join(texts)
-    padded = np.frombuffer(b"  " + data + b" ", np.uint8)
-    second_last, last, ahead = padded[:-2], padded[1:-1], padded[2:]
-    is_cut = (ahead == 32) | ((ahead >= 9) & (ahead <= 13))
-    is_cut &= ((last > 32) & (last < 127)) | ((second_last >= 0xC3) & (second_last <= 0xDF))
-    text_starts = np.cumsum([0, *map(len, texts)])
-    is_cut[text_starts] = True
-    cuts = np.flatnonzero(is_cut)
-    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-    parts = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
-    return parts, np.searchsorted(cuts, text_starts)
+    if not is_plain:
+        return False
+    merged = [model["vocab"]["".join(pair)] for pair in model["merges"]]
+    return merged == sorted(set(merged))
+
+
+def _as_ranks(parts: dict) -> tiktoken.Encoding:
+    others = sorted(set(range(256)) - set(_PRINTABLE_BYTES))
+    unspell = {256 + place: byte for place, byte in enumerate(others)}
+    added = {token["content"] for token in parts["added_tokens"]}
+    ranks = {
+        token.translate(unspell).encode("latin-1"): rank
+        for token, rank in parts["model"]["vocab"].items()
+        if token not in added
+    }
+    return tiktoken.Encoding("", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def _has_long_run(text: bytes) -> bool:
+    """Whether some stretch of the text is all white space, or has none."""
+    starts = range(0, len(text) - _LONGEST_FAST_RUN + 1, _LONGEST_FAST_RUN)
+    stretches = (text[at : at + _LONGEST_FAST_RUN].translate(_IS_SPACE) for at in starts)
+    return any(0 not in stretch or 1 not in stretch for stretch in stretches)
