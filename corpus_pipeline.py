@@ -14,9 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.llm import jobs, packing
+from rowtide.llm import packing
 from rowtide.llm.corpus import one_row_per_id
 from rowtide.llm.decontamination import benchmark_matches
+from rowtide.llm.inputs import default_tokenizer, quality_score, read_table
 from rowtide.llm.near_duplicates import near_duplicate_groups
 from rowtide.llm.substrings import remove_repeats
 from rowtide.schema import quoted
@@ -25,7 +26,7 @@ from rowtide.sinks.scratch import materialized
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that the quality classifier rejects. A null text is scored as an empty one."""
-    return docs.where(jobs.quality_score(docs, jobs.read_table(spark, sf_dir, "labels")) >= 0.5)
+    return docs.where(quality_score(docs, read_table(spark, sf_dir, "labels")) >= 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,13 +46,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item. Null and empty texts stay."""
-    matches = benchmark_matches(docs, jobs.read_table(spark, sf_dir, "benchmark"))
+    matches = benchmark_matches(docs, read_table(spark, sf_dir, "benchmark"))
     return _like(docs, docs.join(matches.select("doc_id"), "doc_id", "anti"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize and pack: each piece with its ids, its sequence and its offset there."""
-    pieces = packing.token_pieces(docs, jobs.default_tokenizer())
+    pieces = packing.token_pieces(docs, default_tokenizer())
     placed = packing.pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")))
     return placed.select(*placed.drop("token_ids").columns, "token_ids")
 
@@ -67,7 +68,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` of a data folder."""
-    docs = jobs.read_table(spark, sf_dir, "documents")
+    docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialized(stage(spark, docs, sf_dir))
     return docs

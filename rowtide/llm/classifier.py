@@ -105,7 +105,7 @@ class SubwordClassifier:
             return F.lit(0.0 if self.classes else 0.5)
         prepare_workers(spark)
         # Averaging commutes with the output layer, so tasks need only one number per row and class.
-        table = spark.sparkContext.broadcast(np.ascontiguousarray((self.embeddings @ self.output).T))
+        table = spark.sparkContext.broadcast((self.embeddings @ self.output).T.copy())
         bias, wanted = self.bias, self.classes.index(label)
 
         @F.arrow_udf("double")

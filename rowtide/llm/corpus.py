@@ -55,7 +55,7 @@ class Corpus:
 
 
 def one_row_per_id(documents: DataFrame) -> DataFrame:
-    """Whole rows by the rule of `Corpus.of_texts`: for each `doc_id`, one with its greatest text."""
+    """Whole rows by the rule of `Corpus.of_texts`: per `doc_id`, one with its greatest text."""
     documents = documents.where("doc_id IS NOT NULL")
     if documents.selectExpr("count(*) = count(DISTINCT doc_id)").first()[0]:
         return documents

@@ -18,7 +18,9 @@ class DecisionTree:
     above: DecisionTree | None = None
 
     @classmethod
-    def fit(cls, features: np.ndarray, labels: np.ndarray, depth: int, min_leaf: int) -> DecisionTree:
+    def fit(
+        cls, features: np.ndarray, labels: np.ndarray, depth: int, min_leaf: int
+    ) -> DecisionTree:
         """Of equally good tests, the first feature's wins."""
         verdict = bool(2 * labels.sum() >= len(labels))
         split = _best_split(features, labels, min_leaf) if depth else None
@@ -37,17 +39,20 @@ class DecisionTree:
         return verdicts
 
 
-def _best_split(features: np.ndarray, labels: np.ndarray, min_leaf: int) -> tuple[int, float] | None:
+def _best_split(
+    features: np.ndarray, labels: np.ndarray, min_leaf: int
+) -> tuple[int, float] | None:
     size, positives = len(labels), labels.sum()
     if positives in (0, size):
         return None
     below = np.arange(1, size)
+    lopsided = np.minimum(below, size - below) < min_leaf
     best, least = None, _impurity(positives, size)
     for feature, values in enumerate(features.T):
         order = np.argsort(values, kind="stable")
         values, seen = values[order], np.cumsum(labels[order])[:-1]
         impurity = _impurity(seen, below) + _impurity(positives - seen, size - below)
-        impurity[(values[1:] == values[:-1]) | (np.minimum(below, size - below) < min_leaf)] = np.inf
+        impurity[(values[1:] == values[:-1]) | lopsided] = np.inf
         at = impurity.argmin()
         if impurity[at] < least:
             best, least = (feature, float(values[at] + values[at + 1]) / 2), impurity[at]

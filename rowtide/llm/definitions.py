@@ -1,4 +1,4 @@
-"""Plain SQL statements of what some jobs return, in DuckDB's dialect. Tests hold the jobs to them."""
+"""Plain SQL statements of what some jobs return, in DuckDB's dialect, for the tests."""
 
 REPEATED_PASSAGES_SQL = r"""
 WITH texts AS (
@@ -25,7 +25,8 @@ SELECT
     doc_id,
     count(word) AS n_words,
     count(*) FILTER (is_removed) AS n_removed,
-    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT is_removed), '')) AS kept_sha256
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT is_removed), ''))
+        AS kept_sha256
 FROM texts LEFT JOIN covered USING (doc_id)
 GROUP BY doc_id
 """
@@ -41,7 +42,8 @@ WITH RECURSIVE texts AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n
     FROM texts
 ), shingles AS MATERIALIZED (
-    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER own, lead(word, 2) OVER own) AS shingle
+    SELECT DISTINCT
+        doc_id, concat_ws(' ', word, lead(word) OVER own, lead(word, 2) OVER own) AS shingle
     FROM words
     WINDOW own AS (PARTITION BY doc_id ORDER BY place)
     QUALIFY place <= greatest(n - 2, 1)

@@ -66,7 +66,8 @@ def bundled_examples() -> list[LabelledBlock]:
 def train(examples: Iterable[LabelledBlock], depth: int = 6, min_leaf: int = 3) -> DecisionTree:
     """Grow the tree from a small table in which each row holds exactly one block.
 
-    Every page is also shown without its markup's hints, so that the tree can do without them.
+    Every page is also shown without its markup's hints, without its headings, and with its main
+    text cut down to each single block, so that the tree comes to rely on none of these.
     """
     features, labels = [], []
     for page, rows in groupby(examples, lambda row: row.page):
@@ -74,9 +75,9 @@ def train(examples: Iterable[LabelledBlock], depth: int = 6, min_leaf: int = 3)
         blocks = text_blocks("".join(row.markup for row in rows))
         if len(blocks) != len(rows):
             raise ValueError(f"Page {page} has {len(rows)} rows but {len(blocks)} blocks.")
-        bare = [block._replace(is_furniture=False, zone=Zone.UNMARKED) for block in blocks]
-        features += [*_features(blocks), *_features(bare)]
-        labels += [row.is_main for row in rows] * 2
+        for variant in _variants([(block, row.is_main) for block, row in zip(blocks, rows)]):
+            features += _features([block for block, _ in variant])
+            labels += [is_main for _, is_main in variant]
     return DecisionTree.fit(_matrix(features), np.array(labels, bool), depth, min_leaf)
 
 
@@ -107,6 +108,15 @@ def extract(pages: Sequence[str], tree: DecisionTree) -> list[str]:
     ]
 
 
+def _variants(page: list[tuple[Block, bool]]) -> Iterator[list[tuple[Block, bool]]]:
+    bare = [(block._replace(is_furniture=False, zone=Zone.UNMARKED), main) for block, main in page]
+    for whole in (page, bare):
+        yield whole
+        yield [(block, main) for block, main in whole if not block.is_heading]
+    for only in (block for block, main in page if main and block.zone == Zone.ARTICLE):
+        yield [(block, main) for block, main in page if block is only or block.is_furniture]
+
+
 def _matrix(features: Sequence[Features]) -> np.ndarray:
     return np.array(features, float).reshape(-1, len(Features._fields))
 

@@ -90,15 +90,16 @@ class Graph:
             seen[active[:, None], ahead] = True
             gains = self._nearness(queries, ahead)
             nearness = np.hstack([nearness, gains])
-            kept = nearness.argpartition(-beam, axis=1)[:, -beam:] + rows[:, None] * nearness.shape[1]
-            nodes, pending = np.hstack([nodes, ahead]).take(kept), np.hstack([pending, gains]).take(kept)
-            nearness = nearness.take(kept)
+            kept = nearness.argpartition(-beam)[:, -beam:] + rows[:, None] * nearness.shape[1]
+            nodes, nearness = np.hstack([nodes, ahead]).take(kept), nearness.take(kept)
+            pending = np.hstack([pending, gains]).take(kept)
         return result
 
     def _insert(self, wave: np.ndarray, top_level: int, beam: int) -> None:
         nodes = np.zeros((len(wave), 1), np.int32)
         for level, links in reversed(list(enumerate(self._layers()))):
-            nodes = self._explore(links, self.vectors[wave], nodes, 1 if level > top_level else beam)
+            width = 1 if level > top_level else beam
+            nodes = self._explore(links, self.vectors[wave], nodes, width)
             if level <= top_level:
                 chosen = self._diverse(wave, nodes, self.degree)
                 links[wave, : chosen.shape[1]] = chosen

@@ -6,13 +6,11 @@ columns. The jobs report on every row; the operators that they call also return
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.llm import decontamination, extraction, neighbours, packing, sharding, warc
-from rowtide.llm.classifier import SubwordClassifier
+from rowtide.llm.inputs import default_tokenizer, in_fold, quality_score, read_table
 from rowtide.llm.language import LanguageModel
 from rowtide.llm.near_duplicates import near_duplicate_groups
 from rowtide.llm.substrings import remove_repeats
@@ -20,11 +18,6 @@ from rowtide.operators.joins import lookup
 from rowtide.sinks.scratch import materialized, output_folder
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a data folder, as it is."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
 def repeated_passages(spark: SparkSession, data_dir: str, window: int = 13) -> DataFrame:
     """Per document, how many words repeat an earlier document, and a digest of the others."""
     spaced = F.trim(F.regexp_replace("text", r"[\t-\r ]{2,}|[\t-\r]", " "))
@@ -71,7 +64,8 @@ def benchmark_contamination(
     spark: SparkSession, data_dir: str, min_match: int = 5, min_coverage: float = 0.5
 ) -> DataFrame:
     """Per document, whether it holds a benchmark item, and which one it covers best."""
-    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    documents = read_table(spark, data_dir, "documents")
+    benchmark = read_table(spark, data_dir, "benchmark")
     matches = decontamination.benchmark_matches(documents, benchmark, min_match, min_coverage)
     return decontamination.contamination_report(documents, matches)
 
@@ -81,23 +75,16 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     score = quality_score(documents, read_table(spark, data_dir, "labels"))
     return documents.select(
-        "doc_id", _in_fold(1, of=3).alias("held_out"), score.alias("score")
+        "doc_id", in_fold(1, of=3).alias("held_out"), score.alias("score")
     ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def quality_score(documents: DataFrame, labels: DataFrame) -> Column:
-    """The chance that `text` has quality 1, learned from the labels that are not held out."""
-    known = labels.where(~_in_fold(1, of=3)).select("doc_id", F.col("quality").alias("label"))
-    model = SubwordClassifier.train(documents, known)
-    return model.probability(documents.sparkSession, "text", label=1)
-
-
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identify every document's language. A fifth of them is held out for judging the model."""
     documents = read_table(spark, data_dir, "documents")
-    model = LanguageModel.train(documents.where(~_in_fold(0, of=5)))
+    model = LanguageModel.train(documents.where(~in_fold(0, of=5)))
     return documents.select(
-        "doc_id", _in_fold(0, of=5).alias("held_out"), model.identify(spark, "text").alias("guess")
+        "doc_id", in_fold(0, of=5).alias("held_out"), model.identify(spark, "text").alias("guess")
     ).selectExpr("doc_id", "held_out", "guess.language AS lang_pred", "guess.score")
 
 
@@ -116,11 +103,8 @@ def packed_pieces(
     """Where each piece of each document lies in the training sequences."""
     documents = read_table(spark, data_dir, "documents")
     pieces = packing.token_pieces(documents, tokenizer_file or default_tokenizer(), capacity)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), capacity)
-
-
-def default_tokenizer() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    digested = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+    return packing.pack(digested, capacity)
 
 
 def nearest_embeddings(
@@ -144,7 +128,3 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> Dat
     return contents.join(sharding.assign_shards(documents, shards), "doc_id").selectExpr(
         *contents.columns, "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard", "hops"
     )
-
-
-def _in_fold(fold: int, of: int) -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % of == fold

@@ -79,8 +79,9 @@ class LanguageModel:
             names = pa.array(self.languages).take(costs.argmin(axis=1))
             scores = 1 / np.exp(costs.min(axis=1, keepdims=True) - costs).sum(axis=1)
             has_letter = pc.match_substring_regex(texts, _LETTER).fill_null(False)
-            fields = pc.if_else(has_letter, names, UNDETERMINED), pc.if_else(has_letter, scores, 0.0)
-            return pa.StructArray.from_arrays(fields, ["language", "score"])
+            names = pc.if_else(has_letter, names, UNDETERMINED)
+            scores = pc.if_else(has_letter, scores, 0.0)
+            return pa.StructArray.from_arrays([names, scores], ["language", "score"])
 
         return best_language(text)
 

@@ -88,7 +88,7 @@ def nearest(index: DataFrame, queries: DataFrame, k: int = 20, beam: int = 96) -
     prepare_workers(index.sparkSession)
     queries = _usable(queries)
     shards, shard_rows = index.agg(F.max("shard") + 1, F.max(F.size("vec_ids"))).first()
-    # Blocks as large as shards move the fewest bytes: each side is copied once per part of the other.
+    # Blocks as large as shards move the fewest bytes: a side is copied per part of the other.
     shards, blocks = shards or 1, max(math.ceil(queries.count / (shard_rows or 1)), 1)
     tile, tasks = ["dimensions", "shard", "block"], _tasks(index, shards * blocks)
 
@@ -143,13 +143,14 @@ def _for_navigation(vectors: np.ndarray, axis: int | None = None) -> np.ndarray:
 
 def _search(shard: pa.Table, block: pa.Table, k: int, beam: int) -> Iterator[pa.RecordBatch]:
     vec_ids, copies = _flat(shard["vec_ids"]), _flat(shard["copies"])
-    vectors, first_copies = _flat(shard["vectors"]).reshape(len(copies), -1), np.cumsum(copies) - copies
+    vectors = _flat(shard["vectors"]).reshape(len(copies), -1)
+    first_copies = np.cumsum(copies) - copies
     graph = Graph(_for_navigation(vectors), _flat(shard["neighbours"]), shard["degree"][0].as_py())
     for first in range(0, len(block), _QUERIES_AT_ONCE):
         some = block.slice(first, _QUERIES_AT_ONCE)
         queries = _matrix(some["embedding"])
         found = graph.search(_for_navigation(queries, axis=1), beam)
-        exact = np.array([(vectors[nodes] * query).sum(axis=1) for query, nodes in zip(queries, found)])
+        exact = np.array([(vectors[own] * query).sum(axis=1) for query, own in zip(queries, found)])
         askers, places = np.nonzero(found != NO_NODE)
         nodes = found[askers, places]
         # Copies tie, so only a node's first k that are not the query itself can be among the best.

@@ -22,6 +22,8 @@ from rowtide.llm.tasks import prepare_workers, text_portions
 from rowtide.llm.tokens import TOKEN_ID, shared_encoder
 from rowtide.sinks.scratch import materialized
 
+_LONGEST_FIRST = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
+
 
 def token_pieces(
     documents: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0
@@ -77,7 +79,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, pieces_per_pool: int = 2**17)
     pools = max(math.ceil(pieces.count() / pieces_per_pool), 1)
 
     def place(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
+        pool = pool.sort_by(_LONGEST_FIRST)
         bins, offsets = best_fit(pool["length"].to_pylist(), capacity)
         sequence_ids = np.array(bins) * pools + pool["pool"].to_numpy()
         placed = pool.select(["doc_id", "piece"]).append_column("sequence_id", [sequence_ids])
