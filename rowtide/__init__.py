@@ -1,4 +1,4 @@
-"""Change-data-capture analytics for a marketplace, on PySpark.
+"""Row-change analytics for a marketplace, on PySpark.
 
 Row-change messages are validated and appended to version tables; dimensions, facts, marts,
 quality checks and monitoring are computed from the newest version of every row.

@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from types import ModuleType
 from typing import get_type_hints
 
 from pyspark.sql import DataFrame
@@ -20,20 +21,28 @@ from rowtide.quality import jobs as quality
 from rowtide.session import build_session
 from rowtide.streaming import jobs as streaming
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in (streaming, ingest, plans, quality, monitoring, history, models)
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+Jobs = dict[str, Callable[..., DataFrame]]
+
+
+def jobs_of(*modules: ModuleType) -> Jobs:
+    """The public functions that the modules define, by name."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
+JOBS = jobs_of(streaming, ingest, plans, quality, monitoring, history, models)
 
 _READERS = {int: int, float: float, datetime: datetime.fromisoformat}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="rowtide", description="Run one job of the warehouse.")
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="rowtide", description="Run one job.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         types = get_type_hints(job)
         _spark, *parameters = inspect.signature(job).parameters.values()
@@ -56,13 +65,13 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter,
         )
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, save_to = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("rowtide").setLevel(logging.INFO)
 
-    result = JOBS[name](build_session(f"rowtide {name}"), **options)
+    result = jobs[name](build_session(f"rowtide {name}"), **options)
     if save_to:
         result.write.parquet(save_to)
     else:

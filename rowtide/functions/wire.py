@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ _DECIMAL = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,3})?\z"
 # (basic format, no seconds, decimal comma).
 _USUAL_ISO_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
 _ANY_ISO_TIME = (
-    r"\A(\d{4})-?(\d\d)-?(\d\d)[T ](\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?"
+    r"\A(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?"
     r"(Z|[+-]\d\d(?::?\d\d)?)\z"
 )
 
@@ -21,7 +23,8 @@ _JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[-\d][-\d.E]*+|[^-"\d]++'
 _FLOATING_POINT_SPELLING = r"\dE|\.0(?!\d)"
 _PLAIN_DECIMAL_FORMAT = "0." + "#" * 340
 
-_END_MARK = "end of document"
+# Drawn afresh by every application, so that no message can bring the mark along.
+_END_MARK = secrets.token_hex(16)
 
 
 def parse_document(text: Column | str) -> Column:
@@ -38,6 +41,19 @@ def is_complete(document: Column | str) -> Column:
     return F.try_variant_get(document, "$[1]", TEXT) == _END_MARK
 
 
+def exact_digits_sql(fields: str, json_text: str, path: str) -> str:
+    """SQL for the map of texts `fields`, which was read from `path`, with whole numbers exact.
+
+    A variant holds a number of more than 38 digits as a double. Its digits are fetched again from
+    the JSON text. All three arguments are SQL.
+    """
+    sent = f"get_json_object({json_text}, concat({path}, '.', name))"
+    return rf"""transform_values({fields}, (name, text) -> if(
+        (contains(text, 'E') AND text RLIKE r'\A-?\d\.\d+E\d+\z') OR endswith(text, 'Infinity'),
+        coalesce(regexp_substr({sent}, r'\A-?\d+\z'), text),
+        text))"""
+
+
 def typed_sql(text: str, data_type: str) -> str:
     """SQL that converts the SQL expression `text` to a column type, or to null if it is unfit."""
     if data_type == MONEY:

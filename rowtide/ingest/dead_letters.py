@@ -7,43 +7,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.ingest.envelope import IS_FAILED, IS_PROCESSED, changes, decode
+from rowtide.ingest.envelope import IS_PROCESSED, changes, decode
 from rowtide.ingest.load import load_messages
 from rowtide.ingest.repairs import repair
 from rowtide.operators.joins import lookup, matching
 from rowtide.operators.latest import newest
 from rowtide.schema import POSITION, ROW_ORDER, TABLES
-from rowtide.sinks.logs import DEAD_LETTERS, RECOVERED_LETTERS, load_id_of, new_load_id
+from rowtide.sinks.loads import load_id_of
+from rowtide.sinks.logs import DEAD_LETTERS, PROCESSOR_LOG, RAW_CHANGE_LOG, RECOVERED_LETTERS
 from rowtide.sinks.scratch import materialized
 from rowtide.sources.messages import MESSAGE_COLUMNS
 from rowtide.sources.warehouse import BY_ROW, ROW_KEY, Warehouse
 
-# What `quarantine` needs of a decoded message. Only failed messages keep their payload.
-LETTER_INPUTS = (
-    *POSITION,
-    "outcome",
-    "reason",
-    "arrived_at",
-    f"if({IS_FAILED}, message_key, NULL) AS message_key",
-    f"if({IS_FAILED}, message_value, NULL) AS message_value",
-    """CASE reason
-        WHEN 'bad_json' THEN if(
-            header IS NULL, 'The envelope is not a JSON object', 'The commit time is out of range')
-        WHEN 'no_key' THEN coalesce('The image lacks ' || key_column, 'No table ' || source_table)
-        WHEN 'null_key' THEN key_column || ' is null'
-        WHEN 'bad_value' THEN 'Unfit value in ' || array_join(sort_array(unfit_fields), ', ')
-    END AS error_detail""",
-)
-
-
-def quarantine(decoded: DataFrame, warehouse_dir: str) -> None:
-    """Store each failed message once, as it came, unless it is on record already."""
-    columns = [name for name in DEAD_LETTERS.columns if name != "deliveries"]
-    letters = newest(decoded.where(IS_FAILED), POSITION, [], columns, deliveries=F.count("*"))
-    on_record = DEAD_LETTERS.read(decoded.sparkSession, warehouse_dir)
-    unseen = letters.join(on_record, list(POSITION), "left_anti")
-    DEAD_LETTERS.append(unseen, warehouse_dir, new_load_id("quarantine"))
-
 
 def quarantined(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """The dead letters that have not been recovered."""
@@ -51,6 +26,19 @@ def quarantined(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return DEAD_LETTERS.read(spark, warehouse_dir).join(recovered, list(POSITION), "left_anti")
 
 
+def with_traces(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The dead letters, each with its number of ERROR entries and of rows in the raw log."""
+    letters = DEAD_LETTERS.read(spark, warehouse_dir).drop("deliveries", "error_detail")
+    traces = {
+        "error_rows": PROCESSOR_LOG.read(spark, warehouse_dir).where("level = 'ERROR'"),
+        "raw_rows": RAW_CHANGE_LOG.read(spark, warehouse_dir).join(letters, [*POSITION], "semi"),
+    }
+    for name, rows in traces.items():
+        counts = rows.groupBy(*POSITION).agg(F.count("*").alias(name))
+        letters = letters.join(counts, list(POSITION), "left")
+    return letters.fillna(0, list(traces))
+
+
 def redrive(
     spark: SparkSession, warehouse_dir: str, mend: Callable[[DataFrame], DataFrame] = repair
 ) -> None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.wire import json_fields
@@ -13,23 +13,19 @@ from rowtide.ingest.records import version_rows
 from rowtide.operators.frames import stack
 from rowtide.operators.latest import newest
 from rowtide.schema import POSITION, ROW_ORDER, TABLES, SourceTable, quoted
-from rowtide.sinks.logs import LOAD
+from rowtide.sinks.loads import LOAD
 from rowtide.sinks.version_tables import append_versions
 from rowtide.sources.warehouse import (
     BY_ROW,
     ROW_KEY,
+    StoredWarehouse,
     Warehouse,
-    added_columns,
     record_added_column,
     table_path,
-    tables_folder,
 )
 
-# A table gains at most this many columns, with names of at most this many bytes. Other fields,
-# and those whose name Spark could not tell from a column's, are kept as a JSON object in the
-# column `other_fields`, so no value is dropped.
-MAX_ADDED_COLUMNS = 200
-MAX_NAME_BYTES = 64
+# A field without a name, or with one that Spark could not tell from a column's, is kept in a JSON
+# object in this column.
 OTHER_FIELDS = "other_fields"
 
 _FIELD = "struct<field_name:string, field_value:string>"
@@ -70,20 +66,33 @@ def with_new_fields(decoded: DataFrame) -> DataFrame:
     return decoded.withColumn(OTHER_FIELDS, F.when(F.expr(IS_PROCESSED) & has_any, texts))
 
 
-def append_widening(
-    decoded: DataFrame, warehouse_dir: str, load_id: str, max_added: int = MAX_ADDED_COLUMNS
-) -> None:
+def append_widening(decoded: DataFrame, warehouse_dir: str, load_id: str) -> None:
     """Append changes that come `with_new_fields`, giving each such field a text column."""
     spark = decoded.sparkSession
-    folder = tables_folder(spark, warehouse_dir)
-    candidates = _most_frequent_names(decoded, max_added)
-
-    def widened_rows(table: SourceTable) -> DataFrame:
-        wanted = [name for source_table, name in candidates if source_table == table.name]
-        names = _widen(spark, table, table_path(folder, table), wanted, max_added)
-        return _promoted(version_rows(decoded, table, OTHER_FIELDS), names)
-
-    append_versions(spark, widened_rows, warehouse_dir, load_id)
+    stored = StoredWarehouse(spark, warehouse_dir)
+    fields = decoded.selectExpr("source_table", f"explode(map_keys({OTHER_FIELDS}))").distinct()
+    found = sorted(fields.collect())
+
+    def widen(table: SourceTable) -> DataFrame:
+        added = stored.added_columns(table)
+        taken = {name.casefold() for name in ["", LOAD, *table.stored_columns, *added]}
+        for name in [OTHER_FIELDS, *(name for owner, name in found if owner == table.name)]:
+            if name.casefold() not in taken:
+                record_added_column(spark, table_path(stored.loads.folder, table), name)
+                taken.add(name.casefold())
+                added.append(name)
+        return widened_rows(decoded, table, added)
+
+    append_versions(spark, widen, warehouse_dir, load_id)
+
+
+def widened_rows(decoded: DataFrame, table: SourceTable, added: Sequence[str]) -> DataFrame:
+    """A table's version rows, with its `added` columns filled from the new fields."""
+    names = [name for name in added if name != OTHER_FIELDS]
+    others = F.map_filter(OTHER_FIELDS, lambda name, _: ~name.isin(names))
+    columns = {name: F.col(OTHER_FIELDS)[name] for name in names}
+    rows = version_rows(decoded, table, OTHER_FIELDS)
+    return rows.withColumns({**columns, OTHER_FIELDS: F.to_json(others)})
 
 
 def current_new_values(warehouse: Warehouse) -> DataFrame:
@@ -106,37 +115,3 @@ def current_new_values(warehouse: Warehouse) -> DataFrame:
         .selectExpr(*ROW_KEY, "inline(fields)", "version")
         .where("field_value IS NOT NULL")
     )
-
-
-def _most_frequent_names(decoded: DataFrame, per_table: int) -> list[tuple[str, str]]:
-    by_frequency = Window.partitionBy("source_table").orderBy(F.desc("count"), "name")
-    ranked = (
-        decoded.selectExpr("source_table", f"explode(map_keys({OTHER_FIELDS})) AS name")
-        .where(f"octet_length(name) BETWEEN 1 AND {MAX_NAME_BYTES}")
-        .groupBy("source_table", "name")
-        .count()
-        .select(F.row_number().over(by_frequency).alias("rank"), "source_table", "name")
-        .where(f"rank <= {per_table}")
-    )
-    return [(source_table, name) for _, source_table, name in sorted(ranked.collect())]
-
-
-def _widen(
-    spark: SparkSession, table: SourceTable, path: str, wanted: Sequence[str], max_added: int
-) -> list[str]:
-    """Add columns for as many wanted fields as can have one, and return all fields that do."""
-    names = [name for name in added_columns(spark, path) if name != OTHER_FIELDS]
-    record_added_column(spark, path, OTHER_FIELDS)
-    for name in wanted:
-        taken = [*table.stored_columns, LOAD, OTHER_FIELDS, *names]
-        if len(names) < max_added and name.casefold() not in map(str.casefold, taken):
-            record_added_column(spark, path, name)
-            names.append(name)
-    return names
-
-
-def _promoted(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Move the named fields out of the map into columns of their own."""
-    others = F.map_filter(OTHER_FIELDS, lambda name, _: ~name.isin(list(names)))
-    columns = {name: F.col(OTHER_FIELDS)[name] for name in names}
-    return rows.withColumns({**columns, OTHER_FIELDS: F.to_json(others)})

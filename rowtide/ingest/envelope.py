@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.times import make_version
-from rowtide.functions.wire import is_complete, parse_document, typed_sql
+from rowtide.functions.wire import exact_digits_sql, is_complete, parse_document, typed_sql
 from rowtide.operators.frames import computed_once, spread
 from rowtide.schema import COLUMN_TYPES, INTEGER, MONEY, TABLES, TIME, SourceTable
 
@@ -31,6 +31,8 @@ IS_PROCESSED = "reason IS NULL"
 IS_FAILED = "outcome IN ('failed_parse', 'failed_apply')"
 # Messages that name a table and a key, whether or not their values can be applied.
 IS_EVENT = "parse_fault IS NULL"
+# The column with the table that a processed message goes to; null for any other message.
+APPLIED_TO = "applied_to"
 
 _HEADER = (
     "struct<op:string, ts_ms:bigint, source:struct<table:string, ts_ms:bigint, snapshot:string>>"
@@ -121,9 +123,9 @@ def _with_header(messages: DataFrame) -> DataFrame:
 
 def _with_image(headed: DataFrame) -> DataFrame:
     before, after = (envelope_sql(side, "map<string,string>") for side in (".before", ".after"))
-    imaged = computed_once(
-        headed, image=F.expr(f"if(op = 'd', {before}, {after})"), key_column=F.expr(KEY_COLUMN)
-    )
+    path = "concat(if(is_wrapped, '$.payload.', '$.'), if(op = 'd', 'before', 'after'))"
+    image = exact_digits_sql(f"if(op = 'd', {before}, {after})", "message_value", path)
+    imaged = computed_once(headed, image=F.expr(image), key_column=F.expr(KEY_COLUMN))
     return imaged.selectExpr(
         "*",
         "coalesce(image[key_column], 'None') AS primary_key",
@@ -162,4 +164,5 @@ def _validated(parsed: DataFrame) -> DataFrame:
             WHEN reason IN ('bad_json', 'no_key') THEN 'failed_parse'
             ELSE 'failed_apply'
         END AS outcome""",
+        f"if(reason IS NULL, source_table, NULL) AS {APPLIED_TO}",
     )

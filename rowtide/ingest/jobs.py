@@ -12,16 +12,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.times import instant
-from rowtide.ingest import dead_letters, drift, load, merge, records, snapshot, state
-from rowtide.ingest.envelope import decode, parse
-from rowtide.operators.frames import stack
+from rowtide.ingest import dead_letters, drift, load, merge, records, restore, snapshot, state
+from rowtide.ingest.envelope import changes, decode, parse
+from rowtide.ingest.quarantine import LETTER_INPUTS, quarantine
+from rowtide.ingest.resync import resync
+from rowtide.operators.frames import literal_rows, stack
 from rowtide.plans.marts import EXECUTIVE_INPUTS, executive_overview
-from rowtide.schema import COLUMN_TYPES, ORDERS, POSITION, TABLES, VERSION_COLUMNS
-from rowtide.sinks.logs import PROCESSOR_LOG, RAW_CHANGE_LOG, load_id_of
+from rowtide.schema import (
+    COLUMN_TYPES,
+    LONG,
+    ORDERS,
+    POSITION,
+    TABLES,
+    TEXT,
+    VERSION_COLUMNS,
+    table_named,
+)
+from rowtide.sinks.generations import new_generation
+from rowtide.sinks.loads import load_id_of
+from rowtide.sinks.logs import PROCESSOR_LOG, RAW_CHANGE_LOG
 from rowtide.sinks.scratch import output_folder
+from rowtide.sinks.version_tables import append_versions
 from rowtide.sources.extracts import read_extract
 from rowtide.sources.messages import read_messages
-from rowtide.sources.warehouse import ROW_KEY, Warehouse
+from rowtide.sources.warehouse import COMPACTED, ROW_KEY, Warehouse
 
 ORDERS_EXTRACTED_AT = datetime(2025, 3, 19, tzinfo=timezone.utc)
 SOURCE_WIDENED_AT = datetime(2025, 4, 1, tzinfo=timezone.utc)
@@ -53,8 +67,7 @@ def typed_row_versions(
 ) -> DataFrame:
     """Append each valid change to its version table, and return all ten tables as one."""
     messages, output_dir = read_messages(spark, data_dir), output_folder(spark, output_dir)
-    with load.decoded_once(messages, *records.VERSION_INPUTS) as decoded:
-        load.append_changes(decoded, output_dir, load_id_of(messages))
+    load.load_versions(messages, output_dir)
     stored = Warehouse.open(spark, output_dir).stacked(TABLES, lambda table: table.stored_columns)
     return stored.selectExpr(*ROW_KEY, *COLUMN_TYPES, *VERSION_COLUMNS)
 
@@ -79,8 +92,8 @@ def dead_letter_messages(
 ) -> DataFrame:
     """Put the rejected messages in quarantine, unchanged, and return all that it holds."""
     output_dir = output_folder(spark, output_dir)
-    decoded = decode(read_messages(spark, data_dir)).selectExpr(*dead_letters.LETTER_INPUTS)
-    dead_letters.quarantine(decoded, output_dir)
+    decoded = decode(read_messages(spark, data_dir)).selectExpr(*LETTER_INPUTS)
+    quarantine(decoded, output_dir)
     return dead_letters.quarantined(spark, output_dir)
 
 
@@ -89,6 +102,11 @@ def dead_letter_stale_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return dead_letters.stale_keys(read_messages(spark, data_dir))
 
 
+def dead_letter_queue(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """List a warehouse's dead letters, with what each one left in the two logs."""
+    return dead_letters.with_traces(spark, warehouse_dir)
+
+
 def redrive_quarantine(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Repair a warehouse's dead letters, load those that now pass, and report on each letter."""
     dead_letters.redrive(spark, warehouse_dir)
@@ -100,10 +118,7 @@ def dead_letter_redrive(
 ) -> DataFrame:
     """Load the valid messages, quarantine the others, and then recover what can be repaired."""
     messages, output_dir = read_messages(spark, data_dir), output_folder(spark, output_dir)
-    columns = (*records.VERSION_INPUTS, *dead_letters.LETTER_INPUTS)
-    with load.decoded_once(messages, *columns) as decoded:
-        load.append_changes(decoded, output_dir, load_id_of(messages))
-        dead_letters.quarantine(decoded, output_dir)
+    load.load_messages(messages, output_dir, load_id_of(messages))
     return redrive_quarantine(spark, output_dir)
 
 
@@ -114,9 +129,19 @@ def backfill_raw_log(
     return load.backfill_month(read_messages(spark, data_dir), warehouse_dir, month)
 
 
-def restore_version_tables(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def consolidate_logs(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Merge the small files of both logs while ingestion goes on; count each month's files."""
+    logs = (RAW_CHANGE_LOG, PROCESSOR_LOG)
+    months = [(log.name, *month) for log in logs for month in log.consolidate(spark, warehouse_dir)]
+    columns = {"log_name": TEXT, "log_month": TEXT, "files_before": LONG, "files_after": LONG}
+    return literal_rows(spark, months, columns)
+
+
+def restore_version_tables(
+    spark: SparkSession, warehouse_dir: str, force: bool = False
+) -> DataFrame:
     """Rebuild a warehouse's version tables from its own raw log; return what it then holds."""
-    load.restore_versions(spark, warehouse_dir)
+    restore.restore_versions(spark, warehouse_dir, force)
     return load.sink_summary(spark, warehouse_dir)
 
 
@@ -135,8 +160,7 @@ def evolve_tables_with_new_fields(
     messages, output_dir = read_messages(spark, data_dir), output_folder(spark, output_dir)
     is_early = F.col("arrived_at") < instant(second_load_from)
     for part in (messages.where(is_early), messages.where(~is_early)):
-        with load.decoded_once(part, *records.VERSION_INPUTS, widen=True) as decoded:
-            drift.append_widening(decoded, output_dir, load_id_of(part))
+        load.load_versions(part, output_dir, widen=True)
     return drift.current_new_values(Warehouse.open(spark, output_dir))
 
 
@@ -160,10 +184,38 @@ def initial_snapshot_load(
     data_dir: str,
     output_dir: str | None = None,
     taken_at: datetime = ORDERS_EXTRACTED_AT,
+    table: str = ORDERS.name,
+) -> DataFrame:
+    """Build a table from an extract of its source and the changes made after it."""
+    source, output_dir = table_named(table), output_folder(spark, output_dir)
+    extract, messages = read_extract(spark, data_dir, source), read_messages(spark, data_dir)
+    return snapshot.bootstrap(extract, messages, source, taken_at, output_dir)
+
+
+def resync_table(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str,
+    taken_at: datetime,
+    table: str = ORDERS.name,
+) -> DataFrame:
+    """Append corrections to a running warehouse where it differs from an extract; return them."""
+    source = table_named(table)
+    return resync(read_extract(spark, data_dir, source), source, taken_at, warehouse_dir)
+
+
+def resync_orders_from_source(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    taken_at: datetime = ORDERS_EXTRACTED_AT,
 ) -> DataFrame:
-    """Build the orders table from an extract of the source and the changes made after it."""
-    extract, messages = read_extract(spark, data_dir, ORDERS), read_messages(spark, data_dir)
-    return snapshot.bootstrap(extract, messages, ORDERS, taken_at, output_folder(spark, output_dir))
+    """Merge the messages into a copy of the orders table, and correct that from the extract."""
+    incoming = records.version_rows(changes(read_messages(spark, data_dir), ORDERS), ORDERS)
+    merged = Warehouse.open(spark, data_dir).merged(ORDERS, incoming)
+    with new_generation(spark, output_folder(spark, output_dir, "resynced")) as folder:
+        append_versions(spark, lambda _: merged, folder, COMPACTED, [ORDERS])
+        return resync_table(spark, data_dir, folder, taken_at)
 
 
 def messages_to_executive_overview(

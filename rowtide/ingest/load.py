@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.times import in_month
 from rowtide.ingest.drift import OTHER_FIELDS, append_widening, with_new_fields
-from rowtide.ingest.envelope import decode, parse
+from rowtide.ingest.envelope import APPLIED_TO, decode, parse
+from rowtide.ingest.quarantine import LETTER_INPUTS, quarantine
 from rowtide.ingest.records import (
     LOG_INPUTS,
     RAW_INPUTS,
@@ -21,11 +22,12 @@ from rowtide.ingest.records import (
     version_rows,
 )
 from rowtide.operators.frames import stack
-from rowtide.schema import POSITION, TABLES, VERSION_COLUMNS, SourceTable
+from rowtide.schema import TABLES, VERSION_COLUMNS, SourceTable
 from rowtide.sinks.generations import new_generation
+from rowtide.sinks.loads import atomically, load_id_of
 from rowtide.sinks.logs import PROCESSOR_LOG, RAW_CHANGE_LOG
-from rowtide.sinks.scratch import cached, checkpointed
-from rowtide.sinks.version_tables import append_versions, replace_versions
+from rowtide.sinks.scratch import checkpointed, staged
+from rowtide.sinks.version_tables import append_versions
 from rowtide.sources.warehouse import ROW_KEY, Warehouse
 
 
@@ -34,15 +36,27 @@ def decoded_once(
 ) -> AbstractContextManager[DataFrame]:
     """Decode messages once for several writes, keeping only the given columns.
 
-    With `widen`, fields that their table lacks are kept as well.
+    They go to the shared folder as Parquet, with a folder per version table, so each later write
+    reads just its own columns or its own files. With `widen`, fields that their table lacks are
+    kept as well.
     """
-    decoded, kept = decode(messages), dict.fromkeys(expressions)
+    decoded, kept = decode(messages), list(dict.fromkeys([*expressions, APPLIED_TO]))
     if widen:
-        return cached(with_new_fields(decoded).selectExpr(*kept, OTHER_FIELDS))
-    return cached(decoded.selectExpr(*kept))
+        decoded, kept = with_new_fields(decoded), [*kept, OTHER_FIELDS]
+    return staged(decoded.selectExpr(*kept), partition_by=APPLIED_TO)
 
 
-def append_changes(decoded: DataFrame, warehouse_dir: str, load_id: str) -> None:
+def load_versions(messages: DataFrame, warehouse_dir: str, widen: bool = False) -> None:
+    """Append messages to the version tables alone, as one load that is named after them."""
+    load_id = load_id_of(messages)
+    with (
+        decoded_once(messages, *VERSION_INPUTS, widen=widen) as decoded,
+        atomically(messages.sparkSession, warehouse_dir, load_id),
+    ):
+        _route(decoded, warehouse_dir, load_id)
+
+
+def _route(decoded: DataFrame, warehouse_dir: str, load_id: str) -> None:
     """Route each processed message to its version table, with its new fields if they were kept."""
     if OTHER_FIELDS in decoded.columns:
         append_widening(decoded, warehouse_dir, load_id)
@@ -58,19 +72,25 @@ def load_messages(
     widen: bool = False,
     on_written: Callable[[str], None] = lambda sink: None,
 ) -> None:
-    """Append messages to the raw log, then the version tables, then the processor log.
+    """Append messages to the raw log, the version tables, the processor log and the dead letters.
 
-    In that order, nothing is applied before it is on record or logged before it is applied.
-    `on_written` hears 'raw', 'versions' and 'log' in turn. After a failure, call this again with
-    the same `load_id`; nothing is doubled. With `widen`, new fields become new columns.
+    Readers see all of that or none. `on_written` hears 'raw', 'versions', 'log' and 'dead_letters'
+    in turn. After a failure, call this again with the same `load_id`; nothing is doubled. With
+    `widen`, new fields become new columns.
     """
-    with decoded_once(messages, *RAW_INPUTS, *VERSION_INPUTS, *LOG_INPUTS, widen=widen) as decoded:
+    inputs = (*RAW_INPUTS, *VERSION_INPUTS, *LOG_INPUTS, *LETTER_INPUTS)
+    with (
+        decoded_once(messages, *inputs, widen=widen) as decoded,
+        atomically(messages.sparkSession, warehouse_dir, load_id),
+    ):
         RAW_CHANGE_LOG.append(raw_log_rows(decoded), warehouse_dir, load_id)
         on_written("raw")
-        append_changes(decoded, warehouse_dir, load_id)
+        _route(decoded, warehouse_dir, load_id)
         on_written("versions")
         PROCESSOR_LOG.append(processor_log_rows(decoded), warehouse_dir, load_id)
         on_written("log")
+        quarantine(decoded, warehouse_dir, load_id)
+        on_written("dead_letters")
 
 
 def caught_up_copy(
@@ -100,7 +120,7 @@ def backfill_month(messages: DataFrame, warehouse_dir: str, month: str) -> DataF
     spark, group = messages.sparkSession, ["ingest_month", "kafka_topic"]
     of_month = messages.where(in_month("arrived_at", month))
     before = checkpointed(RAW_CHANGE_LOG.read(spark, warehouse_dir).groupBy(*group).count())
-    RAW_CHANGE_LOG.replace_month(raw_log_rows(parse(of_month)), warehouse_dir, month, "backfill")
+    RAW_CHANGE_LOG.replace_month(raw_log_rows(parse(of_month)), warehouse_dir, month)
     return (
         RAW_CHANGE_LOG.read(spark, warehouse_dir)
         .groupBy(*group)
@@ -110,20 +130,6 @@ def backfill_month(messages: DataFrame, warehouse_dir: str, month: str) -> DataF
     )
 
 
-def restore_versions(spark: SparkSession, warehouse_dir: str) -> None:
-    """Rebuild the version tables from the raw log, which outlives the topics' retention.
-
-    Rows that never passed through the raw log are not part of the result.
-    """
-    if not RAW_CHANGE_LOG.exists(spark, warehouse_dir):
-        raise ValueError(f"{warehouse_dir} has no raw log to restore from.")
-    messages = RAW_CHANGE_LOG.read(spark, warehouse_dir).selectExpr(
-        *POSITION, "raw_json AS message_value", "ingested_at AS arrived_at"
-    )
-    with decoded_once(messages, *VERSION_INPUTS) as decoded:
-        replace_versions(spark, partial(version_rows, decoded), warehouse_dir, "restored")
-
-
 def sink_summary(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Rows per sink and source table; for the raw log and the version tables also distinct keys,
     deletes and the greatest version."""

@@ -8,21 +8,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.ingest.dead_letters import LETTER_INPUTS, quarantine
 from rowtide.ingest.envelope import IS_PROCESSED
 from rowtide.ingest.load import decoded_once
+from rowtide.ingest.quarantine import LETTER_INPUTS, quarantine
 from rowtide.ingest.records import VERSION_INPUTS, version_rows
 from rowtide.operators.joins import matching
 from rowtide.operators.latest import newest
 from rowtide.schema import ROW_ORDER, TABLES, VERSION_COLUMNS, SourceTable
+from rowtide.sinks import folders
 from rowtide.sinks.scratch import materialized
 from rowtide.sinks.version_tables import replace_versions
-from rowtide.sources.warehouse import BY_ROW, COMPACTED, ROW_KEY, Warehouse
+from rowtide.sources.warehouse import BY_ROW, COMPACTED, ROW_KEY, StoredWarehouse, Warehouse
 
 
 def compact(spark: SparkSession, warehouse: Warehouse, output_dir: str) -> DataFrame:
     """Write every table's current rows, and report how many rows each one stands for."""
-    replace_versions(spark, warehouse.merged, output_dir, COMPACTED)
+    replace_versions(spark, warehouse.merged, _replaced(spark, warehouse, output_dir), COMPACTED)
     kept = Warehouse.open(spark, output_dir).stacked(TABLES, lambda _: VERSION_COLUMNS)
     given = warehouse.stacked(TABLES, lambda _: []).groupBy(*BY_ROW).count()
     return kept.join(given, list(BY_ROW)).selectExpr(
@@ -39,7 +40,7 @@ def merge(messages: DataFrame, warehouse: Warehouse, output_dir: str) -> DataFra
             return warehouse.merged(table, version_rows(decoded, table))
 
         quarantine(decoded, output_dir)
-        replace_versions(spark, merged_rows, output_dir, COMPACTED)
+        replace_versions(spark, merged_rows, _replaced(spark, warehouse, output_dir), COMPACTED)
         incoming = materialized(
             decoded.where(IS_PROCESSED)
             .groupBy(*BY_ROW)
@@ -48,6 +49,15 @@ def merge(messages: DataFrame, warehouse: Warehouse, output_dir: str) -> DataFra
     return _actions(warehouse, incoming, Warehouse.open(spark, output_dir))
 
 
+def _replaced(spark: SparkSession, source: Warehouse, output_dir: str) -> StoredWarehouse:
+    """What the output holds. In place, that is exactly what was read, and no load since."""
+    output = StoredWarehouse(spark, output_dir)
+    if not isinstance(source, StoredWarehouse):
+        return output
+    ours, theirs = (folders.qualified(spark, one.loads.folder) for one in (source, output))
+    return source if ours == theirs else output
+
+
 def _actions(before: Warehouse, incoming: DataFrame, after: Warehouse) -> DataFrame:
     def reported(table: SourceTable) -> list[str]:
         wanted = ("version", "is_deleted", "updated_at")

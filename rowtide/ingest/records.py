@@ -5,17 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from rowtide.functions.times import utc_month
-from rowtide.ingest.envelope import IS_EVENT, IS_PROCESSED, TOPIC_TABLE, envelope_sql, values
+from rowtide.ingest.envelope import (
+    APPLIED_TO,
+    IS_EVENT,
+    IS_PROCESSED,
+    TOPIC_TABLE,
+    envelope_sql,
+    values,
+)
 from rowtide.schema import POSITION, VERSION_COLUMNS, SourceTable
 from rowtide.sinks.logs import RAW_CHANGE_LOG
 
+_JSON_TEXTS = (
+    *(
+        f"coalesce(nullif(to_json({envelope_sql('.' + side)}), 'null'), '') AS {side}_json"
+        for side in ("before", "after")
+    ),
+    f"{envelope_sql('', 'string')} AS raw_json",
+)
+
 # The columns of a decoded message that each kind of row is made from.
-VERSION_INPUTS = ("source_table", "reason", "image", *VERSION_COLUMNS, *POSITION)
+VERSION_INPUTS = (APPLIED_TO, "source_table", "reason", "image", *VERSION_COLUMNS, *POSITION)
 LOG_INPUTS = ("arrived_at", "outcome", "reason", "source_table", "primary_key", "op", *POSITION)
 RAW_INPUTS = (
     "parse_fault",
-    "document",
-    "is_wrapped",
+    *_JSON_TEXTS,
     "source_table",
     "primary_key",
     "op",
@@ -29,13 +43,10 @@ RAW_INPUTS = (
 
 def raw_log_rows(parsed: DataFrame) -> DataFrame:
     """The audit trail: every delivery that names a table and a key, applied or not."""
-    images = [
-        f"coalesce(nullif(to_json({envelope_sql('.' + side)}), 'null'), '') AS {side}_json"
-        for side in ("before", "after")
-    ]
+    texts = () if "raw_json" in parsed.columns else _JSON_TEXTS
     return (
         parsed.where(IS_EVENT)
-        .selectExpr("*", *images, f"{envelope_sql('', 'string')} AS raw_json")
+        .selectExpr("*", *texts)
         .withColumn("ingest_month", utc_month("ingested_at"))
         .selectExpr(*RAW_CHANGE_LOG.columns)
     )
@@ -43,7 +54,7 @@ def raw_log_rows(parsed: DataFrame) -> DataFrame:
 
 def version_rows(decoded: DataFrame, table: SourceTable, *more: str) -> DataFrame:
     """A table's processed messages as rows of its version table, and `more` SQL expressions."""
-    return decoded.where(f"{IS_PROCESSED} AND source_table = '{table.name}'").selectExpr(
+    return decoded.where(f"{APPLIED_TO} = '{table.name}'").selectExpr(
         *values(*table.columns), *VERSION_COLUMNS, *POSITION, *more
     )
 

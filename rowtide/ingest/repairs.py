@@ -4,6 +4,8 @@
     key          the id is missing or null in the image, but the message key has it
     values       '$11.20', '1,234.50' or '5,60' for money; a time without zone, or with the day
                  first where that cannot be a month. The source keeps its times in UTC.
+
+A repaired envelope names its repairs in a field `repairs`, so the raw log shows it as altered.
 """
 
 from __future__ import annotations
@@ -17,16 +19,19 @@ from rowtide.sources.messages import MESSAGE_COLUMNS
 
 _FIELDS = "map<string,variant>"
 
+# Currency symbols and their codes.
+_CURRENCIES = {"$": "USD", "€": "EUR", "£": "GBP"}
+
 # Pattern and replacement, applied in turn.
 _RESPELLINGS = {
     MONEY: (
-        (r"^(-?)[$€£] ?(?=\d)", "$1"),
         (r"(?<=\d),(?=\d{3}(,\d{3})*\.\d+$)", ""),
         (r"^(-?\d+),(\d\d?)$", "$1.$2"),
     ),
     TIME: (
         (r"^(1[3-9]|2\d|3[01])/(\d\d)/(\d{4}) ", "$3-$2-$1T"),
-        (r"^(\d{4}-\d\d-\d\d[T ][\d:.]+)$", "$1Z"),
+        (r"^(\d{4}-\d\d-\d\d) (?=\d)", "$1T"),
+        (r"^(\d{4}-\d\d-\d\dT[\d:.]+)$", "$1Z"),
     ),
 }
 
@@ -57,7 +62,8 @@ def repair(messages: DataFrame) -> DataFrame:
             if(cardinality(value_patch) > 0, 'values', NULL))"""
     )
     return (
-        patched.withColumns({"message_value": _rewritten_envelope(), "repairs": repairs})
+        patched.withColumn("repairs", repairs)
+        .withColumn("message_value", _rewritten_envelope())
         .where("repairs != ''")
         .selectExpr(*MESSAGE_COLUMNS, "repairs")
     )
@@ -71,12 +77,21 @@ def _key_patch() -> Column:
     )
 
 
+def _without_symbol(money: Column) -> Column:
+    """Drop a currency symbol, unless the row names another currency."""
+    named = F.col("image")["currency"]
+    for symbol, code in _CURRENCIES.items():
+        kept = F.when(named != code, "$0").otherwise("$1")
+        money = F.regexp_replace(money, F.lit(rf"^(-?)[{symbol}] ?(?=\d)"), kept)
+    return money
+
+
 def _value_patch() -> Column:
     def respell(name: Column, text: Column) -> Column:
         candidates = []
         for data_type, respellings in _RESPELLINGS.items():
             names = [column for column, declared in COLUMN_TYPES.items() if declared == data_type]
-            mended = text
+            mended = _without_symbol(text) if data_type == MONEY else text
             for pattern, replacement in respellings:
                 mended = F.regexp_replace(mended, pattern, replacement)
             candidates.append(F.when(name.isin(names), mended))
@@ -98,7 +113,8 @@ def _rewritten_envelope() -> Column:
     parts = F.create_map(
         "side", F.to_variant_object(image), F.lit("source"), F.to_variant_object(source)
     )
-    return F.to_json(_overlay(envelope, parts))
+    mark = F.create_map(F.lit("repairs"), F.col("repairs").cast("variant"))
+    return F.to_json(_overlay(envelope, F.map_concat(parts, mark)))
 
 
 def _overlay(fields: Column, patch: Column) -> Column:

@@ -18,11 +18,11 @@ from rowtide.ingest.envelope import changes
 from rowtide.ingest.records import RAW_INPUTS, VERSION_INPUTS, raw_log_rows, version_rows
 from rowtide.operators.frames import stack
 from rowtide.operators.latest import newest
-from rowtide.schema import MONEY, POSITION_COLUMNS, ROW_ORDER, TEXT, SourceTable, ddl
-from rowtide.sinks.logs import LOAD, RAW_CHANGE_LOG
-from rowtide.sinks.scratch import cached
+from rowtide.schema import MONEY, POSITION_COLUMNS, ROW_ORDER, TEXT, SourceTable
+from rowtide.sinks.loads import atomically
+from rowtide.sinks.logs import RAW_CHANGE_LOG
+from rowtide.sinks.scratch import materialized, staged
 from rowtide.sinks.version_tables import append_versions
-from rowtide.sources.warehouse import table_path, tables_folder
 
 _WIRE_FORMAT = {
     "ignoreNullFields": "false",
@@ -31,8 +31,10 @@ _WIRE_FORMAT = {
 }
 
 
-def snapshot_events(extract: DataFrame, table: SourceTable, taken_at: datetime) -> DataFrame:
-    """An extract's rows as snapshot reads, with the columns of the raw log added to their own.
+def extract_events(
+    extract: DataFrame, table: SourceTable, taken_at: datetime, snapshot: str = "true"
+) -> DataFrame:
+    """Rows as snapshot reads, or as deletes by `is_deleted`, with the raw log's columns added.
 
     They came through no topic, so they have no position, and a change of the same version wins.
     """
@@ -43,13 +45,16 @@ def snapshot_events(extract: DataFrame, table: SourceTable, taken_at: datetime)
             for name, data_type in sorted(table.columns.items())
         )
     )
+    is_delete = F.col("is_deleted") != 0
+    before, after = F.when(is_delete, image), F.when(~is_delete, image)
+    op, kind = F.when(is_delete, "d").otherwise("r"), F.lit(snapshot)
     source = F.struct(
-        F.lit("true").alias("snapshot"), F.lit(table.name).alias("table"), taken_ms.alias("ts_ms")
+        kind.alias("snapshot"), F.lit(table.name).alias("table"), taken_ms.alias("ts_ms")
     )
     envelope = F.struct(
-        image.alias("after"),
-        F.lit(None).cast(TEXT).alias("before"),
-        F.lit("r").alias("op"),
+        after.alias("after"),
+        before.alias("before"),
+        op.alias("op"),
         source.alias("source"),
         taken_ms.alias("ts_ms"),
     )
@@ -59,14 +64,13 @@ def snapshot_events(extract: DataFrame, table: SourceTable, taken_at: datetime)
             "ingest_month": utc_month(instant(taken_at)),
             "source_table": F.lit(table.name),
             "primary_key": F.col(table.key),
-            "op": F.lit("r"),
+            "op": op,
             "event_ts_ms": taken_ms,
             "source_ts_ms": taken_ms,
-            "snapshot": F.lit("true"),
+            "snapshot": kind,
             "version": taken_ms * OFFSETS_PER_MILLISECOND,
-            "is_deleted": F.lit(0),
-            "before_json": F.lit(""),
-            "after_json": F.to_json(image, _WIRE_FORMAT),
+            "before_json": F.nvl(F.to_json(before, _WIRE_FORMAT), F.lit("")),
+            "after_json": F.nvl(F.to_json(after, _WIRE_FORMAT), F.lit("")),
             "raw_json": F.to_json(envelope, _WIRE_FORMAT),
         }
     )
@@ -89,17 +93,15 @@ def bootstrap(
     spark = extract.sparkSession
     taken_ms = millis(since_epoch(taken_at))
     load_id = f"snapshot-{table.name}-{taken_ms}"
-    columns = {**table.stored_columns, "op": TEXT}
-
-    baseline = snapshot_events(extract, table, taken_at)
+    baseline = extract_events(extract.withColumn("is_deleted", F.lit(0)), table, taken_at)
     since = changes(messages, table).where(f"source_ts_ms >= {taken_ms}")
-    with cached(since.selectExpr(*dict.fromkeys(RAW_INPUTS + VERSION_INPUTS))) as later:
+    with (
+        staged(since.selectExpr(*dict.fromkeys(RAW_INPUTS + VERSION_INPUTS))) as later,
+        atomically(spark, warehouse_dir, load_id),
+    ):
         RAW_CHANGE_LOG.append(stack([baseline, raw_log_rows(later)]), warehouse_dir, load_id)
-        candidates = stack([baseline, version_rows(later, table, "op")])
-        current = newest(candidates, [table.key], ROW_ORDER, list(columns))
-        append_versions(spark, lambda _: current, warehouse_dir, load_id, [table])
-
-    path = table_path(tables_folder(spark, warehouse_dir), table)
-    stored = spark.read.schema(ddl({**columns, LOAD: TEXT})).parquet(path)
-    loaded = stored.where(F.col(LOAD) == load_id)
-    return loaded.select(*table.columns, "op", "is_deleted", "version")
+        versions = stack([baseline, version_rows(later, table, "op")])
+        columns = [*table.stored_columns, "op"]
+        current = materialized(newest(versions, [table.key], ROW_ORDER, columns))
+        append_versions(spark, lambda _: current.drop("op"), warehouse_dir, load_id, [table])
+    return current.select(*table.columns, "op", "is_deleted", "version")

@@ -1,9 +1,8 @@
 """Next week's demand per product.
 
 Most products sell too little for a model of their own, so one regression is shared by all. It is
-trained by standing at the start of each of the last weeks before the cut-off and predicting that
-week from the ones before it. Everything is on a log scale, where a best seller does not drown
-out the rest.
+trained by standing at the start of every week before the cut-off and predicting that week from all
+the ones before it. Everything is on a log scale, where a best seller does not drown out the rest.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.times import WEEK, floor_div, micros, since_epoch
 from rowtide.functions.totals import count_total
+from rowtide.operators.frames import stack
 from rowtide.schema import STOCK_MOVEMENTS
 from rowtide.sinks.generations import new_generation, store
 from rowtide.sinks.scratch import checkpointed
@@ -25,44 +25,57 @@ from rowtide.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_TRAINING_WEEKS = 4
-_LOOKBACK_WEEKS = 12
-_MIN_EXAMPLES = 50
+# The regression learns what to add to a product's usual level. Its pull towards adding nothing
+# weighs as much as this many examples, so a short history gives a cautious model.
+_PRIOR_EXAMPLES = 10
 
+_EARLIER = "PARTITION BY product_id ORDER BY week ROWS BETWEEN 1 FOLLOWING AND {} FOLLOWING"
+_PAST, _RECENT, _LAST = (_EARLIER.format(weeks) for weeks in ("UNBOUNDED", 3, 1))
 
-def _mean(weeks: str, of: str) -> str:
-    return f"aggregate({weeks}, 0d, (sum, units) -> sum + {of}) / size({weeks})"
-
-
-# SQL over `past`, a product's weekly units from the latest week backwards.
+# SQL over a product's weeks before `week`, of which `known` are on record.
 _FEATURES = {
-    "last_week": "log1p(past[0])",
-    "recent_level": _mean("slice(past, 1, 3)", "log1p(units)"),
-    "level": _mean("past", "log1p(units)"),
-    "volume": f"log1p({_mean('past', 'units')})",
-    "regularity": _mean("past", "sign(units)"),
+    "last_week": f"log1p(sum(units) OVER ({_LAST}))",
+    "recent_level": f"sum(log1p(units)) OVER ({_RECENT}) / least(known, 3)",
+    "level": f"sum(log1p(units)) OVER ({_PAST}) / known",
+    "volume": f"log1p(sum(units) OVER ({_PAST}) / known)",
+    "regularity": f"sum(sign(units)) OVER ({_PAST}) / known",
 }
 
 
 def weekly_sales(warehouse: Warehouse, cutoff: datetime) -> DataFrame:
-    """Per product sold before the cut-off: `weeks`, its units in the week from the cut-off and in
-    each week before, and `age`, how many weeks back its first sale lies."""
-    weeks_back = -floor_div(F.unix_micros("created_at") - micros(since_epoch(cutoff)), micros(WEEK))
-    weeks = [
-        -count_total(f"if(weeks_back = {week}, quantity_delta, 0)")
-        for week in range(_TRAINING_WEEKS + _LOOKBACK_WEEKS + 1)
-    ]
+    """The `units` of each product sold before the cut-off, in every `week` since its first sale.
+
+    Week 0 begins at the cut-off, and earlier weeks have greater numbers.
+    """
+    week = -floor_div(F.unix_micros("created_at") - micros(since_epoch(cutoff)), micros(WEEK))
     columns = ("product_id", "movement_type", "quantity_delta", "created_at")
     return (
         warehouse.live(STOCK_MOVEMENTS, *columns)
-        .where("movement_type = 'SALE' AND quantity_delta < 0")
-        .withColumn("weeks_back", weeks_back)
+        .withColumn("week", week)
+        .where("movement_type = 'SALE' AND quantity_delta < 0 AND week >= 0")
+        .groupBy("product_id", "week")
+        .agg((-count_total("quantity_delta")).alias("units"))
         .groupBy("product_id")
-        .agg(F.array(*weeks).alias("weeks"), F.max("weeks_back").alias("age"))
+        .agg(F.expr("map_from_entries(collect_list(struct(week, units))) AS sold"))
+        .withColumn("age", F.array_max(F.map_keys("sold")))
         .where("age >= 1")
+        .selectExpr("product_id", "sold", "explode(sequence(0L, age)) AS week")
+        .selectExpr("product_id", "week", "coalesce(sold[week], 0) AS units")
     )
 
 
+def examples(sales: DataFrame) -> DataFrame:
+    """Every week after a product's first, with `features` from all the weeks before it."""
+    weeks_on_record = sales.agg(F.max("week")).first()[0] or 1
+    described = sales.selectExpr("*", f"nullif({weeks_on_record} - week, 0) AS known").selectExpr(
+        "*",
+        f"sum(units) OVER ({_LAST}) AS last_week_units",
+        *(f"{expression} AS {name}" for name, expression in _FEATURES.items()),
+    )
+    labelled = described.selectExpr("*", "log1p(units) - level AS label")
+    return _assembled(labelled.where("last_week_units IS NOT NULL"))
+
+
 def forecast(
     spark: SparkSession, warehouse: Warehouse, cutoff: datetime, model_dir: str
 ) -> DataFrame:
@@ -70,28 +83,20 @@ def forecast(
 
     The model, the forecasts and their error are stored as the next generation of `model_dir`.
     """
-    products = checkpointed(weekly_sales(warehouse, cutoff))
-    weeks_on_record, example_count = products.selectExpr(
-        "coalesce(max(age), 1)", f"coalesce(sum(least(age - 1, {_TRAINING_WEEKS})), 0)"
-    ).first()
-    upcoming = _with_features(products.selectExpr("*", "0 AS week"), weeks_on_record)
+    weeks = checkpointed(examples(checkpointed(weekly_sales(warehouse, cutoff))))
+    # A product that never sold goes on so. With this example, there is always one to fit on.
+    idle = spark.range(1).selectExpr(*(f"0d AS {name}" for name in [*_FEATURES, "label"]))
+    training = stack([weeks.where("week > 0"), _assembled(idle)])
+    learner = LinearRegression(solver="normal", regParam=_PRIOR_EXAMPLES / training.count())
 
     with new_generation(spark, model_dir) as folder:
-        if example_count >= _MIN_EXAMPLES:
-            earlier = products.selectExpr("*", f"explode(sequence(1, {_TRAINING_WEEKS})) AS week")
-            examples = _with_features(earlier.where("week < age"), weeks_on_record)
-            learner = LinearRegression(solver="normal", regParam=0.01)
-            regression = learner.fit(examples.selectExpr("features", "log1p(weeks[week]) AS label"))
-            regression.save(f"{folder}/regression")
-            predicted = regression.transform(upcoming)
-        else:
-            log.warning("Too little history to fit on; each product's usual level is forecast.")
-            predicted = upcoming.withColumn("prediction", F.col("level"))
-        rows = predicted.selectExpr(
+        regression = learner.fit(training)
+        regression.save(f"{folder}/regression")
+        rows = regression.transform(weeks.where("week = 0")).selectExpr(
             "product_id",
-            "weeks[1] AS last_week_units",
-            "weeks[0] AS actual_units",
-            "round(expm1(greatest(prediction, 0)), 4) AS forecast_units",
+            "last_week_units",
+            "units AS actual_units",
+            "round(expm1(greatest(level + prediction, 0)), 4) AS forecast_units",
         )
         forecasts = store(rows, f"{folder}/forecasts")
         quality = store(errors(forecasts), f"{folder}/quality")
@@ -110,10 +115,5 @@ def errors(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def _with_features(products: DataFrame, weeks_on_record: int) -> DataFrame:
-    """Features from the weeks before `week`. Weeks before the records begin are not zeros."""
-    length = f"CAST(least({_LOOKBACK_WEEKS}, {weeks_on_record} - week) AS int)"
-    described = products.selectExpr("*", f"slice(weeks, week + 2, {length}) AS past").selectExpr(
-        "*", *(f"{expression} AS {name}" for name, expression in _FEATURES.items())
-    )
+def _assembled(described: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(described)

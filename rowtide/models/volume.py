@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.times import HOUR, micros, period_number, utc_date
 from rowtide.monitoring.writes import all_writes
+from rowtide.sinks.scratch import checkpointed
 from rowtide.sources.warehouse import Warehouse
 
 # Turns a median absolute deviation into a standard deviation.
@@ -19,36 +20,46 @@ _MAD_TO_SIGMA = 1.4826
 
 
 def hourly_volume(warehouse: Warehouse) -> DataFrame:
-    """Rows written per table and hour, silent hours too, up to the warehouse's last write."""
+    """Rows written per table and hour, silent hours too, up to the warehouse's last write.
+
+    A silence of more than a day is a single row, with its length in `hours`.
+    """
     hour = period_number("ingested_at", HOUR).alias("hour")
-    counts = all_writes(warehouse).groupBy("source_table", hour).count()
-    # From here on there is one row per table and hour, whatever the size of the tables.
-    next_busy = F.lead("hour").over(Window.partitionBy("source_table").orderBy("hour"))
-    until = F.coalesce(next_busy - 1, F.max("hour").over(Window.partitionBy()))
+    counts = checkpointed(all_writes(warehouse).groupBy("source_table", hour).count())
+    end = (counts.agg(F.max("hour")).first()[0] or 0) + 1
+    next_busy = F.lead("hour", default=end).over(Window.partitionBy("source_table").orderBy("hour"))
     return (
-        counts.withColumn("until", until)
-        .selectExpr("*", "explode(sequence(hour, until)) AS covered")
+        counts.withColumn("silence", next_busy - F.col("hour") - 1)
+        .selectExpr("*", "explode(sequence(0, if(silence > 24, 1, silence))) AS later")
         .selectExpr(
             "source_table",
-            f"timestamp_micros(covered * {micros(HOUR)}) AS hour_start",
-            "if(covered = hour, count, 0) AS change_count",
+            f"timestamp_micros((hour + later) * {micros(HOUR)}) AS hour_start",
+            "if(later > 0 AND silence > 24, silence, 1) AS hours",
+            "if(later = 0, count, 0) AS change_count",
         )
     )
 
 
 def anomalies(volume: DataFrame, threshold: float = 4.0) -> DataFrame:
-    """Every hour with its expected count, score and, beyond the threshold, 'flood' or 'stall'."""
+    """Every row with its expected count, score and, beyond the threshold, 'flood' or 'stall'.
+
+    Long silences teach nothing about the usual volume; they are held against the average hour.
+    """
+    whole_table, is_hour = Window.partitionBy("source_table"), F.col("hours") == 1
     comparable_hours = Window.partitionBy(
         "source_table",
         F.pmod(period_number("hour_start", HOUR), F.lit(24)),
         F.weekday(utc_date("hour_start")) >= 5,
     )
+    usual = F.median(F.when(is_hour, F.col("change_count"))).over(comparable_hours)
+    average = F.avg("usual").over(whole_table)
     deviation = F.expr("2 * (sqrt(change_count + 3 / 8) - sqrt(expected_count + 3 / 8))")
-    typical = F.median(F.abs("deviation")).over(Window.partitionBy("source_table"))
+    typical = F.median(F.when(is_hour, F.abs("deviation"))).over(whole_table)
     # Pure counting noise has a deviation of 1, and nothing is steadier than that.
     spread = F.greatest(typical * _MAD_TO_SIGMA, F.lit(1.0))
     return (
-        volume.withColumn("expected_count", F.median("change_count").over(comparable_hours))
+        volume.withColumn("usual", F.when(is_hour, usual))
+        .withColumn("expected_count", F.nvl("usual", average * F.col("hours")))
         .withColumn("deviation", deviation)
         .withColumn("score", F.col("deviation") / spread)
         .selectExpr(

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.times import latest_event_text, millis_between
 from rowtide.functions.totals import count_total
-from rowtide.operators.frames import literal_rows, side_by_side, stack
+from rowtide.operators.frames import empty, literal_rows, side_by_side, stack
 from rowtide.operators.ranking import top
-from rowtide.quality.checks import latest_results, status_summary
-from rowtide.schema import TEXT
-from rowtide.sinks.generations import publish
+from rowtide.quality.checks import latest_results
+from rowtide.schema import LONG, TEXT
+from rowtide.session import concurrently
+from rowtide.sinks.generations import new_generation, store
 from rowtide.sinks.logs import PROCESSOR_LOG, QUALITY_RESULTS, RAW_CHANGE_LOG, MonthlyLog
 from rowtide.sinks.scratch import checkpointed
 
@@ -56,8 +60,11 @@ def latest_entries(processor_log: DataFrame, limit: int = 100) -> DataFrame:
     )
 
 
-def check(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """One row of health figures. The events per table, and any missing log, are logged."""
+def check(spark: SparkSession, warehouse_dir: str, results: DataFrame | None = None) -> DataFrame:
+    """One row of health figures. The events per table, and any missing log, are logged.
+
+    Failed checks are counted among `results`, by default those of all runs on record.
+    """
     per_table = checkpointed(
         _read_or_warn(spark, RAW_CHANGE_LOG, warehouse_dir)
         .groupBy("source_table")
@@ -72,7 +79,9 @@ def check(spark: SparkSession, warehouse_dir: str) -> DataFrame:
         latest_event_text("ingested_at").alias("latest_event"),
     )
     errors = _read_or_warn(spark, PROCESSOR_LOG, warehouse_dir).where("level = 'ERROR'")
-    failures = _read_or_warn(spark, QUALITY_RESULTS, warehouse_dir).where("status = 'FAIL'")
+    if results is None:
+        results = _read_or_warn(spark, QUALITY_RESULTS, warehouse_dir)
+    failures = results.where("status = 'FAIL'")
     return side_by_side(
         [
             volume,
@@ -83,18 +92,53 @@ def check(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 
 def publish_page(spark: SparkSession, warehouse_dir: str, output_dir: str) -> DataFrame:
-    """Store the tiles and panels of the health page, and return the tiles."""
-    raw_log = RAW_CHANGE_LOG.read(spark, warehouse_dir)
-    quality_results = QUALITY_RESULTS.read(spark, warehouse_dir)
-    panels = {
-        "tiles": check(spark, warehouse_dir),
-        "event_counts": event_counts(raw_log),
-        "topic_freshness": topic_freshness(raw_log),
-        "quality_status_summary": status_summary(quality_results),
-        "recent_quality_results": latest_results(quality_results),
-        "recent_processor_log": latest_entries(PROCESSOR_LOG.read(spark, warehouse_dir)),
-    }
-    return publish(spark, panels, output_dir)["tiles"]
+    """Store the tiles and panels of the health page, and return the tiles as one row.
+
+    A log that is missing or unreadable empties only what is made from it. Those outputs are
+    logged, listed in the table `unavailable` and counted.
+    """
+
+    def refresh(name: str) -> tuple[DataFrame, bool]:
+        table, build = outputs[name]
+        try:
+            if not table.exists(spark, warehouse_dir):
+                raise FileNotFoundError(table.name)
+            return store(build(table.read(spark, warehouse_dir)), f"{folder}/{name}"), True
+        except (FileNotFoundError, PySparkException, Py4JJavaError) as error:
+            log.warning("%s could not be loaded and is left empty: %s", name, error)
+            return store(build(empty(spark, table.columns)), f"{folder}/{name}", "append"), False
+
+    outputs = _TILES | _PANELS
+    with new_generation(spark, output_dir) as folder:
+        stored = dict(zip(outputs, concurrently(spark, refresh, outputs)))
+        failed = [[name] for name, (_, is_loaded) in stored.items() if not is_loaded]
+        store(literal_rows(spark, failed, {"output": TEXT}), f"{folder}/unavailable")
+    sizes = zip(_PANELS, ("topic_rows", "quality_rows", "log_rows"))
+    figures = [stored[name][0] for name in _TILES]
+    figures += [stored[name][0].agg(F.count("*").alias(size)) for name, size in sizes]
+    return side_by_side(figures).withColumn("unavailable_outputs", F.lit(len(failed)).cast(LONG))
+
+
+def _tile(figure: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda rows: rows.selectExpr(figure)
+
+
+def _latest_event(raw_log: DataFrame) -> DataFrame:
+    return raw_log.agg(latest_event_text("ingested_at").alias("latest_event"))
+
+
+# Each output of the page, the log that it is made from, and how.
+_TILES = {
+    "raw_events": (RAW_CHANGE_LOG, _tile("count(*) AS raw_events")),
+    "failed_events": (PROCESSOR_LOG, _tile("count_if(level = 'ERROR') AS failed_events")),
+    "quality_failures": (QUALITY_RESULTS, _tile("count_if(status = 'FAIL') AS quality_failures")),
+    "latest_event": (RAW_CHANGE_LOG, _latest_event),
+}
+_PANELS = {
+    "topic_freshness": (RAW_CHANGE_LOG, topic_freshness),
+    "recent_quality_results": (QUALITY_RESULTS, latest_results),
+    "recent_processor_log": (PROCESSOR_LOG, latest_entries),
+}
 
 
 def _read_or_warn(spark: SparkSession, table: MonthlyLog, warehouse_dir: str) -> DataFrame:

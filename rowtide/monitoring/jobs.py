@@ -9,7 +9,8 @@ from rowtide.ingest.load import decoded_once
 from rowtide.ingest.records import LOG_INPUTS, RAW_INPUTS, processor_log_rows, raw_log_rows
 from rowtide.monitoring import health, topics, writes
 from rowtide.quality import checks
-from rowtide.sinks.logs import OFFSET_SNAPSHOTS, PROCESSOR_LOG, RAW_CHANGE_LOG, load_id_of
+from rowtide.sinks.loads import load_id_of
+from rowtide.sinks.logs import OFFSET_SNAPSHOTS, PROCESSOR_LOG, RAW_CHANGE_LOG
 from rowtide.sinks.scratch import output_folder
 from rowtide.sources.messages import read_messages
 from rowtide.sources.warehouse import Warehouse
@@ -32,8 +33,8 @@ def health_report(spark: SparkSession, data_dir: str, output_dir: str | None = N
     with decoded_once(messages, *RAW_INPUTS, *LOG_INPUTS) as decoded:
         RAW_CHANGE_LOG.append(raw_log_rows(decoded), output_dir, load_id)
         PROCESSOR_LOG.append(processor_log_rows(decoded), output_dir, load_id)
-    checks.run(spark, Warehouse.open(spark, data_dir), output_dir)
-    return health.check(spark, output_dir)
+    results = checks.run(spark, Warehouse.open(spark, data_dir), output_dir)
+    return health.check(spark, output_dir, results)
 
 
 def event_counts_by_table_op(spark: SparkSession, data_dir: str) -> DataFrame:

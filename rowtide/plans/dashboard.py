@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.times import latest_event_text
 from rowtide.functions.totals import count_total
-from rowtide.operators.frames import side_by_side
+from rowtide.operators.frames import literal_rows, side_by_side
 from rowtide.plans import marts, panels
-from rowtide.schema import CUSTOMERS, INVENTORY, ORDERS, SHIPMENTS, TABLES, SourceTable
+from rowtide.schema import CUSTOMERS, INVENTORY, ORDERS, SHIPMENTS, TABLES, TEXT, SourceTable
 from rowtide.session import concurrently
 from rowtide.sinks.generations import new_generation, store
 from rowtide.sinks.scratch import materialized
@@ -39,7 +39,8 @@ _SPARK_ERRORS = (PySparkException, Py4JJavaError)
 def refresh(spark: SparkSession, warehouse: Warehouse, output_dir: str) -> DataFrame:
     """Store all panels and tiles as the next generation, and return the tiles as one row.
 
-    What cannot be loaded is logged and stored as it would be for an empty warehouse.
+    What cannot be loaded is logged, listed in the table `unavailable`, and stored as it would be
+    for an empty warehouse.
     """
     state = _resolved_where_possible(spark, warehouse)
     tiles = {
@@ -53,7 +54,9 @@ def refresh(spark: SparkSession, warehouse: Warehouse, output_dir: str) -> DataF
         stored = concurrently(
             spark, lambda name: _store_or_blank(spark, *outputs[name], f"{folder}/{name}"), outputs
         )
-    return side_by_side([rows for name, rows in zip(outputs, stored) if name in tiles])
+        failed = [[name] for name, (_, is_loaded) in zip(outputs, stored) if not is_loaded]
+        store(literal_rows(spark, failed, {"output": TEXT}), f"{folder}/unavailable")
+    return side_by_side([rows for name, (rows, _) in zip(outputs, stored) if name in tiles])
 
 
 def _order_tiles(warehouse: Warehouse) -> DataFrame:
@@ -94,9 +97,9 @@ def _resolved_where_possible(spark: SparkSession, warehouse: Warehouse) -> Wareh
 
 def _store_or_blank(
     spark: SparkSession, build: Callable[[Warehouse], DataFrame], warehouse: Warehouse, path: str
-) -> DataFrame:
+) -> tuple[DataFrame, bool]:
     try:
-        return store(build(warehouse), path)
+        return store(build(warehouse), path), True
     except _SPARK_ERRORS as error:
         log.warning("%s could not be loaded and is left empty: %s", path, error)
-        return store(build(Warehouse.without_rows(spark)), path, mode="append")
+        return store(build(Warehouse.without_rows(spark)), path, mode="append"), False

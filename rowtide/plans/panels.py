@@ -10,6 +10,7 @@ from rowtide.operators.joins import lookup
 from rowtide.operators.ranking import numbered, top
 from rowtide.plans import marts
 from rowtide.schema import ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, SELLERS, STOCK_MOVEMENTS
+from rowtide.sinks.scratch import checkpointed
 from rowtide.sources.warehouse import Warehouse
 
 
@@ -44,7 +45,11 @@ def inventory_by_product(warehouse: Warehouse) -> DataFrame:
 
 def stock_movement_audit(warehouse: Warehouse, limit: int = 50) -> DataFrame:
     latest = top(warehouse.live(STOCK_MOVEMENTS), limit, F.desc("created_at"), "movement_id")
-    products = warehouse.visible(PRODUCTS, "product_name")
+    latest = checkpointed(latest)
+    # At most `limit` ids, so only the versions of those products are shuffled and resolved.
+    wanted = F.broadcast(latest.select("product_id"))
+    named = Warehouse(lambda table: warehouse.versions(table).join(wanted, "product_id", "semi"))
+    products = named.visible(PRODUCTS, "product_name")
     return lookup(latest, products, "product_id", blank=["product_name"]).select(
         "list_position",
         "movement_id",

@@ -216,3 +216,10 @@ TABLES = (
 
 # A column name has the same type in every table that uses it.
 COLUMN_TYPES = {name: data_type for table in TABLES for name, data_type in table.columns.items()}
+
+
+def table_named(name: str) -> SourceTable:
+    for table in TABLES:
+        if table.name == name:
+            return table
+    raise ValueError(f"There is no source table {name!r}.")

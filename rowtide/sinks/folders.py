@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -35,7 +37,9 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    # Held in a list, since Py4J may release an object without a reference in the middle of a call.
+    paths = [status.getPath() for status in file_system.listStatus(location)]
+    return sorted(path.getName() for path in paths)
 
 
 def create(spark: SparkSession, folder: str) -> None:
@@ -49,6 +53,25 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def write_json(spark: SparkSession, path: str, value: object) -> None:
+    file_system, location = locate(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(json.dumps(value).encode())
+    finally:
+        stream.close()
+
+
+def read_json(spark: SparkSession, path: str) -> object:
+    """The value in a small file; None while the file is still being written."""
+    file_system, location = locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return json.loads(bytes(stream.readAllBytes()) or "null")
+    finally:
+        stream.close()
+
+
 def numbered_path(folder: str, number: int) -> str:
     return f"{folder}/{number:08d}"
 

@@ -34,9 +34,11 @@ def new_generation(spark: SparkSession, root: str, series: str = GENERATIONS) ->
     folders.mark_complete(spark, folder)
 
 
-def store(rows: DataFrame, path: str, mode: str = "error") -> DataFrame:
+def store(
+    rows: DataFrame, path: str, mode: str = "error", partition_by: str | None = None
+) -> DataFrame:
     """Write a Parquet table and return it as stored."""
-    rows.write.parquet(path, mode=mode)
+    rows.write.parquet(path, mode=mode, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -1,58 +1,31 @@
-"""The append-only tables of a warehouse.
+"""The append-only logs of a warehouse.
 
-Every append names its load, and the load is the innermost partition folder. Appending under the
-same name again replaces that load and nothing else, which makes a retry harmless.
+A month is rewritten by adding a load that lists the loads it stands for. Readers switch to it when
+it is committed, so a rewrite can fail at any point, and loads that arrive meanwhile are kept.
 """
 
 from __future__ import annotations
 
 import logging
-import uuid
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rowtide.functions.times import in_month, utc_month
-from rowtide.operators.frames import empty
+from rowtide.operators.frames import empty, input_bytes
 from rowtide.schema import INTEGER, LONG, POSITION, POSITION_COLUMNS, TEXT, TIME, ddl
 from rowtide.sinks import folders
 from rowtide.sinks.generations import current_generation
-from rowtide.sinks.scratch import materialized
+from rowtide.sinks.loads import LOAD, WholeLoads, append_load, atomically, load_path, new_load_id
+from rowtide.sinks.scratch import staged
 
 log = logging.getLogger(__name__)
 
-LOAD = "load_id"
-
-
-def new_load_id(kind: str) -> str:
-    """A name for a load that is not a retry of an earlier one."""
-    return f"{kind}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-
-
-def load_id_of(messages: DataFrame, kind: str = "batch") -> str:
-    """A load's name from its messages' positions, so that only the same messages replace it."""
-    hashes = F.xxhash64(*POSITION).cast("decimal(38,0)")
-    total = messages.agg(F.sum(hashes)).first()[0] or 0
-    return f"{kind}-{int(total) % 2**64:016x}"
-
-
-def append_load(
-    rows: DataFrame,
-    path: str,
-    load_id: str,
-    sort_by: Sequence[str],
-    partition_by: Sequence[str] = (),
-) -> None:
-    """Append rows as sorted files. There is no shuffle: each task sorts what it holds."""
-    (
-        rows.withColumn(LOAD, F.lit(load_id))
-        .sortWithinPartitions(*partition_by, LOAD, *sort_by)
-        .write.option("partitionOverwriteMode", "dynamic")
-        .parquet(path, mode="overwrite", partitionBy=[*partition_by, LOAD])
-    )
+_REWRITE = "rewrite"
+_REPLACED = "_replaced_loads"
 
 
 @dataclass(frozen=True)
@@ -75,14 +48,20 @@ class MonthlyLog:
         self, spark: SparkSession, warehouse_dir: str, load_id: str | None = None
     ) -> DataFrame:
         """The stored rows, or those of one load. A log that was never written has none."""
-        path = self.path(spark, warehouse_dir)
-        if not folders.exists(spark, path):
-            return empty(spark, self.columns)
-        schema = ddl({**self.columns, self.month_column: TEXT, LOAD: TEXT})
-        rows = spark.read.schema(schema).parquet(path)
-        if load_id is not None:
-            rows = rows.where(F.col(LOAD) == load_id)
-        return rows.selectExpr(*self.columns)
+        return self.read_loads(spark, WholeLoads(spark, warehouse_dir), load_id)
+
+    def read_loads(
+        self, spark: SparkSession, loads: WholeLoads, load_id: str | None = None
+    ) -> DataFrame:
+        """Like `read`, as of the moment at which `loads` were fixed."""
+        paths = []
+        for folder in self._month_folders(spark, loads).values():
+            names = loads.within(folder)
+            if load_id is None:
+                paths += _in_force(spark, folder, names)
+            else:
+                paths += [load_path(folder, name) for name in names if unquote(name) == load_id]
+        return self._scan(spark, loads, paths)
 
     def append(self, rows: DataFrame, warehouse_dir: str, load_id: str) -> None:
         path = self.path(rows.sparkSession, warehouse_dir)
@@ -91,21 +70,80 @@ class MonthlyLog:
         )
         append_load(dated, path, load_id, self.sort_by, [self.month_column])
 
-    def replace_month(self, rows: DataFrame, warehouse_dir: str, month: str, load_id: str) -> None:
-        """Replace one month's folder by those of the rows that belong to that month."""
+    def replace_month(self, rows: DataFrame, warehouse_dir: str, month: str) -> None:
+        """Replace what one month holds by those of the rows that belong to that month."""
         of_month = rows.selectExpr(*self.columns).where(in_month(self.time_column, month))
-        # Computed in full first, so that unreadable input cannot cost the stored month.
-        replacement = materialized(of_month.drop(self.month_column))
-        if replacement.isEmpty():
-            log.warning("No rows for %s were given; %s keeps what it has.", month, self.name)
-            return
-        folder = f"{self.path(rows.sparkSession, warehouse_dir)}/{self.month_column}={month}"
-        (
-            replacement.withColumn(LOAD, F.lit(load_id))
-            .sortWithinPartitions(LOAD, *self.sort_by)
-            .write.option("partitionOverwriteMode", "static")
-            .parquet(folder, mode="overwrite", partitionBy=LOAD)
-        )
+        loads = WholeLoads(rows.sparkSession, warehouse_dir)
+        folder = f"{loads.folder}/{self.name}/{self.month_column}={month}"
+        replaced = loads.within(folder)
+        with staged(of_month) as replacement:
+            if replacement.isEmpty():
+                log.warning("No rows for %s were given; %s keeps what it has.", month, self.name)
+            else:
+                self._rewrite(replacement, loads.folder, folder, replaced)
+
+    def consolidate(
+        self,
+        spark: SparkSession,
+        warehouse_dir: str,
+        file_bytes: int = 2**28,
+        on_written: Callable[[], None] = lambda: None,
+    ) -> list[tuple[str, int, int]]:
+        """Rewrite each month that has more files than its size calls for, in its sort order.
+
+        Returns each month with its number of files before and after. `on_written` is called when
+        a month has been written and is about to take effect.
+        """
+        loads, report = WholeLoads(spark, warehouse_dir), []
+        for month, folder in self._month_folders(spark, loads).items():
+            replaced = loads.within(folder)
+            rows = self._scan(spark, loads, _in_force(spark, folder, replaced))
+            before, wanted = len(rows.inputFiles()), math.ceil(input_bytes(rows) / file_bytes)
+            if before > wanted:
+                ordered = rows.repartitionByRange(wanted, *self.sort_by)
+                path = self._rewrite(ordered, loads.folder, folder, replaced, on_written)
+                rows = self._scan(spark, loads, [path])
+            report.append((month, before, len(rows.inputFiles())))
+        return report
+
+    def _rewrite(
+        self,
+        rows: DataFrame,
+        warehouse_dir: str,
+        month_folder: str,
+        replaced: Sequence[str],
+        on_written: Callable[[], None] = lambda: None,
+    ) -> str:
+        # A later rewrite replaces more loads, so its name sorts last.
+        load_id = new_load_id(f"{_REWRITE}-{len(replaced):08d}")
+        path = load_path(month_folder, load_id)
+        with atomically(rows.sparkSession, warehouse_dir, load_id):
+            self.append(rows, warehouse_dir, load_id)
+            folders.write_json(rows.sparkSession, f"{path}/{_REPLACED}", replaced)
+            on_written()
+        return path
+
+    def _month_folders(self, spark: SparkSession, loads: WholeLoads) -> dict[str, str]:
+        path, prefix = f"{loads.folder}/{self.name}", f"{self.month_column}="
+        names = [name for name in folders.children(spark, path) if name.startswith(prefix)]
+        return {name.removeprefix(prefix): f"{path}/{name}" for name in names}
+
+    def _scan(self, spark: SparkSession, loads: WholeLoads, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return empty(spark, self.columns)
+        reader = spark.read.schema(ddl({**self.columns, self.month_column: TEXT, LOAD: TEXT}))
+        rows = reader.option("basePath", f"{loads.folder}/{self.name}").parquet(*paths)
+        return rows.selectExpr(*self.columns)
+
+
+def _in_force(spark: SparkSession, month_folder: str, names: Sequence[str]) -> list[str]:
+    """The paths of a month's last rewrite and of the loads that it does not stand for."""
+    rewrites = [name for name in names if name.startswith(f"{_REWRITE}-")]
+    replaced = set(rewrites[:-1])
+    if rewrites:
+        record = f"{load_path(month_folder, rewrites[-1])}/{_REPLACED}"
+        replaced.update(folders.read_json(spark, record))
+    return [load_path(month_folder, name) for name in names if name not in replaced]
 
 
 RAW_CHANGE_LOG = MonthlyLog(

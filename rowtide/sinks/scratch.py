@@ -50,12 +50,12 @@ def materialized(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame]:
     """Like `materialized`, for a block. The table made here is removed when the block ends."""
     spark = rows.sparkSession
     path = scratch_folder(spark, "stage")
     try:
-        yield store(rows, path)
+        yield store(rows, path, partition_by=partition_by)
     finally:
         file_system, location = folders.locate(spark, path)
         file_system.delete(location, True)

@@ -10,15 +10,21 @@ from rowtide.schema import TABLES, SourceTable
 from rowtide.session import concurrently
 from rowtide.sinks import folders
 from rowtide.sinks.generations import current_generation, new_generation
-from rowtide.sinks.logs import append_load
-from rowtide.sources.warehouse import COMPACTIONS, record_added_column, table_path, tables_folder
+from rowtide.sinks.loads import append_load
+from rowtide.sources.warehouse import (
+    COMPACTIONS,
+    REPLACED_LOADS,
+    StoredWarehouse,
+    record_added_column,
+    table_path,
+)
 
 RowsOf = Callable[[SourceTable], DataFrame]
 
 
 def create_versions(spark: SparkSession, warehouse_dir: str) -> None:
     """Make sure that all ten tables exist, so that they can be read before their first load."""
-    folder = tables_folder(spark, warehouse_dir)
+    folder = current_generation(spark, warehouse_dir)
     for table in TABLES:
         folders.create(spark, table_path(folder, table))
 
@@ -31,24 +37,26 @@ def append_versions(
     tables: Sequence[SourceTable] = TABLES,
 ) -> None:
     """Append one load to each table, in files sorted by id and version."""
-    folder = tables_folder(spark, warehouse_dir)
+    folder = current_generation(spark, warehouse_dir)
     concurrently(spark, lambda table: _write(rows_of(table), table, folder, load_id), tables)
 
 
 def replace_versions(
-    spark: SparkSession, rows_of: RowsOf, warehouse_dir: str, load_id: str
+    spark: SparkSession, rows_of: RowsOf, replaced: StoredWarehouse, load_id: str
 ) -> None:
-    """Replace all ten tables in one step. Until then, readers get the previous ones.
+    """Replace what `replaced` holds of all ten tables in one step. Until then, readers get that.
 
-    Nothing else may write to these tables meanwhile.
+    Loads that were committed after `replaced` was opened stay, so ingestion can go on meanwhile.
     """
-    with new_generation(spark, current_generation(spark, warehouse_dir), COMPACTIONS) as folder:
+    with new_generation(spark, replaced.loads.folder, COMPACTIONS) as folder:
 
         def replace(table: SourceTable) -> None:
+            record = f"{table_path(folder, table)}/{REPLACED_LOADS}"
+            folders.write_json(spark, record, replaced.loads_of(table))
             rows = rows_of(table)
             _write(rows, table, folder, load_id)
             for name in set(rows.columns) - set(table.stored_columns):
-                record_added_column(spark, table_path(folder, table), name)
+                record_added_column(spark, table_path(replaced.loads.folder, table), name)
 
         concurrently(spark, replace, TABLES)
 

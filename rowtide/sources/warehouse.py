@@ -8,9 +8,9 @@ for a deleted one.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import cache
-from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +20,7 @@ from rowtide.schema import ROW_ORDER, TEXT, SourceTable, ddl
 from rowtide.session import concurrently
 from rowtide.sinks import folders
 from rowtide.sinks.generations import current_generation
-from rowtide.sinks.logs import LOAD
+from rowtide.sinks.loads import LOAD, WholeLoads, load_path
 from rowtide.sinks.scratch import materialized
 
 # What names a row among the rows of several tables.
@@ -32,30 +32,21 @@ BY_ROW = ("primary_key", "source_table")
 COMPACTIONS = "compactions"
 # The load that they write, which has one row per id.
 COMPACTED = "compacted"
+# The file that lists the loads that a replaced table stands for. All others are still read.
+REPLACED_LOADS = "_replaced_loads"
 
 _ADDED_COLUMNS = "_added_columns"
 
 
-def tables_folder(spark: SparkSession, warehouse_dir: str) -> str:
-    """The folder that now holds a warehouse's version tables."""
-    return current_generation(spark, current_generation(spark, warehouse_dir), COMPACTIONS)
-
-
 def table_path(folder: str, table: SourceTable) -> str:
     return f"{folder}/cur_{table.name}.parquet"
 
 
-def added_columns(spark: SparkSession, path: str) -> list[str]:
-    """The text columns that a stored table has gained since its schema was declared.
-
-    They are on record as marker files, which spares reading the footer of every data file.
-    """
-    marks = folders.children(spark, f"{path}/{_ADDED_COLUMNS}")
-    return [unquote(mark.removeprefix("column-")) for mark in marks]
-
-
 def record_added_column(spark: SparkSession, path: str, name: str) -> None:
-    folders.touch(spark, f"{path}/{_ADDED_COLUMNS}/column-{quote(name, safe='')}")
+    """Put a new text column on record, which spares readers the footer of every data file."""
+    mark = f"{path}/{_ADDED_COLUMNS}/{hashlib.sha256(name.encode()).hexdigest()}"
+    if not folders.exists(spark, mark) or folders.read_json(spark, mark) is None:
+        folders.write_json(spark, mark, name)
 
 
 class Warehouse:
@@ -70,7 +61,7 @@ class Warehouse:
 
     @staticmethod
     def open(spark: SparkSession, warehouse_dir: str) -> Warehouse:
-        return StoredWarehouse(spark, tables_folder(spark, warehouse_dir))
+        return StoredWarehouse(spark, warehouse_dir)
 
     @staticmethod
     def of_current_rows(rows: Mapping[SourceTable, DataFrame]) -> Warehouse:
@@ -143,13 +134,22 @@ class ResolvedWarehouse(Warehouse):
 
 
 class StoredWarehouse(Warehouse):
-    """Tables in a folder."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(lambda table: self._read(table, table_path(folder, table)))
-        self._spark, self._folder = spark, folder
+    """Tables in a folder, with the loads that were whole when it was opened."""
+
+    def __init__(self, spark: SparkSession, warehouse_dir: str):
+        super().__init__(lambda table: self._read(table, self._paths(table)))
+        self._spark, self.loads = spark, WholeLoads(spark, warehouse_dir)
+        self._replacement = current_generation(spark, self.loads.folder, COMPACTIONS)
+        self.loads_of = cache(lambda table: self.loads.within(table_path(self.loads.folder, table)))
+        self._paths = cache(self._list_paths)
         self._split = cache(self._split_at_compaction)
 
+    def added_columns(self, table: SourceTable) -> list[str]:
+        """The text columns that a table has gained since its schema was declared."""
+        folder = f"{table_path(self.loads.folder, table)}/{_ADDED_COLUMNS}"
+        marks = [f"{folder}/{mark}" for mark in folders.children(self._spark, folder)]
+        return sorted(filter(None, (folders.read_json(self._spark, mark) for mark in marks)))
+
     def _newest(
         self, table: SourceTable, columns: Sequence[str], incoming: Sequence[DataFrame]
     ) -> DataFrame:
@@ -161,18 +161,32 @@ class StoredWarehouse(Warehouse):
 
     def _split_at_compaction(self, table: SourceTable) -> tuple[DataFrame | None, DataFrame]:
         """A table's compacted rows, if it has any, and all its other rows."""
-        path, load = table_path(self._folder, table), f"{LOAD}={COMPACTED}"
-        if not folders.exists(self._spark, f"{path}/{load}"):
+        compacted = load_path(table_path(self._replacement, table), COMPACTED)
+        if compacted not in self._paths(table):
             return None, self.versions(table)
-        compacted = self._read(table, f"{path}/{load}")
-        loads = [name for name in folders.children(self._spark, path) if name.startswith(LOAD)]
-        later = [f"{path}/{name}" for name in loads if name != load]
-        return compacted, (self._read(table, *later) if later else compacted.limit(0))
-
-    def _read(self, table: SourceTable, *paths: str) -> DataFrame:
-        added = added_columns(self._spark, table_path(self._folder, table))
-        schema = ddl({**table.stored_columns, **dict.fromkeys(added, TEXT)})
-        return self._spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        later = [path for path in self._paths(table) if path != compacted]
+        return self._read(table, [compacted]), self._read(table, later)
+
+    def _list_paths(self, table: SourceTable) -> list[str]:
+        path, loads = table_path(self.loads.folder, table), self.loads_of(table)
+        if self._replacement != self.loads.folder:
+            newer = table_path(self._replacement, table)
+            replaced = set(folders.read_json(self._spark, f"{newer}/{REPLACED_LOADS}"))
+            return [
+                *(load_path(newer, name) for name in self.loads.within(newer)),
+                *(load_path(path, name) for name in loads if name not in replaced),
+            ]
+        if folders.is_file(self._spark, path) or not folders.exists(self._spark, path):
+            return [path]
+        names = folders.children(self._spark, path)
+        given = [f"{path}/{name}" for name in names if not name.startswith((".", "_", f"{LOAD}="))]
+        return [*given, *(load_path(path, name) for name in loads)]
+
+    def _read(self, table: SourceTable, paths: Sequence[str]) -> DataFrame:
+        columns = {**table.stored_columns, **dict.fromkeys(self.added_columns(table), TEXT)}
+        if not paths:
+            return empty(self._spark, columns)
+        return self._spark.read.schema(ddl(columns)).parquet(*paths, recursiveFileLookup=True)
 
 
 def last_written(versions: DataFrame, keys: Sequence[str]) -> DataFrame:

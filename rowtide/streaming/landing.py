@@ -9,7 +9,7 @@ from rowtide.functions.times import utc_date
 from rowtide.operators.joins import matching
 from rowtide.schema import POSITION, ddl
 from rowtide.sinks import folders
-from rowtide.sinks.logs import append_load, new_load_id
+from rowtide.sinks.loads import append_load, new_load_id
 from rowtide.sources.messages import MESSAGE_COLUMNS, messages_path, read_messages
 from rowtide.streaming.views import TableBackedView
 

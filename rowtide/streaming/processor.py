@@ -16,7 +16,7 @@ from rowtide.operators.latest import newest
 from rowtide.quality import checks
 from rowtide.schema import ROW_ORDER, TABLES, TEXT
 from rowtide.sinks import folders
-from rowtide.sinks.generations import current_generation, new_generation
+from rowtide.sinks.generations import GENERATIONS, current_generation, new_generation
 from rowtide.sinks.logs import RAW_CHANGE_LOG
 from rowtide.sinks.version_tables import create_versions
 from rowtide.sources.warehouse import BY_ROW, Warehouse
@@ -37,10 +37,12 @@ def start(
 
     Spark saves progress only when a batch has reached all sinks, and repeats a failed batch with
     the same messages and number. The number names the load, so the repeat replaces what the
-    failed attempt left behind. By default, progress is kept inside the warehouse.
+    failed attempt left behind. By default, progress is kept inside the warehouse. Failed messages
+    go to the dead letters. If any application begins a rebuild, the query ends with an error.
     """
     spark = messages.sparkSession
     folder = current_generation(spark, warehouse_dir)
+    generations = folders.numbers(spark, f"{warehouse_dir}/{GENERATIONS}")
     # Each generation has progress of its own, so a rebuilt warehouse starts from the beginning.
     generation = posixpath.basename(folder.rstrip("/"))
     progress = posixpath.join(progress_dir or f"{warehouse_dir}/progress", generation)
@@ -56,9 +58,19 @@ def start(
         )
     create_versions(spark, folder)
 
+    def give_way_to_rebuild() -> None:
+        is_begun = folders.numbers(spark, f"{warehouse_dir}/{GENERATIONS}") != generations
+        if is_begun or current_generation(spark, warehouse_dir) != folder:
+            raise RuntimeError(f"{warehouse_dir} is being rebuilt. Start again once that is done.")
+
+    def after_sink(sink: str) -> None:
+        on_written(sink)
+        give_way_to_rebuild()
+
     def write_batch(batch: DataFrame, number: int) -> None:
+        give_way_to_rebuild()
         folders.touch(spark, mark)
-        load_messages(batch, folder, f"stream-{number:08d}", widen, on_written)
+        load_messages(batch, folder, f"stream-{number:08d}", widen, after_sink)
 
     writer = messages.writeStream.queryName(_query_name(warehouse_dir)).foreachBatch(write_batch)
     return launch(spark, writer, progress, interval)

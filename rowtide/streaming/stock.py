@@ -102,8 +102,8 @@ class InventoryMart(TableBackedView):
 class LowStockAlerts(TableBackedView):
     """An alert for each change that makes a stock row 'low' or 'out' when it was not before.
 
-    A batch re-judges, per stock row, only the changes from its earliest new one on. So a change
-    that arrives in order costs one row, and a late one can raise or withdraw the alerts after it.
+    Changes that arrive in order are judged against their stock row's last level alone. Only a late
+    one opens the history, to raise or withdraw the alerts from its place on.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -118,6 +118,7 @@ class LowStockAlerts(TableBackedView):
             "low_stock_threshold": INTEGER,
         }
         self.levels = self.table("levels", columns, "inventory_id", *POSITION)
+        self.latest = self.table("latest", columns, "inventory_id")
         self.alerts = self.table("alerts", columns, "inventory_id", *POSITION)
 
     def select(self, messages: DataFrame) -> DataFrame:
@@ -141,7 +142,11 @@ class LowStockAlerts(TableBackedView):
                 *self.levels.columns, f"{_PLACE} >= horizon AS reopened"
             )
 
-        history = with_horizon(self.levels.written_until(batch))
+        self.latest.merge(batch, selected, CHANGE_ORDER)
+        last_levels = self.latest.after(batch - 1, touched)
+        is_in_order = with_horizon(last_levels).where("reopened").isEmpty()
+        known = stack([last_levels, selected]) if is_in_order else self.levels.written_until(batch)
+        history = with_horizon(known)
         last_settled = newest(history.where("NOT reopened"), ["inventory_id"], CHANGE_ORDER)
         replayed = stack([last_settled, history.where("reopened").distinct()])
         raised = (
@@ -150,8 +155,11 @@ class LowStockAlerts(TableBackedView):
             .rows.where("reopened AND stock_level != 'ok'")
             .where("stock_level IS DISTINCT FROM previous.stock_level")
         )
-        standing = with_horizon(self.alerts.after(batch - 1, touched)).where("reopened")
-        self.alerts.write(batch, raised, replacing=standing)
+        if is_in_order:
+            self.alerts.write(batch, raised)
+        else:
+            standing = with_horizon(self.alerts.after(batch - 1, touched)).where("reopened")
+            self.alerts.write(batch, raised, replacing=standing)
 
     def read(self) -> DataFrame:
         return self.alerts.read()

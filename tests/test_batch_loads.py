@@ -132,14 +132,14 @@ def test_new_fields_are_all_kept_and_outlast_a_merge(spark, tmp_path, output):
     for number, messages in enumerate(loads):
         batch = read_messages(spark, deliver(tmp_path / str(number), messages))
         decoded = drift.with_new_fields(decode(batch))
-        drift.append_widening(checkpointed(decoded), output, f"load-{number}", max_added=3)
+        drift.append_widening(checkpointed(decoded), output, f"load-{number}")
 
     unrelated = deliver(tmp_path / "later", [change(REFUNDS, "c", "r", 0)])
     merge.merge(read_messages(spark, unrelated), Warehouse.open(spark, output), output)
 
     warehouse = Warehouse.open(spark, output)
     table = warehouse.versions(ORDERS)
-    added = dict.fromkeys(["channel", "gift.wrap", "other_fields"], "string")
+    added = dict.fromkeys(["channel", "gift.wrap", "x", "y", "other_fields"], "string")
     assert dict(table.dtypes) == ORDERS.stored_columns | added
     assert tuples(table, "order_id", "channel") == [("new", "web"), ("old", None)]
     kept = dict(tuples(drift.current_new_values(warehouse), "field_name", "field_value"))
@@ -178,7 +178,9 @@ def test_a_redrive_recovers_what_has_one_reading(spark, tmp_path, output):
         ("overtaken", 2, None, 0),
         ("symbol", Decimal("1234.50"), None, 0),
     ]
-    [delete] = records(RAW_CHANGE_LOG.read(spark, output).where("op = 'd'"))
+    deletes = RAW_CHANGE_LOG.read(spark, output).where("op = 'd'")
+    as_sent, delete = records(deletes.orderBy("primary_key"))
+    assert json.loads(as_sent["before_json"]) == {"order_id": None, "note": [1]}
     assert json.loads(delete["before_json"]) == {"order_id": "from key", "note": [1]}
 
     files = data_files(output)

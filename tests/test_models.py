@@ -163,3 +163,26 @@ def test_a_flood_and_two_stalls_stand_out_from_the_daily_rhythm(spark, tmp_path)
     assert dict(tuples(scored.where("anomaly IS NOT NULL"), "hour_start", "anomaly")) == {
         at(60 * hour): "flood" if count else "stall" for hour, count in planted.items()
     }
+
+
+def test_one_stray_time_adds_one_silence_and_changes_no_other_verdict(spark, tmp_path):
+    rows = [stored_row(ORDERS, "o", 60 * hour) for hour in range(14 * 24)] * 30
+    stray = stored_row(ORDERS, "o", -55 * 365 * 24 * 60)
+    scored = jobs.change_volume_anomalies(spark, write_warehouse(tmp_path, orders=[*rows, stray]))
+    verdicts = tuples(scored, "hour_start", "anomaly")
+    assert len(verdicts) == 14 * 24 + 2
+    assert all(anomaly is None for start, anomaly in verdicts if start >= at(0))
+
+
+def test_every_earlier_week_is_an_example_and_old_sales_count(spark, tmp_path):
+    def sale(product, weeks_back):
+        sold = {"movement_type": "SALE", "created_at": at(-weeks_back * 7 * 24 * 60)}
+        key = f"{product}/{weeks_back}"
+        return stored_row(STOCK_MOVEMENTS, key, product_id=product, quantity_delta=-50, **sold)
+
+    sales = [sale(product, weeks_back) for product in ("old", "new") for weeks_back in (1, 2)]
+    folder = write_warehouse(tmp_path, stock_movements=[*sales, sale("old", 20)])
+    weeks = demand.examples(demand.weekly_sales(Warehouse.open(spark, folder), at(0)))
+    assert weeks.where("product_id = 'old' AND week > 0").count() == 19
+    forecasts = jobs.product_demand_forecast(spark, folder, cutoff=at(0))
+    assert len(set(tuples(forecasts, "forecast_units"))) == 2
