@@ -11,7 +11,15 @@ from rowtide.quality import jobs as quality
 from rowtide.schema import INVENTORY, ORDERS, PAYMENTS, PRODUCTS, REFUNDS, SELLERS
 from rowtide.sinks.generations import read_published
 from rowtide.sinks.logs import QUALITY_RESULTS
-from tests.support import assert_as_defined, at, stored_row, tuples, write_warehouse
+from tests.support import (
+    assert_as_defined,
+    assert_same,
+    at,
+    run_sql,
+    stored_row,
+    tuples,
+    write_warehouse,
+)
 
 
 @pytest.fixture(scope="module")
@@ -120,6 +128,9 @@ def test_the_health_page_is_served_from_the_stored_logs(spark, hostile_dir, tmp_
         health_report(spark, hostile_dir, logs)
     assert caplog.text.count("raw events") == 10
 
-    assert_as_defined(health_page_refresh(spark, logs, logs), "health_report", hostile_dir)
+    shared = ["raw_events", "latest_event", "failed_events", "quality_failures"]
+    expected = f"SELECT {', '.join(shared)}, 0::BIGINT AS unavailable_outputs FROM health_report"
+    tiles = health_page_refresh(spark, logs, logs)
+    assert_same(tiles.select(*shared, "unavailable_outputs"), run_sql(expected, hostile_dir))
     for name in ("topic_freshness", "recent_processor_log"):
         assert_as_defined(read_published(spark, page, name), name, hostile_dir)
