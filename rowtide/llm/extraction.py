@@ -78,7 +78,15 @@ def train(examples: Iterable[LabelledBlock], depth: int = 6, min_leaf: int = 3)
         for variant in _variants([(block, row.is_main) for block, row in zip(blocks, rows)]):
             features += _features([block for block, _ in variant])
             labels += [is_main for _, is_main in variant]
-    return DecisionTree.fit(_matrix(features), np.array(labels, bool), depth, min_leaf)
+    features, labels = _matrix(features), np.array(labels, bool)
+    # The other features mean different things in each placement, so the tree asks for it first.
+    placement = Features._fields.index("placement")
+    outside, unmarked, inside = (
+        DecisionTree.fit(features[rows], labels[rows], depth, min_leaf)
+        for rows in (features[:, placement] == value for value in (-1, 0, 1))
+    )
+    not_outside = DecisionTree(True, placement, 0, unmarked, inside)
+    return DecisionTree(False, placement, -1, outside, not_outside)
 
 
 def main_text(spark: SparkSession, html: Column | str, tree: DecisionTree | None = None) -> Column:

@@ -29,6 +29,17 @@ def test_the_article_and_nothing_else_is_kept(layout):
         assert extraction.extract([page], tree) == ["\n".join(lines)]
 
 
+def test_neighbours_neither_save_an_advert_nor_cost_the_only_paragraph():
+    rng, tree = random.Random(0), extraction.train(extraction.bundled_examples())
+    for size in range(1, 60):
+        text = prose(rng, size)
+        pages = [
+            f"<article><div class=ad>{prose(rng, 9)}</div><p>{text}</article>",
+            f"<nav>{LINKS}</nav><article><p>{text}</article><footer>{LINKS}",
+        ]
+        assert extraction.extract(pages, tree) == [text, text]
+
+
 @pytest.mark.parametrize(
     ("markup", "texts"),
     [
