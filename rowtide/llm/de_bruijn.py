@@ -96,11 +96,17 @@ def _read_edges(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[tuple[_Ed
 
 
 def _idle_loops(edges: _Edges, k: int) -> np.ndarray:
-    """One word said over and over is a loop. Its first, last and every k-th turn cover it all."""
-    again = (edges.fingerprint[1:] == edges.fingerprint[:-1]) & (edges.start[1:] > 0)
-    idle = np.zeros(len(edges.start), bool)
-    idle[1:-1] = again[:-1] & again[1:]
-    idle[idle] = edges.start[idle] % k != 0
+    """The turns of a loop, a few words said over and over, that cover no word of their own.
+
+    An edge's first turn, its last, and one in every `k` words cover all that its turns cover.
+    """
+    idle, looping = np.zeros((2, len(edges.start)), bool)
+    for period in range(1, k // 2 + 1):
+        later = np.flatnonzero(edges.fingerprint[period:] == edges.fingerprint[:-period]) + period
+        later = later[(edges.start[later] >= period) & ~looping[later]]
+        inner = later[np.isin(later + period, later)]
+        idle[inner] = edges.start[inner] // period % (k // period) != 0
+        looping[later] = True
     return idle
 
 

@@ -46,7 +46,7 @@ def test_repeats_in_a_graph_full_of_branches_and_loops(cluster_like):
     rng = random.Random(0)
     long = prose(rng, 200_000)
     tangled = [prose(rng, rng.randrange(60), vocabulary=4) for _ in range(60)]
-    loops = ["a " * 4, "a " * 50, "b " + "a " * 23 + "c"]
+    loops = ["a " * 4, "a " * 50, "b " + "a " * 23 + "c", "p q p q p", "q p " * 20, "p q " * 9]
     texts = [*tangled, *loops, *ODD_TEXTS * 2, long, long[999:]]
     result = records(remove_repeats(frame(cluster_like, with_odd_rows(texts)), window=5))
     result.sort(key=lambda row: row["doc_id"])
@@ -59,6 +59,17 @@ def test_repeats_in_a_graph_full_of_branches_and_loops(cluster_like):
             assert span["source_id"] < row["doc_id"] and source[: len(own)] == own
 
 
+def test_loops_of_any_period_lose_exactly_the_repeated_words(spark):
+    rng = random.Random(2)
+
+    def loop():
+        return (prose(rng, rng.randint(1, 7), 3).split() * 80)[: rng.choice([13, 14, 41, 80])]
+
+    texts = [" ".join(loop() + loop()) for _ in range(450)]
+    result = sorted(tuples(remove_repeats(frame(spark, enumerate(texts))), "doc_id", "text"))
+    assert [text.encode().split() for _, text in result] == kept_words(texts, 13)
+
+
 def test_a_walk_whose_words_differ_from_its_source_removes_nothing(spark, monkeypatch):
     columns = "doc_id long, start int, edges int, source_id long, source_start int"
     claimed = spark.createDataFrame([(1, 0, 2, 0, 0), (2, 1, 2, 0, 0)], columns)
