@@ -17,6 +17,7 @@ from rowtide.sinks.loads import LOAD
 from rowtide.sinks.version_tables import append_versions
 from rowtide.sources.warehouse import (
     BY_ROW,
+    REWRITE_NOTE,
     ROW_KEY,
     StoredWarehouse,
     Warehouse,
@@ -28,6 +29,7 @@ from rowtide.sources.warehouse import (
 # object in this column.
 OTHER_FIELDS = "other_fields"
 
+_RESERVED_NAMES = ("", LOAD, REWRITE_NOTE)
 _FIELD = "struct<field_name:string, field_value:string>"
 
 
@@ -75,7 +77,7 @@ def append_widening(decoded: DataFrame, warehouse_dir: str, load_id: str) -> Non
 
     def widen(table: SourceTable) -> DataFrame:
         added = stored.added_columns(table)
-        taken = {name.casefold() for name in ["", LOAD, *table.stored_columns, *added]}
+        taken = {name.casefold() for name in [*_RESERVED_NAMES, *table.stored_columns, *added]}
         for name in [OTHER_FIELDS, *(name for owner, name in found if owner == table.name)]:
             if name.casefold() not in taken:
                 record_added_column(spark, table_path(stored.loads.folder, table), name)

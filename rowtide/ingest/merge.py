@@ -1,52 +1,78 @@
 """Reducing the version tables to one row per id, with or without new changes.
 
 Deletes stay as flagged rows: they are what keeps a late, older change from reviving an id.
+Each table is read and resolved once. The aggregate that picks an id's row also notes what happened
+to the id, so a report is a plain scan of the new files.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.ingest.envelope import IS_PROCESSED
 from rowtide.ingest.load import decoded_once
 from rowtide.ingest.quarantine import LETTER_INPUTS, quarantine
 from rowtide.ingest.records import VERSION_INPUTS, version_rows
-from rowtide.operators.joins import matching
-from rowtide.operators.latest import newest
 from rowtide.schema import ROW_ORDER, TABLES, VERSION_COLUMNS, SourceTable
 from rowtide.sinks import folders
-from rowtide.sinks.scratch import materialized
 from rowtide.sinks.version_tables import replace_versions
-from rowtide.sources.warehouse import BY_ROW, COMPACTED, ROW_KEY, StoredWarehouse, Warehouse
+from rowtide.sources.warehouse import COMPACTED, REWRITE_NOTE, ROW_KEY, StoredWarehouse, Warehouse
+
+# While rows are merged, only the incoming ones have a note.
+_BOTH_SIDES = f"""struct(
+    max(version) FILTER (WHERE {REWRITE_NOTE} IS NOT NULL) AS incoming_version,
+    max(struct({", ".join(ROW_ORDER)}, is_deleted)) FILTER (WHERE {REWRITE_NOTE} IS NULL) AS stored
+)"""
+_ACTION = f"""CASE
+    WHEN {REWRITE_NOTE}.incoming_version IS NULL THEN 'untouched'
+    WHEN {REWRITE_NOTE}.incoming_version < version THEN 'stale'
+    WHEN is_deleted != 0 THEN 'deleted'
+    WHEN {REWRITE_NOTE}.stored.is_deleted = 0 THEN 'updated'
+    ELSE 'inserted'
+END"""
 
 
 def compact(spark: SparkSession, warehouse: Warehouse, output_dir: str) -> DataFrame:
     """Write every table's current rows, and report how many rows each one stands for."""
-    replace_versions(spark, warehouse.merged, _replaced(spark, warehouse, output_dir), COMPACTED)
-    kept = Warehouse.open(spark, output_dir).stacked(TABLES, lambda _: VERSION_COLUMNS)
-    given = warehouse.stacked(TABLES, lambda _: []).groupBy(*BY_ROW).count()
-    return kept.join(given, list(BY_ROW)).selectExpr(
-        *ROW_KEY, "version", "is_deleted", "ingested_at", "count - 1 AS rows_dropped"
+    replaced = _replaced(spark, warehouse, output_dir)
+    kept = replace_versions(spark, partial(compacted_rows, warehouse), replaced, COMPACTED)
+    dropped = f"coalesce({REWRITE_NOTE}, 0) AS rows_dropped"
+    return kept.stacked(TABLES, lambda _: [*VERSION_COLUMNS, dropped]).select(
+        *ROW_KEY, "version", "is_deleted", "ingested_at", "rows_dropped"
     )
 
 
+def compacted_rows(warehouse: Warehouse, table: SourceTable) -> DataFrame:
+    """Each id's current row. Its note counts the id's other rows, and may be null for none."""
+    return warehouse.merged(table, **{REWRITE_NOTE: F.count("*") - 1})
+
+
 def merge(messages: DataFrame, warehouse: Warehouse, output_dir: str) -> DataFrame:
     """Upsert messages into the tables, quarantine the failed ones and report each id's fate."""
     spark = messages.sparkSession
-    with decoded_once(messages, "primary_key", *VERSION_INPUTS, *LETTER_INPUTS) as decoded:
-
-        def merged_rows(table: SourceTable) -> DataFrame:
-            return warehouse.merged(table, version_rows(decoded, table))
-
+    with decoded_once(messages, *VERSION_INPUTS, *LETTER_INPUTS) as decoded:
         quarantine(decoded, output_dir)
-        replace_versions(spark, merged_rows, _replaced(spark, warehouse, output_dir), COMPACTED)
-        incoming = materialized(
-            decoded.where(IS_PROCESSED)
-            .groupBy(*BY_ROW)
-            .agg(F.max("version").alias("incoming_version"))
+        merged = replace_versions(
+            spark,
+            lambda table: merged_rows(warehouse, table, version_rows(decoded, table)),
+            _replaced(spark, warehouse, output_dir),
+            COMPACTED,
         )
-    return _actions(warehouse, incoming, Warehouse.open(spark, output_dir))
+
+    def reported(table: SourceTable) -> list[str]:
+        updated_at = "updated_at" if "updated_at" in table.columns else "timestamp(NULL)"
+        return [f"{REWRITE_NOTE} AS action", "version", "is_deleted", f"{updated_at} AS updated_at"]
+
+    return merged.stacked(TABLES, reported)
+
+
+def merged_rows(warehouse: Warehouse, table: SourceTable, incoming: DataFrame) -> DataFrame:
+    """Each id's newest row, stored or incoming. Its note is the action that led to it."""
+    marked = incoming.withColumn(REWRITE_NOTE, F.lit(True))
+    winners = warehouse.merged(table, marked, **{REWRITE_NOTE: F.expr(_BOTH_SIDES)})
+    return winners.withColumn(REWRITE_NOTE, F.expr(_ACTION))
 
 
 def _replaced(spark: SparkSession, source: Warehouse, output_dir: str) -> StoredWarehouse:
@@ -56,32 +82,3 @@ def _replaced(spark: SparkSession, source: Warehouse, output_dir: str) -> Stored
         return output
     ours, theirs = (folders.qualified(spark, one.loads.folder) for one in (source, output))
     return source if ours == theirs else output
-
-
-def _actions(before: Warehouse, incoming: DataFrame, after: Warehouse) -> DataFrame:
-    def reported(table: SourceTable) -> list[str]:
-        wanted = ("version", "is_deleted", "updated_at")
-        return [name for name in wanted if name in table.stored_columns]
-
-    stored = before.stacked(TABLES, lambda _: [*ROW_ORDER, "is_deleted = 0 AS was_live"])
-    replaced = matching(stored, incoming.select(*BY_ROW))
-    touched = incoming.join(
-        newest(replaced, BY_ROW, ROW_ORDER, [*ROW_KEY, "was_live"]), list(BY_ROW), "left"
-    )
-    return (
-        after.stacked(TABLES, reported)
-        .join(touched, list(BY_ROW), "left")
-        .selectExpr(
-            *ROW_KEY,
-            """CASE
-                WHEN incoming_version IS NULL THEN 'untouched'
-                WHEN incoming_version < version THEN 'stale'
-                WHEN is_deleted != 0 THEN 'deleted'
-                WHEN was_live THEN 'updated'
-                ELSE 'inserted'
-            END AS action""",
-            "version",
-            "is_deleted",
-            "updated_at",
-        )
-    )

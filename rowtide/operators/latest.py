@@ -41,16 +41,22 @@ def oldest(
 
 
 def upserted(
-    unique: DataFrame, changes: DataFrame, key: str, order: Sequence[str], columns: Sequence[str]
+    unique: DataFrame,
+    changes: DataFrame,
+    key: str,
+    order: Sequence[str],
+    columns: Sequence[str],
+    **extras: Column,
 ) -> DataFrame:
     """`newest` of both frames together, where the first already has one row per key.
 
-    If the changed keys are few enough to broadcast, the other rows pass without a shuffle.
+    If the changed keys are few enough to broadcast, the other rows pass without a shuffle. Extra
+    aggregates are null for those other rows.
     """
     touched = changes.select(key).distinct()
     contested = stack([unique.join(touched, key, "left_semi"), changes])
     untouched = unique.join(touched, key, "left_anti").selectExpr(*map(quoted, columns))
-    return untouched.unionByName(newest(contested, [key], order, columns))
+    return stack([untouched, newest(contested, [key], order, columns, **extras)])
 
 
 def ranked_row_sql(columns: Sequence[str], keys: Sequence[str], order: Sequence[str]) -> str:

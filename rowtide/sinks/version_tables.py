@@ -14,7 +14,9 @@ from rowtide.sinks.loads import append_load
 from rowtide.sources.warehouse import (
     COMPACTIONS,
     REPLACED_LOADS,
+    REWRITE_NOTE,
     StoredWarehouse,
+    Warehouse,
     record_added_column,
     table_path,
 )
@@ -43,22 +45,25 @@ def append_versions(
 
 def replace_versions(
     spark: SparkSession, rows_of: RowsOf, replaced: StoredWarehouse, load_id: str
-) -> None:
+) -> Warehouse:
     """Replace what `replaced` holds of all ten tables in one step. Until then, readers get that.
 
     Loads that were committed after `replaced` was opened stay, so ingestion can go on meanwhile.
+    Returns just the rows written here, as stored, with their `REWRITE_NOTE` if they came with one.
     """
     with new_generation(spark, replaced.loads.folder, COMPACTIONS) as folder:
 
-        def replace(table: SourceTable) -> None:
-            record = f"{table_path(folder, table)}/{REPLACED_LOADS}"
-            folders.write_json(spark, record, replaced.loads_of(table))
+        def replace(table: SourceTable) -> DataFrame:
+            path = table_path(folder, table)
+            folders.write_json(spark, f"{path}/{REPLACED_LOADS}", replaced.loads_of(table))
             rows = rows_of(table)
             _write(rows, table, folder, load_id)
-            for name in set(rows.columns) - set(table.stored_columns):
+            for name in set(rows.columns) - {*table.stored_columns, REWRITE_NOTE}:
                 record_added_column(spark, table_path(replaced.loads.folder, table), name)
+            return spark.read.schema(rows.schema).parquet(path, recursiveFileLookup=True)
 
-        concurrently(spark, replace, TABLES)
+        written = dict(zip(TABLES, concurrently(spark, replace, TABLES)))
+    return Warehouse(written.__getitem__)
 
 
 def _write(rows: DataFrame, table: SourceTable, folder: str, load_id: str) -> None:

@@ -12,7 +12,7 @@ import hashlib
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from rowtide.operators.frames import empty, stack
 from rowtide.operators.latest import newest, upserted
@@ -34,6 +34,8 @@ COMPACTIONS = "compactions"
 COMPACTED = "compacted"
 # The file that lists the loads that a replaced table stands for. All others are still read.
 REPLACED_LOADS = "_replaced_loads"
+# What a compaction or merge did to a row. It is in the files for their report, and in no view.
+REWRITE_NOTE = "_rewrite_note"
 
 _ADDED_COLUMNS = "_added_columns"
 
@@ -75,9 +77,12 @@ class Warehouse:
         """Every id's newest row, deletes included."""
         return self._newest(table, _with_id(table, columns), [])
 
-    def merged(self, table: SourceTable, *incoming: DataFrame) -> DataFrame:
-        """Every id's newest row among the stored and any incoming ones, with all columns."""
-        return self._newest(table, self.versions(table).columns, incoming)
+    def merged(self, table: SourceTable, *incoming: DataFrame, **extras: Column) -> DataFrame:
+        """Every id's newest row among the stored and any incoming ones, with all columns.
+
+        `extras` aggregate all rows of the id. They are null if it has a compacted row and no other.
+        """
+        return self._newest(table, self.versions(table).columns, incoming, **extras)
 
     def live(self, table: SourceTable, *columns: str) -> DataFrame:
         """The current rows that are not physically deleted."""
@@ -121,9 +126,14 @@ class Warehouse:
         return Warehouse.of_current_rows(dict(zip(tables, stored)))
 
     def _newest(
-        self, table: SourceTable, columns: Sequence[str], incoming: Sequence[DataFrame]
+        self,
+        table: SourceTable,
+        columns: Sequence[str],
+        incoming: Sequence[DataFrame],
+        **extras: Column,
     ) -> DataFrame:
-        return newest(stack([self.versions(table), *incoming]), [table.key], ROW_ORDER, columns)
+        rows = stack([self.versions(table), *incoming])
+        return newest(rows, [table.key], ROW_ORDER, columns, **extras)
 
 
 class ResolvedWarehouse(Warehouse):
@@ -151,13 +161,18 @@ class StoredWarehouse(Warehouse):
         return sorted(filter(None, (folders.read_json(self._spark, mark) for mark in marks)))
 
     def _newest(
-        self, table: SourceTable, columns: Sequence[str], incoming: Sequence[DataFrame]
+        self,
+        table: SourceTable,
+        columns: Sequence[str],
+        incoming: Sequence[DataFrame],
+        **extras: Column,
     ) -> DataFrame:
         """In a compacted table, only the ids with a later row have to be resolved."""
         compacted, later = self._split(table)
         if compacted is None:
-            return super()._newest(table, columns, incoming)
-        return upserted(compacted, stack([later, *incoming]), table.key, ROW_ORDER, columns)
+            return super()._newest(table, columns, incoming, **extras)
+        changes = stack([later, *incoming])
+        return upserted(compacted, changes, table.key, ROW_ORDER, columns, **extras)
 
     def _split_at_compaction(self, table: SourceTable) -> tuple[DataFrame | None, DataFrame]:
         """A table's compacted rows, if it has any, and all its other rows."""

@@ -83,6 +83,24 @@ def test_a_merge_can_be_repeated_in_place_and_keeps_deletes(spark, tmp_path, out
     assert tuples(dead_letters.quarantined(spark, output), "message_value") == [("{cut",)]
 
 
+def test_a_compacted_table_with_later_loads_is_merged_and_compacted_again(spark, tmp_path, output):
+    stored = [stored_row(ORDERS, key, 5) for key in ("idle", "old", "gone", "moved", "back")]
+    jobs.compact_version_tables(spark, write_warehouse(tmp_path / "start", orders=stored), output)
+    since = deliver(tmp_path / "since", [change(ORDERS, "d", "back", 0, 6)])
+    jobs.typed_row_versions(spark, since, output)
+    dropped = jobs.compact_version_tables(spark, output).where("rows_dropped != 0")
+    assert tuples(dropped, "primary_key", "rows_dropped") == [("back", 1)]
+
+    events = [("u", "old", 4), ("d", "gone", 7), ("u", "moved", 7), ("c", "back", 7)]
+    sent = [change(ORDERS, op, key, n, minute) for n, (op, key, minute) in enumerate(events, 1)]
+    messages = read_messages(spark, deliver(tmp_path / "inbox", sent))
+    report = merge.merge(messages, Warehouse.open(spark, output), output)
+    assert dict(tuples(report, "primary_key", "action")) == dict(
+        idle="untouched", old="stale", gone="deleted", moved="updated", back="inserted"
+    )
+    assert Warehouse.open(spark, output).versions(ORDERS).columns == [*ORDERS.stored_columns]
+
+
 def test_an_interrupted_rewrite_leaves_the_previous_tables(spark, hostile_dir, output):
     jobs.compact_version_tables(spark, hostile_dir, output)
     previous = Warehouse.open(spark, output)
