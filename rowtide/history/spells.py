@@ -37,29 +37,35 @@ STATUS_COLUMNS = {
 }
 
 
-def spell_starts(history: DataFrame, keys: Sequence[str]) -> OrderedRows:
+def spell_starts(history: OrderedRows) -> OrderedRows:
     """The rows that are their key's first or differ in `state` from the `previous` row."""
-    return (
-        OrderedRows.of(history, keys, ["version"])
-        .over_earlier(previous=highest("struct(version, state)"))
-        .where("previous IS NULL OR state IS DISTINCT FROM previous.state")
-    )
+    compared = history.over_earlier(previous=highest("struct(version, state)"))
+    return compared.where("previous IS NULL OR state IS DISTINCT FROM previous.state")
 
 
-def spells(history: DataFrame, keys: Sequence[str]) -> DataFrame:
+def spells(history: OrderedRows) -> DataFrame:
     """Each spell's first row, with the version and state of the `next` spell, if there is one."""
-    return spell_starts(history, keys).over_later(next=lowest("struct(version, state)")).rows
+    return spell_starts(history).over_later(next=lowest("struct(version, state)")).rows
+
+
+def _in_version_order(versions: DataFrame, keys: Sequence[str]) -> OrderedRows:
+    return OrderedRows.of_table(versions, keys, ["version"], lambda rows: last_written(rows, keys))
+
+
+def _history(warehouse: Warehouse, table: SourceTable, *expressions: str) -> OrderedRows:
+    versions = warehouse.versions(table).selectExpr(table.key, *ROW_ORDER, *expressions)
+    return _in_version_order(versions, [table.key])
 
 
-def _status_history(warehouse: Warehouse, table: SourceTable, *columns: str) -> DataFrame:
+def _status_history(warehouse: Warehouse, table: SourceTable, *columns: str) -> OrderedRows:
     state = f"if(is_deleted != 0, '(deleted)', {STATUS_COLUMNS[table]}) AS state"
-    return warehouse.history(table, state, *columns)
+    return _history(warehouse, table, state, *columns)
 
 
 def payment_transitions(warehouse: Warehouse) -> DataFrame:
     """Each change of a payment's status, a delete too, and the time spent in the one before."""
     history = _status_history(warehouse, PAYMENTS, "order_id", "amount")
-    steps = spell_starts(history, ["payment_id"]).over_earlier(previous_start=highest("version"))
+    steps = spell_starts(history).over_earlier(previous_start=highest("version"))
     return steps.rows.select(
         "payment_id",
         "version",
@@ -79,7 +85,7 @@ def order_status_durations(warehouse: Warehouse) -> DataFrame:
     """
     move = ["from_status", "to_status"]
     histogram = (
-        spells(_status_history(warehouse, ORDERS), ["order_id"])
+        spells(_status_history(warehouse, ORDERS))
         .where("next IS NOT NULL")
         .groupBy(
             F.col("state").alias("from_status"),
@@ -112,9 +118,9 @@ def order_status_durations(warehouse: Warehouse) -> DataFrame:
 def product_intervals(warehouse: Warehouse) -> DataFrame:
     """The product dimension with history: one row per period of unchanged attributes."""
     attributes = "struct(seller_id, sku, product_name, category, price, status)"
-    history = warehouse.history(PRODUCTS, f"if({PRODUCTS.gone}, NULL, {attributes}) AS state")
+    history = _history(warehouse, PRODUCTS, f"if({PRODUCTS.gone}, NULL, {attributes}) AS state")
     return (
-        spells(history, ["product_id"])
+        spells(history)
         .where("state IS NOT NULL")
         .select(
             "product_id",
@@ -134,13 +140,13 @@ def blind_spots(warehouse: Warehouse, refresh_every: timedelta = HOUR) -> DataFr
         status = f"struct({STATUS_COLUMNS[table]} AS status)"
         return [*ROW_ORDER, f"if(is_deleted = 0, {status}, NULL) AS state"]
 
-    history = last_written(warehouse.stacked(STATUS_COLUMNS, columns), BY_ROW)
+    history = _in_version_order(warehouse.stacked(STATUS_COLUMNS, columns), BY_ROW)
     refresh_before_start, refresh_before_end = (
         floor_div(source_ms(version) - 1, millis(refresh_every))
         for version in ("version", "next.version")
     )
     return (
-        spells(history, BY_ROW)
+        spells(history)
         .where("state IS NOT NULL")
         .groupBy("source_table", "state.status")
         .agg(
@@ -153,7 +159,8 @@ def blind_spots(warehouse: Warehouse, refresh_every: timedelta = HOUR) -> DataFr
 
 def low_stock_episodes(warehouse: Warehouse) -> DataFrame:
     """Each unbroken run of versions in which a stock row is at or below its threshold."""
-    history = warehouse.history(
+    history = _history(
+        warehouse,
         INVENTORY,
         "product_id",
         "quantity_on_hand",
@@ -161,8 +168,7 @@ def low_stock_episodes(warehouse: Warehouse) -> DataFrame:
     )
     # The rows since the last healthy one are an episode, followed by the row that ends it.
     return (
-        OrderedRows.of(history, ["inventory_id"], ["version"])
-        .over_earlier(last_healthy=highest("if(is_low, NULL, version)"))
+        history.over_earlier(last_healthy=highest("if(is_low, NULL, version)"))
         .rows.groupBy("inventory_id", "last_healthy")
         .agg(
             F.expr("min(struct(version, product_id)) FILTER (WHERE is_low) AS start"),

@@ -22,15 +22,16 @@ def all_writes(warehouse: Warehouse) -> DataFrame:
 
 def late_arrivals(warehouse: Warehouse) -> DataFrame:
     """Versions that were first written after a greater version of their id."""
-    arrivals = (
-        all_writes(warehouse)
-        .groupBy(*ROW_KEY, "version")
-        .agg(F.min("ingested_at").alias("first_ingested_at"))
-    )
+
+    def first_writes(writes: DataFrame) -> DataFrame:
+        first = F.min("ingested_at").alias("first_ingested_at")
+        return writes.groupBy(*BY_ROW, "version").agg(first)
+
     return (
-        OrderedRows.of(arrivals, BY_ROW, ["version"])
+        OrderedRows.of_table(all_writes(warehouse), BY_ROW, ["version"], first_writes)
         .over_later(overtaken_at=lowest("first_ingested_at"))
         .rows.where("overtaken_at < first_ingested_at")
+        .select(*ROW_KEY, "version", "first_ingested_at", "overtaken_at")
         .withColumn("late_by_ms", millis_between("overtaken_at", "first_ingested_at"))
     )
 

@@ -4,6 +4,9 @@ A window partitioned by key sorts the whole of a hot key in one task. Here the r
 cut into evenly sized ranges of (key, order), called slices. Each slice runs the window on its own
 rows. Only the first and the last key of a slice can have rows elsewhere, so what they must take
 over from other slices is at most two rows per slice, and those are broadcast.
+
+Slicing costs a checkpoint and two shuffles. In a stored table, which is cheap to read again, only
+the hot keys pay for it, and all others take one shuffle and a plain window.
 """
 
 from __future__ import annotations
@@ -23,8 +26,11 @@ _SLICE = "_slice"
 # Input gets a slice per core once each has the first size, and more when they outgrow the second.
 _SMALL_SLICE_BYTES = 2**20
 _LARGE_SLICE_BYTES = 32 * 2**20
+# The share of rows in which hot keys are looked for. It decides where rows go, never a result.
+_PROBED_SHARE = 0.01
 
 Direction = Callable[[Column], Column]
+Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -65,6 +71,8 @@ class OrderedRows:
     # that finding what to carry into a later scan does not repeat an earlier one on all rows.
     _border: DataFrame | None
     _is_clustered: bool = False
+    # The rows of the keys that are too small to need slices, if they were set apart.
+    _unsliced: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedRows:
@@ -80,9 +88,30 @@ class OrderedRows:
         border = _border(slices, keys) if slice_count > 1 else None
         return cls(keys, order, slice_count, slices, border)
 
+    @classmethod
+    def of_table(
+        cls, stored: DataFrame, keys: Sequence[str], order: Sequence[str], collapse: Step
+    ) -> OrderedRows:
+        """Like `of(collapse(stored))`, for a plain scan, but only the hot keys are sliced.
+
+        `collapse` aggregates the rows that agree in `keys` and `order`. For all other keys it
+        shares its shuffle with the windows.
+        """
+
+        def unsliced(rows: DataFrame) -> DataFrame:
+            return collapse(rows.repartition(*keys)).withColumn(_SLICE, F.lit(0))
+
+        hot_hashes = _hot_key_hashes(stored, keys)
+        if not hot_hashes:
+            return cls(keys, order, 1, unsliced(stored), None)
+        is_hot = F.xxhash64(*keys).isin(hot_hashes)
+        sliced = cls.of(collapse(stored.where(is_hot)), keys, order)
+        return replace(sliced, _unsliced=unsliced(stored.where(~is_hot)))
+
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop(_SLICE)
+        rows = self._rows if self._unsliced is None else self._rows.unionByName(self._unsliced)
+        return rows.drop(_SLICE)
 
     def where(self, condition: str) -> OrderedRows:
         return self._then(lambda rows: rows.where(condition))
@@ -98,7 +127,11 @@ class OrderedRows:
         """Add a column per fold, over the rows of the same key that come strictly later."""
         return self._scan(folds, F.desc)
 
-    def _then(self, step: Callable[[DataFrame], DataFrame]) -> OrderedRows:
+    def _then(self, step: Step) -> OrderedRows:
+        unsliced = None if self._unsliced is None else step(self._unsliced)
+        return replace(self._on_slices(step), _unsliced=unsliced)
+
+    def _on_slices(self, step: Step) -> OrderedRows:
         border = None if self._border is None else step(self._border)
         return replace(self, _rows=step(self._rows), _border=border)
 
@@ -106,7 +139,7 @@ class OrderedRows:
         """One task per slice; hashing would give some tasks several slices and others none."""
         if self._is_clustered or self._border is None:
             return self
-        clustered = self._then(lambda rows: rows.repartitionById(self._slice_count, _SLICE))
+        clustered = self._on_slices(lambda rows: rows.repartitionById(self._slice_count, _SLICE))
         return replace(clustered, _is_clustered=True)
 
     def _scan(self, folds: dict[str, Fold], direction: Direction) -> OrderedRows:
@@ -125,7 +158,7 @@ class OrderedRows:
         )
         carried = F.broadcast(self._border.groupBy(*group).agg(*partials).select(*group, *carries))
         merged = {name: fold.merge(F.col(name), F.col(f"_{name}")) for name, fold in folds.items()}
-        return scanned._then(
+        return scanned._on_slices(
             lambda rows: lookup(rows, carried, *group).withColumns(merged).select(*rows.columns)
         )
 
@@ -146,6 +179,19 @@ def _slices_wanted(rows: DataFrame) -> int:
     return min(most, max(1, to_fill_cores, size // _LARGE_SLICE_BYTES))
 
 
+def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the keys that would overfill a slice, which are fewer than the slices."""
+    slices = _slices_wanted(rows)
+    if slices == 1:
+        return []
+    probe = rows.sample(_PROBED_SHARE, seed=0).select(F.xxhash64(*keys).alias("key_hash"))
+    # The rollup's total has no hash, and comes first.
+    counts = probe.rollup("key_hash").count().orderBy(F.desc("count"), "key_hash")
+    largest = dict(counts.take(slices))
+    total = largest.pop(None, 0)
+    return [key_hash for key_hash, count in largest.items() if count * slices > total]
+
+
 def _border(slices: DataFrame, keys: Sequence[str]) -> DataFrame:
     if not keys:
         return slices

@@ -60,6 +60,27 @@ def test_a_hot_key_is_not_put_back_together_for_compressing_well(spark):
     assert max(tuples(per_task, "hot_rows")) < (75_000,)
 
 
+def test_only_the_hot_key_of_a_table_is_sliced(cluster_like):
+    key = "if(id < 20000, NULL, id div 4) AS key"
+    once = cluster_like.range(30_000).selectExpr(key, "id")
+    scanned = (
+        OrderedRows.of_table(once.union(once), ["key"], ["id"], lambda rows: rows.distinct())
+        .over_earlier(ahead=summed("1"))
+        .where("id % 2 = 1")
+        .over_later(next=lowest("id"))
+        .rows.withColumn("place", F.expr("if(key IS NULL, id, id % 4)"))
+        .withColumn("is_last", F.expr("place = if(key IS NULL, 19999, 3)"))
+    )
+    per_task = scanned.groupBy(F.spark_partition_id()).agg(
+        F.expr("count_if(key IS NULL) AS hot"),
+        F.expr("count(key) AS cold"),
+        F.expr("bool_and(ahead <=> place AND next <=> if(is_last, NULL, id + 2)) AS right"),
+    )
+    hot, cold, right = zip(*tuples(per_task, "hot", "cold", "right"))
+    assert (sum(hot), sum(cold)) == (10_000, 5_000) and all(right)
+    assert max(hot) < 3_000 and not any(map(min, hot, cold))
+
+
 def test_numbering_has_no_gaps_and_accepts_no_rows(cluster_like):
     ranked = numbered(cluster_like.range(300), ["id % 2", "-id"])
     expected = enumerate(sorted(range(300), key=lambda n: (n % 2, -n)), start=1)
