@@ -3,22 +3,34 @@
 A step writes only the rows that it changes, into a folder of its own. It reads the table as the
 step before left it, so running a step again gives the same result. Now and then the steps are
 folded into a snapshot, which bounds the number of folders that a reader opens.
+
+Files are sorted by the first key, in small pages and with a Bloom filter. A few keys thus cost a
+page each, whatever the size of the table. Many keys are matched during one scan instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.operators.frames import empty, stack
+from rowtide.operators.frames import empty, input_bytes, stack
 from rowtide.operators.joins import matching
 from rowtide.operators.latest import newest
 from rowtide.schema import LONG, ddl
 from rowtide.sinks import folders
 
+PAGE_ROWS = 512
+_ROW_GROUP_BYTES = 32 * 2**20
+# Up to this many keys are named to the Parquet reader. The rows found are the same either way.
+_MOST_NAMED_KEYS = 256
+# Of a longer IN list, the reader skips pages by the least and the greatest value alone.
+_KEYS_PER_LIST = 10
+
 
 @dataclass(frozen=True)
 class UpsertTable:
@@ -46,24 +58,21 @@ class UpsertTable:
         if step < 0:
             return empty(self.spark, self.columns)
         snapshot_path, *step_paths = self._paths_until(step)
-
-        def only_wanted(rows: DataFrame) -> DataFrame:
-            return rows if wanted is None else matching(rows, wanted)
-
         if not step_paths:
-            rows = only_wanted(self._load(snapshot_path))
-        elif wanted is not None and set(wanted.columns) == set(self.keys):
-            rows = self._resolved(only_wanted(self._load(snapshot_path, *step_paths)))
+            rows = self._only(self._load(snapshot_path), wanted)
+        elif wanted is not None and set(wanted.columns) <= set(self.keys):
+            rows = self._resolved(self._only(self._load(snapshot_path, *step_paths), wanted))
         else:
             # A later step may have changed the very values that are wanted.
             since = self._load(*step_paths)
-            unchanged = only_wanted(self._load(snapshot_path)).join(since, [*self.keys], "anti")
-            rows = stack([unchanged, only_wanted(self._resolved(since))])
+            earlier = self._only(self._load(snapshot_path), wanted)
+            unchanged = earlier.join(since, [*self.keys], "anti")
+            rows = stack([unchanged, self._only(self._resolved(since), wanted)])
         return rows.selectExpr(*self.columns)
 
-    def written_until(self, step: int) -> DataFrame:
-        """For a table whose rows never change: a plain scan of them, in which some may repeat."""
-        return self._load(*self._paths_until(step)).selectExpr(*self.columns)
+    def written_until(self, step: int, wanted: DataFrame) -> DataFrame:
+        """`after` for a table whose rows never change. Nothing is resolved, so some may repeat."""
+        return self._only(self._load(*self._paths_until(step)), wanted).selectExpr(*self.columns)
 
     def write(self, step: int, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Upsert rows. Of the stored rows given as `replacing`, remove those not among them."""
@@ -142,13 +151,41 @@ class UpsertTable:
         bookkeeping = {"_step": LONG, "_removed": "boolean", "_previous": self._values_type}
         return self.spark.read.schema(ddl({**self.columns, **bookkeeping})).parquet(*paths)
 
+    def _only(self, stored: DataFrame, wanted: DataFrame | None) -> DataFrame:
+        if wanted is None:
+            return stored
+        if self.keys[0] in wanted.columns and input_bytes(wanted) * 4 < input_bytes(stored):
+            stored = _narrowed(stored, wanted, self.keys[0])
+        return matching(stored, wanted)
+
     def _resolved(self, rows: DataFrame) -> DataFrame:
         last = newest(rows, self.keys, ["_step"], [*self.columns, "_removed"])
         return last.where("_removed IS NOT TRUE")
 
     def _store(self, step: int, changed: DataFrame) -> None:
         numbered = changed.selectExpr("*", f"CAST({step} AS {LONG}) AS _step")
-        numbered.write.parquet(self._step_path(step), mode="overwrite")
+        self._write_sorted(numbered, self._step_path(step))
         if step > 0 and step % self.steps_per_snapshot == 0:
-            self.after(step).write.parquet(self._snapshot_path(step), mode="overwrite")
+            self._write_sorted(self.after(step), self._snapshot_path(step))
         folders.mark_complete(self.spark, self._step_path(step))
+
+    def _write_sorted(self, rows: DataFrame, path: str) -> None:
+        key = self.keys[0]
+        layout = {
+            "parquet.block.size": _ROW_GROUP_BYTES,
+            "parquet.page.row.count.limit": PAGE_ROWS,
+            f"parquet.bloom.filter.enabled#{key}": True,
+            # The writer picks the smallest of these sizes that suits the keys of a row group.
+            "parquet.bloom.filter.adaptive.enabled": True,
+            f"parquet.bloom.filter.candidates.number#{key}": 11,
+        }
+        rows.sortWithinPartitions(key).write.options(**layout).parquet(path, mode="overwrite")
+
+
+def _narrowed(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The stored rows, with a filter that reaches the reader if few values of `key` are wanted."""
+    named = [row[key] for row in wanted.select(key).dropna().distinct().take(_MOST_NAMED_KEYS + 1)]
+    if len(named) > _MOST_NAMED_KEYS:
+        return stored
+    lists = (named[at : at + _KEYS_PER_LIST] for at in range(0, len(named), _KEYS_PER_LIST))
+    return stored.where(reduce(or_, map(F.col(key).isin, lists), F.lit(False)))

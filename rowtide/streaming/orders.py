@@ -16,6 +16,7 @@ from rowtide.operators.joins import lookup, matching
 from rowtide.operators.latest import newest, oldest
 from rowtide.plans.marts import IS_SUCCESSFUL
 from rowtide.schema import CHANGE_ORDER, INTEGER, LONG, MONEY, ORDERS, PAYMENTS, TEXT, TIME
+from rowtide.sinks.scratch import cached
 from rowtide.streaming.views import RANK_COLUMNS, LiveView, TableBackedView
 
 
@@ -97,6 +98,8 @@ class PaymentMatches(TableBackedView):
 
     Time is the latest commit seen on orders or payments, never the wall clock, so a replay gives
     the same outcomes. A late payment can still turn 'timed_out' into 'paid'.
+
+    The waiting orders are also kept apart, so the passing of time never reads a settled one.
     """
 
     def __init__(
@@ -110,6 +113,7 @@ class PaymentMatches(TableBackedView):
         self.successes = self.table(
             "successes", {"order_id": TEXT, "paid_ms": LONG}, "order_id", "paid_ms"
         )
+        self.waiting = self.table("waiting", {"order_id": TEXT, "placed_ms": LONG}, "order_id")
         self.outcomes = self.table(
             "outcomes",
             {"order_id": TEXT, "placed_ms": LONG, "paid_ms": LONG, "outcome": TEXT},
@@ -136,18 +140,21 @@ class PaymentMatches(TableBackedView):
         self.clock.merge(batch, selected, ["source_ts_ms"])
         now = self.clock.after(batch).agg(F.max("source_ts_ms")).first()[0] or 0
         touched = stack([placements, successes]).select("order_id")
-        self.outcomes.write(batch, self._judge(batch, placements, touched, now))
+        with cached(self._judge(batch, placements, touched, now)) as judged:
+            rejudged = matching(self.waiting.after(batch - 1), judged.select("order_id"))
+            self.waiting.write(batch, judged.where("outcome = 'waiting'"), replacing=rejudged)
+            self.outcomes.write(batch, judged)
 
     def _judge(self, batch: int, placements: DataFrame, touched: DataFrame, now: int) -> DataFrame:
         """New outcomes for the touched orders, and for waiting ones whose time has run out."""
         is_overdue = f"{self.deadline} < {now}"
-        expired = self.outcomes.after(batch - 1).where(f"outcome = 'waiting' AND {is_overdue}")
+        expired = self.waiting.after(batch - 1).where(is_overdue)
         orders = (
             stack([placements, self.outcomes.after(batch - 1, touched), expired])
             .groupBy("order_id")
             .agg(F.min("placed_ms").alias("placed_ms"))
         )
-        successes = matching(self.successes.written_until(batch), touched)
+        successes = self.successes.written_until(batch, touched)
         paid = (
             lookup(successes, orders, "order_id", how="inner")
             .where(f"paid_ms BETWEEN placed_ms AND {self.deadline}")

@@ -145,8 +145,10 @@ class LowStockAlerts(TableBackedView):
         self.latest.merge(batch, selected, CHANGE_ORDER)
         last_levels = self.latest.after(batch - 1, touched)
         is_in_order = with_horizon(last_levels).where("reopened").isEmpty()
-        known = stack([last_levels, selected]) if is_in_order else self.levels.written_until(batch)
-        history = with_horizon(known)
+        if is_in_order:
+            history = with_horizon(stack([last_levels, selected]))
+        else:
+            history = with_horizon(self.levels.written_until(batch, touched))
         last_settled = newest(history.where("NOT reopened"), ["inventory_id"], CHANGE_ORDER)
         replayed = stack([last_settled, history.where("reopened").distinct()])
         raised = (

@@ -98,6 +98,15 @@ def test_an_order_waits_times_out_and_is_paid_after_all(spark, tmp_path, feed):
     assert feed(view, ["outcome"], at_deadline) == [("paid",)]
 
 
+def test_only_unsettled_orders_are_kept_waiting(spark, tmp_path, feed):
+    view, shown = PaymentMatches(spark, str(tmp_path)), ("order_id", "outcome")
+    placed = [change(ORDERS, "c", key, minute, minute) for key, minute in zip("abc", (0, 1, 20))]
+    feed(view, shown, *placed)
+    paid = change(PAYMENTS, "c", "p", 0, 31, order_id="b", payment_status="SUCCESS")
+    assert feed(view, shown, paid) == [("a", "timed_out"), ("b", "paid"), ("c", "waiting")]
+    assert tuples(view.waiting.read(), "order_id") == [("c",)]
+
+
 def test_a_payment_takes_its_latest_update_out_of_its_old_status(spark, tmp_path, feed):
     def payment(key, minute, status):
         fields = {"payment_status": status, "amount": "5", "updated_at": at(minute).isoformat()}
