@@ -166,6 +166,15 @@ def executed_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_scanned(frame: DataFrame) -> int:
+    """How many rows a frame's run takes from files. Adaptive execution must be off."""
+    frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(number) for number in range(leaves.size())]
+    files = [scan for scan in scans if scan.nodeName().startswith("Scan parquet")]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in files)
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).split(", tz=")[0]) for field in table.schema]
 

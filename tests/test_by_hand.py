@@ -1,10 +1,29 @@
 """Small histories whose results are worked out by hand."""
 
 from rowtide.cli import JOBS
-from rowtide.schema import INVENTORY, ORDERS, PAYMENTS, PRODUCTS, REFUNDS, SELLERS
-from tests.support import at, change, deliver, message, stored_row, tuples, write_warehouse
+from rowtide.schema import (
+    CUSTOMERS,
+    INVENTORY,
+    ORDER_ITEMS,
+    ORDERS,
+    PAYMENTS,
+    PRODUCTS,
+    REFUNDS,
+    SELLERS,
+)
+from tests.support import (
+    at,
+    change,
+    deliver,
+    epoch_ms,
+    message,
+    stored_row,
+    tuples,
+    write_warehouse,
+)
 
-IN_APRIL = 20 * 24 * 60
+DAY = 24 * 60
+IN_APRIL = 20 * DAY
 
 
 def test_a_day_of_trade_from_messages_to_marts(spark, tmp_path):
@@ -49,3 +68,150 @@ def test_lag_snapshots_and_quality_results_are_stored_by_month(spark, tmp_path):
     for log in ("offset_snapshots", "quality_results"):
         months = sorted(path.name[-6:] for path in (tmp_path / log).glob("*=*"))
         assert months == ["202503", "202504"]
+
+
+def test_a_wait_runs_from_the_first_row_of_a_status(spark, tmp_path):
+    def order(key, minute, status, **values):
+        return stored_row(ORDERS, key, minute, order_status=status, **values)
+
+    rows = [
+        *(order(key, 0, "CREATED") for key in "abc"),
+        *(order(key, minute, "PAID") for key, minute in zip("abc", (1, 2, 9))),
+        order("c", 5, "CREATED"),
+        order("a", 4, "PAID", is_deleted=1),
+    ]
+    folder = write_warehouse(tmp_path, orders=rows)
+    assert tuples(JOBS["order_status_durations"](spark, folder)) == [
+        ("CREATED", "PAID", 3, 240_000, 120_000, 540_000, 540_000),
+        ("PAID", "(deleted)", 1, 180_000, 180_000, 180_000, 180_000),
+    ]
+
+
+def test_a_products_period_ends_with_a_new_price_or_a_delete(spark, tmp_path):
+    rows = [
+        stored_row(PRODUCTS, "p", 0, price=5),
+        stored_row(PRODUCTS, "p", 1, price=5, updated_at=at(1)),
+        stored_row(PRODUCTS, "p", 2, price=60),
+        stored_row(PRODUCTS, "p", 2, price=6, ingested_at=at(9)),
+        stored_row(PRODUCTS, "p", 3, price=6, deleted_at=at(3)),
+        stored_row(PRODUCTS, "p", 4, price=6),
+    ]
+    periods = JOBS["product_history_intervals"](spark, write_warehouse(tmp_path, products=rows))
+    assert tuples(periods, "price", "valid_from", "valid_to", "is_current") == [
+        (5, at(0), at(2), False),
+        (6, at(2), at(3), False),
+        (6, at(4), None, True),
+    ]
+
+
+def test_the_delete_audit_counts_returns_and_skips_a_mended_delete(spark, tmp_path):
+    rows = [
+        *(stored_row(ORDERS, "back", minute, is_deleted=minute % 2) for minute in range(5)),
+        stored_row(ORDERS, "hard", 2, deleted_at=at(2)),
+        stored_row(ORDERS, "hard", 3, is_deleted=1),
+        stored_row(ORDERS, "mended", 0, is_deleted=1),
+        stored_row(ORDERS, "mended", 0, ingested_at=at(1)),
+        stored_row(ORDERS, "soft", 7, deleted_at=at(0)),
+    ]
+    assert tuples(JOBS["delete_audit"](spark, write_warehouse(tmp_path, orders=rows))) == [
+        ("orders", "back", "restored", at(1), 2),
+        ("orders", "hard", "physical", at(2), 0),
+        ("orders", "soft", "soft", at(7), 0),
+    ]
+
+
+def test_a_row_is_traced_to_its_nearest_deleted_ancestor(spark, tmp_path):
+    folder = write_warehouse(
+        tmp_path,
+        customers=[stored_row(CUSTOMERS, "c", deleted_at=at(0))],
+        sellers=[stored_row(SELLERS, "s", is_deleted=1)],
+        products=[stored_row(PRODUCTS, "p", seller_id="s", is_deleted=1)],
+        orders=[stored_row(ORDERS, "o", customer_id="c", seller_id="s"), stored_row(ORDERS, "x")],
+        order_items=[stored_row(ORDER_ITEMS, "i", order_id="o", product_id="p")],
+        payments=[stored_row(PAYMENTS, "m", order_id="o")],
+        refunds=[stored_row(REFUNDS, "r", payment_id="m", order_id="x")],
+    )
+    assert tuples(JOBS["delete_cascade_closure"](spark, folder)) == [
+        ("order_items", "i", 1, "products", "p"),
+        ("orders", "o", 1, "customers", "c"),
+        ("payments", "m", 2, "customers", "c"),
+        ("refunds", "r", 3, "customers", "c"),
+    ]
+
+
+def test_a_late_cancellation_counts_from_its_commit_but_is_noticed_when_written(spark, tmp_path):
+    success = dict(payment_status="SUCCESS", amount=8, paid_at=at(0))
+    folder = write_warehouse(
+        tmp_path,
+        sellers=[stored_row(SELLERS, "s", status="ACTIVE")],
+        orders=[
+            stored_row(ORDERS, "o", order_status="PAID", order_total=-1),
+            stored_row(ORDERS, "o", DAY, order_status="CANCELLED", ingested_at=at(2 * DAY)),
+        ],
+        payments=[stored_row(PAYMENTS, "p", order_id="o", **success)],
+    )
+    assert tuples(JOBS["executive_overview_by_day"](spark, folder)) == [
+        (at(0).date(), 1, 0, 1, 8, 0, 1),
+        (at(DAY).date(), 1, 1, 1, 0, 0, 1),
+    ]
+    nightly = JOBS["quality_history_backfill"](spark, folder)
+    assert nightly.count() == 10
+    assert tuples(nightly.where("status = 'FAIL'"), "checked_at", "check_name", "failed_count") == [
+        (at(DAY), "orders_non_negative_total", 1),
+        (at(3 * DAY), "cancelled_orders_excluded_from_revenue", 1),
+    ]
+
+
+def test_a_chain_of_images_breaks_in_three_ways(spark, tmp_path):
+    def image(total):
+        return None if total is None else {"order_id": "o", "order_total": total}
+
+    steps = [("u", 1, 2), ("u", 2.0, 3), ("u", "3", 4), ("d", 4, None), ("u", 4, 5)]
+    sent = []
+    for offset, (op, before, after) in enumerate(steps):
+        source = {"table": "orders", "ts_ms": epoch_ms(at(offset))}
+        envelope = dict(op=op, before=image(before), after=image(after), source=source)
+        sent.append(message(envelope, offset))
+    breaks = JOBS["image_chain_breaks"](spark, deliver(tmp_path, sent * 2))
+    assert tuples(breaks, "kafka_offset", "problem") == [
+        (0, "no_predecessor"),
+        (2, "image_mismatch"),
+        (4, "after_delete"),
+    ]
+
+
+def test_lag_includes_holes_and_a_straggler_adds_none(spark, tmp_path):
+    arrivals = [(10, 5), (14, 59), (15, 60), (12, 200)]
+    folder = deliver(tmp_path, [message(None, offset, minute=when) for offset, when in arrivals])
+    shown = ("captured_at", "current_offset", "high_watermark", "offset_lag")
+    assert tuples(JOBS["consumer_lag_snapshots"](spark, folder), *shown) == [
+        (at(60), 10, 15, 5),
+        (at(120), 15, 16, 1),
+        (at(240), 16, 16, 0),
+    ]
+
+
+def test_only_an_older_live_row_can_be_absent_from_a_snapshot(spark, tmp_path):
+    sellers = [
+        *(stored_row(SELLERS, key) for key in ("read", "changed", "lost")),
+        stored_row(SELLERS, "deleted", is_deleted=1),
+        stored_row(SELLERS, "newer", 20),
+    ]
+    write_warehouse(tmp_path, sellers=sellers)
+    sent = [change(SELLERS, "r", "read", 0, 10), change(SELLERS, "u", "changed", 1, 11)]
+    absent = JOBS["rows_absent_from_snapshot"](spark, deliver(tmp_path, sent))
+    shown = ("primary_key", "last_changed_at", "snapshot_at")
+    assert tuples(absent, *shown) == [("lost", at(0), at(10))]
+
+
+def test_a_change_is_republished_only_under_a_new_offset_with_the_same_image(spark, tmp_path):
+    sent = [
+        change(ORDERS, "u", "again", 0, order_status="PAID"),
+        change(ORDERS, "u", "again", 1, order_status="PAID") | {"arrived_at": at(7)},
+        *[change(ORDERS, "u", "redelivered", 2)] * 2,
+        change(ORDERS, "u", "quick", 3, order_status="PAID"),
+        change(ORDERS, "u", "quick", 4, order_status="PACKED"),
+    ]
+    assert tuples(JOBS["republished_changes"](spark, deliver(tmp_path, sent))) == [
+        ("orders", "again", "u", epoch_ms(at(0)), 2, at(0), at(7))
+    ]

@@ -5,10 +5,16 @@ import re
 import pytest
 
 from rowtide.cli import JOBS
+from rowtide.ingest import merge
+from rowtide.ingest.load import decoded_once
+from rowtide.ingest.records import VERSION_INPUTS, version_rows
 from rowtide.operators.joins import lookup
 from rowtide.operators.latest import newest
-from rowtide.sinks.upserts import UpsertTable
-from tests.support import configured, executed_plan
+from rowtide.schema import ORDERS
+from rowtide.sinks.upserts import PAGE_ROWS, UpsertTable
+from rowtide.sources.messages import read_messages
+from rowtide.sources.warehouse import Warehouse
+from tests.support import configured, executed_plan, rows_scanned
 
 
 @pytest.mark.parametrize(
@@ -63,3 +69,56 @@ def test_fetching_a_few_keys_does_not_shuffle_the_stored_state(spark, tmp_path):
         fetched = table.after(1, spark.range(10))
         assert "SortMergeJoin" not in fetched._jdf.queryExecution().executedPlan().toString()
         assert fetched.count() == 10
+
+
+@pytest.mark.parametrize("size", [50_000, 500_000])
+def test_a_few_keys_cost_a_page_each_however_large_the_state(spark, tmp_path, size):
+    def rows(count, value):
+        return spark.range(count).selectExpr("md5(string(id)) AS key", f"{value} AS value")
+
+    table = UpsertTable(spark, str(tmp_path), {"key": "string", "value": "bigint"}, ["key"])
+    table.write(0, rows(size, "id"))
+    table.write(1, rows(2, "-1"))
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        fetched = table.after(1, rows(3, "id").select("key"))
+        assert rows_scanned(fetched) <= 4 * 3 * PAGE_ROWS
+    assert sorted(row.value for row in fetched.collect()) == [-1, -1, 2]
+    for count in (0, 256, 257):
+        assert table.after(1, rows(count, "id").select("key")).count() == count
+
+
+def test_a_version_table_is_fed_from_its_own_staged_files(spark, sample_dir):
+    with (
+        decoded_once(read_messages(spark, sample_dir), *VERSION_INPUTS) as decoded,
+        configured(spark, {"spark.sql.adaptive.enabled": "false"}),
+    ):
+        orders = version_rows(decoded, ORDERS)
+        assert not re.search("InMemoryTableScan|parseJson|Exchange", executed_plan(orders))
+        assert rows_scanned(version_rows(decoded, ORDERS)) == orders.count() > 0
+
+
+def test_a_rewrite_resolves_a_table_once(cluster_like, sample_dir):
+    warehouse = Warehouse.open(cluster_like, sample_dir)
+    compacting = executed_plan(merge.compacted_rows(warehouse, ORDERS))
+    assert (compacting.count("FileScan"), compacting.count("Exchange")) == (1, 1)
+    with decoded_once(read_messages(cluster_like, sample_dir), *VERSION_INPUTS) as decoded:
+        merging = executed_plan(merge.merged_rows(warehouse, ORDERS, version_rows(decoded, ORDERS)))
+    assert (merging.count("FileScan"), merging.count("Exchange")) == (2, 1)
+
+
+@pytest.mark.parametrize("name", ["compact_version_tables", "merge_changes_into_warehouse"])
+def test_a_rewrite_reports_from_its_new_files_alone(cluster_like, sample_dir, name):
+    report = JOBS[name](cluster_like, sample_dir)
+    assert not re.search("Exchange|Join", executed_plan(report))
+    assert all("/compactions/" in path for path in report.inputFiles())
+
+
+def test_the_movement_audit_shuffles_only_the_products_that_it_names(cluster_like, sample_dir):
+    plan = executed_plan(JOBS["stock_movement_audit"](cluster_like, sample_dir))
+    assert plan.index("partial_max") < plan.index("LeftSemi, BuildRight") < plan.index("FileScan")
+
+
+@pytest.mark.parametrize("name", ["late_version_arrivals", "payment_status_transitions"])
+def test_histories_without_a_hot_key_are_shuffled_once(spark, sample_dir, name):
+    plan = executed_plan(JOBS[name](spark, sample_dir))
+    assert plan.count("Exchange") == 1 and "ExistingRDD" not in plan
