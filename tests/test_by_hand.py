@@ -215,3 +215,18 @@ def test_a_change_is_republished_only_under_a_new_offset_with_the_same_image(spa
     assert tuples(JOBS["republished_changes"](spark, deliver(tmp_path, sent))) == [
         ("orders", "again", "u", epoch_ms(at(0)), 2, at(0), at(7))
     ]
+
+
+def test_a_key_strays_only_between_partitions_of_one_topic(spark, tmp_path):
+    places = [
+        *(("orders", "roaming", partition) for partition in (0, 0, 0, 1, 2)),
+        *(("orders", None, partition) for partition in (0, 1)),
+        ("orders", "settled", 0),
+        ("payments", "settled", 1),
+    ]
+    sent = [
+        message(None, offset, topic) | {"message_key": key, "kafka_partition": partition}
+        for offset, (topic, key, partition) in enumerate(places)
+    ]
+    strays = JOBS["keys_across_partitions"](spark, deliver(tmp_path, sent))
+    assert tuples(strays) == [("shop.public.orders", "roaming", 3, 5, 2)]
