@@ -19,12 +19,14 @@ _ANY_ISO_TIME = (
     r"(Z|[+-]\d\d(?::?\d\d)?)\z"
 )
 
-_JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[-\d][-\d.E]*+|[^-"\d]++'
+_JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[-\d][-+\d.eE]*+|[^-"\d]++'
+# The tokens up to the next whole number that is too long for a decimal, and that number.
+_NEXT_LONG_NUMBER = rf"\G((?:(?!-?\d{{39,}}+(?![.eE]))(?:{_JSON_TOKEN}))*+)(-?\d++)"
 _FLOATING_POINT_SPELLING = r"\dE|\.0(?!\d)"
 _PLAIN_DECIMAL_FORMAT = "0." + "#" * 340
 
 # Drawn afresh by every application, so that no message can bring the mark along.
-_END_MARK = secrets.token_hex(16)
+_MARK = secrets.token_hex(16)
 
 
 def parse_document(text: Column | str) -> Column:
@@ -33,12 +35,12 @@ def parse_document(text: Column | str) -> Column:
     Spark's parser stops after the first value and ignores what follows. Parsing the text with a
     mark behind it shows whether the value was all there was.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]')))
 
 
 def is_complete(document: Column | str) -> Column:
     """Whether the text given to `parse_document` was exactly one JSON value."""
-    return F.try_variant_get(document, "$[1]", TEXT) == _END_MARK
+    return F.try_variant_get(document, "$[1]", TEXT) == _MARK
 
 
 def exact_digits_sql(fields: str, json_text: str, path: str) -> str:
@@ -54,6 +56,18 @@ def exact_digits_sql(fields: str, json_text: str, path: str) -> str:
         text))"""
 
 
+def exact_json_sql(rendered: str, json_text: str, path: str) -> str:
+    """SQL for the JSON `rendered` from `path` of a text, with whole numbers exact.
+
+    The rare text with a number of more than 38 digits is parsed again, with each such number
+    passing through the variant as a marked string. All three arguments are SQL.
+    """
+    marked = f"""regexp_replace({json_text}, r'{_NEXT_LONG_NUMBER}', '$1"{_MARK}$2"')"""
+    again = f"to_json(try_variant_get(try_parse_json({marked}), {path}))"
+    unmarked = rf"""regexp_replace({again}, r'"{_MARK}(-?\d+)"', '$1')"""
+    return rf"if({json_text} RLIKE r'\d{{39}}', {unmarked}, {rendered})"
+
+
 def typed_sql(text: str, data_type: str) -> str:
     """SQL that converts the SQL expression `text` to a column type, or to null if it is unfit."""
     if data_type == MONEY:

@@ -21,7 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.times import make_version
-from rowtide.functions.wire import exact_digits_sql, is_complete, parse_document, typed_sql
+from rowtide.functions.wire import (
+    exact_digits_sql,
+    exact_json_sql,
+    is_complete,
+    parse_document,
+    typed_sql,
+)
 from rowtide.operators.frames import computed_once, spread
 from rowtide.schema import COLUMN_TYPES, INTEGER, MONEY, TABLES, TIME, SourceTable
 
@@ -74,6 +80,12 @@ def envelope_sql(path: str, data_type: str = "variant") -> str:
     return f"if(is_wrapped, {wrapped}, {bare})"
 
 
+def envelope_json_sql(path: str) -> str:
+    """SQL for such a part as compact JSON with sorted names; null if it is missing."""
+    sent_at = f"if(is_wrapped, '$.payload{path}', '${path}')"
+    return exact_json_sql(f"to_json({envelope_sql(path)})", "message_value", sent_at)
+
+
 def value_sql(column: str) -> str:
     """SQL for the typed value of a source column in a decoded message."""
     return typed_sql(f"image['{column}']", COLUMN_TYPES[column])

@@ -10,7 +10,7 @@ from rowtide.ingest.envelope import (
     IS_EVENT,
     IS_PROCESSED,
     TOPIC_TABLE,
-    envelope_sql,
+    envelope_json_sql,
     values,
 )
 from rowtide.schema import POSITION, VERSION_COLUMNS, SourceTable
@@ -18,10 +18,10 @@ from rowtide.sinks.logs import RAW_CHANGE_LOG
 
 _JSON_TEXTS = (
     *(
-        f"coalesce(nullif(to_json({envelope_sql('.' + side)}), 'null'), '') AS {side}_json"
+        f"coalesce(nullif({envelope_json_sql('.' + side)}, 'null'), '') AS {side}_json"
         for side in ("before", "after")
     ),
-    f"{envelope_sql('', 'string')} AS raw_json",
+    f"{envelope_json_sql('')} AS raw_json",
 )
 
 # The columns of a decoded message that each kind of row is made from.

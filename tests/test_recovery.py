@@ -86,6 +86,24 @@ def test_a_restore_keeps_all_added_columns_and_refuses_a_partial_log(spark, inbo
     assert order_ids(spark, warehouse) == ["unlogged", "wide"]
 
 
+def test_very_long_numbers_keep_their_digits_in_the_log_and_a_restore(spark, inbox, warehouse):
+    long = int("1" * 40)
+    extra = {"nested": [-long, {"huge": 10**400}, 1.5], "quoted": f'\\" {long}', "fits": 10**37}
+    envelopes = [
+        {"op": "c", "after": {"order_id": long, **extra}},
+        {"op": "d", "before": {"order_id": long + 1}},
+    ]
+    sent = inbox(message(envelopes[0], 0), message({"payload": envelopes[1]}, 1))
+    load.load_messages(read_messages(spark, sent), warehouse, "first")
+    texts = "kafka_offset", "raw_json", "before_json", "after_json"
+    logged = tuples(RAW_CHANGE_LOG.read(spark, warehouse), *texts)
+    assert [[json.loads(text or "null") for text in row[1:]] for row in logged] == [
+        [envelope, envelope.get("before"), envelope.get("after")] for envelope in envelopes
+    ]
+    jobs.restore_version_tables(spark, warehouse)
+    assert order_ids(spark, warehouse) == [str(long), str(long + 1)]
+
+
 def test_a_rebuild_from_another_session_ends_the_processor(spark, tmp_path, warehouse):
     inbox = deliver(tmp_path, [change(ORDERS, "c", "a", 0)])
     running = processor.start(stream_messages(spark, inbox), warehouse, interval="1 second")
