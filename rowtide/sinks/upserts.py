@@ -5,7 +5,8 @@ step before left it, so running a step again gives the same result. Now and then
 folded into a snapshot, which bounds the number of folders that a reader opens.
 
 Files are sorted by the first key, in small pages and with a Bloom filter. A few keys thus cost a
-page each, whatever the size of the table. Many keys are matched during one scan instead.
+page each, whatever the size of the table. Other columns that are searched get a Bloom filter too,
+and a few of their values cost the row groups that hold them. Many are matched during one scan.
 """
 
 from __future__ import annotations
@@ -34,12 +35,16 @@ _KEYS_PER_LIST = 10
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """One row per value of the non-null `keys`. Steps count from 0 and none may be left out."""
+    """One row per value of the non-null `keys`. Steps count from 0 and none may be left out.
+
+    `searched` names the columns, beside the first key, by which a few rows are fetched.
+    """
 
     spark: SparkSession
     path: str
     columns: Mapping[str, str]
     keys: Sequence[str]
+    searched: Sequence[str] = ()
     steps_per_snapshot: int = 32
 
     def read(self) -> DataFrame:
@@ -118,6 +123,10 @@ class UpsertTable:
             .select(*self.keys, "row.*", "sign")
         )
 
+    @property
+    def _filtered(self) -> list[str]:
+        return [self.keys[0], *self.searched]
+
     @property
     def _typed(self) -> list[str]:
         return [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items()]
@@ -154,8 +163,9 @@ class UpsertTable:
     def _only(self, stored: DataFrame, wanted: DataFrame | None) -> DataFrame:
         if wanted is None:
             return stored
-        if self.keys[0] in wanted.columns and input_bytes(wanted) * 4 < input_bytes(stored):
-            stored = _narrowed(stored, wanted, self.keys[0])
+        column = next((name for name in self._filtered if name in wanted.columns), None)
+        if column and input_bytes(wanted) * 4 < input_bytes(stored):
+            stored = _narrowed(stored, wanted, column)
         return matching(stored, wanted)
 
     def _resolved(self, rows: DataFrame) -> DataFrame:
@@ -170,16 +180,17 @@ class UpsertTable:
         folders.mark_complete(self.spark, self._step_path(step))
 
     def _write_sorted(self, rows: DataFrame, path: str) -> None:
-        key = self.keys[0]
         layout = {
             "parquet.block.size": _ROW_GROUP_BYTES,
             "parquet.page.row.count.limit": PAGE_ROWS,
-            f"parquet.bloom.filter.enabled#{key}": True,
-            # The writer picks the smallest of these sizes that suits the keys of a row group.
             "parquet.bloom.filter.adaptive.enabled": True,
-            f"parquet.bloom.filter.candidates.number#{key}": 11,
         }
-        rows.sortWithinPartitions(key).write.options(**layout).parquet(path, mode="overwrite")
+        for name in self._filtered:
+            layout[f"parquet.bloom.filter.enabled#{name}"] = True
+            # The writer picks the smallest of these sizes that suits the values of a row group.
+            layout[f"parquet.bloom.filter.candidates.number#{name}"] = 11
+        in_order = rows.sortWithinPartitions(self.keys[0])
+        in_order.write.options(**layout).parquet(path, mode="overwrite")
 
 
 def _narrowed(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

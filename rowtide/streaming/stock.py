@@ -47,9 +47,10 @@ class InventoryMart(TableBackedView):
     def __init__(self, spark: SparkSession, folder: str, starting_state: Warehouse):
         super().__init__(spark, folder)
         self.starting_state = starting_state
+        parent_keys = {INVENTORY: [PRODUCTS.key], PRODUCTS: [SELLERS.key], SELLERS: []}
         self.inputs = {
-            table: self.table(table.name, table.stored_columns, table.key)
-            for table in (INVENTORY, PRODUCTS, SELLERS)
+            table: self.table(table.name, table.stored_columns, table.key, searched=searched)
+            for table, searched in parent_keys.items()
         }
         columns = dict(marts.realtime_inventory(Warehouse.without_rows(spark)).dtypes)
         del columns["ingested_at"]

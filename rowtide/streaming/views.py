@@ -7,7 +7,7 @@ however its input is ordered, repeated or cut into batches, and can be restarted
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -68,8 +68,10 @@ class LiveView(ABC):
         self.start(messages, interval).awaitTermination()
         return self.read()
 
-    def table(self, name: str, columns: Mapping[str, str], *keys: str) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.folder}/{name}", columns, keys)
+    def table(
+        self, name: str, columns: Mapping[str, str], *keys: str, searched: Sequence[str] = ()
+    ) -> UpsertTable:
+        return UpsertTable(self.spark, f"{self.folder}/{name}", columns, keys, searched)
 
 
 class TableBackedView(LiveView):

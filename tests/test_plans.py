@@ -87,6 +87,22 @@ def test_a_few_keys_cost_a_page_each_however_large_the_state(spark, tmp_path, si
         assert table.after(1, rows(count, "id").select("key")).count() == count
 
 
+def test_a_searched_column_costs_only_the_row_groups_with_its_values(spark, tmp_path):
+    def rows(count, parent):
+        numbers = spark.range(count, numPartitions=min(count, 16))
+        return numbers.selectExpr("id", f"md5(string({parent})) AS parent")
+
+    columns = {"id": "bigint", "parent": "string"}
+    table = UpsertTable(spark, str(tmp_path), columns, ["id"], searched=["parent"])
+    table.write(0, rows(160_000, "id div 3"))
+    table.write(1, rows(1, "1"))
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        for parent, children in [("0", [1, 2]), ("1", [0, 3, 4, 5])]:
+            fetched = table.after(1, rows(1, parent).select("parent"))
+            assert rows_scanned(fetched) < 32_000
+            assert sorted(row.id for row in fetched.collect()) == children
+
+
 def test_a_version_table_is_fed_from_its_own_staged_files(spark, sample_dir):
     with (
         decoded_once(read_messages(spark, sample_dir), *VERSION_INPUTS) as decoded,
