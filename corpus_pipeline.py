@@ -4,9 +4,10 @@ Each stage takes the documents that the stage before it kept, and the data folde
 tables. All but the last return the columns of their input. Every stage's result is written to the
 shared folder and read back, so a lost executor never costs more than the stage at hand.
 
-Empty input passes through every stage. From the second stage on, a row without a `doc_id` is gone
-and no id comes twice. Columns other than `doc_id`, `text` and `n_chars` are carried unchanged,
-whatever their names.
+Empty input passes through every stage, and long texts are taken whole. Every stage but the first
+leaves out rows without a `doc_id`, and of rows that share one takes that with the greatest text.
+Columns other than `doc_id`, `text` and `n_chars` are carried unchanged, nulls included, whatever
+their names.
 """
 
 from __future__ import annotations
@@ -37,7 +38,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out what an earlier document has too, and drop a document that loses all its words."""
+    """Cut out what an earlier document has too, and drop a document that loses all its words.
+
+    Null and empty texts stay. `n_chars` is counted anew, and is null for a null text.
+    """
     left = remove_repeats(docs).where("n_removed = 0 OR n_removed < n_words")
     others = one_row_per_id(docs).drop("text", "n_chars")
     texts = left.select("doc_id", "text", F.length("text").cast("long").alias("n_chars"))
@@ -46,12 +50,16 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item. Null and empty texts stay."""
+    docs = one_row_per_id(docs)
     matches = benchmark_matches(docs, read_table(spark, sf_dir, "benchmark"))
     return _like(docs, docs.join(matches.select("doc_id"), "doc_id", "anti"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack: each piece with its ids, its sequence and its offset there."""
+    """Tokenize and pack: each piece with its ids, its sequence and its offset there.
+
+    A null or empty text is one piece, the end id alone.
+    """
     pieces = packing.token_pieces(docs, default_tokenizer())
     placed = packing.pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")))
     return placed.select(*placed.drop("token_ids").columns, "token_ids")

@@ -5,9 +5,10 @@ import math
 import numpy as np
 import pytest
 
+from rowtide.llm import jobs
 from rowtide.llm.neighbours import build_index, nearest
 from tests.llm.support import frame
-from tests.support import tuples
+from tests.support import read_rows, tuples
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -27,6 +28,17 @@ def test_most_true_neighbours_are_found_with_exact_scores(spark, spread_of_norms
     assert all(score == pytest.approx(products[query, other]) for query, _, other, score in found)
 
 
+def test_the_job_answers_every_query_with_most_of_its_true_neighbours(spark, large_sample_dir):
+    rows = read_rows(f"{large_sample_dir}/embeddings.parquet")
+    vec_ids, vectors = (np.array([row[name] for row in rows]) for name in ("vec_id", "embedding"))
+    true = set()
+    for query in np.flatnonzero(vec_ids % 20 == 0):
+        best = np.lexsort((vec_ids, -vectors @ vectors[query]))
+        true.update((vec_ids[query], other) for other in vec_ids[best[best != query][:20]])
+    found = tuples(jobs.nearest_embeddings(spark, large_sample_dir), "query_id", "vec_id")
+    assert len(found) == len(true) and len(true.intersection(found)) >= 0.95 * len(true)
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [[1.0, 0.0], [2.0, 1.0], [2.0, -1.0], [-1.0, 0.0], [1.0, 1.0, 1.0]]
     odd = [None, [], [0.0, 0.0], [None, 1.0], [math.nan, 1.0], [-math.inf, 1.0]]

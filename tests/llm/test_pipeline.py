@@ -6,7 +6,7 @@ import pytest
 
 import corpus_pipeline
 from rowtide.sinks.scratch import materialized
-from tests.llm.support import frame, prose, with_odd_rows, write_table
+from tests.llm.support import ODD_TEXTS, frame, prose, with_odd_rows, write_table
 from tests.support import tuples
 
 DOCUMENTS = "doc_id long, text string, lang string, n_chars long"
@@ -39,6 +39,18 @@ def test_each_stage_does_its_part(spark, side_tables):
     assert tuples(packed, "doc_id") == tuples(docs, "doc_id")
 
 
+@pytest.mark.parametrize("name", ["near_dedup", "substring_dedup", "decontamination"])
+def test_a_later_stage_takes_odd_rows_on_its_own(spark, side_tables, name):
+    rng = random.Random(2)
+    texts = ["z " + prose(rng, 40), prose(rng, 100_000), *ODD_TEXTS[:4], *ODD_TEXTS[5:]]
+    hidden = [(0, ITEM), (None, ITEM)]
+    docs = frame(spark, [(*row, None, None) for row in with_odd_rows(texts) + hidden], DOCUMENTS)
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, side_tables)
+    assert kept.dtypes == docs.dtypes
+    expected = [(doc_id, text, None, -1) for doc_id, text in enumerate(texts)]
+    assert tuples(kept, "doc_id", "text", "lang", "kept") == expected
+
+
 def test_no_documents_pass_through_all_stages(spark, side_tables):
     frame(spark, [], DOCUMENTS).write.parquet(f"{side_tables}/documents.parquet")
     assert corpus_pipeline.run(spark, side_tables).isEmpty()
