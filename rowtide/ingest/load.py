@@ -23,6 +23,7 @@ from rowtide.ingest.records import (
 )
 from rowtide.operators.frames import stack
 from rowtide.schema import TABLES, VERSION_COLUMNS, SourceTable
+from rowtide.session import together
 from rowtide.sinks.generations import new_generation
 from rowtide.sinks.loads import atomically, load_id_of
 from rowtide.sinks.logs import PROCESSOR_LOG, RAW_CHANGE_LOG
@@ -74,23 +75,33 @@ def load_messages(
 ) -> None:
     """Append messages to the raw log, the version tables, the processor log and the dead letters.
 
-    Readers see all of that or none. `on_written` hears 'raw', 'versions', 'log' and 'dead_letters'
-    in turn. After a failure, call this again with the same `load_id`; nothing is doubled. With
-    `widen`, new fields become new columns.
+    Readers see all of that or none, so the sinks are written side by side. `on_written` hears
+    'raw' and then 'versions', and from other threads 'log' and 'dead_letters'. After a failure,
+    call this again with the same `load_id`; nothing is doubled. With `widen`, new fields become
+    new columns.
     """
+    spark = messages.sparkSession
     inputs = (*RAW_INPUTS, *VERSION_INPUTS, *LOG_INPUTS, *LETTER_INPUTS)
     with (
         decoded_once(messages, *inputs, widen=widen) as decoded,
-        atomically(messages.sparkSession, warehouse_dir, load_id),
+        atomically(spark, warehouse_dir, load_id),
     ):
-        RAW_CHANGE_LOG.append(raw_log_rows(decoded), warehouse_dir, load_id)
-        on_written("raw")
-        _route(decoded, warehouse_dir, load_id)
-        on_written("versions")
-        PROCESSOR_LOG.append(processor_log_rows(decoded), warehouse_dir, load_id)
-        on_written("log")
-        quarantine(decoded, warehouse_dir, load_id)
-        on_written("dead_letters")
+
+        def write_changes() -> None:
+            RAW_CHANGE_LOG.append(raw_log_rows(decoded), warehouse_dir, load_id)
+            on_written("raw")
+            _route(decoded, warehouse_dir, load_id)
+            on_written("versions")
+
+        def write_log() -> None:
+            PROCESSOR_LOG.append(processor_log_rows(decoded), warehouse_dir, load_id)
+            on_written("log")
+
+        def write_dead_letters() -> None:
+            quarantine(decoded, warehouse_dir, load_id)
+            on_written("dead_letters")
+
+        together(spark, write_changes, write_log, write_dead_letters)
 
 
 def caught_up_copy(
@@ -106,8 +117,11 @@ def caught_up_copy(
         def all_versions(table: SourceTable) -> DataFrame:
             return stack([warehouse.versions(table), version_rows(decoded, table)])
 
-        RAW_CHANGE_LOG.append(raw_log_rows(decoded), folder, "catch-up")
-        append_versions(spark, all_versions, folder, "catch-up", tables)
+        together(
+            spark,
+            lambda: RAW_CHANGE_LOG.append(raw_log_rows(decoded), folder, "catch-up"),
+            lambda: append_versions(spark, all_versions, folder, "catch-up", tables),
+        )
     return Warehouse.open(spark, folder)
 
 

@@ -9,6 +9,7 @@ from rowtide.ingest.load import decoded_once
 from rowtide.ingest.records import LOG_INPUTS, RAW_INPUTS, processor_log_rows, raw_log_rows
 from rowtide.monitoring import health, topics, writes
 from rowtide.quality import checks
+from rowtide.session import together
 from rowtide.sinks.loads import load_id_of
 from rowtide.sinks.logs import OFFSET_SNAPSHOTS, PROCESSOR_LOG, RAW_CHANGE_LOG
 from rowtide.sinks.scratch import output_folder
@@ -31,9 +32,12 @@ def health_report(spark: SparkSession, data_dir: str, output_dir: str | None = N
     messages, output_dir = read_messages(spark, data_dir), output_folder(spark, output_dir)
     load_id = load_id_of(messages)
     with decoded_once(messages, *RAW_INPUTS, *LOG_INPUTS) as decoded:
-        RAW_CHANGE_LOG.append(raw_log_rows(decoded), output_dir, load_id)
-        PROCESSOR_LOG.append(processor_log_rows(decoded), output_dir, load_id)
-    results = checks.run(spark, Warehouse.open(spark, data_dir), output_dir)
+        *_, results = together(
+            spark,
+            lambda: RAW_CHANGE_LOG.append(raw_log_rows(decoded), output_dir, load_id),
+            lambda: PROCESSOR_LOG.append(processor_log_rows(decoded), output_dir, load_id),
+            lambda: checks.run(spark, Warehouse.open(spark, data_dir), output_dir),
+        )
     return health.check(spark, output_dir, results)
 
 

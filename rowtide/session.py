@@ -55,3 +55,8 @@ def concurrently(
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
+
+
+def together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """`concurrently` for jobs of different kinds."""
+    return concurrently(spark, lambda job: job(), jobs)
