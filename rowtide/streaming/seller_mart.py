@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime, time
+from functools import partial
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.times import WEEK, in_range, utc_date
@@ -88,17 +89,26 @@ class SellerMart:
         """Apply an increment of messages, unless one of that name is on record."""
         if name in self.applied():
             return
-        relevant = changes(messages, SELLERS, ORDERS, PAYMENTS, REFUNDS)
-        with staged(relevant.selectExpr(*VERSION_INPUTS)) as decoded:
-            self._advance(name, lambda table: version_rows(decoded, table))
+        with staged(_relevant(messages)) as decoded:
+            self._advance(name, partial(version_rows, decoded))
 
     def apply_weekly(self, messages: DataFrame) -> None:
-        """Apply one increment per UTC week of arrival. A week that has grown is applied again."""
-        weeks = messages.groupBy(F.trunc(utc_date("arrived_at"), "week")).count().collect()
-        for monday, size in sorted(weeks):
-            start = datetime.combine(monday, time())
-            of_week = messages.where(in_range("arrived_at", start, start + WEEK))
-            self.apply(f"week-{monday}-of-{size}-messages", of_week)
+        """Apply one increment per UTC week of arrival. A week that has grown is applied again.
+
+        The weeks that are due are decoded in one pass, into a folder each.
+        """
+        weeks, applied = messages.groupBy(_monday("arrived_at")).count().collect(), self.applied()
+        names = {monday: f"week-{monday}-of-{size}-messages" for monday, size in weeks}
+        due = sorted(monday for monday, name in names.items() if name not in applied)
+        if not due:
+            return
+        first, last = (datetime.combine(monday, time()) for monday in (due[0], due[-1]))
+        is_due = in_range("arrived_at", first, last + WEEK) & _monday("arrived_at").isin(due)
+        dated = _relevant(messages.where(is_due)).withColumn("week", _monday("ingested_at"))
+        with staged(dated, partition_by="week") as decoded:
+            for monday in due:
+                of_week = decoded.where(F.col("week") == monday)
+                self._advance(names[monday], partial(version_rows, of_week))
 
     def read(self) -> DataFrame:
         """The mart: one row per live seller."""
@@ -143,6 +153,14 @@ class SellerMart:
         folders.touch(self.spark, mark)
 
 
+def _relevant(messages: DataFrame) -> DataFrame:
+    return changes(messages, SELLERS, ORDERS, PAYMENTS, REFUNDS).selectExpr(*VERSION_INPUTS)
+
+
+def _monday(moment: str) -> Column:
+    return F.trunc(utc_date(moment), "week")
+
+
 def _served(sellers: DataFrame) -> DataFrame:
     return sellers.where("is_deleted = 0").selectExpr(
         "seller_id", "seller_name", *SELLER_FIGURES, "gross_revenue - refund_amount AS net_revenue"

@@ -162,3 +162,24 @@ def test_an_increment_rewrites_only_the_sellers_it_affects(spark, tmp_path):
     assert data_files(tmp_path / "mart") == files
     mart.apply("the same under another name", increment)
     assert tuples(mart.read(), "seller_id", "net_revenue") == [("a", 0), ("b", 40), ("c", 0)]
+
+
+def test_only_new_and_grown_weeks_are_applied(cluster_like, tmp_path):
+    def order(offset, week):
+        fields = {"seller_id": "s", "order_status": "PAID"}
+        return change(ORDERS, "c", str(offset), offset, week * 7 * 24 * 60, **fields)
+
+    def apply(*messages):
+        mart.apply_weekly(read_messages(cluster_like, deliver(tmp_path / "inbox", messages)))
+        return tuples(mart.read(), "total_orders")
+
+    start = write_warehouse(tmp_path / "start", sellers=[stored_row(SELLERS, "s")])
+    mart = SellerMart(cluster_like, str(tmp_path / "mart"))
+    mart.start(Warehouse.open(cluster_like, start))
+    assert apply(order(0, week=0), order(1, week=1)) == [(2,)]
+    assert apply(order(2, week=0)) == apply() == [(3,)]
+    assert mart.applied()[1:] == [
+        "week-2025-03-17-of-1-messages",
+        "week-2025-03-24-of-1-messages",
+        "week-2025-03-17-of-2-messages",
+    ]
