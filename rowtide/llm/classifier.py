@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.llm.arrays import sorted_set
 from rowtide.llm.tasks import portions, prepare_workers, text_portions
 from rowtide.llm.words import Words, window_hashes
 from rowtide.operators.frames import literal_rows
@@ -62,7 +63,7 @@ class SubwordClassifier:
         sample = _sample(documents, labels, max_examples, max_bytes)
         classes = tuple(sorted({label for label, _ in sample}))
         targets = [classes.index(label) for label, _ in sample]
-        bags = [_bag(rows) for rows in _features([text for _, text in sample])]
+        bags = _bags([text for _, text in sample])
 
         random = np.random.default_rng(0)
         model = cls(
@@ -147,9 +148,19 @@ def _sample(
     return [(label, bytes(texts[key])) for key, label in chosen]
 
 
-def _bag(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distinct, counts = np.unique(rows, return_counts=True)
-    return distinct.astype(np.int32), (counts / len(rows)).astype(np.float32)
+def _bags(texts: Sequence[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each text, its distinct table rows and their shares of its features.
+
+    All are views of two large arrays, which go back to the operating system after training. The
+    memory of thousands of small ones would stay with the process.
+    """
+    bounds = np.cumsum([0, *(len(sorted_set(rows)) for rows in _features(texts))])
+    all_rows, all_shares = np.empty(bounds[-1], np.int32), np.empty(bounds[-1], np.float32)
+    bags = [(all_rows[start:end], all_shares[start:end]) for start, end in pairwise(bounds)]
+    for (distinct, shares), rows in zip(bags, _features(texts)):
+        distinct[:], counts = np.unique(rows, return_counts=True)
+        shares[:] = counts / len(rows)
+    return bags
 
 
 def _features(texts: Sequence[bytes]) -> Iterator[np.ndarray]:

@@ -26,6 +26,7 @@ from rowtide.llm.components import roots_of
 from rowtide.llm.corpus import Corpus
 from rowtide.llm.tasks import Stage, prepare_workers, text_portions, workspace
 from rowtide.operators.joins import lookup
+from rowtide.session import measured_broadcasts
 from rowtide.sinks.scratch import materialized
 
 _SHINGLES_PER_BLOCK = 2**19
@@ -59,7 +60,7 @@ def near_duplicate_groups(
     forest = Forest.for_recall(similarity, recall, leaf_size)
     measure = _Measure(shingle_words, Fraction(similarity).limit_denominator(10**6))
     corpus = Corpus.of_texts(documents)
-    with workspace(spark) as stage:
+    with workspace(spark) as stage, measured_broadcasts(spark):
         sketches = stage(measure.sketches(corpus.spread()))
         sets = stage(
             sketches.where("n_shingles > 0")

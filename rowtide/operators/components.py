@@ -7,11 +7,14 @@ neighbours are only ever reduced to their minimum, never gathered.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.operators.joins import lookup
-from rowtide.sinks.scratch import checkpointed
+from rowtide.session import measured_broadcasts
+from rowtide.sinks.scratch import materialized, staged
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -19,15 +22,20 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
     `edges` has two columns of non-null nodes.
     """
-    links = checkpointed(
+    distinct = (
         edges.toDF("a", "b")
         .where("a != b")
         .selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
         .distinct()
     )
-    while not _are_stars(links):
-        links = _small_star(_large_star(links))
-    return links.toDF("node", "root")
+    # Each step is a table of known size. A checkpoint would hand on its size estimate, which every
+    # join squares, until that number alone fills the planner's memory.
+    with measured_broadcasts(edges.sparkSession), ExitStack() as tables:
+        links = tables.enter_context(staged(distinct))
+        while not _are_stars(links):
+            with tables.pop_all(), staged(_large_star(links)) as moved:
+                links = tables.enter_context(staged(_small_star(moved)))
+        return materialized(links.toDF("node", "root"))
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
@@ -37,7 +45,7 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to its least one."""
     joined = lookup(links, _least_neighbours(links).withColumnRenamed("high", "low"), "low")
-    return checkpointed(joined.selectExpr("high", "coalesce(least_neighbour, low) AS low"))
+    return joined.selectExpr("high", "coalesce(least_neighbour, low) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -46,7 +54,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     moved = joined.selectExpr(
         "if(low = least_neighbour, high, low) AS high", "least_neighbour AS low"
     )
-    return checkpointed(moved.distinct())
+    return moved.distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -31,6 +32,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_BROADCAST_BY_ESTIMATE = "spark.sql.autoBroadcastJoinThreshold"
+_BROADCAST_BY_MEASURE = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+
 
 def build_session(
     app_name: str = "rowtide", settings: Mapping[str, str] | None = None
@@ -43,6 +47,32 @@ def build_session(
     )
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings to the session during a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def measured_broadcasts(spark: SparkSession) -> AbstractContextManager[None]:
+    """During a block, hold the session's broadcast limit against measured sizes alone.
+
+    The planner estimates a Parquet table by its compressed files. Repetitive rows take hundreds of
+    times that room once they are gathered for a broadcast.
+    """
+    limit = spark.conf.get(_BROADCAST_BY_MEASURE, None) or spark.conf.get(_BROADCAST_BY_ESTIMATE)
+    return overridden(spark, {_BROADCAST_BY_MEASURE: limit, _BROADCAST_BY_ESTIMATE: "-1"})
+
+
 def concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -5,7 +5,7 @@ import random
 import numpy as np
 
 from rowtide.llm import jobs
-from rowtide.llm.classifier import SubwordClassifier
+from rowtide.llm.classifier import SubwordClassifier, _bags
 from rowtide.llm.inputs import in_fold, quality_score
 from rowtide.llm.language import LanguageModel
 from rowtide.llm.suffix_automaton import CrossParser
@@ -68,3 +68,10 @@ def test_the_whole_text_decides_and_one_without_letters_has_no_language(spark):
     assert [language for _, language, _ in found] == ["und", "und", "und", "en", "el"]
     assert all(0 <= score <= 1 for *_, score in found)
     assert frame(spark, []).select(guess).collect() == []
+
+
+def test_training_examples_share_their_memory():
+    bags = _bags([b"one one two", b"", b"three"])
+    assert all((np.diff(rows) > 0).all() and np.isclose(shares.sum(), 1) for rows, shares in bags)
+    for first, *others in zip(*bags):
+        assert first.base is not None and all(other.base is first.base for other in others)

@@ -3,7 +3,7 @@
 import random
 from itertools import combinations
 
-from rowtide.llm import de_bruijn, definitions, jobs
+from rowtide.llm import de_bruijn, definitions, jobs, tasks
 from rowtide.llm.components import roots_of
 from rowtide.llm.near_duplicates import near_duplicate_groups
 from rowtide.llm.substrings import remove_repeats
@@ -115,3 +115,19 @@ def test_components_are_united_across_parts(spark):
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(frame(spark, [])).isEmpty()
     assert near_duplicate_groups(frame(spark, [])).isEmpty()
+
+
+def test_no_step_of_near_dedup_is_broadcast_by_its_compressed_size(spark, monkeypatch):
+    plans, staged = [], tasks.staged
+
+    def recorded(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return staged(rows)
+
+    monkeypatch.setattr(tasks, "staged", recorded)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    text = prose(random.Random(0), 200)
+    groups = near_duplicate_groups(frame(spark, [(n, f"{text} w{n}") for n in range(3)]))
+    assert tuples(groups, "doc_id", "component_id") == [(0, 0), (1, 0), (2, 0)]
+    assert plans and not any("Broadcast" in plan for plan in plans)
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == limit

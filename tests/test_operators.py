@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions import times
 from rowtide.operators.components import component_roots
-from rowtide.operators.frames import empty, literal_rows
+from rowtide.operators.frames import empty, input_bytes, literal_rows
 from rowtide.operators.joins import lookup
 from rowtide.operators.ordered import OrderedRows, highest, lowest, summed
 from rowtide.operators.ranking import numbered
@@ -142,3 +142,9 @@ def test_merging_reports_only_what_changed(spark, tmp_path):
 
     assert merge(0, ("a", 2), ("a", 1), ("b", 1)) == [("a", 2, 1), ("b", 1, 1)]
     assert merge(1, ("a", 1), ("b", 3), ("c", 1)) == [("b", 1, -1), ("b", 3, 1), ("c", 1, 1)]
+
+
+def test_the_size_estimate_of_components_does_not_grow_with_their_steps(spark):
+    roots = component_roots(spark.range(8, numPartitions=1).selectExpr("id", "id + 1"))
+    assert tuples(roots) == [(node, 0) for node in range(1, 9)]
+    assert input_bytes(roots) < 2**20
