@@ -60,9 +60,10 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is one piece, the end id alone.
     """
-    pieces = packing.token_pieces(docs, default_tokenizer())
-    placed = packing.pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")))
-    return placed.select(*placed.drop("token_ids").columns, "token_ids")
+    pieces = packing.token_pieces(docs, default_tokenizer(), compressed=True)
+    placed = packing.pack(pieces).withColumn("token_ids", packing.plain_ids("token_ids", "length"))
+    described = [*pieces.drop("token_ids").columns, F.crc32("token_ids").alias("ids_crc32")]
+    return placed.select(*described, "sequence_id", "offset", "token_ids")
 
 
 STAGES = [

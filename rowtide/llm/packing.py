@@ -14,7 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm.corpus import Corpus
@@ -26,12 +26,17 @@ _LONGEST_FIRST = [("length", "descending"), ("doc_id", "ascending"), ("piece", "
 
 
 def token_pieces(
-    documents: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0
+    documents: DataFrame,
+    tokenizer_file: str,
+    capacity: int = 2048,
+    end_id: int = 0,
+    compressed: bool = False,
 ) -> DataFrame:
     """Each document's token ids, then `end_id`, in pieces of at most `capacity`.
 
     Only a document's first piece can be shorter than that. Returns `doc_id`, `piece` (from 0),
     `start` (the document's ids before it), `length` and `token_ids` (little-endian, 32 bits each).
+    `compressed` ids take less room in tables and shuffles; `plain_ids` restores them.
 
     A null or empty text is the end id alone. Rows without an id are left out, rows that share one
     count as the one with the greatest text, and other columns are ignored.
@@ -45,7 +50,8 @@ def token_pieces(
         count = len(ids) // width
         cuts = [0, *range((count - 1) % capacity + 1, count + 1, capacity)]
         for piece, (start, stop) in enumerate(pairwise(cuts)):
-            yield doc_id, piece, start, stop - start, ids[start * width : stop * width]
+            own = ids[start * width : stop * width]
+            yield doc_id, piece, start, stop - start, _compress(own) if compressed else own
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -67,6 +73,27 @@ def token_pieces(
     )
 
 
+def plain_ids(token_ids: Column | str, length: Column | str) -> Column:
+    """The `length` ids of a `compressed` piece, little-endian and 32 bits each."""
+
+    @F.arrow_udf("binary")
+    def restored(pieces: pa.Array, lengths: pa.Array) -> pa.Array:
+        return pa.array(map(_decompress, pieces.to_pylist(), lengths.to_pylist()), pa.binary())
+
+    return restored(token_ids, length)
+
+
+def _compress(ids: bytes) -> bytes:
+    """Bytes of equal significance go side by side, where the high ones shrink to almost nothing."""
+    planes = np.frombuffer(ids, np.uint8).reshape(-1, TOKEN_ID.itemsize).T
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _decompress(piece: bytes, length: int) -> bytes:
+    planes = pa.decompress(piece, length * TOKEN_ID.itemsize, "zstd", asbytes=True)
+    return np.frombuffer(planes, np.uint8).reshape(TOKEN_ID.itemsize, -1).T.tobytes()
+
+
 def pack(pieces: DataFrame, capacity: int = 2048, pieces_per_pool: int = 2**17) -> DataFrame:
     """Give each piece (`doc_id`, `piece`, `length`) a `sequence_id` and its `offset` there.
 

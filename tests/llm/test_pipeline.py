@@ -5,6 +5,8 @@ import random
 import pytest
 
 import corpus_pipeline
+from rowtide.llm import packing
+from rowtide.llm.inputs import default_tokenizer
 from rowtide.sinks.scratch import materialized
 from tests.llm.support import ODD_TEXTS, frame, prose, with_odd_rows, write_table
 from tests.support import tuples
@@ -54,3 +56,19 @@ def test_a_later_stage_takes_odd_rows_on_its_own(spark, side_tables, name):
 def test_no_documents_pass_through_all_stages(spark, side_tables):
     frame(spark, [], DOCUMENTS).write.parquet(f"{side_tables}/documents.parquet")
     assert corpus_pipeline.run(spark, side_tables).isEmpty()
+
+
+def test_ids_travel_compressed_through_packing_and_come_out_whole(spark, monkeypatch):
+    carried, pack = [], packing.pack
+
+    def measured(pieces):
+        carried.extend(ids for (ids,) in tuples(pieces, "token_ids"))
+        return pack(pieces)
+
+    monkeypatch.setattr(packing, "pack", measured)
+    docs = frame(spark, enumerate([prose(random.Random(3), 5000), *ODD_TEXTS]))
+    packed = corpus_pipeline.pack_sequences(spark, docs, "")
+    plain = pack(packing.token_pieces(docs, default_tokenizer()))
+    plain = plain.selectExpr("*", "crc32(token_ids) AS ids_crc32")
+    assert tuples(packed, *plain.columns) == tuples(plain)
+    assert sum(map(len, carried)) < sum(len(ids) for (ids,) in tuples(plain, "token_ids")) / 2
