@@ -10,6 +10,7 @@ import logging
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from threading import Lock
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rowtide.functions.times import in_month, utc_month
 from rowtide.operators.frames import empty, input_bytes
 from rowtide.schema import INTEGER, LONG, POSITION, POSITION_COLUMNS, TEXT, TIME, ddl
+from rowtide.session import concurrently
 from rowtide.sinks import folders
 from rowtide.sinks.generations import current_generation
 from rowtide.sinks.loads import LOAD, WholeLoads, append_load, atomically, load_path, new_load_id
@@ -88,23 +90,37 @@ class MonthlyLog:
         warehouse_dir: str,
         file_bytes: int = 2**28,
         on_written: Callable[[], None] = lambda: None,
+        file_rows: int = 2**20,
     ) -> list[tuple[str, int, int]]:
         """Rewrite each month that has more files than its size calls for, in its sort order.
 
-        Returns each month with its number of files before and after. `on_written` is called when
-        a month has been written and is about to take effect.
+        A file is one task's work, so it aims at no more than `file_bytes` and `file_rows`. Months
+        are rewritten side by side.
+
+        Returns each month with its number of files before and after. `on_written` is called, from
+        one thread at a time, when a month has been written and is about to take effect.
         """
-        loads, report = WholeLoads(spark, warehouse_dir), []
-        for month, folder in self._month_folders(spark, loads).items():
+        loads, announcing = WholeLoads(spark, warehouse_dir), Lock()
+        month_folders = self._month_folders(spark, loads)
+
+        def announce() -> None:
+            with announcing:
+                on_written()
+
+        def merge(month: str) -> tuple[str, int, int]:
+            folder = month_folders[month]
             replaced = loads.within(folder)
             rows = self._scan(spark, loads, _in_force(spark, folder, replaced))
             before, wanted = len(rows.inputFiles()), math.ceil(input_bytes(rows) / file_bytes)
+            if before > wanted:
+                wanted = max(wanted, math.ceil(rows.count() / file_rows))
             if before > wanted:
                 ordered = rows.repartitionByRange(wanted, *self.sort_by)
-                path = self._rewrite(ordered, loads.folder, folder, replaced, on_written)
+                path = self._rewrite(ordered, loads.folder, folder, replaced, announce)
                 rows = self._scan(spark, loads, [path])
-            report.append((month, before, len(rows.inputFiles())))
-        return report
+            return month, before, len(rows.inputFiles())
+
+        return concurrently(spark, merge, month_folders)
 
     def _rewrite(
         self,

@@ -9,6 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rowtide.ingest import jobs, load, merge
+from rowtide.ingest.envelope import decode
+from rowtide.ingest.records import processor_log_rows
 from rowtide.monitoring.jobs import health_page_refresh, health_report
 from rowtide.schema import ORDERS, PAYMENTS, SELLERS
 from rowtide.sinks import folders
@@ -215,3 +217,15 @@ def test_a_message_cannot_fake_its_end_and_long_numeric_ids_stay_apart(spark, in
     )
     keys = tuples(jobs.latest_state_from_log(spark, sent), "primary_key")
     assert keys == [(str(number),) for number in ids]
+
+
+def test_a_month_of_many_small_rows_is_rewritten_by_several_tasks(spark, inbox, warehouse):
+    sent = [change(ORDERS, "c", "o", n, n + n % 2 * 40 * 24 * 60) for n in range(20)]
+    entries = processor_log_rows(decode(read_messages(spark, inbox(*sent))))
+    for load_id in "abc":
+        PROCESSOR_LOG.append(entries, warehouse, load_id)
+    before = tuples(PROCESSOR_LOG.read(spark, warehouse))
+    for files in ((3, 2), (2, 2)):
+        report = PROCESSOR_LOG.consolidate(spark, warehouse, file_rows=15)
+        assert [month[1:] for month in report] == [files, files]
+    assert tuples(PROCESSOR_LOG.read(spark, warehouse)) == before
