@@ -25,6 +25,13 @@ _NEXT_LONG_NUMBER = rf"\G((?:(?!-?\d{{39,}}+(?![.eE]))(?:{_JSON_TOKEN}))*+)(-?\d
 _FLOATING_POINT_SPELLING = r"\dE|\.0(?!\d)"
 _PLAIN_DECIMAL_FORMAT = "0." + "#" * 340
 
+# Plain JSON is compact, two levels deep at most, and spelt exactly as a variant would print it. No
+# string in it holds an escape, a brace or a comma, so it can be cut apart at these.
+_PLAIN_SCALAR = r'"[^"\\{},]*+"|null|true|false|(?:0|-?[1-9]\d{0,17}+)(?:\.\d{1,18}+(?<!0))?+'
+_PLAIN_RECORD = rf'\{{(?:"\w++":(?:{_PLAIN_SCALAR}),?+)*+\}}'
+_PLAIN_OBJECT = rf'\{{(?:"\w++":(?:{_PLAIN_RECORD}|{_PLAIN_SCALAR}),?+)*+\}}'
+_PLAIN_MEMBER = r'"\w++":(?:\{[^}]*+\}|[^,}]++)'
+
 # Drawn afresh by every application, so that no message can bring the mark along.
 _MARK = secrets.token_hex(16)
 
@@ -68,6 +75,25 @@ def exact_json_sql(rendered: str, json_text: str, path: str) -> str:
     return rf"if({json_text} RLIKE r'\d{{39}}', {unmarked}, {rendered})"
 
 
+def plain_members_sql(json_text: str, opening: str, closing: str) -> str:
+    """SQL for the sorted `"name":value` texts of the object between two patterns in valid JSON.
+
+    Names are sorted within the values too. There are none unless the object is plain JSON. Putting
+    the sent text in order costs a fraction of printing a variant, which sets up a JSON writer for
+    every single string.
+    """
+    plain = f"regexp_extract({json_text}, r'{opening}({_PLAIN_OBJECT}){closing}')"
+    brace = "instr(member, '{')"
+    # Cutting bytes spares counting characters. Up to the brace, both are the same.
+    inside = f"string(substring(binary(member), {brace} + 1, octet_length(member) - {brace} - 1))"
+    return f"""transform(
+        sort_array(regexp_extract_all({plain}, r'{_PLAIN_MEMBER}', 0)),
+        member -> if(
+            endswith(member, '}}'),
+            concat(left(member, {brace}), array_join(sort_array(split({inside}, ',')), ','), '}}'),
+            member))"""
+
+
 def typed_sql(text: str, data_type: str) -> str:
     """SQL that converts the SQL expression `text` to a column type, or to null if it is unfit."""
     if data_type == MONEY:

@@ -26,6 +26,7 @@ from rowtide.functions.wire import (
     exact_json_sql,
     is_complete,
     parse_document,
+    plain_members_sql,
     typed_sql,
 )
 from rowtide.operators.frames import computed_once, spread
@@ -86,6 +87,32 @@ def envelope_json_sql(path: str) -> str:
     return exact_json_sql(f"to_json({envelope_sql(path)})", "message_value", sent_at)
 
 
+def with_json_texts(parsed: DataFrame) -> DataFrame:
+    """Add the envelope as `raw_json`, and its images as `before_json` and `after_json`.
+
+    All are compact, with sorted names. A missing or null image is ''.
+    """
+    wrapped = plain_members_sql("message_value", '(?<=[{,])"payload":', r"\}\z")
+    bare = plain_members_sql("message_value", r"\A", r"\z")
+    members = f"CASE WHEN header IS NULL THEN NULL WHEN is_wrapped THEN {wrapped} ELSE {bare} END"
+
+    def text(from_members: str, path: str) -> str:
+        return f"if(cardinality(members) > 0, {from_members}, {envelope_json_sql(path)})"
+
+    def image(side: str) -> str:
+        name = f'"{side}":'
+        member = f"get(filter(members, member -> startswith(member, '{name}')), 0)"
+        sent = text(f"substring({member}, {len(name) + 1})", f".{side}")
+        return f"coalesce(nullif({sent}, 'null'), '') AS {side}_json"
+
+    whole = text("concat('{', array_join(members, ','), '}')", "")
+    return (
+        parsed.withColumn("members", F.expr(members))
+        .selectExpr("*", image("before"), image("after"), f"{whole} AS raw_json")
+        .drop("members")
+    )
+
+
 def value_sql(column: str) -> str:
     """SQL for the typed value of a source column in a decoded message."""
     return typed_sql(f"image['{column}']", COLUMN_TYPES[column])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.times import in_month
 from rowtide.ingest.drift import OTHER_FIELDS, append_widening, with_new_fields
-from rowtide.ingest.envelope import APPLIED_TO, decode, parse
+from rowtide.ingest.envelope import APPLIED_TO, decode, parse, with_json_texts
 from rowtide.ingest.quarantine import LETTER_INPUTS, quarantine
 from rowtide.ingest.records import (
     LOG_INPUTS,
@@ -41,7 +41,8 @@ def decoded_once(
     reads just its own columns or its own files. With `widen`, fields that their table lacks are
     kept as well.
     """
-    decoded, kept = decode(messages), list(dict.fromkeys([*expressions, APPLIED_TO]))
+    decoded = with_json_texts(decode(messages))
+    kept = list(dict.fromkeys([*expressions, APPLIED_TO]))
     if widen:
         decoded, kept = with_new_fields(decoded), [*kept, OTHER_FIELDS]
     return staged(decoded.selectExpr(*kept), partition_by=APPLIED_TO)

@@ -10,26 +10,20 @@ from rowtide.ingest.envelope import (
     IS_EVENT,
     IS_PROCESSED,
     TOPIC_TABLE,
-    envelope_json_sql,
     values,
+    with_json_texts,
 )
 from rowtide.schema import POSITION, VERSION_COLUMNS, SourceTable
 from rowtide.sinks.logs import RAW_CHANGE_LOG
 
-_JSON_TEXTS = (
-    *(
-        f"coalesce(nullif({envelope_json_sql('.' + side)}, 'null'), '') AS {side}_json"
-        for side in ("before", "after")
-    ),
-    f"{envelope_json_sql('')} AS raw_json",
-)
-
 # The columns of a decoded message that each kind of row is made from.
 VERSION_INPUTS = (APPLIED_TO, "source_table", "reason", "image", *VERSION_COLUMNS, *POSITION)
 LOG_INPUTS = ("arrived_at", "outcome", "reason", "source_table", "primary_key", "op", *POSITION)
 RAW_INPUTS = (
     "parse_fault",
-    *_JSON_TEXTS,
+    "before_json",
+    "after_json",
+    "raw_json",
     "source_table",
     "primary_key",
     "op",
@@ -43,10 +37,9 @@ RAW_INPUTS = (
 
 def raw_log_rows(parsed: DataFrame) -> DataFrame:
     """The audit trail: every delivery that names a table and a key, applied or not."""
-    texts = () if "raw_json" in parsed.columns else _JSON_TEXTS
+    with_texts = parsed if "raw_json" in parsed.columns else with_json_texts(parsed)
     return (
-        parsed.where(IS_EVENT)
-        .selectExpr("*", *texts)
+        with_texts.where(IS_EVENT)
         .withColumn("ingest_month", utc_month("ingested_at"))
         .selectExpr(*RAW_CHANGE_LOG.columns)
     )

@@ -14,7 +14,7 @@ from rowtide.functions.times import (
     since_epoch,
     utc_month,
 )
-from rowtide.ingest.envelope import changes
+from rowtide.ingest.envelope import changes, with_json_texts
 from rowtide.ingest.records import RAW_INPUTS, VERSION_INPUTS, raw_log_rows, version_rows
 from rowtide.operators.frames import stack
 from rowtide.operators.latest import newest
@@ -94,7 +94,7 @@ def bootstrap(
     taken_ms = millis(since_epoch(taken_at))
     load_id = f"snapshot-{table.name}-{taken_ms}"
     baseline = extract_events(extract.withColumn("is_deleted", F.lit(0)), table, taken_at)
-    since = changes(messages, table).where(f"source_ts_ms >= {taken_ms}")
+    since = with_json_texts(changes(messages, table).where(f"source_ts_ms >= {taken_ms}"))
     with (
         staged(since.selectExpr(*dict.fromkeys(RAW_INPUTS + VERSION_INPUTS))) as later,
         atomically(spark, warehouse_dir, load_id),

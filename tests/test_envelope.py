@@ -6,9 +6,10 @@ from decimal import Decimal
 
 import pytest
 
+from rowtide.functions.wire import plain_members_sql
 from rowtide.history.audit import changed_fields
 from rowtide.ingest import jobs, state
-from rowtide.ingest.envelope import changes, decode, values
+from rowtide.ingest.envelope import changes, decode, envelope_json_sql, values, with_json_texts
 from rowtide.schema import INVENTORY, ORDERS, POSITION
 from rowtide.sources.messages import from_kafka_records, kafka_options, read_messages
 from tests.support import assert_as_defined, change, deliver, message, read_rows, records, tuples
@@ -170,3 +171,38 @@ def test_kafka_records_become_messages(spark):
     options = kafka_options("broker:9092", "shop.public")
     assert options["startingOffsets"] == "earliest"
     assert len(set(options["subscribe"].split(","))) == 10
+
+
+def test_plain_json_is_put_in_order_without_a_variant(sent):
+    texts = ['{"b":{"z":"é:","y_":-1.5,"y":null},"a":{},"B":true}', '{"a":"1,2"}', '{"a": 1}']
+    members = plain_members_sql("message_value", r"\A", r"\z")
+    messages = sent(message(text, n) for n, text in enumerate(texts))
+    assert dict(messages.selectExpr("kafka_offset", f"{members} AS members").collect()) == {
+        0: ['"B":true', '"a":{}', '"b":{"y":null,"y_":-1.5,"z":"é:"}'],
+        1: [],
+        2: [],
+    }
+
+
+def test_reordered_envelopes_equal_printed_ones(sent):
+    numbers = ["0", "-0", "-0.5", "1.10", "1.0", "100", "0.00000001", "1e3", "9" * 18, "9" * 45]
+    strings = ['""', '"a,"', '"{"', '"}"', '"é🙂\x7f/"', r'"\u0041\/"', r'"\",\"b\":"', '"null"']
+    others = ["null", "true", "{}", "[]", "[2,1]", '{"b":1,"a":2}', '{"a b":1,"a":2}']
+    bare = [
+        text
+        for value in [*numbers, *strings, *others]
+        for text in (
+            f'{{"op":"c","after":{{"x_":{value},"order_id":"o","x":{value},"before":1}}}}',
+            f'{{"z":{value},"op":"u","before":{value},"after":{{"order_id":"o"}}}}',
+        )
+    ]
+    forms = ["%s", '{"schema":{"a":[1]},"payload":%s}', '{"payload":%s,"z":{"payload":{"a":1}}}']
+    texts = [form % text for form in forms for text in bare]
+    decoded = with_json_texts(decode(sent(message(text, n) for n, text in enumerate(texts))))
+    printed = [f"{envelope_json_sql('.' + side)} AS {side}" for side in ("before", "after")]
+    columns = ["raw_json", "before_json", "after_json", f"{envelope_json_sql('')} AS raw", *printed]
+    rows = records(decoded.selectExpr(*columns))
+    assert len(rows) == len(texts)
+    for row in rows:
+        for part in ("raw", "before", "after"):
+            assert row[f"{part}_json"] == ("" if row[part] in (None, "null") else row[part])
