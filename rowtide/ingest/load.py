@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from functools import partial
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from rowtide.ingest.records import (
 )
 from rowtide.operators.frames import stack
 from rowtide.schema import TABLES, VERSION_COLUMNS, SourceTable
-from rowtide.session import together
+from rowtide.session import concurrently, together
 from rowtide.sinks.generations import new_generation
 from rowtide.sinks.loads import atomically, load_id_of
 from rowtide.sinks.logs import PROCESSOR_LOG, RAW_CHANGE_LOG
@@ -81,7 +82,7 @@ def load_messages(
     call this again with the same `load_id`; nothing is doubled. With `widen`, new fields become
     new columns.
     """
-    spark = messages.sparkSession
+    spark, failed = messages.sparkSession, Event()
     inputs = (*RAW_INPUTS, *VERSION_INPUTS, *LOG_INPUTS, *LETTER_INPUTS)
     with (
         decoded_once(messages, *inputs, widen=widen) as decoded,
@@ -91,18 +92,26 @@ def load_messages(
         def write_changes() -> None:
             RAW_CHANGE_LOG.append(raw_log_rows(decoded), warehouse_dir, load_id)
             on_written("raw")
-            _route(decoded, warehouse_dir, load_id)
-            on_written("versions")
+            if not failed.is_set():
+                _route(decoded, warehouse_dir, load_id)
+                on_written("versions")
 
         def write_log() -> None:
             PROCESSOR_LOG.append(processor_log_rows(decoded), warehouse_dir, load_id)
             on_written("log")
 
         def write_dead_letters() -> None:
-            quarantine(decoded, warehouse_dir, load_id)
+            quarantine(decoded.where(f"{APPLIED_TO} IS NULL"), warehouse_dir, load_id)
             on_written("dead_letters")
 
-        together(spark, write_changes, write_log, write_dead_letters)
+        def attempt(write: Callable[[], None]) -> None:
+            try:
+                write()
+            except Exception:
+                failed.set()
+                raise
+
+        concurrently(spark, attempt, [write_changes, write_log, write_dead_letters])
 
 
 def caught_up_copy(

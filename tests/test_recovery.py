@@ -4,6 +4,7 @@ The broken messages and files here are made up for the tests.
 """
 
 import json
+import threading
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -229,3 +230,25 @@ def test_a_month_of_many_small_rows_is_rewritten_by_several_tasks(spark, inbox,
         report = PROCESSOR_LOG.consolidate(spark, warehouse, file_rows=15)
         assert [month[1:] for month in report] == [files, files]
     assert tuples(PROCESSOR_LOG.read(spark, warehouse)) == before
+
+
+def test_a_failed_load_does_not_go_on_to_the_version_tables(spark, inbox, warehouse, monkeypatch):
+    messages = read_messages(spark, inbox(change(ORDERS, "c", "o", 0), message("{cut", 1)))
+    crashed, written, raw_log_rows = threading.Event(), [], load.raw_log_rows
+
+    def once_crashed(decoded):
+        assert crashed.wait(60)
+        return raw_log_rows(decoded)
+
+    def crash(sink):
+        written.append(sink)
+        if sink == "dead_letters":
+            crashed.set()
+            raise RuntimeError("made-up crash")
+
+    monkeypatch.setattr(load, "raw_log_rows", once_crashed)
+    with pytest.raises(RuntimeError, match="made-up crash"):
+        load.load_messages(messages, warehouse, "first", on_written=crash)
+    assert sorted(written) == ["dead_letters", "log", "raw"]
+    load.load_messages(messages, warehouse, "first")
+    assert order_ids(spark, warehouse) == ["o"]
