@@ -32,6 +32,9 @@ from rowtide.sinks.scratch import checkpointed, staged
 from rowtide.sinks.version_tables import append_versions
 from rowtide.sources.warehouse import ROW_KEY, Warehouse
 
+# Decoded messages are read once or twice, which does not repay hashing every value.
+_STAGE_OPTIONS = {"parquet.enable.dictionary": False}
+
 
 def decoded_once(
     messages: DataFrame, *expressions: str, widen: bool = False
@@ -46,7 +49,7 @@ def decoded_once(
     kept = list(dict.fromkeys([*expressions, APPLIED_TO]))
     if widen:
         decoded, kept = with_new_fields(decoded), [*kept, OTHER_FIELDS]
-    return staged(decoded.selectExpr(*kept), partition_by=APPLIED_TO)
+    return staged(decoded.selectExpr(*kept), APPLIED_TO, _STAGE_OPTIONS)
 
 
 def load_versions(messages: DataFrame, warehouse_dir: str, widen: bool = False) -> None:

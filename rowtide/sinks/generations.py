@@ -35,10 +35,14 @@ def new_generation(spark: SparkSession, root: str, series: str = GENERATIONS) ->
 
 
 def store(
-    rows: DataFrame, path: str, mode: str = "error", partition_by: str | None = None
+    rows: DataFrame,
+    path: str,
+    mode: str = "error",
+    partition_by: str | None = None,
+    options: Mapping[str, object] | None = None,
 ) -> DataFrame:
-    """Write a Parquet table and return it as stored."""
-    rows.write.parquet(path, mode=mode, partitionBy=partition_by)
+    """Write a Parquet table, with any writer `options`, and return it as stored."""
+    rows.write.options(**(options or {})).parquet(path, mode=mode, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

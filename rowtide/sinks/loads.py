@@ -46,12 +46,17 @@ def append_load(
     load_id: str,
     sort_by: Sequence[str],
     partition_by: Sequence[str] = (),
+    unrepeated: Sequence[str] = (),
 ) -> None:
-    """Append rows as sorted files. There is no shuffle: each task sorts what it holds."""
+    """Append rows as sorted files. There is no shuffle: each task sorts what it holds.
+
+    No dictionary is tried for the `unrepeated` columns, whose values hardly ever come twice.
+    """
     (
         rows.withColumn(LOAD, F.lit(load_id))
         .sortWithinPartitions(*partition_by, LOAD, *sort_by)
         .write.option("partitionOverwriteMode", "dynamic")
+        .options(**{f"parquet.enable.dictionary#{name}": False for name in unrepeated})
         .parquet(path, mode="overwrite", partitionBy=[*partition_by, LOAD])
     )
 

@@ -39,6 +39,7 @@ class MonthlyLog:
     time_column: str
     month_column: str
     sort_by: tuple[str, ...]
+    unrepeated: tuple[str, ...] = ()
 
     def path(self, spark: SparkSession, warehouse_dir: str) -> str:
         return f"{current_generation(spark, warehouse_dir)}/{self.name}"
@@ -70,7 +71,7 @@ class MonthlyLog:
         dated = rows.selectExpr(*self.columns).withColumn(
             self.month_column, utc_month(self.time_column)
         )
-        append_load(dated, path, load_id, self.sort_by, [self.month_column])
+        append_load(dated, path, load_id, self.sort_by, [self.month_column], self.unrepeated)
 
     def replace_month(self, rows: DataFrame, warehouse_dir: str, month: str) -> None:
         """Replace what one month holds by those of the rows that belong to that month."""
@@ -183,6 +184,7 @@ RAW_CHANGE_LOG = MonthlyLog(
     time_column="ingested_at",
     month_column="ingest_month",
     sort_by=("source_table", "primary_key", "version", "kafka_partition", "kafka_offset"),
+    unrepeated=("before_json", "after_json", "raw_json"),
 )
 
 PROCESSOR_LOG = MonthlyLog(
@@ -200,6 +202,7 @@ PROCESSOR_LOG = MonthlyLog(
     time_column="logged_at",
     month_column="log_month",
     sort_by=("logged_at", "component", "event_type"),
+    unrepeated=("context_json",),
 )
 
 QUALITY_RESULTS = MonthlyLog(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,12 +50,14 @@ def materialized(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame]:
+def staged(
+    rows: DataFrame, partition_by: str | None = None, options: Mapping[str, object] | None = None
+) -> Iterator[DataFrame]:
     """Like `materialized`, for a block. The table made here is removed when the block ends."""
     spark = rows.sparkSession
     path = scratch_folder(spark, "stage")
     try:
-        yield store(rows, path, partition_by=partition_by)
+        yield store(rows, path, partition_by=partition_by, options=options)
     finally:
         file_system, location = folders.locate(spark, path)
         file_system.delete(location, True)

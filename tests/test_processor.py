@@ -2,15 +2,16 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from rowtide.ingest.jobs import compact_version_tables, restore_version_tables
-from rowtide.ingest.load import sink_summary
+from rowtide.ingest.load import load_messages, sink_summary
 from rowtide.plans.jobs import fact_orders
 from rowtide.schema import ORDERS, TABLES
 from rowtide.sinks.logs import PROCESSOR_LOG, QUALITY_RESULTS, RAW_CHANGE_LOG
-from rowtide.sources.messages import stream_messages
+from rowtide.sources.messages import read_messages, stream_messages
 from rowtide.sources.warehouse import Warehouse
 from rowtide.streaming import processor
 from rowtide.streaming.jobs import ingest_change_stream, rebuild_warehouse
@@ -108,3 +109,12 @@ def test_a_rebuild_forgets_old_contents_and_the_processor_goes_on_from_it(spark,
     ingest_change_stream(spark, deliver(inbox, [change(ORDERS, "c", "b", 1)]), warehouse)
     assert tuples(fact_orders(spark, warehouse), "order_id") == [("a",), ("b",)]
     assert RAW_CHANGE_LOG.read(spark, warehouse).count() == 2
+
+
+def test_no_dictionary_is_built_of_whole_envelopes(spark, tmp_path):
+    messages = read_messages(spark, deliver(tmp_path, [change(ORDERS, "c", "o", 0)] * 50))
+    load_messages(messages, str(tmp_path / "warehouse"), "first")
+    (path,) = data_files(tmp_path / "warehouse" / RAW_CHANGE_LOG.name)
+    chunks = pq.read_metadata(path).row_group(0).to_dict()["columns"]
+    coded = {chunk["path_in_schema"] for chunk in chunks if chunk["has_dictionary_page"]}
+    assert "source_table" in coded and not coded & {"before_json", "after_json", "raw_json"}
