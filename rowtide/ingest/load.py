@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 from threading import Event
 
@@ -24,7 +24,7 @@ from rowtide.ingest.records import (
 )
 from rowtide.operators.frames import stack
 from rowtide.schema import TABLES, VERSION_COLUMNS, SourceTable
-from rowtide.session import concurrently, together
+from rowtide.session import concurrently, preferred, together
 from rowtide.sinks.generations import new_generation
 from rowtide.sinks.loads import atomically, load_id_of
 from rowtide.sinks.logs import PROCESSOR_LOG, RAW_CHANGE_LOG
@@ -34,11 +34,16 @@ from rowtide.sources.warehouse import ROW_KEY, Warehouse
 
 # Decoded messages are read once or twice, which does not repay hashing every value.
 _STAGE_OPTIONS = {"parquet.enable.dictionary": False}
+_STAGE_SETTINGS = {
+    # With a file open per folder, a task holds one row group of each instead of sorting its input.
+    "spark.sql.maxConcurrentOutputFileWriters": str(2 * len(TABLES)),
+}
 
 
+@contextmanager
 def decoded_once(
     messages: DataFrame, *expressions: str, widen: bool = False
-) -> AbstractContextManager[DataFrame]:
+) -> Iterator[DataFrame]:
     """Decode messages once for several writes, keeping only the given columns.
 
     They go to the shared folder as Parquet, with a folder per version table, so each later write
@@ -49,7 +54,11 @@ def decoded_once(
     kept = list(dict.fromkeys([*expressions, APPLIED_TO]))
     if widen:
         decoded, kept = with_new_fields(decoded), [*kept, OTHER_FIELDS]
-    return staged(decoded.selectExpr(*kept), APPLIED_TO, _STAGE_OPTIONS)
+    with (
+        preferred(messages.sparkSession, _STAGE_SETTINGS),
+        staged(decoded.selectExpr(*kept), APPLIED_TO, _STAGE_OPTIONS) as stored,
+    ):
+        yield stored
 
 
 def load_versions(messages: DataFrame, warehouse_dir: str, widen: bool = False) -> None:

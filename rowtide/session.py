@@ -63,6 +63,12 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+def preferred(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Like `overridden`, but what the user has set prevails."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    return overridden(spark, {name: settings[name] for name in unset})
+
+
 def measured_broadcasts(spark: SparkSession) -> AbstractContextManager[None]:
     """During a block, hold the session's broadcast limit against measured sizes alone.
 

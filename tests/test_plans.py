@@ -14,7 +14,7 @@ from rowtide.schema import ORDERS
 from rowtide.sinks.upserts import PAGE_ROWS, UpsertTable
 from rowtide.sources.messages import read_messages
 from rowtide.sources.warehouse import Warehouse
-from tests.support import configured, executed_plan, rows_scanned
+from tests.support import change, configured, deliver, executed_plan, rows_scanned
 
 
 @pytest.mark.parametrize(
@@ -138,3 +138,12 @@ def test_the_movement_audit_shuffles_only_the_products_that_it_names(cluster_lik
 def test_histories_without_a_hot_key_are_shuffled_once(spark, sample_dir, name):
     plan = executed_plan(JOBS[name](spark, sample_dir))
     assert plan.count("Exchange") == 1 and "ExistingRDD" not in plan
+
+
+def test_decoded_messages_go_to_their_folders_unsorted(spark, tmp_path):
+    messages = read_messages(spark, deliver(tmp_path, [change(ORDERS, "c", "o", 0)]))
+    spark.sql("CREATE TABLE by_folder (id long, folder long) USING parquet PARTITIONED BY (folder)")
+    write = "EXPLAIN INSERT INTO by_folder SELECT id, id % 3 FROM range(9)"
+    with decoded_once(messages, *VERSION_INPUTS):
+        assert "Sort" not in spark.sql(write).first()[0]
+    assert "Sort" in spark.sql(write).first()[0]
