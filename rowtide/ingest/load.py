@@ -37,6 +37,8 @@ _STAGE_OPTIONS = {"parquet.enable.dictionary": False}
 _STAGE_SETTINGS = {
     # With a file open per folder, a task holds one row group of each instead of sorting its input.
     "spark.sql.maxConcurrentOutputFileWriters": str(2 * len(TABLES)),
+    # A sink sorts each split in memory, where JSON takes several times its stored size.
+    "spark.sql.files.maxPartitionBytes": "64m",
 }
 
 

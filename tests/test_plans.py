@@ -10,7 +10,7 @@ from rowtide.ingest.load import decoded_once
 from rowtide.ingest.records import VERSION_INPUTS, version_rows
 from rowtide.operators.joins import lookup
 from rowtide.operators.latest import newest
-from rowtide.schema import ORDERS
+from rowtide.schema import ORDERS, TABLES
 from rowtide.sinks.upserts import PAGE_ROWS, UpsertTable
 from rowtide.sources.messages import read_messages
 from rowtide.sources.warehouse import Warehouse
@@ -147,3 +147,14 @@ def test_decoded_messages_go_to_their_folders_unsorted(spark, tmp_path):
     with decoded_once(messages, *VERSION_INPUTS):
         assert "Sort" not in spark.sql(write).first()[0]
     assert "Sort" in spark.sql(write).first()[0]
+
+
+def test_sinks_take_decoded_messages_in_small_splits(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    # Makes each small file count as 40 MB.
+    session.conf.set("spark.sql.files.openCostInBytes", "40m")
+    sent = deliver(tmp_path, [change(table, "c", "id", 0) for table in TABLES])
+    with decoded_once(read_messages(session, sent), *VERSION_INPUTS) as decoded:
+        assert decoded.rdd.getNumPartitions() == len(TABLES) // 2
+    assert session.conf.get("spark.sql.files.maxPartitionBytes", None) is None
