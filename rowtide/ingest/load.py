@@ -32,8 +32,12 @@ from rowtide.sinks.scratch import checkpointed, staged
 from rowtide.sinks.version_tables import append_versions
 from rowtide.sources.warehouse import ROW_KEY, Warehouse
 
-# Decoded messages are read once or twice, which does not repay hashing every value.
-_STAGE_OPTIONS = {"parquet.enable.dictionary": False}
+_STAGE_OPTIONS = {
+    # Decoded messages are read once or twice, which does not repay hashing every value.
+    "parquet.enable.dictionary": False,
+    # Each open file buffers a row group, and no split can be smaller than one.
+    "parquet.block.size": 2**23,
+}
 _STAGE_SETTINGS = {
     # With a file open per folder, a task holds one row group of each instead of sorting its input.
     "spark.sql.maxConcurrentOutputFileWriters": str(2 * len(TABLES)),

@@ -1,13 +1,15 @@
 """Properties of physical plans on which the cost at scale depends."""
 
+import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from rowtide.cli import JOBS
 from rowtide.ingest import merge
 from rowtide.ingest.load import decoded_once
-from rowtide.ingest.records import VERSION_INPUTS, version_rows
+from rowtide.ingest.records import RAW_INPUTS, VERSION_INPUTS, version_rows
 from rowtide.operators.joins import lookup
 from rowtide.operators.latest import newest
 from rowtide.schema import ORDERS, TABLES
@@ -158,3 +160,13 @@ def test_sinks_take_decoded_messages_in_small_splits(spark, tmp_path):
     with decoded_once(read_messages(session, sent), *VERSION_INPUTS) as decoded:
         assert decoded.rdd.getNumPartitions() == len(TABLES) // 2
     assert session.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
+def test_decoded_messages_are_flushed_in_small_row_groups(spark, tmp_path):
+    rng = random.Random(0)
+    orders = [change(ORDERS, "c", "o", n, note=rng.randbytes(1000).hex()) for n in range(50)]
+    messages = read_messages(spark, deliver(tmp_path, orders * 100))
+    with decoded_once(messages, *RAW_INPUTS, *VERSION_INPUTS) as decoded:
+        (stored,) = map(pq.read_metadata, decoded.inputFiles())
+    sizes = [stored.row_group(n).total_byte_size for n in range(stored.num_row_groups)]
+    assert stored.num_rows == 5000 and max(sizes) < 2**24 < sum(sizes)
