@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+import math
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.times import utc_date
+from rowtide.operators.frames import input_bytes
 from rowtide.operators.joins import matching
 from rowtide.schema import POSITION, ddl
+from rowtide.session import overridden
 from rowtide.sinks import folders
 from rowtide.sinks.loads import append_load, new_load_id
+from rowtide.sinks.scratch import staged
 from rowtide.sources.messages import MESSAGE_COLUMNS, messages_path, read_messages
 from rowtide.streaming.views import TableBackedView
 
 _SELECTIVE_FIRST = list(reversed(POSITION))
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STORED_BYTES_PER_TASK = 2**25
 
 
 class LandingTable(TableBackedView):
@@ -30,6 +38,10 @@ class LandingTable(TableBackedView):
     def select(self, messages: DataFrame) -> DataFrame:
         return messages.withColumn("arrival_date", utc_date("arrived_at"))
 
+    def hold(self, selected: DataFrame) -> AbstractContextManager[DataFrame]:
+        """Whole payloads go to Parquet. In a cache, a task would read all of its input unpacked."""
+        return staged(selected, options={"parquet.enable.dictionary#message_value": False})
+
     def apply(self, selected: DataFrame, batch: int) -> None:
         path = messages_path(self.folder)
         arrival = F.unix_micros("arrived_at")
@@ -47,7 +59,11 @@ class LandingTable(TableBackedView):
             )
             repeats = matching(landed, selected.select(*_SELECTIVE_FIRST))
             unseen = unseen.join(repeats, _SELECTIVE_FIRST, "left_anti")
-        append_load(unseen, path, new_load_id(f"batch-{batch}"), POSITION, ["arrival_date"])
+        session = selected.sparkSession
+        needed = math.ceil(input_bytes(selected) / _STORED_BYTES_PER_TASK)
+        tasks = max(needed, int(session.conf.get(_SHUFFLE_PARTITIONS)))
+        with overridden(session, {_SHUFFLE_PARTITIONS: str(tasks)}):
+            append_load(unseen, path, new_load_id(f"batch-{batch}"), POSITION, ["arrival_date"])
 
     def read(self) -> DataFrame:
         return read_messages(self.spark, self.folder)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -92,10 +93,14 @@ class TableBackedView(LiveView):
     def apply(self, selected: DataFrame, batch: int) -> None:
         """Apply the changes of one micro-batch. Applying them again has no further effect."""
 
+    def hold(self, selected: DataFrame) -> AbstractContextManager[DataFrame]:
+        """Keep a micro-batch's changes at hand while they are applied."""
+        return cached(selected)
+
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         def update(selected: DataFrame, batch: int) -> None:
-            with cached(selected):
-                self.apply(selected, batch)
+            with self.hold(selected) as held:
+                self.apply(held, batch)
 
         self.prepare()
         return self.select(messages).writeStream.foreachBatch(update)

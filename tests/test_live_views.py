@@ -8,8 +8,9 @@ import pytest
 from rowtide.cli import JOBS
 from rowtide.schema import INVENTORY, ORDERS, PAYMENTS, PRODUCTS, SELLERS, STOCK_MOVEMENTS
 from rowtide.sinks.scratch import checkpointed
-from rowtide.sources.messages import read_messages
+from rowtide.sources.messages import read_messages, stream_messages
 from rowtide.sources.warehouse import Warehouse
+from rowtide.streaming import landing
 from rowtide.streaming.orders import PaymentMatches
 from rowtide.streaming.payments import PaymentTotals
 from rowtide.streaming.seller_mart import SellerMart
@@ -183,3 +184,20 @@ def test_only_new_and_grown_weeks_are_applied(cluster_like, tmp_path):
         "week-2025-03-24-of-1-messages",
         "week-2025-03-17-of-2-messages",
     ]
+
+
+def test_landing_is_uncached_and_takes_tasks_by_size(cluster_like, tmp_path, monkeypatch):
+    was_cached = []
+
+    class Watched(landing.LandingTable):
+        def apply(self, selected, batch):
+            was_cached.append(selected.is_cached)
+            super().apply(selected, batch)
+
+    monkeypatch.setattr(landing, "_STORED_BYTES_PER_TASK", 500)
+    inbox = deliver(tmp_path, [change(ORDERS, "c", f"o{n}", n) for n in range(200)] * 2)
+    view = Watched(cluster_like, str(tmp_path / "landed"))
+    landed = view.follow(stream_messages(cluster_like, inbox))
+    assert tuples(landed) == tuples(read_messages(cluster_like, inbox).distinct())
+    assert was_cached == [False]
+    assert len(landed.inputFiles()) > int(cluster_like.conf.get("spark.sql.shuffle.partitions"))
