@@ -23,6 +23,10 @@ LOAD = "load_id"
 
 _BEGUN, _COMMITTED = "_loads/begun", "_loads/committed"
 
+# Columns whose values hardly ever come twice, so that no dictionary is tried. Every table names
+# them all, as writers that run side by side in one process can take on each other's settings.
+_UNREPEATED = ("before_json", "after_json", "raw_json", "context_json")
+
 
 def new_load_id(kind: str) -> str:
     """A name for a load that is not a retry of an earlier one."""
@@ -46,17 +50,13 @@ def append_load(
     load_id: str,
     sort_by: Sequence[str],
     partition_by: Sequence[str] = (),
-    unrepeated: Sequence[str] = (),
 ) -> None:
-    """Append rows as sorted files. There is no shuffle: each task sorts what it holds.
-
-    No dictionary is tried for the `unrepeated` columns, whose values hardly ever come twice.
-    """
+    """Append rows as sorted files. There is no shuffle: each task sorts what it holds."""
     (
         rows.withColumn(LOAD, F.lit(load_id))
         .sortWithinPartitions(*partition_by, LOAD, *sort_by)
         .write.option("partitionOverwriteMode", "dynamic")
-        .options(**{f"parquet.enable.dictionary#{name}": False for name in unrepeated})
+        .options(**{f"parquet.enable.dictionary#{name}": False for name in _UNREPEATED})
         .parquet(path, mode="overwrite", partitionBy=[*partition_by, LOAD])
     )
 
