stream_dead_letter_queue: keep a crashed batch's finished sinks

Symptom: After a crash the processor decoded the whole batch again and rewrote every sink, even when only the commit was missing.
Evidence: On 535,900 messages the decode stage ran twice (64 and 56 task seconds), as did all 13 table writes; 4,823,907 rows were read in 37 stages.
Fix: The processor marks each sink once it is written. A retry writes only unmarked sinks and reads nothing if none is left. Marks are ignored if `widen` or the dead letters on record changed in between.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1796 -> 1169 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 6.71 -> 3.37 GB, longest task 54 -> 66 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 9200 -> 4868 s, shuffle 0.09 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 40.17 -> 20.20 GB, longest task 106 -> 105 s, peak JVM execution memory of a task 445 -> 445 MB; with hot keys, at 1 GB of input CPU 1937 -> 1347 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 6.71 -> 3.87 GB, longest task 67 -> 65 s, peak JVM execution memory of a task 277 -> 277 MB.

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from functools import partial
 from threading import Event
 
@@ -92,6 +92,7 @@ def load_messages(
     load_id: str,
     widen: bool = False,
     on_written: Callable[[str], None] = lambda sink: None,
+    written: Collection[str] = (),
 ) -> None:
     """Append messages to the raw log, the version tables, the processor log and the dead letters.
 
@@ -99,27 +100,35 @@ def load_messages(
     'raw' and then 'versions', and from other threads 'log' and 'dead_letters'. After a failure,
     call this again with the same `load_id`; nothing is doubled. With `widen`, new fields become
     new columns.
+
+    `written` names the sinks that an earlier attempt filled from the same messages. They are left
+    as they are, and `on_written` still hears of them. If it names all, no message is read.
     """
     spark, failed = messages.sparkSession, Event()
+    due = [sink for sink in ("raw", "versions", "log", "dead_letters") if sink not in written]
     inputs = (*RAW_INPUTS, *VERSION_INPUTS, *LOG_INPUTS, *LETTER_INPUTS)
     with (
-        decoded_once(messages, *inputs, widen=widen) as decoded,
+        decoded_once(messages, *inputs, widen=widen) if due else nullcontext() as decoded,
         atomically(spark, warehouse_dir, load_id),
     ):
 
         def write_changes() -> None:
-            RAW_CHANGE_LOG.append(raw_log_rows(decoded), warehouse_dir, load_id)
+            if "raw" in due:
+                RAW_CHANGE_LOG.append(raw_log_rows(decoded), warehouse_dir, load_id)
             on_written("raw")
             if not failed.is_set():
-                _route(decoded, warehouse_dir, load_id)
+                if "versions" in due:
+                    _route(decoded, warehouse_dir, load_id)
                 on_written("versions")
 
         def write_log() -> None:
-            PROCESSOR_LOG.append(processor_log_rows(decoded), warehouse_dir, load_id)
+            if "log" in due:
+                PROCESSOR_LOG.append(processor_log_rows(decoded), warehouse_dir, load_id)
             on_written("log")
 
         def write_dead_letters() -> None:
-            quarantine(decoded.where(f"{APPLIED_TO} IS NULL"), warehouse_dir, load_id)
+            if "dead_letters" in due:
+                quarantine(decoded.where(f"{APPLIED_TO} IS NULL"), warehouse_dir, load_id)
             on_written("dead_letters")
 
         def attempt(write: Callable[[], None]) -> None:

@@ -21,7 +21,7 @@ from rowtide.sinks.generations import current_generation
 
 LOAD = "load_id"
 
-_BEGUN, _COMMITTED = "_loads/begun", "_loads/committed"
+_BEGUN, _WRITTEN, _COMMITTED = "_loads/begun", "_loads/written", "_loads/committed"
 
 # Columns whose values hardly ever come twice, so that no dictionary is tried. Every table names
 # them all, as writers that run side by side in one process can take on each other's settings.
@@ -70,6 +70,24 @@ def atomically(spark: SparkSession, warehouse_dir: str, load_id: str) -> Iterato
     folders.touch(spark, f"{folder}/{_COMMITTED}/{load_id}")
 
 
+class LoadAttempt:
+    """One try at a load whose messages are the same each time. It knows what earlier ones wrote.
+
+    `terms` is a name for everything else that decides the load's rows. Once a load has been tried
+    on different terms, none of its sinks counts as `written`.
+    """
+
+    def __init__(self, spark: SparkSession, warehouse_dir: str, load_id: str, terms: str):
+        attempts = f"{current_generation(spark, warehouse_dir)}/{_WRITTEN}/{load_id}"
+        self._spark, self._marks = spark, f"{attempts}/{terms}"
+        folders.create(spark, self._marks)
+        is_unchanged = folders.children(spark, attempts) == [terms]
+        self.written = folders.children(spark, self._marks) if is_unchanged else []
+
+    def mark_written(self, sink: str) -> None:
+        folders.touch(self._spark, f"{self._marks}/{sink}")
+
+
 class WholeLoads:
     """The loads of a warehouse that are whole now. Any committed later stay out of sight."""
 

@@ -46,6 +46,12 @@ class MonthlyLog:
     def exists(self, spark: SparkSession, warehouse_dir: str) -> bool:
         return folders.exists(spark, self.path(spark, warehouse_dir))
 
+    def load_ids(self, spark: SparkSession, warehouse_dir: str) -> set[str]:
+        """The whole loads that have written to any month."""
+        loads = WholeLoads(spark, warehouse_dir)
+        months = self._month_folders(spark, loads).values()
+        return {name for folder in months for name in loads.within(folder)}
+
     def read(
         self, spark: SparkSession, warehouse_dir: str, load_id: str | None = None
     ) -> DataFrame:

@@ -17,7 +17,8 @@ from rowtide.quality import checks
 from rowtide.schema import ROW_ORDER, TABLES, TEXT
 from rowtide.sinks import folders
 from rowtide.sinks.generations import GENERATIONS, current_generation, new_generation
-from rowtide.sinks.logs import RAW_CHANGE_LOG
+from rowtide.sinks.loads import LoadAttempt
+from rowtide.sinks.logs import DEAD_LETTERS, RAW_CHANGE_LOG
 from rowtide.sinks.version_tables import create_versions
 from rowtide.sources.warehouse import BY_ROW, Warehouse
 from rowtide.streaming.views import launch
@@ -36,9 +37,10 @@ def start(
     """Write every delivery exactly once, continuing from the saved progress.
 
     Spark saves progress only when a batch has reached all sinks, and repeats a failed batch with
-    the same messages and number. The number names the load, so the repeat replaces what the
-    failed attempt left behind. By default, progress is kept inside the warehouse. Failed messages
-    go to the dead letters. If any application begins a rebuild, the query ends with an error.
+    the same messages and number. The number names the load, so the repeat keeps the sinks that the
+    failed attempt finished, and replaces what it left in the others. By default, progress is kept
+    inside the warehouse. Failed messages go to the dead letters. If any application begins a
+    rebuild, the query ends with an error.
     """
     spark = messages.sparkSession
     folder = current_generation(spark, warehouse_dir)
@@ -63,14 +65,20 @@ def start(
         if is_begun or current_generation(spark, warehouse_dir) != folder:
             raise RuntimeError(f"{warehouse_dir} is being rebuilt. Start again once that is done.")
 
-    def after_sink(sink: str) -> None:
-        on_written(sink)
-        give_way_to_rebuild()
-
     def write_batch(batch: DataFrame, number: int) -> None:
         give_way_to_rebuild()
         folders.touch(spark, mark)
-        load_messages(batch, folder, f"stream-{number:08d}", widen, after_sink)
+        load_id = f"stream-{number:08d}"
+        # Between two attempts, another job may put some of the batch's dead letters on record.
+        letter_loads = len(DEAD_LETTERS.load_ids(spark, folder) - {load_id})
+        attempt = LoadAttempt(spark, folder, load_id, f"widen-{widen}-letters-{letter_loads}")
+
+        def after_sink(sink: str) -> None:
+            attempt.mark_written(sink)
+            on_written(sink)
+            give_way_to_rebuild()
+
+        load_messages(batch, folder, load_id, widen, after_sink, attempt.written)
 
     writer = messages.writeStream.queryName(_query_name(warehouse_dir)).foreachBatch(write_batch)
     return launch(spark, writer, progress, interval)
