ingest_resume_after_stop: build no JSON texts once the raw log is written

Symptom: A retry that lacked only the version tables still built and staged the raw log's three JSON texts, which nothing read.
Evidence: On 535,900 messages, decoding the crashed batch again took 26 task seconds and staged 109 MB, as much as its first attempt (27 seconds, 109 MB).
Fix: A load stages the raw log's columns only while that sink is due. Splits of the narrower stage shrink from 64 to 16 MB, so that a task does not sort more rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1478 -> 1300 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 5.85 -> 4.85 GB, longest task 56 -> 52 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 6546 -> 4163 s, shuffle 0.05 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 35.01 -> 29.02 GB, longest task 88 -> 79 s, peak JVM execution memory of a task 445 -> 445 MB; with hot keys, at 1 GB of input CPU 1351 -> 816 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 5.85 -> 4.85 GB, longest task 43 -> 30 s, peak JVM execution memory of a task 277 -> 277 MB.

@@ -44,6 +44,9 @@ _STAGE_SETTINGS = {
     # A sink sorts each split in memory, where JSON takes several times its stored size.
     "spark.sql.files.maxPartitionBytes": "64m",
 }
+# The raw log's JSON texts are most of a staged row. Without them, a split of the usual size would
+# give a sink's task several times the rows to sort.
+_SETTINGS_WITHOUT_TEXTS = {"spark.sql.files.maxPartitionBytes": "16m"}
 
 
 @contextmanager
@@ -106,8 +109,10 @@ def load_messages(
     """
     spark, failed = messages.sparkSession, Event()
     due = [sink for sink in ("raw", "versions", "log", "dead_letters") if sink not in written]
-    inputs = (*RAW_INPUTS, *VERSION_INPUTS, *LOG_INPUTS, *LETTER_INPUTS)
+    raw_inputs, settings = (RAW_INPUTS, {}) if "raw" in due else ((), _SETTINGS_WITHOUT_TEXTS)
+    inputs = (*raw_inputs, *VERSION_INPUTS, *LOG_INPUTS, *LETTER_INPUTS)
     with (
+        preferred(spark, settings),
         decoded_once(messages, *inputs, widen=widen) if due else nullcontext() as decoded,
         atomically(spark, warehouse_dir, load_id),
     ):

@@ -10,7 +10,7 @@ from rowtide.ingest import jobs, load
 from rowtide.schema import ORDERS, PAYMENTS
 from rowtide.sinks.loads import LoadAttempt
 from rowtide.sinks.logs import DEAD_LETTERS, PROCESSOR_LOG, RAW_CHANGE_LOG
-from rowtide.sources.messages import stream_messages
+from rowtide.sources.messages import read_messages, stream_messages
 from rowtide.sources.warehouse import Warehouse
 from rowtide.streaming import processor
 from tests.support import change, data_files, deliver, message, tuples
@@ -83,6 +83,34 @@ def test_a_fully_written_batch_is_committed_without_being_read_again(
     assert contents(spark, warehouse) == uninterrupted
 
 
+def test_a_retry_after_the_raw_log_builds_no_json_texts(
+    spark, inbox, warehouse, uninterrupted, monkeypatch
+):
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        run(spark, inbox, warehouse, on_written=crash)
+    files, stages, staged = data_files(warehouse), [], load.staged
+
+    def watched(rows, *options):
+        split = rows.sparkSession.conf.get("spark.sql.files.maxPartitionBytes")
+        stages.append((rows._jdf.queryExecution().optimizedPlan().toString(), split))
+        return staged(rows, *options)
+
+    monkeypatch.setattr(load, "staged", watched)
+    run(spark, inbox, warehouse)
+    [(plan, split)] = stages
+    assert not any(name in plan for name in ("before_json", "after_json", "raw_json", "members"))
+    assert split == "16m"
+    assert files and files.items() < data_files(warehouse).items()
+    assert contents(spark, warehouse) == uninterrupted
+
+
+def test_no_other_sink_needs_the_columns_of_the_raw_log(spark, inbox, warehouse, uninterrupted):
+    load.load_messages(read_messages(spark, inbox), warehouse, "first", written=["raw"])
+    assert contents(spark, warehouse) == [[], *uninterrupted[1:]]
+    load.load_messages(read_messages(spark, inbox), warehouse, "first", widen=True, written=["raw"])
+    assert tuples(Warehouse.open(spark, warehouse).versions(ORDERS), "coupon") == [("SPRING",)] * 2
+
+
 def test_a_sink_that_was_written_but_not_marked_is_replaced(
     spark, inbox, warehouse, uninterrupted, monkeypatch
 ):
